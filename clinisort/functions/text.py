@@ -19,7 +19,7 @@ WHITE_SPACE = (
 def tokens(text: str, stop_words: Iterable[str]) -> Column:
     """The runs of a-z in the lower-cased text, in order and without stop words. Null has no tokens."""
     unwanted = is_one_of("token", ["", *stop_words])
-    return F.expr(f"filter(split(lower(coalesce({text}, '')), '[^a-z]+'), token -> NOT {unwanted})")
+    return F.expr(f"filter(split(lower(coalesce(string({text}), '')), '[^a-z]+'), token -> NOT {unwanted})")
 
 
 def clean_text(text: str, stop_words: Iterable[str]) -> Column:

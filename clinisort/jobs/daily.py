@@ -35,6 +35,11 @@ DOWNLOADS, LANDING, MODELS = "downloads", "landing", "models"
 _PROGRESS = "daily_run"
 
 
+def manual_run_id(run_time: datetime) -> str:
+    """The id of a run that no scheduler has named."""
+    return f"manual__{run_time.isoformat()}"
+
+
 def run_daily(
     spark: SparkSession,
     run_id: str,

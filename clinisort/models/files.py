@@ -58,13 +58,19 @@ def save_history(spark: SparkSession, rows: Sequence[dict], folder: str) -> None
     write_small_table(f"{qualify(spark, folder)}/{HISTORY_FILE}", pa.Table.from_pylist(rows))
 
 
+def _model_folder(spark: SparkSession, folder: str) -> str:
+    """A store or a base folder stands for its model zone."""
+    zone = f"{qualify(spark, folder)}/{MODEL_PREFIX}"
+    return qualify(spark, zone if exists(zone + VOCABULARY_FILE) else folder)
+
+
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     """The folder's vocabulary file, or the vocabulary in its ``model_terms`` table."""
-    saved = f"{qualify(spark, folder)}/{VOCABULARY_FILE}"
-    uri = saved if exists(saved) else export_path(spark, folder, "model_terms")
-    if not exists(uri):
-        raise FileNotFoundError(f"There is no vocabulary in {folder}: neither {VOCABULARY_FILE} nor model_terms")
-    return Vocabulary(read_small_table(uri, MAX_MODEL_ROWS))
+    folder = _model_folder(spark, folder)
+    for uri in (f"{folder}/{VOCABULARY_FILE}", export_path(spark, folder, "model_terms")):
+        if exists(uri):
+            return Vocabulary(read_small_table(uri, MAX_MODEL_ROWS))
+    raise FileNotFoundError(f"There is no vocabulary in {folder}: neither {VOCABULARY_FILE} nor model_terms")
 
 
 def load_model(spark: SparkSession, folder: str, remote: str | None = None, force: bool = False) -> Classifier:
@@ -72,7 +78,7 @@ def load_model(spark: SparkSession, folder: str, remote: str | None = None, forc
 
     With a ``remote`` store, files that are absent here are fetched first, and with ``force`` all are.
     """
-    folder = qualify(spark, folder)
+    folder = _model_folder(spark, folder)
     terms = export_path(spark, folder, "model_terms")
     if remote and (force or not exists(terms)):
         fetch_model(spark, remote, folder, force)

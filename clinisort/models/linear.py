@@ -25,12 +25,15 @@ class Linear:
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator | None = None) -> Weights:
         return {"words": np.zeros((vocabulary_size, len(LABELS))), "bias": np.zeros((1, len(LABELS)))}
 
-    def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
+    def scores(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         owners, indexes = _tokens(sequences)
-        return softmax(_sum_rows(weights["words"][indexes], owners, len(sequences)) + weights["bias"])
+        return _sum_rows(weights["words"][indexes], owners, len(sequences)) + weights["bias"]
+
+    def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
+        return softmax(self.scores(weights, sequences))
 
     def gradients(
-        self, weights: Weights, sequences: pa.ListArray, labels: np.ndarray, random: np.random.Generator
+        self, weights: Weights, sequences: pa.ListArray, labels: np.ndarray, random: np.random.Generator | None = None
     ) -> tuple[np.ndarray, Weights]:
         probabilities = self.predict(weights, sequences)
         errors = score_gradient(probabilities, labels)

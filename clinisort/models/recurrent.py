@@ -1,7 +1,7 @@
 """The two-layer bidirectional LSTM: embedding, two recurrent layers, a dense layer and a softmax.
 
-Inside a layer, arrays are laid out as (step, direction, feature, sequence): both directions advance in
-one matrix product, and each gate is a contiguous slice.
+This is only the arithmetic on one batch. Inside a layer, arrays are laid out as (step, direction, feature,
+sequence), so both directions advance in one matrix product.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,10 @@ SCORING_BATCH_SIZE = 64
 
 _WAYS = ("forward", "backward")
 _PARTS = ("kernel", "recurrent", "bias")
+# The quarters of a layer's columns.
+_INPUT, _FORGET, _VALUE, _OUTPUT = range(4)
+# Too small to matter, but keeps gradients that fade over the padding from turning subnormal, which is slow.
+_GRADIENT_FLOOR = 1e-16
 
 
 class _BidirectionalLayer:
@@ -24,63 +28,64 @@ class _BidirectionalLayer:
 
     def __init__(self, weights: Weights, name: str, learning: bool):
         self.name = name
-        self.matrix = np.stack([np.vstack([weights[f"{name}_{way}_{part}"] for part in _PARTS]).T for way in _WAYS])
-        self.units = self.matrix.shape[1] // 4
-        self.width = self.matrix.shape[2] - self.units - 1
+        self.matrix = np.stack([np.vstack([weights[f"{name}_{way}_{part}"] for part in _PARTS]) for way in _WAYS])
+        self.units = self.matrix.shape[2] // 4
+        self.width = self.matrix.shape[1] - self.units - 1
         self.tape = [] if learning else None
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         """The hidden states for inputs of (step, feature, sequence), each direction in its own order."""
         steps, _, batch = inputs.shape
         # What a step multiplies with the matrix: its input, the last hidden state and 1 for the bias.
-        self.fed = fed = np.empty((steps + 1, 2, self.matrix.shape[2], batch), inputs.dtype)
+        self.fed = fed = np.empty((steps + 1, 2, self.matrix.shape[1], batch), inputs.dtype)
         fed[:-1, 0, : self.width], fed[:-1, 1, : self.width] = inputs, inputs[::-1]
         hidden = fed[:, :, self.width : -1]
         hidden[0], fed[:, :, -1] = 0, 1
+        cell = np.zeros((2, self.units, batch), inputs.dtype)
         # sigmoid(x) is (tanh(x / 2) + 1) / 2, so one tanh serves all four gates.
-        scale = np.repeat(np.array([0.5, 0.5, 1, 0.5], inputs.dtype), self.units)[:, None]
-        matrix = np.ascontiguousarray(self.matrix * scale)
-        scale = np.repeat(scale, batch, axis=1)
+        per_gate = np.array([0.5, 0.5, 1, 0.5], inputs.dtype)[:, None, None, None]
+        matrix = np.ascontiguousarray(self.matrix.reshape(2, -1, 4, self.units).transpose(2, 0, 3, 1) * per_gate)
+        scale = per_gate + cell
         shift = 1 - scale
-        cell = np.zeros((2, self.units, batch), inputs.dtype)
-        for step in range(steps):
-            gates = np.tanh(matrix @ fed[step])
+        for fed_now, hidden_next in zip(fed, hidden[1:]):
+            gates = matrix @ fed_now
+            np.tanh(gates, out=gates)
             gates *= scale
             gates += shift
-            write, keep, value, show = gates.reshape(2, 4, self.units, batch).swapaxes(0, 1)
-            earlier, cell = cell, keep * cell + write * value
+            earlier, cell = cell, gates[_FORGET] * cell
+            cell += gates[_INPUT] * gates[_VALUE]
             squashed = np.tanh(cell)
-            np.multiply(show, squashed, out=hidden[step + 1])
+            np.multiply(gates[_OUTPUT], squashed, out=hidden_next)
             if self.tape is not None:
-                self.tape.append((write, keep, value, show, earlier, squashed))
+                self.tape.append((gates, earlier, squashed))
         return hidden[1:]
 
     def backward(self, d_hidden: np.ndarray) -> tuple[np.ndarray, Weights]:
         """Given the gradient of the hidden states, that of the inputs and of the layer's weights."""
-        d_fed, d_matrix = np.zeros_like(self.fed), np.zeros_like(self.matrix)
-        transposed = np.ascontiguousarray(self.matrix.swapaxes(1, 2))
-        d_cell = 0
-        for step, (write, keep, value, show, earlier, squashed) in reversed(list(enumerate(self.tape))):
-            d_shown = (d_hidden[step] + d_fed[step + 1, :, self.width : -1]) * show
-            d_cell = d_cell + d_shown * (1 - squashed**2)
-            d_written, d_cell = d_cell * write, d_cell * keep
-            d_gates = np.concatenate(
-                [
-                    d_written * value * (1 - write),
-                    d_cell * earlier * (1 - keep),
-                    d_written * (1 - value**2),
-                    d_shown * squashed * (1 - show),
-                ],
-                axis=1,
-            )
-            d_matrix += d_gates @ self.fed[step].swapaxes(1, 2)
-            np.matmul(transposed, d_gates, out=d_fed[step])
+        gates, earlier, squashed = map(np.array, zip(*self.tape))
+        write, keep, value, show = gates.swapaxes(0, 1)
+        into_cell = show * (1 - squashed**2)
+        # Each gate's own derivative for all steps at once; the loop scales it by what flows back.
+        local = [value * write * (1 - write), earlier * keep * (1 - keep), write * (1 - value**2)]
+        by_gate = np.stack([*local, squashed * show * (1 - show)], axis=2)
+        d_gates = by_gate.reshape(len(gates), 2, 4 * self.units, -1)
+        recurrent = self.matrix[:, self.width : -1]
+        d_cell = from_next = 0
+        for step in reversed(range(len(gates))):
+            d_state = d_hidden[step] + from_next
+            d_cell += d_state * into_cell[step]
+            by_gate[step, :, :_OUTPUT] *= d_cell[:, None]
+            by_gate[step, :, _OUTPUT] *= d_state
+            from_next = recurrent @ d_gates[step]
+            d_cell *= keep[step]
+        d_matrix = [np.tensordot(self.fed[:-1, way], d_gates[:, way], ([0, 2], [0, 2])) for way in (0, 1)]
         gradients = {
             f"{self.name}_{way}_{part}": rows
             for way, matrix in zip(_WAYS, d_matrix)
-            for part, rows in zip(_PARTS, np.split(matrix.T, [self.width, -1]))
+            for part, rows in zip(_PARTS, np.split(matrix, [self.width, -1]))
         }
-        return d_fed[:-1, 0, : self.width] + d_fed[-2::-1, 1, : self.width], gradients
+        d_inputs = self.matrix[:, : self.width] @ d_gates
+        return d_inputs[:, 0] + d_inputs[::-1, 1], gradients
 
 
 def _padded(sequences: pa.ListArray) -> np.ndarray:
@@ -121,7 +126,7 @@ class Recurrent:
                 weights[f"{name}_{way}_kernel"] = glorot(width, 4 * units)
                 weights[f"{name}_{way}_recurrent"] = np.linalg.qr(random.normal(size=(4 * units, units))).Q.T
                 weights[f"{name}_{way}_bias"] = np.repeat([[0.0, 1.0, 0.0, 0.0]], units, axis=1)
-        return weights
+        return {name: np.ascontiguousarray(matrix, np.float32) for name, matrix in weights.items()}
 
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         starts = range(0, len(sequences), self.batch_size)
@@ -155,7 +160,7 @@ class Recurrent:
         probabilities, (first, second, summary, dense, masks) = self._forward(weights, indexes, random)
         d_scores = score_gradient(probabilities, labels)
         d_dense = d_scores @ weights["output_kernel"].T * masks.pop() * (dense > 0)
-        d_states = np.zeros((SEQUENCE_LENGTH, 2, second.units, len(labels)), d_dense.dtype)
+        d_states = np.full((SEQUENCE_LENGTH, 2, second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
         d_states[-1] = (d_dense @ weights["dense_kernel"].T * masks.pop()).T.reshape(d_states.shape[1:])
         d_per_position, second_gradients = second.backward(d_states)
         d_forward, d_backward = np.split(d_per_position * masks.pop(), 2, axis=1)
@@ -171,3 +176,7 @@ class Recurrent:
             "output_kernel": dense.T @ d_scores,
             "output_bias": d_scores.sum(axis=0, keepdims=True),
         }
+
+
+# The same design at a size that trains in reasonable time without accelerators.
+COMPACT_NETWORK = Recurrent(embedding=16, first_units=16, second_units=8, dense_units=32)

@@ -1,65 +1,116 @@
-"""The linear classifier fitted to convergence, by MLlib's multinomial logistic regression."""
+"""The linear classifier fitted to convergence: L-BFGS on gradients that Spark sums over all examples.
+
+Every step is a pass over the data, so their number is the cost. MLlib's logistic regression rescales
+features by their spread, which suits rare words badly under this penalty; it needs several times as many.
+"""
 
 import logging
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 
-from clinisort.functions.cells import by_label
-from clinisort.functions.sequences import last_elements
-from clinisort.labels import LABELS
-from clinisort.models.classifier import Classifier
+from clinisort.functions.sequences import UNKNOWN_INDEX
+from clinisort.models.classifier import Classifier, Weights
 from clinisort.models.linear import Linear
+from clinisort.models.sums import as_matrices, flattened, sum_over_tasks
 from clinisort.models.vocabulary import Vocabulary
 from clinisort.operators.words import class_counts
-from clinisort.sources.scratch import checkpointed
+from clinisort.sources.scratch import scratch_table
 
 log = logging.getLogger(__name__)
 
 PENALTY = 0.005
+# Stop once the gradient shows the objective to be within this share of its minimum.
+TOLERANCE = 0.002
+MAX_ITERATIONS = 500
+
 # The bias of a class without training rows: finite, yet low enough for a probability of exactly 0.
-_ABSENT_CLASS_BIAS = -1000.0
+_ABSENT_CLASS_BIAS = -10_000.0
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SHORTEST_STEP = 1e-10
 
 
 def fit_softmax_regression(
-    records: DataFrame,
-    vocabulary: Vocabulary,
-    penalty: float = PENALTY,
-    max_iterations: int = 1000,
-    tolerance: float = 1e-6,
+    texts: DataFrame, vocabulary: Vocabulary, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> tuple[Classifier, list[float]]:
-    """Fit records with ``tokens`` and ``label_raw``; return the model and the objective of every iteration.
+    """Fit rows of ``clean_text`` and ``label_raw``; return the model and every iteration's objective.
 
     The objective is the mean cross-entropy plus ``penalty`` times the sum of the squared word weights.
+    Words outside the vocabulary add nothing to a score.
     """
-    class_rows = np.array(records.agg(*class_counts()).first())
-    present = np.flatnonzero(class_rows).tolist()
-    shares = class_rows[present] / class_rows.sum()
-    weights = Linear().initial_weights(vocabulary.size)
-    weights["bias"][:] = _ABSENT_CLASS_BIAS
-    weights["bias"][0, present] = np.log(shares)
-    if len(present) < 2 or not vocabulary.table.num_rows:
-        return Classifier(Linear(), vocabulary, weights), [float(-shares @ np.log(shares))]
-
-    # Fitting on the word list hands it to the JVM in one transfer; from_vocabulary makes a call per word.
-    word_list = records.sparkSession.createDataFrame(vocabulary.table.select(["word"]))
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary.table.num_rows)
-    counter = counter.fit(word_list.selectExpr("array(word) AS tokens"))
-    dense_label = by_label("label_raw", (str(present.index(n)) if n in present else "NULL" for n in LABELS))
-    labelled = records.select(dense_label.alias("label"), last_elements("tokens").alias("tokens")).dropna(subset="label")
-    # MLlib halves its penalty, and would apply it to standardized features unless told not to.
-    fitted = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, maxIter=max_iterations, tol=tolerance
-    ).fit(checkpointed(counter.transform(labelled).drop("tokens")))
-    if fitted.summary.totalIterations >= max_iterations:
-        log.warning("The objective was still falling after %d iterations", max_iterations)
-
-    feature_rows = pc.index_in(pa.array(counter.vocabulary), vocabulary.table["word"].combine_chunks())
-    indexes = vocabulary.table["word_index"].take(feature_rows).to_numpy()
-    weights["words"][np.ix_(indexes, present)] = fitted.coefficientMatrix.toArray().T
-    weights["bias"][0, present] = fitted.interceptVector.toArray()
-    return Classifier(Linear(), vocabulary, weights), list(fitted.summary.objectiveHistory)
+    known_words = f"array_remove(token_ids, {UNKNOWN_INDEX}) AS token_ids"
+    examples = scratch_table(vocabulary.encode(texts).selectExpr(known_words, "label_raw"), "examples")
+    class_rows = np.array(examples.agg(*class_counts()).first())
+    rows = max(class_rows.sum(), 1)
+    shares = np.maximum(class_rows, 1)[None, :] / rows
+    start = Linear().initial_weights(vocabulary.size)
+    start["bias"] = np.where(class_rows > 0, np.log(shares), _ABSENT_CLASS_BIAS)
+    is_word = np.ones_like(start["words"])
+    penalties = penalty * flattened({"words": is_word, "bias": np.zeros_like(shares)}, start)
+    # The penalty bounds the words' curvature from below. Biases have none; theirs grows with the class.
+    least_curvature = 2 * penalty * flattened({"words": is_word, "bias": shares}, start)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        mean = sum_over_tasks(examples, as_matrices(point, start), _loss_and_gradient, 1 + point.size) / rows
+        return float(mean[0] + penalties @ point**2), mean[1:] + 2 * penalties * point
+
+    def converged(value: float, gradient: np.ndarray) -> bool:
+        return gradient @ (gradient / least_curvature) / 2 <= tolerance * value
+
+    best, history = _minimize(objective, flattened(start, start), converged)
+    return Classifier(Linear(), vocabulary, as_matrices(best, start)), history
+
+
+def _loss_and_gradient(weights: Weights, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """One partition's summed cross-entropy, followed by its gradient."""
+    total = np.zeros(1 + sum(matrix.size for matrix in weights.values()))
+    for batch in batches:
+        sequences, labels = batch["token_ids"], batch["label_raw"].to_numpy()
+        scores = Linear().scores(weights, sequences)
+        total[0] += np.sum(np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels])
+        total[1:] += len(labels) * flattened(Linear().gradients(weights, sequences, labels)[1], weights)
+    return total
+
+
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    converged: Callable[[float, np.ndarray], bool],
+) -> tuple[np.ndarray, list[float]]:
+    """L-BFGS with a backtracking line search (Nocedal and Wright, Numerical Optimization, section 7.2)."""
+    value, gradient = objective(point)
+    history, steps = [value], deque(maxlen=_REMEMBERED_STEPS)
+    while not converged(value, gradient):
+        direction, length = _descent_direction(gradient, steps), 1.0
+        while True:
+            new_value, new_gradient = objective(point + length * direction)
+            if new_value <= value + _SUFFICIENT_DECREASE * length * (gradient @ direction):
+                break
+            length /= 3
+            if length < _SHORTEST_STEP:
+                return point, history
+        steps.append((length * direction, new_gradient - gradient))
+        point, value, gradient = point + length * direction, new_value, new_gradient
+        history.append(value)
+        if len(history) > MAX_ITERATIONS:
+            log.warning("The objective was still falling after %d iterations", MAX_ITERATIONS)
+            break
+    return point, history
+
+
+def _descent_direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    if not steps:
+        return -gradient / np.linalg.norm(gradient)
+    direction, factors = -gradient, []
+    for moved, bent in reversed(steps):
+        factors.append((moved @ direction) / (moved @ bent))
+        direction -= factors[-1] * bent
+    moved, bent = steps[-1]
+    direction *= (moved @ bent) / (bent @ bent)
+    for moved, bent in steps:
+        direction += (factors.pop() - (bent @ direction) / (moved @ bent)) * moved
+    return direction

@@ -81,13 +81,16 @@ def frequent_word_estimates(records: DataFrame, share: float = FREQUENT_SHARE) -
     """
     counters = math.ceil(3.5 / (share / 4))
     mergers = math.isqrt(records.sparkSession.sparkContext.defaultParallelism) * 4
+    candidates = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     return (
         records.selectExpr(f"spark_partition_id() % {mergers} AS merger", "tokens")
         .selectExpr("merger", "explode_outer(tokens) AS word")
         .where("word IS NOT NULL")
         .groupBy("merger")
         .agg(F.expr("count(1) AS tokens"), F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"))
-        .selectExpr("sum(tokens) AS total_tokens", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (word, estimated_count)", "total_tokens")
+        # Unlike a global aggregate, a constant key gives no row without tokens, where merging would fail.
+        .groupBy(F.lit("corpus"))
+        .agg(F.expr("sum(tokens) AS total_tokens"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr(f"inline({candidates}) AS (word, estimated_count)", "total_tokens")
         .where(f"estimated_count >= {share}D * total_tokens")
     )

@@ -8,6 +8,8 @@ The ``*_sql`` modules state the same results independently in DuckDB's SQL; the
 
 from datetime import UTC, datetime
 
+from clinisort.jobs.daily import manual_run_id
+
 # The run under which plans store their results unless told otherwise.
 TRIAL_TIME = datetime(2026, 7, 1, 6, tzinfo=UTC)
-TRIAL_RUN_ID = f"manual__{TRIAL_TIME.isoformat()}"
+TRIAL_RUN_ID = manual_run_id(TRIAL_TIME)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from clinisort.sources.files import exists, read_small_table
+from clinisort.sources.phrases import CLASS_PHRASES, SHARED_PHRASES
 from clinisort.sources.tables import export_path
 
 MAX_ENTRIES = 100_000
@@ -39,13 +40,21 @@ class Phrase(NamedTuple):
     text: str
 
 
+BUILT_IN_PHRASES = tuple(
+    Phrase(list_name, label, text)
+    for label, lists in [(None, SHARED_PHRASES), *enumerate(CLASS_PHRASES)]
+    for list_name, texts in lists.items()
+    for text in texts
+)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Stop words for cleaning, missing-value markers for loading, and phrases for synthetic abstracts."""
 
     stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS
     null_markers: tuple[str, ...] = NULL_MARKERS
-    phrases: tuple[Phrase, ...] = ()
+    phrases: tuple[Phrase, ...] = BUILT_IN_PHRASES
 
     def lists_for(self, label: int) -> dict[str, list[str]]:
         """The phrases that one class may use, by list name."""
