@@ -66,6 +66,7 @@ REPORTS = (
     features.vocabulary_changes,
     ingestion.check_csv_headers,
     ingestion.validate_csv_files,
+    ingestion.refusal_reasons,
     storage.list_objects,
     storage.check_run_snapshots,
     storage.snapshot_changes,

@@ -11,8 +11,9 @@ from clinisort.functions.literals import is_one_of
 from clinisort.jobs.outcome import Outcome
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.numbering import with_serial_id
-from clinisort.operators.sizing import LOGGED_ROWS, broadcast_if_small, warn_about
+from clinisort.operators.sizing import LOGGED_ROWS, lookup_join, warn_about
 from clinisort.operators.validation import accepted_records, refusals
+from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,9 @@ def add_records(
     return Outcome(written.rows, figures)
 
 
-def refresh_raw(warehouse: Warehouse, checked: DataFrame, loaded_at: datetime, fail_on: Collection[str] = ()) -> Outcome:
+def refresh_raw(
+    warehouse: Warehouse, checked: DataFrame, loaded_at: datetime, fail_on: Collection[str] = ()
+) -> Outcome:
     """Replace the raw table, with ids from 1, and empty the tables that depend on it in the same step."""
     with warehouse.transaction() as view:
         view.truncate("raw_records")
@@ -69,6 +72,6 @@ def append_new_files(warehouse: Warehouse, checked: DataFrame) -> Outcome:
     """Append the deliveries whose name the raw table doesn't hold yet, so that a repeat adds nothing."""
     with warehouse.transaction() as view:
         stored = view.read("raw_records").select("source_file").distinct()
-        known = checked.select("source_file").distinct().join(stored, "source_file", "left_semi")
+        known = checkpointed(checked.select("source_file").distinct().join(stored, "source_file", "left_semi"))
         warn_about(log, "Skipped %(source_file)s: already loaded", known)
-        return add_records(view, checked.join(broadcast_if_small(known), "source_file", "left_anti"))
+        return add_records(view, lookup_join(checked, known, "source_file", "left_anti", "row_id"))

@@ -12,7 +12,12 @@ from clinisort.sources.lexicon import Lexicon
 
 
 def quick_start(
-    spark: SparkSession, run_id: str, run_time: datetime, base: str, lexicon: Lexicon, per_class: int = RECORDS_PER_CLASS
+    spark: SparkSession,
+    run_id: str,
+    run_time: datetime,
+    base: str,
+    lexicon: Lexicon,
+    per_class: int = RECORDS_PER_CLASS,
 ) -> dict[str, dict]:
     """Generate a dataset, train on its CSV files and run the daily job on them with the saved model."""
     landing = f"{base}/{LANDING}"

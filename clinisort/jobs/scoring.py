@@ -17,7 +17,7 @@ from clinisort.models.classifier import Classifier
 from clinisort.operators.lineage import with_raw, with_truth
 from clinisort.operators.numbering import with_serial_id
 from clinisort.operators.predictions import as_predictions, latest_run_id, newest_per_record, of_run
-from clinisort.operators.sizing import broadcast_if_small, collect_if_small, spread
+from clinisort.operators.sizing import broadcast_if_small, collect_if_small, lookup_join, spread
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
@@ -36,9 +36,8 @@ def _scored(records: DataFrame, raw: DataFrame, model: Classifier, stop_words: I
     without their cleaned text are scored from the raw text.
     """
     with_text, total = records.selectExpr("count(clean_text)", "count(1)").first()
-    numbered = with_serial_id(
-        records.selectExpr("id AS processed_record_id", "raw_record_id", "clean_text"), "processed_record_id", after=after
-    )
+    keyed = records.selectExpr("id AS processed_record_id", "raw_record_id", "clean_text")
+    numbered = with_serial_id(keyed, "processed_record_id", after=after)
     parts = []
     if with_text or not total:
         parts.append(with_raw(model.score(numbered.where("clean_text IS NOT NULL")), raw, "label_raw"))
@@ -119,7 +118,7 @@ def store_outputs(warehouse: Warehouse, outputs: DataFrame, predicted_at: dateti
         runs = matched.select("run_id").distinct()
         few_runs = collect_if_small(runs, MAX_DROPPED_RUNS)
         if few_runs is None:
-            view.replace("predictions", view.read("predictions").join(runs, "run_id", "left_anti"))
+            view.replace("predictions", lookup_join(view.read("predictions"), runs, "run_id", "left_anti", "id"))
         else:
             view.drop_runs(few_runs["run_id"].to_pylist())
         written = view.append("predictions", as_predictions(numbered, predicted_at))

@@ -1,5 +1,6 @@
 """A trained classifier of any kind, and its application to DataFrames."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinisort.functions.literals import quoted
 from clinisort.functions.probabilities import cross_entropy, winning_label
 from clinisort.functions.sequences import SEQUENCE_LENGTH
 from clinisort.labels import PROBABILITIES
@@ -50,7 +52,7 @@ def score_gradient(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (probabilities - np.eye(probabilities.shape[1], dtype=probabilities.dtype)[labels]) / len(labels)
 
 
-def evaluation_figures() -> list[Column]:
+def _evaluation_figures() -> list[Column]:
     """The aggregates of an ``Evaluation`` over scored rows that have a ``label_raw``."""
     return [
         F.expr("count(1) AS rows"),
@@ -89,4 +91,17 @@ class Classifier:
 
     def evaluate(self, examples: DataFrame) -> Evaluation:
         """Accuracy and mean cross-entropy on rows with ``token_ids`` and ``label_raw``."""
-        return Evaluation(*self.score_sequences(examples).agg(*evaluation_figures()).first())
+        return Evaluation(*self.score_sequences(examples).agg(*_evaluation_figures()).first())
+
+
+def compare_models(models: Mapping[str, Classifier], examples: DataFrame, *groups: str) -> DataFrame:
+    """``rows``, ``accuracy`` and ``loss`` per ``model`` name and group, from one pass over the examples.
+
+    The models must share the vocabulary that the examples' ``token_ids`` were made with.
+    """
+    answer = ["predicted_label", *PROBABILITIES]
+    for place, (name, model) in enumerate(models.items()):
+        packed = F.expr(f"struct({quoted(name)} AS model, {', '.join(answer)})")
+        examples = model.score_sequences(examples).withColumn(f"_answer_{place}", packed).drop(*answer)
+    answers = ", ".join(f"_answer_{place}" for place in range(len(models)))
+    return examples.selectExpr("*", f"inline(array({answers}))").groupBy("model", *groups).agg(*_evaluation_figures())

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinisort.operators.sizing import collect_if_small
+from clinisort.operators.sizing import collect_if_small, spread
 from clinisort.sources.scratch import checkpointed
 
 # A bucket spans 2**BUCKET_BITS values of a unique key, so it holds at most that many rows.
@@ -25,12 +25,12 @@ def with_serial_id(
     """Number the rows from ``after + 1`` by the ``major`` columns, then by ``key``.
 
     ``key`` is an integer that no two rows with equal ``major`` values share. Made for wide rows: they are
-    shuffled once, evenly however the keys are distributed, or not at all if ``key`` has no gaps.
+    shuffled once, evenly however the keys are distributed. A large table whose ``key`` has no gaps stays put.
     """
     if not major:
         count, lowest, highest = rows.selectExpr("count(1)", f"min({key})", f"max({key})").first()
         if not count or highest - lowest + 1 == count:
-            return rows.withColumn(name, F.expr(f"{key} - ({lowest or 0}L) + ({after + 1}L)"))
+            return spread(rows, key).withColumn(name, F.expr(f"{key} - ({lowest or 0}L) + ({after + 1}L)"))
     bucketed = rows.withColumn("_bucket", F.shiftright(key, BUCKET_BITS))
     return number_by_bucket(bucketed, [*major, "_bucket"], key, name, after).drop("_bucket")
 

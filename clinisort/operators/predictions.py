@@ -12,6 +12,8 @@ from clinisort.functions.probabilities import probability_percent, to_confidence
 from clinisort.functions.text import clean_text, has_content
 from clinisort.labels import CONFIDENCES, PERCENTAGES, PROBABILITIES
 from clinisort.models.classifier import Classifier
+from clinisort.operators.numbering import with_position
+from clinisort.operators.sizing import collect_if_small
 
 RUN_AND_RECORD = ["run_id", "processed_record_id"]
 
@@ -37,12 +39,17 @@ def newest_per_record(rows: DataFrame, id_column: str, columns: Sequence[str]) -
 def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each record's one prediction per run, with ``previous_<column>`` from the prediction before it.
 
-    Retries are collapsed first, so a record's window holds one row per run however often it was stored.
+    Retries are collapsed first, so a record's window holds at most one row per run. Should there be too
+    many runs for that to be a bound, the rows are numbered and each is joined to its neighbour instead.
     """
-    in_time = "OVER (PARTITION BY processed_record_id ORDER BY predicted_at, id)"
-    return newest_per_record(predictions, "id", ["predicted_at", *columns]).selectExpr(
-        "*", *(f"lag({column}) {in_time} AS previous_{column}" for column in columns)
-    )
+    record = "processed_record_id"
+    counted = newest_per_record(predictions, "id", ["predicted_at", *columns])
+    if collect_if_small(predictions.select("run_id").distinct()) is not None:
+        in_time = f"OVER (PARTITION BY {record} ORDER BY predicted_at, id)"
+        return counted.selectExpr("*", *(f"lag({column}) {in_time} AS previous_{column}" for column in columns))
+    numbered = with_position(counted, [record, "predicted_at", "id"])
+    previous = numbered.selectExpr(record, "position + 1 AS position", *(f"{c} AS previous_{c}" for c in columns))
+    return numbered.join(previous, [record, "position"], "left").drop("position")
 
 
 def as_predictions(scored: DataFrame, predicted_at: datetime) -> DataFrame:

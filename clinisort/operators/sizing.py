@@ -3,13 +3,17 @@
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinisort.session import is_local
+
 # The most rows of a narrow DataFrame (keys, names, counts) that are collected or broadcast.
 SMALL_ROWS = 100_000
 # The amount of input that keeps one task usefully busy.
 TASK_BYTES = 128 * 2**20
+# A salted key covers at most 2**SALT_BITS row numbers.
+SALT_BITS = 16
 LOGGED_ROWS = 20
 
 
@@ -26,14 +30,36 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows if small is None else F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out by ``key`` an input that has too few splits for the cores, ahead of work that is heavy per row.
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, number: str) -> DataFrame:
+    """Join rows to a narrow ``lookup`` with one row per ``key``, although one key may hold most of the rows.
+
+    A small lookup is broadcast. Otherwise each key is salted by stretches of the integer ``number``, which
+    tells its rows apart, and the lookup row is repeated for just the stretches that occur.
+    """
+    hinted = broadcast_if_small(lookup)
+    if hinted is not lookup:
+        return rows.join(hinted, key, how)
+    salted = rows.withColumn("_salt", F.expr(f"coalesce(shiftright({number}, {SALT_BITS}), 0)"))
+    repeated = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster may still be growing, so there the shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out by ``keys`` an input that has too few splits for the cores, ahead of work that is heavy per row.
 
-    An input with a full split for every core is returned as it is, so large tables are never shuffled.
+    An input with a full split or a file for every core is returned as it is, so large tables never move.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slots = task_slots(rows.sparkSession)
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if estimated_bytes < cores * TASK_BYTES else rows
+    if estimated_bytes >= slots * TASK_BYTES or len(rows._jdf.inputFiles()) >= slots:
+        return rows
+    return rows.repartition(slots, *keys)
 
 
 def warn_about(log: logging.Logger, message: str, rows: DataFrame) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinisort.operators.numbering import with_position
-from clinisort.operators.sizing import broadcast_if_small
+from clinisort.operators.sizing import lookup_join
 from clinisort.sources.csv_records import csv_records, without_faulty
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.snapshots import snapshot_files
@@ -27,21 +27,17 @@ def compare_snapshots(objects: DataFrame) -> DataFrame:
     snapshots = files.groupBy("snapshot_key").agg(F.expr("max(modified_at) AS modified_at"))
     ordered = with_position(snapshots, ["modified_at", "snapshot_key"]).select("snapshot_key", "position")
     file_positions = files.join(ordered, "snapshot_key").select("object_key", "position")
-    records = checkpointed(
-        csv_records(files, ["raw_record_id", "clean_text"])
-        .selectExpr(
-            "object_key",
-            "record_no",
-            "fault",
-            "coalesce(raw_record_id, '') AS record",
-            "unhex(sha2(coalesce(clean_text, ''), 256)) AS digest",
-        )
-        .join(broadcast_if_small(file_positions), "object_key")
+    digests = csv_records(files, ["raw_record_id", "clean_text"]).selectExpr(
+        "object_key",
+        "record_no",
+        "fault",
+        "coalesce(raw_record_id, '') AS record",
+        "unhex(sha2(coalesce(clean_text, ''), 256)) AS digest",
     )
+    records = lookup_join(checkpointed(digests), file_positions, "object_key", "inner", "record_no")
     first_digest = "min(IF(ahead = {}, struct(object_key, record_no, digest), NULL)).digest"
     counts = (
         without_faulty(records, "position")
-        .where("record_no IS NOT NULL")
         .selectExpr("*", "explode(array(0, 1)) AS ahead")
         .groupBy(F.expr("position + ahead AS position"), "record")
         .agg(F.expr(f"{first_digest.format(0)} AS after"), F.expr(f"{first_digest.format(1)} AS before"))

@@ -2,12 +2,13 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinisort.functions.literals import quoted
 from clinisort.labels import LABELS
 from clinisort.operators.sampling import SEED, with_random_part
+from clinisort.operators.sizing import task_slots
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
 from clinisort.sources.lexicon import Lexicon
 
@@ -18,7 +19,7 @@ FEWEST_SENTENCES = 3
 SENTENCES = ("{demographics} {symptoms}.", "{imaging}.", "{pathology}, {staging}.", "{treatment}.", "{followup}.")
 
 _ROWS_PER_TASK = 500_000
-_AROUND_PLACEHOLDERS = quoted(r"(?=\{)|(?<=\})")
+_PLACEHOLDER_OR_TEXT = quoted(r"\{[^{}]*\}|\{|[^{]+")
 
 
 def synthetic_abstracts(
@@ -30,25 +31,29 @@ def synthetic_abstracts(
     and purpose. No text is shuffled, and the rows are the same on any cluster.
     """
     total = per_class * len(LABELS)
-    tasks = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
+    tasks = max(task_slots(spark), total // _ROWS_PER_TASK)
     positions = spark.range(1, total + 1, 1, tasks).selectExpr("id AS position", "0 AS dataset")
     class_ends = [f"{per_class * label}L" for label in LABELS[1:]]
     labelled = with_random_part(positions, "position", "dataset", class_ends, seed)
+    lists = _phrase_lists(lexicon)
 
-    def drawn(*purpose: str) -> str:
-        return f"xxhash64({seed}L, position, {', '.join(purpose)})"
+    def drawn(purpose: str, place: str = "0") -> str:
+        return f"xxhash64({seed}L, position, {quoted(purpose)}, {place})"
 
-    def filled(text: str, level: str) -> str:
-        phrases = f"try_element_at({_phrase_lists(lexicon)}[part], piece)"
-        choice = f"{phrases}[CAST(pmod({drawn(quoted(level), 'place')}, size({phrases})) AS int)]"
-        return f"concat_ws('', transform(split({text}, {_AROUND_PLACEHOLDERS}), (piece, place) -> coalesce({choice}, piece)))"
+    def filled(purpose: str) -> Column:
+        phrases = f"try_element_at({lists}[part], piece)"
+        choice = f"{phrases}[CAST(pmod({drawn(purpose, 'place')}, size({phrases})) AS int)]"
+        pieces = f"regexp_extract_all({TEXT_COLUMN}, {_PLACEHOLDER_OR_TEXT}, 0)"
+        return F.expr(f"concat_ws('', transform({pieces}, (piece, place) -> coalesce({choice}, piece)))")
 
-    ranked = ", ".join(f"struct({drawn(quoted(text))} AS rank, {quoted(text)} AS text)" for text in SENTENCES)
-    count = f"{FEWEST_SENTENCES} + CAST(pmod({drawn(quoted('count'))}, {len(SENTENCES) - FEWEST_SENTENCES + 1}) AS int)"
+    ranked = ", ".join(f"struct({drawn(text)} AS rank, {quoted(text)} AS text)" for text in SENTENCES)
+    extra = f"CAST(pmod({drawn('length')}, {len(SENTENCES) - FEWEST_SENTENCES + 1}) AS int)"
+    outline = f"concat_ws(' ', slice(sort_array(array({ranked})).text, 1, {FEWEST_SENTENCES} + {extra}))"
     return (
-        labelled.withColumn("outline", F.expr(f"concat_ws(' ', slice(sort_array(array({ranked})).text, 1, {count}))"))
-        .withColumn("templates", F.expr(filled("outline", "template")))
-        .selectExpr("position", f"{filled('templates', 'value')} AS {TEXT_COLUMN}", f"part AS {LABEL_COLUMN}")
+        labelled.withColumn(TEXT_COLUMN, F.expr(outline))
+        .withColumn(TEXT_COLUMN, filled("template"))
+        .withColumn(TEXT_COLUMN, filled("value"))
+        .selectExpr("position", TEXT_COLUMN, f"part AS {LABEL_COLUMN}")
     )
 
 

@@ -52,7 +52,7 @@ def check_records(delivered: DataFrame, null_markers: Iterable[str]) -> DataFram
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The complete records of the files without a fault, with stripped ``original_text`` and ``label_name``."""
     return (
-        without_faulty(checked, "source_file")
+        without_faulty(checked, "source_file", "row_id")
         .where("is_read")
         .withColumns({"original_text": stripped(TEXT_COLUMN), "label_name": label_name("label_raw")})
         .select("source_file", "part", "row_id", "original_text", "label_raw", "label_name", "arrived_at")
@@ -67,7 +67,9 @@ def refusals(checked: DataFrame) -> DataFrame:
 def file_report(checked: DataFrame) -> DataFrame:
     """Per file its ``verdict`` and what becomes of its rows: dropped, read, inserted, and per class name."""
     verdict = " ".join(f"WHEN bool_or(fault = '{fault}') THEN '{fault}'" for fault in FAULTS)
-    per_name = ", ".join(f"{quoted(name)}, count_if(is_read AND label_raw = {label})" for label, name in zip(LABELS, LABEL_NAMES))
+    per_name = ", ".join(
+        f"{quoted(name)}, count_if(is_read AND label_raw = {label})" for label, name in zip(LABELS, LABEL_NAMES)
+    )
     return (
         checked.groupBy("source_file")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinisort.functions.sequences import FIRST_WORD_INDEX, VOCABULARY_SIZE
 from clinisort.labels import LABELS, per_class
+from clinisort.operators.sizing import task_slots
 
 CLASS_COUNTS = per_class("in_{}")
 FREQUENT_SHARE = 0.0004
@@ -69,7 +70,10 @@ def distinct_word_estimates(records: DataFrame) -> DataFrame:
         per_label.selectExpr("explode(array(CAST(label_raw AS string), 'all')) AS scope", "tokens", "sketch")
         .union(even_without_records)
         .groupBy("scope")
-        .agg(F.expr("sum(tokens) AS tokens"), F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS unique_words"))
+        .agg(
+            F.expr("sum(tokens) AS tokens"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS unique_words"),
+        )
     )
 
 
@@ -80,7 +84,7 @@ def frequent_word_estimates(records: DataFrame, share: float = FREQUENT_SHARE) -
     quarter of ``share``. The tasks' sketches are merged in two levels, so that none receives them all.
     """
     counters = math.ceil(3.5 / (share / 4))
-    mergers = math.isqrt(records.sparkSession.sparkContext.defaultParallelism) * 4
+    mergers = math.isqrt(task_slots(records.sparkSession)) * 4
     candidates = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     return (
         records.selectExpr(f"spark_partition_id() % {mergers} AS merger", "tokens")

@@ -31,7 +31,8 @@ SELECT dag_id, CAST(date_trunc('month', make_timestamp(epoch_us(started_at))) AS
        count(*) FILTER (status = 'failed') AS failed,
        count(*) FILTER (status = 'running') AS running,
        count(*) FILTER (status = 'success'
-           AND (records_ingested = records_processed AND records_ingested = records_predicted) IS NOT TRUE) AS incomplete,
+           AND (records_ingested = records_processed AND records_ingested = records_predicted) IS NOT TRUE
+       ) AS incomplete,
        avg(epoch_us(finished_at) - epoch_us(started_at)) FILTER (finished_at >= started_at) / 1e6 AS mean_seconds,
        max(epoch_us(finished_at) - epoch_us(started_at)) FILTER (finished_at >= started_at) / 1e6 AS max_seconds
 FROM run_history GROUP BY ALL"""

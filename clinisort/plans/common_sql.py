@@ -2,6 +2,7 @@
 
 CLASS_NAMES = "['Thyroid Cancer', 'Colon Cancer', 'Lung Cancer']"
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
+NUMBER = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
 WINNER = "CAST(list_position([p_thyroid, p_colon, p_lung], greatest(p_thyroid, p_colon, p_lung)) - 1 AS INT)"
 # Tested inside a list: DuckDB answers a plain BETWEEN from Parquet statistics, which leave NaN out.
 USABLE = "len(list_filter([p_thyroid, p_colon, p_lung], lambda p: p BETWEEN 0 AND 1)) = 3"
@@ -26,10 +27,10 @@ NEWEST_PREDICTIONS = """(
     SELECT * FROM predictions
     QUALIFY row_number() OVER (PARTITION BY run_id, processed_record_id ORDER BY id DESC) = 1)"""
 
-READ_ROWS = """(
+READ_ROWS = f"""(
     SELECT *, CASE WHEN trunc(number) IN (0, 1, 2) THEN CAST(trunc(number) AS INT) END AS label_raw
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(condition_label, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+        SELECT *, CASE WHEN regexp_full_match(condition_label, '{NUMBER}')
                        THEN coalesce(TRY_CAST(trim(condition_label) AS DOUBLE), 'inf'::DOUBLE) END AS number
         FROM source_rows
         WHERE medical_abstract NOT IN (SELECT phrase FROM lexicon WHERE list_name = 'null_marker')

@@ -64,6 +64,6 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_token_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of text length per class, to monitor the data and to judge the model's token limit."""
+    """Percentiles of text length per class, to monitor the data and to see what the model's token limit cuts."""
     lengths = tokenized_records(spark, folder).selectExpr("label_raw", "size(tokens) AS token_count")
     return percentiles_per_group(lengths, "label_raw", "token_count", LENGTH_PERCENTILES, "records")

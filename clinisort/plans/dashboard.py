@@ -98,7 +98,12 @@ def run_predictions_view(
     return (
         records.withColumns({percentage: stored_percent(c) for percentage, c in zip(PERCENTAGES, CONFIDENCES)})
         .selectExpr(
-            "id AS prediction_id", "original_text", "label_name AS true_label", "predicted_name", "is_correct", *PERCENTAGES
+            "id AS prediction_id",
+            "original_text",
+            "label_name AS true_label",
+            "predicted_name",
+            "is_correct",
+            *PERCENTAGES,
         )
         .orderBy("prediction_id")
     )
@@ -135,7 +140,8 @@ def accuracy_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def confusion_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """A run's predictions (by default the latest run's) counted by actual and predicted class."""
-    return _class_pairs(spark, folder, run_id).groupBy("actual", "predicted").agg(F.expr("count(1) AS prediction_count"))
+    pairs = _class_pairs(spark, folder, run_id)
+    return pairs.groupBy("actual", "predicted").agg(F.expr("count(1) AS prediction_count"))
 
 
 def confusion_matrix(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -86,6 +86,7 @@ def vocabulary_changes(spark: SparkSession, folder: str) -> DataFrame:
     old = _stored_words(spark, folder).withColumnRenamed("word_index", "old_index")
     new = indexed_words(statistics).withColumnRenamed("word_index", "new_index")
     old_counts = statistics.join(F.broadcast(old), "word", "left_semi").select("word", "occurrences")
+    change = "CASE WHEN count(old_index) = 0 THEN 'added' WHEN count(new_index) = 0 THEN 'dropped' ELSE 'kept' END"
     return (
         old.unionByName(new, allowMissingColumns=True)
         .unionByName(old_counts, allowMissingColumns=True)
@@ -93,7 +94,7 @@ def vocabulary_changes(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.expr("max(old_index) AS old_index"),
             F.expr("max(new_index) AS new_index"),
-            F.expr("CASE 0 WHEN count(old_index) THEN 'added' WHEN count(new_index) THEN 'dropped' ELSE 'kept' END AS change"),
+            F.expr(f"{change} AS change"),
             F.expr("coalesce(max(occurrences), 0) AS occurrences"),
         )
     )

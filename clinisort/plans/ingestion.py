@@ -9,10 +9,10 @@ from clinisort.functions.cells import is_number
 from clinisort.jobs.downloads import deliver_datasets
 from clinisort.jobs.loading import append_new_files
 from clinisort.operators.sizing import warn_about
-from clinisort.operators.validation import BAD_LABEL, check_records, file_report, markers_to_null
+from clinisort.operators.validation import BAD_LABEL, check_records, file_report, markers_to_null, refusals
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
 from clinisort.sources.csv_records import csv_headers, csv_records, without_faulty
-from clinisort.sources.deliveries import checked_source_rows, csv_deliveries
+from clinisort.sources.deliveries import checked_source_rows, csv_deliveries, file_by_file
 from clinisort.sources.lexicon import DEFAULT_LEXICON, Lexicon, read_lexicon
 from clinisort.sources.objects import LANDING_PREFIX, inside, matching, path_objects, store_objects
 from clinisort.sources.scratch import scratch_folder, scratch_table
@@ -29,7 +29,7 @@ def read_csv_cells(spark: SparkSession, path: str, lexicon: Lexicon = DEFAULT_LE
     columns = [TEXT_COLUMN, LABEL_COLUMN]
     records = scratch_table(csv_records(matching(path_objects(spark, path), suffix=".csv"), columns), "cells")
     warn_about(log, "Left out %(object_key)s: %(detail)s", records.where("fault IS NOT NULL"))
-    intact = without_faulty(records, "object_key").where("record_no IS NOT NULL")
+    intact = without_faulty(records, "object_key")
     return markers_to_null(intact, lexicon.null_markers).select("object_key", "record_no", *columns)
 
 
@@ -39,11 +39,15 @@ def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
     return csv_headers(files, [TEXT_COLUMN, LABEL_COLUMN]).selectExpr("*", "size(missing_columns) = 0 AS has_required")
 
 
+def _checked_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    delivered = file_by_file(csv_deliveries(store_objects(spark, folder, LANDING_PREFIX)))
+    return check_records(delivered, read_lexicon(spark, folder).null_markers)
+
+
 def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every delivered CSV file and, if it can be read, how many records it keeps and drops."""
-    delivered = csv_deliveries(store_objects(spark, folder, LANDING_PREFIX))
     readable = f"verdict IN ('ok', '{BAD_LABEL}')"
-    return file_report(check_records(delivered, read_lexicon(spark, folder).null_markers)).selectExpr(
+    return file_report(_checked_landing_files(spark, folder)).selectExpr(
         "source_file AS object_key",
         "verdict",
         f"IF({readable}, rows_read, NULL) AS rows_read",
@@ -51,6 +55,11 @@ def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refusal_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """What to tell the sender of each refused CSV file: the damage, the columns it lacks, or its bad labels."""
+    return refusals(_checked_landing_files(spark, folder)).withColumnRenamed("source_file", "object_key")
+
+
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """What a load does with the rows of every delivered file: dropped, read, inserted and per class."""
     report = file_report(checked_source_rows(spark, folder))

@@ -10,7 +10,7 @@ from clinisort.labels import CONFIDENCES, LABELS, PROBABILITIES
 from clinisort.operators.lineage import record_keys, with_raw, with_truth
 from clinisort.operators.predictions import RUN_AND_RECORD, newest_per_record, of_run, with_previous
 from clinisort.operators.quantiles import percentiles_per_group
-from clinisort.operators.sizing import broadcast_if_small
+from clinisort.operators.sizing import broadcast_if_small, lookup_join
 from clinisort.sources.tables import read_table, read_tables
 
 ERRORS_PER_CLASS = 20
@@ -175,7 +175,7 @@ def compare_rescored_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Before runs are replaced: how the newer model's classes differ from the stored ones, and which is right."""
     outputs, predictions, processed, raw = read_tables(spark, folder, "model_outputs", "predictions", *_RECORD_TABLES)
     new = newest_per_record(outputs, "output_id", PROBABILITIES).where(are_probabilities())
-    rescored = predictions.join(broadcast_if_small(outputs.select("run_id").distinct()), "run_id", "left_semi")
+    rescored = lookup_join(predictions, outputs.select("run_id").distinct(), "run_id", "left_semi", "id")
     pairs = new.join(newest_per_record(rescored, "id", ["predicted_label"]), RUN_AND_RECORD)
     return (
         with_truth(pairs.withColumn("new_label", winning_label()), processed, raw)

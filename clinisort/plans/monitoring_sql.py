@@ -17,7 +17,8 @@ _WITH_CONFIDENCE = f"""(
 
 _STEPS = f"""(
     SELECT *, row_number() OVER w AS step, predicted_label != lag(predicted_label) OVER w AS flipped,
-           (abs(confidence_thyroid - lag(confidence_thyroid) OVER w) + abs(confidence_colon - lag(confidence_colon) OVER w)
+           (abs(confidence_thyroid - lag(confidence_thyroid) OVER w)
+            + abs(confidence_colon - lag(confidence_colon) OVER w)
             + abs(confidence_lung - lag(confidence_lung) OVER w)) / 2 AS shift
     FROM {NEWEST_PREDICTIONS} WINDOW w AS (PARTITION BY processed_record_id ORDER BY predicted_at, id))"""
 

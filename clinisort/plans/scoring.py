@@ -6,7 +6,9 @@ from clinisort.functions.cells import is_known_label
 from clinisort.functions.text import tokens
 from clinisort.jobs.scoring import complete_run, score_run, store_outputs
 from clinisort.labels import CONFIDENCES, PROBABILITIES
-from clinisort.models.files import load_model, load_network
+from clinisort.models.classifier import compare_models
+from clinisort.models.examples import labelled_texts
+from clinisort.models.files import load_model, load_network, load_vocabulary
 from clinisort.models.naive_bayes import SCORES, NaiveBayes
 from clinisort.models.recurrent import SCORING_BATCH_SIZE
 from clinisort.operators.predictions import classify
@@ -27,10 +29,12 @@ def tokenized_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return spread(texts, "row_id").select("row_id", tokens(TEXT_COLUMN, stop_words).alias("tokens"))
 
 
-def score_records(spark: SparkSession, folder: str, run_id: str = TRIAL_RUN_ID) -> DataFrame:
-    """Score all processed records with the stored model and return the run's stored predictions."""
-    warehouse = working_copy(spark, folder, *_SCORING_TABLES)
-    stored = score_run(warehouse, load_model(spark, folder), read_lexicon(spark, folder).stop_words, run_id, TRIAL_TIME)
+def score_records(
+    spark: SparkSession, folder: str, run_id: str = TRIAL_RUN_ID, remote: str | None = None
+) -> DataFrame:
+    """The predictions stored by scoring all processed records with the folder's model, or else that of ``remote``."""
+    warehouse, model = working_copy(spark, folder, *_SCORING_TABLES), load_model(spark, folder, remote)
+    stored = score_run(warehouse, model, read_lexicon(spark, folder).stop_words, run_id, TRIAL_TIME)
     return stored.rows.drop("id", "predicted_at")
 
 
@@ -50,10 +54,10 @@ def replace_run_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every submitted text: its class, the confidence and the percentage of every class."""
-    requests = spread(read_table(spark, folder, "text_requests").select("request_id", "user_text"), "request_id")
+    requests = spread(read_table(spark, folder, "text_requests").select("request_id", "user_text"))
     answers = classify(requests, "user_text", load_model(spark, folder), read_lexicon(spark, folder).stop_words)
-    # Copies of a request get equal answers, and those are far cheaper to shuffle than the texts.
-    return answers.distinct()
+    # Copies of a request are dropped last, because answers are far cheaper to shuffle than texts.
+    return answers.dropDuplicates(["request_id"])
 
 
 def score_with_network(spark: SparkSession, folder: str, batch_size: int = SCORING_BATCH_SIZE) -> DataFrame:
@@ -62,6 +66,13 @@ def score_with_network(spark: SparkSession, folder: str, batch_size: int = SCORI
     return load_network(spark, folder, batch_size).score(cleaned).select("id", "predicted_label", *PROBABILITIES)
 
 
+def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and cross-entropy of the stored linear model and the stored network per class, for comparison."""
+    texts = labelled_texts(read_table(spark, folder, "raw_records"), read_lexicon(spark, folder).stop_words)
+    models = {"linear": load_model(spark, folder), "network": load_network(spark, folder)}
+    return compare_models(models, load_vocabulary(spark, folder).encode(texts), "label_raw")
+
+
 def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered texts, classified by naive Bayes over all words of the stored records."""
     model = NaiveBayes.fit(tokenized_records(spark, folder).where(is_known_label("label_raw")))

@@ -19,7 +19,9 @@ from clinisort.sources.objects import (
     PROCESSED_PREFIX,
     RAW_PREFIX,
     copy_objects,
+    digests,
     inside,
+    matching,
     store_objects,
     with_prefix,
 )
@@ -46,6 +48,23 @@ def backup_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.selectExpr(f"concat('{RAW_PREFIX}', object_key) AS object_key", "action", "size_bytes", "sha256")
 
 
+def verify_backups(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each delivered CSV file could be restored: its backup is current, stale, missing or orphaned."""
+
+    def zone(prefix: str, name: str) -> DataFrame:
+        files = inside(matching(store_objects(spark, folder, prefix), suffix=".csv"), prefix)
+        return digests(files).selectExpr("object_key AS file", f"true AS has_{name}", f"sha256 AS {name}_sha256")
+
+    state = """
+        CASE WHEN has_backup IS NULL THEN 'missing'
+             WHEN has_original IS NULL THEN 'orphaned'
+             WHEN original_sha256 = backup_sha256 THEN 'current'
+             ELSE 'stale'
+        END"""
+    both = zone(LANDING_PREFIX, "original").join(zone(RAW_PREFIX, "backup"), "file", "full")
+    return both.selectExpr("file", f"{state} AS state", "original_sha256", "backup_sha256")
+
+
 def fetch_model_files(spark: SparkSession, folder: str) -> DataFrame:
     """A worker's model files after fetching the published ones, once only where absent and once ``forced``."""
     published = store_objects(spark, folder, MODEL_PREFIX)

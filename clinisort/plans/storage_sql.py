@@ -23,6 +23,14 @@ SELECT 'data/raw/' || rest AS object_key,
 FROM (FROM {_zone("landing/")} WHERE ends_with(rest, '.csv')) original
 FULL JOIN {_zone("data/raw/")} backup USING (rest)"""
 
+VERIFY_BACKUPS = f"""
+SELECT rest AS file,
+       CASE WHEN backup.content IS NULL THEN 'missing' WHEN original.content IS NULL THEN 'orphaned'
+            WHEN original.content = backup.content THEN 'current' ELSE 'stale' END AS state,
+       sha256(original.content) AS original_sha256, sha256(backup.content) AS backup_sha256
+FROM {_zone("landing/")} original FULL JOIN {_zone("data/raw/")} backup USING (rest)
+WHERE ends_with(rest, '.csv')"""
+
 FETCH_MODEL_FILES = f"""
 SELECT forced, rest AS model_file, published IS NOT NULL AND (forced OR held IS NULL) AS downloaded,
        octet_length(IF(downloaded, published, held)) AS size_bytes, sha256(IF(downloaded, published, held)) AS sha256

@@ -30,7 +30,8 @@ WITH sizes AS (
     UNION ALL SELECT 'predictions', count(*), max(id) FROM predictions
     UNION ALL SELECT 'run_history', count(*), NULL FROM run_history),
 rebuilt(refresh, table_name, size) AS (VALUES
-    ('raw', 'raw_records', (SELECT count(*) FROM {KEPT_ROWS})), ('raw', 'processed_records', 0), ('raw', 'predictions', 0),
+    ('raw', 'raw_records', (SELECT count(*) FROM {KEPT_ROWS})),
+    ('raw', 'processed_records', 0), ('raw', 'predictions', 0),
     ('processed', 'processed_records', (SELECT count(*) FROM raw_records)), ('processed', 'predictions', 0))
 SELECT refresh, table_name, rows_before, coalesce(size, rows_before) AS rows_after,
        IF(size IS NULL, max_id, nullif(size, 0)) AS max_id_after
@@ -41,7 +42,8 @@ WITH withdrawn AS (SELECT processed_record_id FROM {TRUTH} WHERE source_file = '
 SELECT 'raw_records' AS table_name, id, CAST(NULL AS BIGINT) AS parent_id
 FROM raw_records WHERE source_file != 'clinical_text.csv'
 UNION ALL SELECT 'processed_records', id, raw_record_id FROM processed_records WHERE id NOT IN (FROM withdrawn)
-UNION ALL SELECT 'predictions', id, processed_record_id FROM predictions WHERE processed_record_id NOT IN (FROM withdrawn)"""
+UNION ALL SELECT 'predictions', id, processed_record_id
+FROM predictions WHERE processed_record_id NOT IN (FROM withdrawn)"""
 
 BACKFILL_CORRECTNESS = f"""
 SELECT id, run_id, processed_record_id, coalesce(p.is_correct, predicted_label = label_raw) AS is_correct,
@@ -61,7 +63,8 @@ def _reported_count(task: str, field: str) -> str:
 UPDATE_RUN_HISTORY = f"""
 WITH latest AS (
     SELECT *, IF(json_valid(payload), payload, NULL) AS body FROM task_reports
-    QUALIFY row_number() OVER (PARTITION BY run_id, task_id ORDER BY reported_at DESC, try_number DESC, report_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, task_id ORDER BY reported_at DESC, try_number DESC, report_id DESC) = 1),
 runs AS (
     SELECT run_id,
            last(dag_id || IF(cloud_mode, '[cloud]', '[local]') ORDER BY reported_at, try_number, report_id) AS dag_id,

@@ -20,3 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """The running session, or a new one. Without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("clinisort").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

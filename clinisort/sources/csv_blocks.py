@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clinisort.operators.sizing import TASK_BYTES, spread
-from clinisort.sources.csv_grammar import RECORD
+from clinisort.functions.literals import quoted
+from clinisort.operators.sizing import TASK_BYTES, spread, task_slots
+from clinisort.sources.csv_grammar import BOM, NEXT_RECORD, RECORD, WITHOUT_BOM
 from clinisort.sources.files import open_file
 from clinisort.sources.objects import each_row, source_column
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+# An object that a table holds whole is cut by counting records instead of bytes.
+BLOCK_RECORDS = 2_000
 
 _RECORD = re.compile(RECORD.encode())
 _FILE_FIELDS = [("object_key", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))]
@@ -40,36 +43,67 @@ _SCANNED_RANGE = pa.schema(
 _BLOCK = pa.schema([*_FILE_FIELDS, ("records_before", pa.int64()), ("content", pa.binary())])
 
 
-def csv_blocks(objects: DataFrame, block_bytes: int | None = None) -> DataFrame:
+def csv_blocks(objects: DataFrame) -> DataFrame:
     """At least one block per object: ``object_key``, ``modified_at``, ``records_before`` and ``content``.
 
     A block's content is a CSV text of its own: the file's header and a run of whole records.
     ``records_before`` counts the header too, so it is 0 for a file's first block only.
     """
     if source_column(objects) == "content":
-        blocks = objects.selectExpr("object_key", "modified_at", "0L AS records_before", "content")
-        return spread(blocks, "object_key")
-    block_bytes = block_bytes or BLOCK_BYTES
+        return spread(_cut_contents(objects), "object_key", "records_before")
     total, largest = objects.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
-    tasks = max(objects.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
-    spans = objects.where(f"size_bytes <= {block_bytes}").selectExpr(
+    tasks = max(task_slots(objects.sparkSession), math.ceil(total / TASK_BYTES))
+    spans = objects.where(f"size_bytes <= {BLOCK_BYTES}").selectExpr(
         "object_key", "modified_at", "uri", "0L AS start", "size_bytes AS stop", "0L AS records_before"
     )
-    if largest > block_bytes:
-        scanned = _scan_ranges(objects.where(f"size_bytes > {block_bytes}"), block_bytes, tasks)
+    if largest > BLOCK_BYTES:
+        scanned = _scan_ranges(objects.where(f"size_bytes > {BLOCK_BYTES}"), BLOCK_BYTES, tasks)
         spans = spans.unionByName(_record_spans(scanned))
+    return _read_spans(spans.repartition(tasks, "object_key", "start"))
 
+
+def csv_beginnings(objects: DataFrame) -> DataFrame:
+    """Every object with a ``content`` that reaches past its header. Of a real file no more than that is read."""
+    if source_column(objects) == "content":
+        return objects
+    return _read_spans(spread(objects, "object_key").selectExpr("*", "0 AS start", "0 AS stop", "1 AS records_before"))
+
+
+def _cut_contents(objects: DataFrame) -> DataFrame:
+    """Cut large contents at record ends. They are split as Latin-1, which keeps every byte as it is."""
+    is_large = f"length(content) > {BLOCK_BYTES}"
+    runs_of_records = quoted(rf"\G(?:{RECORD}){{1,{BLOCK_RECORDS}}}+")
+    block = f"concat({BOM}, encode(concat(IF(number = 0, '', header), records), 'ISO-8859-1'))"
+    return (
+        objects.selectExpr(
+            "object_key",
+            "modified_at",
+            f"IF({is_large}, X'', content) AS whole",
+            f"IF({is_large}, decode({WITHOUT_BOM}, 'ISO-8859-1'), NULL) AS text",
+        )
+        .selectExpr("*", f"regexp_extract(text, {NEXT_RECORD}, 0) AS header")
+        .selectExpr("*", f"posexplode_outer(regexp_extract_all(text, {runs_of_records}, 0)) AS (number, records)")
+        .selectExpr(
+            "object_key",
+            "modified_at",
+            f"coalesce(number, 0) * {BLOCK_RECORDS}L AS records_before",
+            f"coalesce({block}, whole) AS content",
+        )
+    )
+
+
+def _read_spans(spans: DataFrame) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held = [], 0
         for span in each_row(batches):
             blocks.append({**span, "content": _read_span(span)})
             held += len(blocks[-1]["content"])
-            if held >= block_bytes:
+            if held >= BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
                 blocks, held = [], 0
         yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
-    return spans.repartition(tasks, "object_key", "start").mapInArrow(read, from_arrow_schema(_BLOCK))
+    return spans.mapInArrow(read, from_arrow_schema(_BLOCK))
 
 
 def _scan_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
@@ -138,13 +172,17 @@ def _scan(lines: bytes, offset: int, starts_quoted: bool) -> dict:
 
 def _read_span(span: dict) -> bytes:
     with io.BufferedReader(open_file(span["uri"])) as stream:
-        header = b""
-        while span["records_before"] and not _holds_a_record(header) and (line := stream.readline()):
-            header += line
+        header = b"".join(_header_lines(stream)) if span["records_before"] else b""
         stream.seek(span["start"])
         return header + stream.read(span["stop"] - span["start"])
 
 
-def _holds_a_record(lines: bytes) -> bool:
-    record = _RECORD.match(lines.removeprefix(codecs.BOM_UTF8))
-    return record is not None and record.start(1) >= 0
+def _header_lines(stream: Iterable[bytes]) -> Iterator[bytes]:
+    """A file's lines up to the end of its first record."""
+    records, in_quotes = 0, False
+    for number, line in enumerate(stream):
+        yield line
+        scan = _scan(line if number else line.removeprefix(codecs.BOM_UTF8), 0, in_quotes)
+        records, in_quotes = records + scan["records"], scan["ends_quoted"]
+        if records and not in_quotes:
+            return

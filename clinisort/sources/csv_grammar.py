@@ -1,11 +1,13 @@
 """The CSV dialect of deliveries and snapshots, as patterns that Java and Python read alike.
 
 RFC 4180 with LF or CRLF line ends. Quotes inside an unquoted cell, backslashes and lone carriage returns
-are ordinary text, and empty lines are skipped. All repeats are possessive, so matching takes linear time.
+are ordinary text, and empty lines are skipped. The outer repeats are possessive: matching never backtracks.
 """
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+from clinisort.functions.literals import quoted
+
+_IN_QUOTES = r'(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]+|\r(?!\n))*+'
 _END = r"(?!.)"
 
 # Group 1 is a record. After a quote that is never closed, the rest matches without that group.
@@ -14,3 +16,8 @@ RECORD = rf"(?s)(?:\r?\n)*+(?=.)(?:({_CELL}(?:,{_CELL})*+)(?:(?:\r?\n)++|{_END})
 CELL = rf",({_CELL})"
 # Group 1 is what stands between a cell's quotes, group 2 any text after them.
 QUOTED_CELL = rf'(?s)^"({_IN_QUOTES})"(.*)'
+
+# For Spark SQL: the record that starts where the last match ended, and the column ``content`` without a BOM.
+NEXT_RECORD = quoted(rf"\G{RECORD}")
+BOM = "X'EFBBBF'"
+WITHOUT_BOM = f"IF(substr(content, 1, 3) = {BOM}, substr(content, 4), content)"

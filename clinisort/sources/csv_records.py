@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clinisort.functions.literals import quoted
-from clinisort.operators.sizing import broadcast_if_small
-from clinisort.sources.csv_blocks import csv_blocks
-from clinisort.sources.csv_grammar import CELL, QUOTED_CELL, RECORD
+from clinisort.operators.sizing import lookup_join
+from clinisort.sources.csv_blocks import csv_beginnings, csv_blocks
+from clinisort.sources.csv_grammar import CELL, NEXT_RECORD, QUOTED_CELL, WITHOUT_BOM
 
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
 
-_NEXT_RECORD = quoted(rf"\G{RECORD}")
-_WITHOUT_BOM = "IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content)"
-
 
 def _cells(record: str) -> str:
     return f"regexp_extract_all(concat(',', {record}), {quoted(CELL)}, 1)"
@@ -38,11 +35,10 @@ def csv_headers(objects: DataFrame, required: Sequence[str]) -> DataFrame:
 
     Only the first record counts. The bytes are split as Latin-1, so damage further down doesn't matter.
     """
-    first_record = f"regexp_extract(decode({_WITHOUT_BOM}, 'ISO-8859-1'), {_NEXT_RECORD}, 1)"
+    first_record = f"regexp_extract(decode({WITHOUT_BOM}, 'ISO-8859-1'), {NEXT_RECORD}, 1)"
     names = f"transform({_cells('header')}, cell -> {_unquoted('cell')})"
     return (
-        csv_blocks(objects)
-        .where("records_before = 0")
+        csv_beginnings(objects)
         .selectExpr("object_key", f"CAST(encode({first_record}, 'ISO-8859-1') AS string) AS header")
         .selectExpr(
             "object_key", f"IF(header != '' AND is_valid_utf8(header), {names}, array()) AS available_columns"
@@ -57,7 +53,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     A cell is null if its record is too short. Every object has at least one row: a block without usable
     records gives a row whose ``record_no`` is null, and ``fault`` and ``detail`` tell if it is damaged.
     """
-    text = f"CAST({_WITHOUT_BOM} AS string)"
+    text = f"CAST({WITHOUT_BOM} AS string)"
     damage = """
         CASE WHEN records IS NULL THEN 'invalid UTF-8'
              WHEN size(records) = 0 THEN 'no header'
@@ -74,7 +70,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
         .selectExpr(*file_columns, f"IF(is_valid_utf8({text}), {text}, NULL) AS text")
         .selectExpr(
             *file_columns,
-            f"transform(regexp_extract_all(text, {_NEXT_RECORD}, 1), record -> {_cells('record')}) AS records",
+            f"transform(regexp_extract_all(text, {NEXT_RECORD}, 1), record -> {_cells('record')}) AS records",
         )
         .selectExpr("*", f"{damage} AS damage", f"transform(get(records, 0), cell -> {_unquoted('cell')}) AS header")
         .selectExpr("*", f"{fault} AS fault", f"array({places}) AS places")
@@ -93,7 +89,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def without_faulty(records: DataFrame, file: str) -> DataFrame:
-    """The rows of those files in which no row has a ``fault``. Reads ``records`` twice."""
+def without_faulty(records: DataFrame, file: str, number: str = "record_no") -> DataFrame:
+    """The numbered rows of those files in which no row has a ``fault``. Reads ``records`` more than once."""
     faulty = records.where("fault IS NOT NULL").select(file).distinct()
-    return records.join(broadcast_if_small(faulty), file, "left_anti")
+    return lookup_join(records.where(f"{number} IS NOT NULL"), faulty, file, "left_anti", number)

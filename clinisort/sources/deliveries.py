@@ -54,6 +54,11 @@ def csv_deliveries(objects: DataFrame, numbered: bool = False) -> DataFrame:
     )
 
 
+def file_by_file(delivered: DataFrame) -> DataFrame:
+    """Make every file of unnumbered deliveries a delivery of its own, even one that is named like a part."""
+    return delivered.withColumn("source_file", delivered["part"])
+
+
 def checked_csv(objects: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, numbered: bool = False) -> DataFrame:
     """Parse and check CSV deliveries once and keep the result, so that what is loaded is what was validated."""
     return scratch_table(check_records(csv_deliveries(objects, numbered), lexicon.null_markers), "deliveries")

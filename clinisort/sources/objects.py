@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinisort.functions.literals import quoted
 from clinisort.operators.sizing import spread, warn_about
@@ -40,7 +41,6 @@ _LISTING = pa.schema(
         ("uri", pa.string()),
     ]
 )
-COPY_RESULT = "object_key string, size_bytes bigint, sha256 string, error string"
 _COPY_RESULT = pa.schema(
     [("object_key", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())]
 )
@@ -169,7 +169,14 @@ def _transfer_each(objects: DataFrame, folder: str | None, opener=open_object) -
         for batch in batches:
             yield pa.RecordBatch.from_pylist([attempt(row) for row in batch.to_pylist()], _COPY_RESULT)
 
-    return spread(objects, "object_key").mapInArrow(run, COPY_RESULT)
+    return spread(objects, "object_key").mapInArrow(run, from_arrow_schema(_COPY_RESULT))
+
+
+def digests(objects: DataFrame) -> DataFrame:
+    """``object_key``, ``size_bytes`` and ``sha256`` of each object, or the ``error`` that kept it from being read."""
+    if source_column(objects) == "uri":
+        return _transfer_each(objects.select("object_key", "uri"), None)
+    return objects.selectExpr("object_key", "size_bytes", "sha2(content, 256) AS sha256", "string(NULL) AS error")
 
 
 def mirror(objects: DataFrame, folder: str, replace: bool) -> DataFrame:
@@ -183,5 +190,5 @@ def mirror(objects: DataFrame, folder: str, replace: bool) -> DataFrame:
     warn_about(log, "Could not copy %(object_key)s: %(error)s", copies.where("error IS NOT NULL"))
     action = "CASE WHEN error IS NOT NULL THEN 'failed' WHEN uri IS NULL THEN 'created' ELSE 'replaced' END"
     copied = copies.join(before, "object_key", "left").selectExpr(*copies.columns, f"{action} AS action")
-    kept = _transfer_each(before.join(copies, "object_key", "left_anti"), None)
+    kept = digests(before.join(copies, "object_key", "left_anti"))
     return copied.union(kept.selectExpr("*", "'kept' AS action"))

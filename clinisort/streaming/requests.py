@@ -33,7 +33,7 @@ def _store_answers(view: Warehouse, answers: DataFrame) -> None:
         return
     # Ids rise with arrival, so the range lets the scan skip nearly all stored answers.
     known = view.read("answers").where(f"request_id BETWEEN {lowest}L AND {highest}L")
-    new = view.append("answers", answers.distinct().join(known, "request_id", "left_anti"))
+    new = view.append("answers", answers.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti"))
     if new.count:
         view.replace("hourly_requests", _with_new_answers(view.read("hourly_requests"), new.rows))
 

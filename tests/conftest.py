@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -10,6 +11,17 @@ from clinisort.sources.warehouse import Warehouse
 from tests import datasets
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from UTC and off the full hour shows up any dependence on the session's zone.
@@ -53,14 +65,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that the code takes the ways meant for large data."""
     monkeypatch.setattr(sizing, "SMALL_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(sizing, "SALT_BITS", 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture
 def many_partitions(spark):
     """Keep adaptive execution from merging the partitions of small test data into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

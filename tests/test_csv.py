@@ -4,14 +4,16 @@ import random
 
 import pytest
 
-from clinisort.plans.ingestion import check_csv_headers, read_csv_cells, validate_csv_files
+from clinisort.operators.validation import markers_to_null
+from clinisort.plans.ingestion import check_csv_headers, read_csv_cells, refusal_reasons, validate_csv_files
 from clinisort.sources import csv_blocks
+from clinisort.sources.csv_records import csv_records, without_faulty
 from clinisort.sources.deliveries import csv_deliveries
 from clinisort.sources.lexicon import NULL_MARKERS
 from clinisort.sources.objects import path_objects
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import CSV_FILES, HEADER, at, write_files
+from tests.datasets import CSV_FILES, HEADER, at, table, write_files
 
 
 def expected_cells(files: dict[str, bytes]) -> list[tuple]:
@@ -39,18 +41,30 @@ def scrambled_files(count: int) -> dict[str, bytes]:
 
 
 def test_headers(spark, folder):
-    headers = {key: brute_force.header(content) for key, content in brute_force.stored_files(folder, "landing/", ".csv").items()}
+    files = brute_force.stored_files(folder, "landing/", ".csv")
+    headers = {key: brute_force.header(content) for key, content in files.items()}
     missing = {key: sorted(set(brute_force.REQUIRED) - set(header)) for key, header in headers.items()}
     expected = [(key, header, missing[key], not missing[key]) for key, header in headers.items()]
     assert_same_rows(rows_of(check_csv_headers(spark, folder)), expected)
 
 
 def test_verdicts(spark, folder):
-    loads = {key: brute_force.load(content) for key, content in brute_force.stored_files(folder, "landing/", ".csv").items()}
-    expected = [(key, verdict, None if read is None else len(read), dropped) for key, (verdict, read, dropped) in loads.items()]
+    files = brute_force.stored_files(folder, "landing/", ".csv")
+    loads = [(key, *brute_force.load(content)) for key, content in files.items()]
+    expected = [(key, verdict, None if read is None else len(read), dropped) for key, verdict, read, dropped in loads]
     assert_same_rows(rows_of(validate_csv_files(spark, folder)), expected)
 
 
+def test_every_refused_file_has_its_reason(spark, awkward):
+    reasons = rows_of(refusal_reasons(spark, awkward))
+    refused = validate_csv_files(spark, awkward).where("verdict != 'ok'")
+    assert [row[:2] for row in reasons] == rows_of(refused, "object_key", "verdict")
+    details = {key.removeprefix("landing/csv/"): detail for key, _, detail in reasons}
+    assert details["bad label.csv"] == 'unexpected label value "3"'
+    assert details["overlong.csv"] == "more cells than the header"
+    assert details["blank.csv"] == "no header"
+
+
 @pytest.mark.parametrize("block_bytes", [3, 16, 41, csv_blocks.BLOCK_BYTES])
 def test_cells_are_the_same_wherever_files_are_cut(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
@@ -67,9 +81,26 @@ def test_verdicts_of_real_files_in_many_blocks(spark, tmp_path, monkeypatch):
     assert dict(verdicts) == {key: brute_force.load(content)[0] for key, content in files.items()}
 
 
-def test_no_block_of_a_large_file_is_large_even_after_an_unclosed_quote(spark, tmp_path):
+@pytest.mark.parametrize("block_records", [1, 3])
+def test_records_are_the_same_wherever_table_contents_are_cut(spark, monkeypatch, nothing_is_small, block_records):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 4)
+    monkeypatch.setattr(csv_blocks, "BLOCK_RECORDS", block_records)
+    files = {key: content for key, content in (CSV_FILES | scrambled_files(100)).items() if key.endswith(".csv")}
+    objects = spark.createDataFrame(table("stored_objects", [(*file, at(0)) for file in files.items()]))
+    records = markers_to_null(without_faulty(csv_records(objects, brute_force.REQUIRED), "object_key"), NULL_MARKERS)
+    assert_same_rows(rows_of(records, "object_key", "record_no", *brute_force.REQUIRED), expected_cells(files))
+
+
+def test_headers_of_real_files(spark, tmp_path):
+    files = {f"landing/{key}": content for key, content in CSV_FILES.items() if key.endswith(".csv")}
+    headers = rows_of(check_csv_headers(spark, write_files(tmp_path, files)), "object_key", "available_columns")
+    assert dict(headers) == {key: brute_force.header(content) for key, content in files.items()}
+
+
+def test_no_block_of_a_large_file_is_large_even_after_an_unclosed_quote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 1000)
     files = {"sound.csv": HEADER + b'"two\nlines",1\n' * 2000, "open.csv": HEADER + b'"open,1\n' + b"text,1\n" * 4000}
-    blocks = csv_blocks.csv_blocks(path_objects(spark, write_files(tmp_path, files)), 1000)
+    blocks = csv_blocks.csv_blocks(path_objects(spark, write_files(tmp_path, files)))
     assert blocks.selectExpr("max(length(content))").first()[0] < 1100
 
 

@@ -23,7 +23,11 @@ from tests.datasets import BAD_LABELS, GOOD_LABELS
 @pytest.fixture(scope="module")
 def evaluate(spark):
     """Evaluates an expression of the column ``x`` for a list of values."""
-    return lambda column, values: [row[0] for row in spark.createDataFrame(pa.table({"x": values})).select(column).collect()]
+
+    def run(column, values):
+        return [row[0] for row in spark.createDataFrame(pa.table({"x": values})).select(column).collect()]
+
+    return run
 
 
 def test_cleaning_keeps_only_lower_case_content_words(evaluate):

@@ -21,19 +21,38 @@ from clinisort.models.linear import Linear
 from clinisort.models.naive_bayes import NaiveBayes
 from clinisort.models.recurrent import Recurrent
 from clinisort.models.vocabulary import Vocabulary
+from clinisort.plans.common_sql import scored
 from clinisort.plans.corpus import tokenized_records
-from clinisort.plans.scoring import score_with_network
+from clinisort.plans.scoring import evaluate_stored_models, score_with_network
 from tests import brute_force
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.datasets import AWKWARD, read_rows, write_folder
 
 TINY_NETWORK = Recurrent(embedding=3, first_units=4, second_units=2, dense_units=6)
 
 
-@pytest.mark.parametrize("batch_size", [3, 64])
-def test_stored_network_matches_a_step_by_step_computation(spark, tmp_path, sample, batch_size):
-    folder = write_folder(tmp_path, raw_records=AWKWARD["raw_records"])
+@pytest.fixture
+def folder(tmp_path, sample):
+    """The awkward records beside a real network."""
     shutil.copyfile(f"{sample}/network_weights.parquet", tmp_path / "network_weights.parquet")
+    return write_folder(tmp_path, raw_records=AWKWARD["raw_records"])
+
+
+def test_stored_models_are_evaluated_per_class(spark, folder):
+    labels = {record["id"]: record["label_raw"] for record in read_rows(folder, "raw_records")}
+    linear = f"SELECT id, predicted_label, p_thyroid, p_colon, p_lung FROM {scored('raw_records', 'id')}"
+    expected = []
+    for model, answers in {"linear": run_sql(folder, linear), "network": score_with_network(spark, folder)}.items():
+        rows = rows_of(answers)
+        for label in range(3):
+            own = np.array([row[1:] for row in rows if labels[row[0]] == label])
+            loss = -np.log(own[:, 1 + label].clip(1e-7, 1 - 1e-7)).mean()
+            expected.append((model, label, len(own), float(np.mean(own[:, 0] == label)), float(loss)))
+    assert_same_rows(rows_of(evaluate_stored_models(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("batch_size", [3, 64])
+def test_stored_network_matches_a_step_by_step_computation(spark, folder, batch_size):
     stored = sorted(read_rows(folder, "network_weights"), key=lambda row: row["row_index"])
     names = {row["tensor"] for row in stored}
     weights = {name: np.array([row["weights"] for row in stored if row["tensor"] == name]) for name in names}
@@ -66,9 +85,8 @@ def test_gradients_match_finite_differences(architecture):
 
 
 def test_a_capped_vocabulary_prefers_common_then_early_words(spark):
-    records = spark.createDataFrame(
-        pa.table({"id": [9, 4, 5], "label_raw": [0, 0, 0], "tokens": [["a", "b", "c"], ["z", "c", "b", "z", "z"], ["a"]]})
-    )
+    tokens = [["a", "b", "c"], ["z", "c", "b", "z", "z"], ["a"]]
+    records = spark.createDataFrame(pa.table({"id": [9, 4, 5], "label_raw": [0, 0, 0], "tokens": tokens}))
     vocabulary = Vocabulary.fit(records, size=5)
     assert rows_of(vocabulary.table, "word_index", "word", "unique_words") == [(2, "z", 4), (3, "c", 4), (4, "b", 4)]
     texts = spark.createDataFrame(pa.table({"clean_text": ["", "a", "z z c a b"]}))
@@ -83,7 +101,8 @@ def test_naive_bayes_is_the_same_when_only_common_words_are_broadcast(spark, sam
 
 def test_a_network_survives_saving_publishing_and_fetching(spark, tmp_path, awkward):
     vocabulary = load_model(spark, awkward).vocabulary
-    model = Classifier(TINY_NETWORK, vocabulary, TINY_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7)))
+    weights = TINY_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7))
+    model = Classifier(TINY_NETWORK, vocabulary, weights)
     trainer, store, worker = (str(tmp_path / name) for name in ("trainer", "store", "worker"))
     save_model(spark, model, trainer)
     assert publish_model(spark, trainer, store) == dict.fromkeys(MODEL_FILES, True)

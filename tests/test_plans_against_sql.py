@@ -30,6 +30,7 @@ STATEMENTS = {
     ingestion.append_raw_records: ingestion_sql.APPEND_RAW_RECORDS,
     storage.list_objects: storage_sql.LIST_OBJECTS,
     storage.backup_raw_files: storage_sql.BACKUP_RAW_FILES,
+    storage.verify_backups: storage_sql.VERIFY_BACKUPS,
     storage.fetch_model_files: storage_sql.FETCH_MODEL_FILES,
     storage.export_processed_snapshot: storage_sql.EXPORT_PROCESSED_SNAPSHOT,
     storage.check_run_snapshots: storage_sql.CHECK_RUN_SNAPSHOTS,
@@ -88,6 +89,8 @@ SIZE_DEPENDENT = [
     scoring.replace_run_predictions,
     monitoring.confident_errors,
     monitoring.compare_rescored_runs,
+    monitoring.prediction_drift,
+    monitoring.unstable_records,
 ]
 
 

@@ -24,7 +24,8 @@ def files_in(folder) -> dict[str, bytes]:
 def test_listing_a_real_store(spark, tmp_path):
     wanted = {f"data/raw/{n}/deep/_{n}:.csv": b"x" * n for n in range(50)} | {"models/.hidden": b"x"}
     store = write_files(tmp_path, wanted | {"data/raw_notes/a": b"", "local/models/a": b""})
-    assert dict(rows_of(list_objects(spark, store), "object_key", "size_bytes")) == {k: len(v) for k, v in wanted.items()}
+    listed = rows_of(list_objects(spark, store), "object_key", "size_bytes")
+    assert dict(listed) == {key: len(content) for key, content in wanted.items()}
     assert rows_of(list_objects(spark, store, ["data/raw_"]), "object_key") == [("data/raw_notes/a",)]
     for absent, prefix in [(None, "models/"), (store, "data/r%"), (store, "models/.hidden/"), (f"{store}/no", "")]:
         assert list_objects(spark, absent, [prefix]).isEmpty()

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -48,7 +49,7 @@ def test_abstracts_are_balanced_mixed_and_drawn_evenly_from_their_class(spark, s
         kinds.append([match.lastindex for match in found])
     assert all(len(set(used)) == len(used) for used in kinds)
     assert_even(Counter(map(len, kinds)), [3, 4, 5])
-    assert_even(Counter(tuple(used[:2]) for used in kinds), [(a, b) for a in range(1, 6) for b in range(1, 6) if a != b])
+    assert_even(Counter(tuple(used[:2]) for used in kinds), permutations(range(1, 6), 2))
     stages = Counter(pair for text in texts for pair in re.findall(r"T(\d) N(\d)", text))
     assert_even(stages, [(t, n) for t in lists[0]["t"] for n in lists[0]["n"]])
 
