@@ -12,7 +12,7 @@ from clinisort.jobs.outcome import Outcome
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.numbering import with_serial_id
 from clinisort.operators.sizing import LOGGED_ROWS, lookup_join, warn_about
-from clinisort.operators.validation import accepted_records, refusals
+from clinisort.operators.validation import accepted_records, findings
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
@@ -23,13 +23,19 @@ class RefusedDeliveryError(ValueError):
     """A delivery has a fault that the caller chose not to tolerate. No table was changed."""
 
 
-def report_refusals(checked: DataFrame, fail_on: Collection[str] = ()) -> None:
-    """Log why files are refused, and raise if a fault is one of ``fail_on``."""
-    refused = refusals(checked)
+def admit(checked: DataFrame, fail_on: Collection[str] = ()) -> Outcome:
+    """The records that may be loaded, with the numbers of rows dropped and read.
+
+    Refused files are logged with their reason. If a fault is one of ``fail_on``, nothing is admitted.
+    """
+    found = checkpointed(findings(checked))
+    refused = found.where("fault IS NOT NULL")
     if warn_about(log, "Refused %(source_file)s: %(detail)s", refused) and fail_on:
         fatal = refused.where(is_one_of("fault", fail_on)).take(LOGGED_ROWS)
         if fatal:
             raise RefusedDeliveryError("; ".join(f"{row.source_file}: {row.detail}" for row in sorted(fatal)))
+    totals = found.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_dropped", "rows_read")))
+    return Outcome(accepted_records(checked, found), totals.first().asDict())
 
 
 def add_records(
@@ -43,9 +49,8 @@ def add_records(
 
     Ids continue the table's in record order. With ``keep_row_ids`` they are the sender's ``row_id``.
     """
-    report_refusals(checked, fail_on)
-    counted = checked.selectExpr("count_if(is_dropped) AS rows_dropped", "count_if(is_read) AS rows_read").first()
-    records = accepted_records(checked).withColumn("ingested_at", F.lit(loaded_at or F.col("arrived_at")))
+    admitted = admit(checked, fail_on)
+    records = admitted.rows.withColumn("ingested_at", F.lit(loaded_at) if loaded_at else F.col("arrived_at"))
     with warehouse.transaction() as view:
         if keep_row_ids:
             records = records.withColumnRenamed("row_id", "id")
@@ -54,7 +59,7 @@ def add_records(
         per_name = {name: F.expr(f"count_if(label_raw = {label})") for label, name in enumerate(LABEL_NAMES)}
         written = view.append("raw_records", records, **per_name)
     label_counts = {name: rows for name, rows in written.figures.items() if rows}
-    figures = {**counted.asDict(), "rows_inserted": written.count, "label_counts": label_counts}
+    figures = {**admitted.figures, "rows_inserted": written.count, "label_counts": label_counts}
     log.info("Loaded raw records: %s", figures)
     return Outcome(written.rows, figures)
 

@@ -4,8 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinisort.operators.lineage import with_truth
+from clinisort.operators.sizing import collect_if_small, join_ids, lookup_join
 from clinisort.sources.warehouse import Warehouse
 
+# Up to this many runs are removed without touching the others; for more, the table is rewritten.
+MAX_DROPPED_RUNS = 1_000
+
+
+def remove_runs(warehouse: Warehouse, runs: DataFrame) -> None:
+    """Delete all predictions of the runs in a column of distinct ``run_id``."""
+    few = collect_if_small(runs, MAX_DROPPED_RUNS)
+    with warehouse.transaction() as view:
+        if few is None:
+            view.replace("predictions", lookup_join(view.read("predictions"), runs, "run_id", "left_anti", "id"))
+        else:
+            view.drop_runs(few["run_id"].to_pylist())
+
 
 def delete_records(warehouse: Warehouse, condition: Column) -> dict[str, int]:
     """Delete the raw records that meet ``condition`` with their processed records and predictions.
@@ -15,13 +29,13 @@ def delete_records(warehouse: Warehouse, condition: Column) -> dict[str, int]:
     """
     doomed = F.coalesce(condition, F.lit(False))
     with warehouse.transaction() as view:
-        raw, processed = view.read("raw_records"), view.read("processed_records")
+        raw, processed, predictions = map(view.read, ("raw_records", "processed_records", "predictions"))
         raw_ids = raw.where(doomed).selectExpr("id AS raw_record_id")
-        processed_ids = processed.join(raw_ids, "raw_record_id", "left_semi").selectExpr("id AS processed_record_id")
+        children = join_ids(processed, raw_ids, "left_semi")
         survivors = {
             "raw_records": raw.where(~doomed),
-            "processed_records": processed.join(raw_ids, "raw_record_id", "left_anti"),
-            "predictions": view.read("predictions").join(processed_ids, "processed_record_id", "left_anti"),
+            "processed_records": join_ids(processed, raw_ids, "left_anti"),
+            "predictions": join_ids(predictions, children.selectExpr("id AS processed_record_id"), "left_anti"),
         }
         return {name: view.replace(name, rows).count for name, rows in survivors.items()}
 
@@ -29,14 +43,16 @@ def delete_records(warehouse: Warehouse, condition: Column) -> dict[str, int]:
 def fill_correctness(warehouse: Warehouse) -> DataFrame:
     """Compare the predictions whose ``is_correct`` is null with their true label.
 
-    Only those rows go through a join. Returns the stored table with ``was_filled`` added.
+    Only those rows go through a join, and only their runs are rewritten. Returns the stored table with
+    ``was_filled`` added.
     """
     with warehouse.transaction() as view:
         predictions = view.read("predictions")
-        pending = predictions.where("is_correct IS NULL")
+        pending, settled = predictions.where("is_correct IS NULL"), predictions.where("is_correct IS NOT NULL")
+        runs = pending.select("run_id").distinct()
+        remove_runs(view, runs)
+        view.append("predictions", lookup_join(settled, runs, "run_id", "left_semi", "id"))
+        unchanged = view.read("predictions").selectExpr("*", "false AS was_filled")
         compared = with_truth(pending, view.read("processed_records"), view.read("raw_records"), "left")
-        untouched = view.replace("predictions", predictions.where("is_correct IS NOT NULL"))
         updated = view.append("predictions", compared.withColumn("is_correct", F.expr("predicted_label = label_raw")))
-    return untouched.rows.selectExpr("*", "false AS was_filled").union(
-        updated.rows.selectExpr("*", "is_correct IS NOT NULL AS was_filled")
-    )
+    return unchanged.union(updated.rows.selectExpr("*", "is_correct IS NOT NULL AS was_filled"))

@@ -1,4 +1,4 @@
-"""What a job that writes a table hands back."""
+"""What a step of a job hands back."""
 
 from typing import Any, NamedTuple
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 class Outcome(NamedTuple):
-    """The rows that the job stored, as read back from storage, and its figures for the log."""
+    """The rows that the step produced, read back from storage if it wrote them, and its figures for the log."""
 
     rows: DataFrame
     figures: dict[str, Any]

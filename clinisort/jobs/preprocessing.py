@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clinisort.jobs.outcome import Outcome
 from clinisort.operators.cleaning import with_clean_text
 from clinisort.operators.numbering import with_serial_id
+from clinisort.operators.sizing import join_ids
 from clinisort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,8 @@ def refresh_processed(warehouse: Warehouse, stop_words: Iterable[str], processed
 
 
 def process_pending(warehouse: Warehouse, stop_words: Iterable[str], processed_at: datetime) -> Outcome:
-    """Clean only the raw records that have no processed row yet."""
+    """Clean only the raw records that have no processed row yet. They are found by their ids alone."""
     with warehouse.transaction() as view:
-        done = view.read("processed_records").selectExpr("raw_record_id AS id").distinct()
-        return add_processed(view, view.read("raw_records").join(done, "id", "left_anti"), stop_words, processed_at)
+        raw, done = view.read("raw_records"), view.read("processed_records").selectExpr("raw_record_id AS id")
+        pending = raw.select("id").join(done.distinct(), "id", "left_anti")
+        return add_processed(view, join_ids(raw, pending, "left_semi"), stop_words, processed_at)

@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from clinisort.functions.probabilities import are_probabilities, winning_label
 from clinisort.functions.text import clean_text
+from clinisort.jobs.maintenance import remove_runs
 from clinisort.jobs.outcome import Outcome
 from clinisort.labels import PROBABILITIES
 from clinisort.models.classifier import Classifier
 from clinisort.operators.lineage import with_raw, with_truth
 from clinisort.operators.numbering import with_serial_id
 from clinisort.operators.predictions import as_predictions, latest_run_id, newest_per_record, of_run
-from clinisort.operators.sizing import broadcast_if_small, collect_if_small, lookup_join, spread
+from clinisort.operators.sizing import join_ids, spread
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this many runs are replaced without touching the others; for more, the table is rewritten.
-MAX_DROPPED_RUNS = 1_000
-
 _SCORES = ["label_raw", "predicted_label", *PROBABILITIES]
 
 
@@ -91,10 +89,10 @@ def complete_run(
         run_id = latest_run_id(predictions) if run_id is None else run_id
         if run_id is None:
             return Outcome(predictions, {"rows_predicted": 0, "accuracy": None})
+        processed = view.read("processed_records")
         done = of_run(predictions, run_id).selectExpr("processed_record_id AS id").distinct()
-        pending = checkpointed(view.read("processed_records").join(done, "id", "left_anti"))
-        needed = broadcast_if_small(pending.selectExpr("raw_record_id AS id").distinct())
-        raw = view.read("raw_records").join(needed, "id", "left_semi")
+        pending = checkpointed(join_ids(processed, processed.select("id").join(done, "id", "left_anti"), "left_semi"))
+        raw = join_ids(view.read("raw_records"), pending.selectExpr("raw_record_id AS id").distinct(), "left_semi")
         return add_predictions(view, pending, raw, model, stop_words, run_id, predicted_at)
 
 
@@ -114,12 +112,6 @@ def store_outputs(warehouse: Warehouse, outputs: DataFrame, predicted_at: dateti
             log.warning("Left out %d unusable outputs and %d outputs for unknown records", *figures)
         scored = matched.where("usable AND label_raw IS NOT NULL").withColumn("predicted_label", winning_label())
         numbered = with_serial_id(scored, "processed_record_id", major=["run_id"], after=view.last_id("predictions"))
-
-        runs = matched.select("run_id").distinct()
-        few_runs = collect_if_small(runs, MAX_DROPPED_RUNS)
-        if few_runs is None:
-            view.replace("predictions", lookup_join(view.read("predictions"), runs, "run_id", "left_anti", "id"))
-        else:
-            view.drop_runs(few_runs["run_id"].to_pylist())
+        remove_runs(view, matched.select("run_id").distinct())
         written = view.append("predictions", as_predictions(numbered, predicted_at))
     return Outcome(written.rows, {"rows_predicted": written.count, **figures.asDict()})

@@ -13,7 +13,7 @@ from clinisort.functions.text import clean_text, has_content
 from clinisort.labels import CONFIDENCES, PERCENTAGES, PROBABILITIES
 from clinisort.models.classifier import Classifier
 from clinisort.operators.numbering import with_position
-from clinisort.operators.sizing import collect_if_small
+from clinisort.operators.sizing import split_hot_keys
 
 RUN_AND_RECORD = ["run_id", "processed_record_id"]
 
@@ -39,17 +39,23 @@ def newest_per_record(rows: DataFrame, id_column: str, columns: Sequence[str]) -
 def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each record's one prediction per run, with ``previous_<column>`` from the prediction before it.
 
-    Retries are collapsed first, so a record's window holds at most one row per run. Should there be too
-    many runs for that to be a bound, the rows are numbered and each is joined to its neighbour instead.
+    One shuffle by record serves both the collapsing of retries and the window. Records with too many
+    predictions for one task are set aside: their rows are numbered, and each is joined to its neighbour.
     """
-    record = "processed_record_id"
-    counted = newest_per_record(predictions, "id", ["predicted_at", *columns])
-    if collect_if_small(predictions.select("run_id").distinct()) is not None:
-        in_time = f"OVER (PARTITION BY {record} ORDER BY predicted_at, id)"
-        return counted.selectExpr("*", *(f"lag({column}) {in_time} AS previous_{column}" for column in columns))
-    numbered = with_position(counted, [record, "predicted_at", "id"])
+    record, in_time = "processed_record_id", ["predicted_at", "id"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return newest_per_record(rows, "id", ["predicted_at", *columns])
+
+    ordinary, hot = split_hot_keys(predictions, record)
+    window = f"OVER (PARTITION BY {record} ORDER BY {', '.join(in_time)})"
+    lags = [f"lag({column}) {window} AS previous_{column}" for column in columns]
+    lagged = counted(ordinary.repartition(record)).selectExpr("*", *lags)
+    if hot is None:
+        return lagged
+    numbered = with_position(counted(hot), [record, *in_time])
     previous = numbered.selectExpr(record, "position + 1 AS position", *(f"{c} AS previous_{c}" for c in columns))
-    return numbered.join(previous, [record, "position"], "left").drop("position")
+    return lagged.unionByName(numbered.join(previous, [record, "position"], "left").drop("position"))
 
 
 def as_predictions(scored: DataFrame, predicted_at: datetime) -> DataFrame:

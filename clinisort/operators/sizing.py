@@ -1,17 +1,23 @@
 """Choices that depend on how large a DataFrame turns out to be."""
 
 import logging
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinisort.session import is_local
+from clinisort.sources.scratch import checkpointed
 
 # The most rows of a narrow DataFrame (keys, names, counts) that are collected or broadcast.
 SMALL_ROWS = 100_000
+# The most bare ids that are broadcast, 40 MB of them.
+BROADCAST_IDS = 5_000_000
 # The amount of input that keeps one task usefully busy.
 TASK_BYTES = 128 * 2**20
+# A key with more rows than this is not given to one task.
+HOT_KEY_ROWS = 10_000
 # A salted key covers at most 2**SALT_BITS row numbers.
 SALT_BITS = 16
 LOGGED_ROWS = 20
@@ -44,22 +50,52 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, number:
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def join_ids(rows: DataFrame, ids: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Keep or drop the rows named by a single column of distinct integers, if possible without moving any.
+
+    The ids are counted, and broadcast unless there are too many. Their range lets the scan skip files.
+    """
+    (key,), ids = ids.columns, checkpointed(ids)
+    count, lowest, highest = ids.selectExpr("count(1)", f"min({key})", f"max({key})").first()
+    if how == "left_semi":
+        rows = rows.where(f"{key} BETWEEN {lowest}L AND {highest}L" if count else "false")
+    return rows.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, key, how)
+
+
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key`` one task can take whole, and the others, or None if there are none. Needs ``id``."""
+    hot = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS}").select(key)
+    few = collect_if_small(hot)
+    if few is not None:
+        if not few.num_rows:
+            return rows, None
+        hot = rows.sparkSession.createDataFrame(few, hot.schema)
+    return lookup_join(rows, hot, key, "left_anti", "id"), lookup_join(rows, hot, key, "left_semi", "id")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks can run at once. A cluster may still be growing, so there the shuffle width counts too."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out by ``keys`` an input that has too few splits for the cores, ahead of work that is heavy per row.
+def fills_all_slots(rows: DataFrame) -> bool:
+    """Whether Spark estimates the input at a full split or more for every task slot."""
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes >= task_slots(rows.sparkSession) * TASK_BYTES
+
+
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Share out an input that has too few splits for the cores, ahead of work that is heavy per row.
 
     An input with a full split or a file for every core is returned as it is, so large tables never move.
+    A unique ``key`` spares the sort that dealing rows out in turn needs. Its hash is hashed again, because
+    a later join on it would reuse this partitioning, where adaptive execution cannot split a hot key.
     """
     slots = task_slots(rows.sparkSession)
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes >= slots * TASK_BYTES or len(rows._jdf.inputFiles()) >= slots:
+    if fills_all_slots(rows) or len(rows._jdf.inputFiles()) >= slots:
         return rows
-    return rows.repartition(slots, *keys)
+    return rows.repartition(slots, F.expr(f"xxhash64({key})")) if key else rows.repartition(slots)
 
 
 def warn_about(log: logging.Logger, message: str, rows: DataFrame) -> bool:

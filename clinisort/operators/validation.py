@@ -13,8 +13,9 @@ from clinisort.functions.cells import label_name, marker_to_null, parse_label
 from clinisort.functions.literals import quoted
 from clinisort.functions.text import PREVIEW_LENGTH, stripped
 from clinisort.labels import LABEL_NAMES, LABELS
+from clinisort.operators.sizing import lookup_join
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
-from clinisort.sources.csv_records import MISSING_COLUMNS, UNREADABLE, without_faulty
+from clinisort.sources.csv_records import MISSING_COLUMNS, UNREADABLE
 
 BAD_LABEL = "bad_label"
 # The reasons to refuse a file; the first that applies is its verdict.
@@ -49,11 +50,18 @@ def check_records(delivered: DataFrame, null_markers: Iterable[str]) -> DataFram
     )
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
-    """The complete records of the files without a fault, with stripped ``original_text`` and ``label_name``."""
+def findings(checked: DataFrame) -> DataFrame:
+    """``rows_dropped`` and ``rows_read`` per file, ``fault`` and ``detail``; all faultless rows count as one group."""
+    return checked.groupBy(F.expr("IF(fault IS NULL, NULL, source_file) AS source_file"), "fault", "detail").agg(
+        F.expr("count_if(is_dropped) AS rows_dropped"), F.expr("count_if(is_read) AS rows_read")
+    )
+
+
+def accepted_records(checked: DataFrame, found: DataFrame) -> DataFrame:
+    """The complete records of the files in which nothing was ``found``, with stripped text and class name."""
+    refused = found.where("fault IS NOT NULL").select("source_file").distinct()
     return (
-        without_faulty(checked, "source_file", "row_id")
-        .where("is_read")
+        lookup_join(checked.where("is_read"), refused, "source_file", "left_anti", "row_id")
         .withColumns({"original_text": stripped(TEXT_COLUMN), "label_name": label_name("label_raw")})
         .select("source_file", "part", "row_id", "original_text", "label_raw", "label_name", "arrived_at")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinisort.functions.literals import quoted
-from clinisort.operators.sizing import TASK_BYTES, spread, task_slots
+from clinisort.operators.sizing import TASK_BYTES, fills_all_slots, spread, task_slots
 from clinisort.sources.csv_grammar import BOM, NEXT_RECORD, RECORD, WITHOUT_BOM
 from clinisort.sources.files import open_file
 from clinisort.sources.objects import each_row, source_column
@@ -49,10 +49,13 @@ def csv_blocks(objects: DataFrame) -> DataFrame:
     A block's content is a CSV text of its own: the file's header and a run of whole records.
     ``records_before`` counts the header too, so it is 0 for a file's first block only.
     """
+    slots = task_slots(objects.sparkSession)
     if source_column(objects) == "content":
-        return spread(_cut_contents(objects), "object_key", "records_before")
+        # A table cell holds at most 2 GB, which only holds up the other tasks if the table is small.
+        blocks = _cut_contents(objects)
+        return blocks if fills_all_slots(objects) else blocks.repartition(slots, "object_key", "records_before")
     total, largest = objects.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
-    tasks = max(task_slots(objects.sparkSession), math.ceil(total / TASK_BYTES))
+    tasks = max(slots, math.ceil(total / TASK_BYTES))
     spans = objects.where(f"size_bytes <= {BLOCK_BYTES}").selectExpr(
         "object_key", "modified_at", "uri", "0L AS start", "size_bytes AS stop", "0L AS records_before"
     )

@@ -89,7 +89,7 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def without_faulty(records: DataFrame, file: str, number: str = "record_no") -> DataFrame:
-    """The numbered rows of those files in which no row has a ``fault``. Reads ``records`` more than once."""
+def without_faulty(records: DataFrame, file: str) -> DataFrame:
+    """The records of those files in which no block has a ``fault``. Reads ``records`` more than once."""
     faulty = records.where("fault IS NOT NULL").select(file).distinct()
-    return lookup_join(records.where(f"{number} IS NOT NULL"), faulty, file, "left_anti", number)
+    return lookup_join(records.where("record_no IS NOT NULL"), faulty, file, "left_anti", "record_no")

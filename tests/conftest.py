@@ -65,7 +65,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that the code takes the ways meant for large data."""
     monkeypatch.setattr(sizing, "SMALL_ROWS", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_IDS", 0)
     monkeypatch.setattr(sizing, "SALT_BITS", 1)
+    monkeypatch.setattr(sizing, "HOT_KEY_ROWS", 18)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -84,6 +84,8 @@ STATEMENTS = {
 SIZE_DEPENDENT = [
     ingestion.append_raw_records,
     upkeep.resume_preprocessing,
+    upkeep.cascade_delete,
+    upkeep.backfill_correctness,
     corpus.first_record_per_class,
     scoring.resume_scoring,
     scoring.replace_run_predictions,
@@ -101,5 +103,5 @@ def test_plan_matches_its_statement(spark, plan, folder):
 
 @pytest.mark.parametrize("plan", SIZE_DEPENDENT)
 def test_plan_matches_its_statement_when_nothing_is_small(spark, plan, awkward, nothing_is_small, monkeypatch):
-    monkeypatch.setattr("clinisort.jobs.scoring.MAX_DROPPED_RUNS", 0)
+    monkeypatch.setattr("clinisort.jobs.maintenance.MAX_DROPPED_RUNS", 0)
     assert_matches_sql(plan(spark, awkward), awkward, STATEMENTS[plan])
