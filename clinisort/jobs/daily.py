@@ -19,7 +19,7 @@ from clinisort.models.classifier import Classifier
 from clinisort.models.files import load_model
 from clinisort.operators.history import CLEAN_TASK, CLOUD_TAG, FAILED, LOAD_TASK, LOCAL_TAG, SCORE_TASK, SUCCESS
 from clinisort.sources.csv_records import MISSING_COLUMNS
-from clinisort.sources.deliveries import checked_csv
+from clinisort.sources.deliveries import checked_csv, delivered_files
 from clinisort.sources.files import exists, qualify
 from clinisort.sources.lexicon import DEFAULT_LEXICON, Lexicon
 from clinisort.sources.objects import path_objects
@@ -119,7 +119,7 @@ class _Tasks:
 
     @cached_property
     def delivered(self) -> DataFrame:
-        return path_objects(self.spark, f"{self.base}/{LANDING}")
+        return delivered_files(self.spark, f"{self.base}/{LANDING}")
 
     def unpack(self, _: Warehouse) -> dict:
         outcomes = deliver_datasets(path_objects(self.spark, f"{self.base}/{DOWNLOADS}"), f"{self.base}/{LANDING}")

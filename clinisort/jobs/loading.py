@@ -73,10 +73,17 @@ def refresh_raw(
         return add_records(view, checked, loaded_at, fail_on)
 
 
+def not_yet_loaded(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
+    """The rows of the deliveries whose name the raw table doesn't hold. The others are logged."""
+    names = checked.select("source_file").distinct()
+    stored = lookup_join(warehouse.read("raw_records"), names, "source_file", "left_semi", "id")
+    known = checkpointed(stored.select("source_file").distinct())
+    if not warn_about(log, "Skipped %(source_file)s: already loaded", known):
+        return checked
+    return lookup_join(checked, known, "source_file", "left_anti", "row_id")
+
+
 def append_new_files(warehouse: Warehouse, checked: DataFrame) -> Outcome:
-    """Append the deliveries whose name the raw table doesn't hold yet, so that a repeat adds nothing."""
+    """Append the deliveries that are not loaded yet, so that a repeat adds nothing."""
     with warehouse.transaction() as view:
-        stored = view.read("raw_records").select("source_file").distinct()
-        known = checkpointed(checked.select("source_file").distinct().join(stored, "source_file", "left_semi"))
-        warn_about(log, "Skipped %(source_file)s: already loaded", known)
-        return add_records(view, lookup_join(checked, known, "source_file", "left_anti", "row_id"))
+        return add_records(view, not_yet_loaded(view, checked))

@@ -21,6 +21,9 @@ Weights = dict[str, np.ndarray]
 class Architecture(Protocol):
     """The arithmetic of one kind of model on one batch of index sequences. Spark does the rest."""
 
+    # Whether a batch costs as much as its longest sequence.
+    prefers_similar_lengths: bool
+
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator) -> Weights:
         """Untrained weights: matrices by name."""
 
@@ -52,6 +55,12 @@ def score_gradient(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (probabilities - np.eye(probabilities.shape[1], dtype=probabilities.dtype)[labels]) / len(labels)
 
 
+def batches_by_length(sequences: pa.ListArray, batch_size: int) -> list[np.ndarray]:
+    """The sequences' row numbers in batches of similar length, which need little padding."""
+    order = np.argsort(sequences.value_lengths().to_numpy(), kind="stable")
+    return [order[first : first + batch_size] for first in range(0, len(order), batch_size)]
+
+
 def _evaluation_figures() -> list[Column]:
     """The aggregates of an ``Evaluation`` over scored rows that have a ``label_raw``."""
     return [

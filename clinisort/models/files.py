@@ -1,7 +1,9 @@
 """Model files: plain Parquet tables, never pickles, that are saved, published and fetched one by one."""
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ MODEL_FILES = (VOCABULARY_FILE, WEIGHTS_FILE)
 # The most words or matrix rows of a model, which is broadcast to every task.
 MAX_MODEL_ROWS = 1_000_000
 
-_VOCABULARY_TAG = b"vocabulary_sha256"
+_ARCHITECTURES = {architecture.__name__: architecture for architecture in (Linear, Recurrent)}
 
 
 def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, folder: str) -> str:
@@ -48,7 +50,12 @@ def save_model(spark: SparkSession, model: Classifier, folder: str) -> None:
         )
         for name, matrix in model.weights.items()
     ]
-    table = pa.concat_tables(tensors).replace_schema_metadata({_VOCABULARY_TAG: model.vocabulary.fingerprint()})
+    description = {
+        "architecture": type(model.architecture).__name__,
+        "settings": asdict(model.architecture),
+        "vocabulary_sha256": model.vocabulary.fingerprint(),
+    }
+    table = pa.concat_tables(tensors).replace_schema_metadata({"model": json.dumps(description)})
     save_vocabulary(spark, model.vocabulary, folder)
     write_small_table(f"{qualify(spark, folder)}/{WEIGHTS_FILE}", table)
 
@@ -99,10 +106,11 @@ def load_network(spark: SparkSession, folder: str, batch_size: int = SCORING_BAT
 
 def _saved_model(folder: str, vocabulary: Vocabulary) -> Classifier:
     table = read_small_table(f"{folder}/{WEIGHTS_FILE}", MAX_MODEL_ROWS)
-    if table.schema.metadata[_VOCABULARY_TAG].decode() != vocabulary.fingerprint():
+    description = json.loads(table.schema.metadata[b"model"])
+    if description["vocabulary_sha256"] != vocabulary.fingerprint():
         raise ValueError(f"The weights in {folder} were trained with another vocabulary. Fetch or train both again.")
-    weights = _matrices(table)
-    return Classifier(Recurrent() if "embedding" in weights else Linear(), vocabulary, weights)
+    architecture = _ARCHITECTURES[description["architecture"]](**description["settings"])
+    return Classifier(architecture, vocabulary, _matrices(table))
 
 
 def _terms_model(terms: pa.Table) -> Classifier:

@@ -22,6 +22,8 @@ def _tokens(sequences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 class Linear:
     """Weights: ``words``, a row per vocabulary index, and ``bias``, one row."""
 
+    prefers_similar_lengths = False
+
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator | None = None) -> Weights:
         return {"words": np.zeros((vocabulary_size, len(LABELS))), "bias": np.zeros((1, len(LABELS)))}
 

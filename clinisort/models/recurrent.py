@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from clinisort.functions.sequences import PADDING_INDEX, SEQUENCE_LENGTH
 from clinisort.labels import LABELS
-from clinisort.models.classifier import Weights, score_gradient, softmax
+from clinisort.models.classifier import Weights, batches_by_length, score_gradient, softmax
 
 SCORING_BATCH_SIZE = 64
 
@@ -33,8 +33,11 @@ class _BidirectionalLayer:
         self.width = self.matrix.shape[1] - self.units - 1
         self.tape = [] if learning else None
 
-    def forward(self, inputs: np.ndarray) -> np.ndarray:
-        """The hidden states for inputs of (step, feature, sequence), each direction in its own order."""
+    def forward(self, inputs: np.ndarray, is_token: np.ndarray | None) -> np.ndarray:
+        """The hidden states for inputs of (step, feature, sequence), each direction in its own order.
+
+        Where ``is_token`` is given and false, all gates stay shut: state and gradient are zero there.
+        """
         steps, _, batch = inputs.shape
         # What a step multiplies with the matrix: its input, the last hidden state and 1 for the bias.
         self.fed = fed = np.empty((steps + 1, 2, self.matrix.shape[1], batch), inputs.dtype)
@@ -47,15 +50,17 @@ class _BidirectionalLayer:
         matrix = np.ascontiguousarray(self.matrix.reshape(2, -1, 4, self.units).transpose(2, 0, 3, 1) * per_gate)
         scale = per_gate + cell
         shift = 1 - scale
-        for fed_now, hidden_next in zip(fed, hidden[1:]):
-            gates = matrix @ fed_now
+        for step in range(steps):
+            gates = matrix @ fed[step]
             np.tanh(gates, out=gates)
             gates *= scale
             gates += shift
+            if is_token is not None:
+                gates *= is_token[[step, -1 - step], None]
             earlier, cell = cell, gates[_FORGET] * cell
             cell += gates[_INPUT] * gates[_VALUE]
             squashed = np.tanh(cell)
-            np.multiply(gates[_OUTPUT], squashed, out=hidden_next)
+            np.multiply(gates[_OUTPUT], squashed, out=hidden[step + 1])
             if self.tape is not None:
                 self.tape.append((gates, earlier, squashed))
         return hidden[1:]
@@ -88,17 +93,13 @@ class _BidirectionalLayer:
         return d_inputs[:, 0] + d_inputs[::-1, 1], gradients
 
 
-def _padded(sequences: pa.ListArray) -> np.ndarray:
-    """The sequences as rows of a matrix, padded in front."""
-    matrix = np.full((len(sequences), SEQUENCE_LENGTH), PADDING_INDEX, np.int32)
-    starts = SEQUENCE_LENGTH - sequences.value_lengths().to_numpy()
-    matrix[np.arange(SEQUENCE_LENGTH) >= starts[:, None]] = sequences.flatten().to_numpy()
-    return matrix
-
-
 @dataclass(frozen=True)
 class Recurrent:
-    """Layer sizes for new weights (stored ones bring their own), dropout rates and the scoring batch size."""
+    """Layer sizes for new weights (stored ones bring their own), dropout rates and the scoring batch size.
+
+    Padding is read like any other token, unless the network is ``masked``. A masked one gives the same
+    result however much padding there is, so a batch needs only as many steps as its longest sequence.
+    """
 
     embedding: int = 128
     first_units: int = 128
@@ -107,8 +108,13 @@ class Recurrent:
     input_dropout: float = 0.2
     output_dropout: float = 0.3
     dense_dropout: float = 0.5
+    masked: bool = False
     batch_size: int = SCORING_BATCH_SIZE
 
+    @property
+    def prefers_similar_lengths(self) -> bool:
+        return self.masked
+
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator) -> Weights:
         def glorot(rows: int, columns: int) -> np.ndarray:
             return random.uniform(-1, 1, (rows, columns)) * np.sqrt(6 / (rows + columns))
@@ -129,12 +135,24 @@ class Recurrent:
         return {name: np.ascontiguousarray(matrix, np.float32) for name, matrix in weights.items()}
 
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
-        starts = range(0, len(sequences), self.batch_size)
-        batches = [self._forward(weights, _padded(sequences.slice(start, self.batch_size)))[0] for start in starts]
-        return np.concatenate([np.empty((0, len(LABELS))), *batches])
+        probabilities = np.empty((len(sequences), len(LABELS)))
+        for rows in batches_by_length(sequences, self.batch_size):
+            probabilities[rows] = self._forward(weights, sequences.take(rows))[0]
+        return probabilities
 
-    def _forward(self, weights: Weights, indexes: np.ndarray, random: np.random.Generator | None = None):
+    def _forward(self, weights: Weights, sequences: pa.ListArray, random: np.random.Generator | None = None):
         """Probabilities and the values that the gradient needs. Dropout applies only with ``random``."""
+        lengths = sequences.value_lengths().to_numpy()
+        steps = lengths.max(initial=1) if self.masked else SEQUENCE_LENGTH
+        is_token = np.arange(steps)[:, None] >= steps - lengths
+        indexes = np.full(is_token.shape, PADDING_INDEX)
+        indexes.T[is_token.T] = sequences.flatten().to_numpy()
+        # Per sequence and direction, the state that sums it up. Going backward, padding comes last.
+        last_steps = np.full((len(lengths), 2), steps - 1)
+        if self.masked:
+            last_steps[:, 1] = lengths - 1
+        last = np.s_[last_steps, [0, 1], :, np.arange(len(lengths))[:, None]]
+        only_tokens = is_token if self.masked else None
         masks = []
 
         def dropped(values: np.ndarray, *rates: float) -> np.ndarray:
@@ -145,30 +163,30 @@ class Recurrent:
             return values * masks[-1]
 
         first, second = (_BidirectionalLayer(weights, name, random is not None) for name in ("lstm1", "lstm2"))
-        states = first.forward(dropped(weights["embedding"][indexes.T].swapaxes(1, 2), self.input_dropout))
+        embedded = dropped(weights["embedding"][indexes].swapaxes(1, 2), self.input_dropout)
+        states = first.forward(embedded, only_tokens)
         per_position = np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
-        states = second.forward(dropped(per_position, self.output_dropout, self.input_dropout))
-        summary = dropped(np.concatenate(states[-1]).T, self.output_dropout)
+        states = second.forward(dropped(per_position, self.output_dropout, self.input_dropout), only_tokens)
+        summary = dropped(states[last].reshape(len(lengths), -1), self.output_dropout)
         dense = dropped(np.maximum(summary @ weights["dense_kernel"] + weights["dense_bias"], 0), self.dense_dropout)
         probabilities = softmax(dense @ weights["output_kernel"] + weights["output_bias"])
-        return probabilities, (first, second, summary, dense, masks)
+        return probabilities, (indexes, first, second, last, summary, dense, masks)
 
     def gradients(
         self, weights: Weights, sequences: pa.ListArray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, Weights]:
-        indexes = _padded(sequences)
-        probabilities, (first, second, summary, dense, masks) = self._forward(weights, indexes, random)
+        probabilities, (indexes, first, second, last, summary, dense, masks) = self._forward(weights, sequences, random)
         d_scores = score_gradient(probabilities, labels)
         d_dense = d_scores @ weights["output_kernel"].T * masks.pop() * (dense > 0)
-        d_states = np.full((SEQUENCE_LENGTH, 2, second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
-        d_states[-1] = (d_dense @ weights["dense_kernel"].T * masks.pop()).T.reshape(d_states.shape[1:])
+        d_states = np.full((len(indexes), 2, second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
+        d_states[last] = (d_dense @ weights["dense_kernel"].T * masks.pop()).reshape(len(labels), 2, -1)
         d_per_position, second_gradients = second.backward(d_states)
         d_forward, d_backward = np.split(d_per_position * masks.pop(), 2, axis=1)
         d_embedded, first_gradients = first.backward(np.stack([d_forward, d_backward[::-1]], axis=1))
         by_feature = (d_embedded * masks.pop()).swapaxes(0, 1)
         rows = len(weights["embedding"])
         return probabilities, {
-            "embedding": np.stack([np.bincount(indexes.T.ravel(), d.ravel(), rows) for d in by_feature], axis=1),
+            "embedding": np.stack([np.bincount(indexes.ravel(), d.ravel(), rows) for d in by_feature], axis=1),
             **first_gradients,
             **second_gradients,
             "dense_kernel": summary.T @ d_dense,
@@ -178,5 +196,5 @@ class Recurrent:
         }
 
 
-# The same design at a size that trains in reasonable time without accelerators.
-COMPACT_NETWORK = Recurrent(embedding=16, first_units=16, second_units=8, dense_units=32)
+# The same layers, smaller and masked, to train in reasonable time without accelerators.
+COMPACT_NETWORK = Recurrent(embedding=16, first_units=16, second_units=16, dense_units=32, masked=True)

@@ -12,7 +12,7 @@ from clinisort.operators.validation import check_records
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
 from clinisort.sources.csv_records import UNREADABLE, csv_records
 from clinisort.sources.lexicon import DEFAULT_LEXICON, Lexicon, read_lexicon
-from clinisort.sources.objects import matching
+from clinisort.sources.objects import matching, path_objects
 from clinisort.sources.scratch import scratch_table
 from clinisort.sources.tables import read_table
 
@@ -28,6 +28,14 @@ _DELIVERY_NAME = f"""
     END"""
 
 
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at a path, as objects. Having none is an error: a full refresh would empty the tables."""
+    files = matching(path_objects(spark, path), suffix=".csv")
+    if files.isEmpty():
+        raise FileNotFoundError(f"There is no CSV file at {path}")
+    return files
+
+
 def csv_deliveries(objects: DataFrame, numbered: bool = False) -> DataFrame:
     """The records of the objects whose key ends in ``.csv``.
 

@@ -1,7 +1,7 @@
 """Loading CSV deliveries as they arrive, instead of by daily full refresh.
 
-A delivery must appear in the watched folder whole, for example by a rename. Spark's file source doesn't
-announce empty files, so those are passed over without a log entry.
+A delivery must appear in the watched folder whole, for example by a rename. One that a batch job has
+already loaded is skipped. Spark's file source doesn't announce empty files, so those get no log entry.
 """
 
 from datetime import UTC, datetime
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinisort.jobs.loading import add_records
+from clinisort.jobs.loading import add_records, not_yet_loaded
 from clinisort.jobs.preprocessing import add_processed
 from clinisort.jobs.scoring import add_predictions
 from clinisort.models.classifier import Classifier
@@ -45,7 +45,7 @@ def arriving_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def _load(view: Warehouse, files: DataFrame, lexicon: Lexicon, numbered: bool) -> tuple[DataFrame, DataFrame]:
     """Append the files' records and their log entries; return both as stored."""
-    checked = checked_csv(files, lexicon, numbered)
+    checked = not_yet_loaded(view, checked_csv(files, lexicon, numbered))
     records = add_records(view, checked, keep_row_ids=numbered).rows
     return records, view.append("delivery_log", file_report(checked)).rows
 

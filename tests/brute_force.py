@@ -115,7 +115,7 @@ def network_probabilities(weights: dict[str, np.ndarray], indexes: list[int]) ->
             h = sigmoid(o) * np.tanh(c)
             yield h
 
-    embedded = weights["embedding"][([0] * 500 + indexes)[-500:]]
+    embedded = weights["embedding"][indexes]
     first = np.hstack([list(states("lstm1_forward", embedded)), list(states("lstm1_backward", embedded[::-1]))[::-1]])
     last = np.hstack([list(states("lstm2_forward", first))[-1], list(states("lstm2_backward", first[::-1]))[-1]])
     dense = np.maximum(last @ weights["dense_kernel"] + weights["dense_bias"][0], 0)

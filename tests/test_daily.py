@@ -82,7 +82,8 @@ def test_failed_uploads_and_an_empty_delivery_do_not_stop_the_run(spark, tmp_pat
     assert history(spark, base) == [("007", "abstracts[cloud]", "success", 0, 0, 0, None, at(0))]
 
 
-def test_a_missing_landing_folder_fails_the_run_but_is_logged(spark, tmp_path):
+@pytest.mark.parametrize("files", [{}, {"landing/notes.txt": b"no data today"}])
+def test_a_missing_delivery_fails_the_run_but_is_logged(spark, tmp_path, files):
     with pytest.raises(FileNotFoundError, match="landing"):
-        run_daily(spark, RUN_ID, at(0), str(tmp_path))
+        run_daily(spark, RUN_ID, at(0), write_files(tmp_path, files))
     assert history(spark, str(tmp_path)) == [(RUN_ID, "abstracts[local]", "failed", None, None, None, None, at(0))]

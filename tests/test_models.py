@@ -29,6 +29,7 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.datasets import AWKWARD, read_rows, write_folder
 
 TINY_NETWORK = Recurrent(embedding=3, first_units=4, second_units=2, dense_units=6)
+MASKED_NETWORK = replace(TINY_NETWORK, masked=True)
 
 
 @pytest.fixture
@@ -60,12 +61,12 @@ def test_stored_network_matches_a_step_by_step_computation(spark, folder, batch_
     expected = []
     for record in read_rows(folder, "raw_records"):
         sequence = [indexes.get(word, 1) for word in brute_force.tokens(record["original_text"])]
-        probabilities = brute_force.network_probabilities(weights, sequence)
+        probabilities = brute_force.network_probabilities(weights, ([0] * 500 + sequence)[-500:])
         expected.append((record["id"], int(probabilities.argmax()), *probabilities.tolist()))
     assert_same_rows(rows_of(score_with_network(spark, folder, batch_size)), expected)
 
 
-@pytest.mark.parametrize("architecture", [Linear(), TINY_NETWORK], ids=["linear", "recurrent"])
+@pytest.mark.parametrize("architecture", [Linear(), TINY_NETWORK, MASKED_NETWORK], ids=["linear", "lstm", "masked"])
 def test_gradients_match_finite_differences(architecture):
     random = np.random.default_rng(5)
     shapes = {name: matrix.shape for name, matrix in architecture.initial_weights(9, random).items()}
@@ -84,6 +85,15 @@ def test_gradients_match_finite_differences(architecture):
         assert np.sum(gradient * step) == pytest.approx((higher - lower) / 2, rel=1e-4, abs=1e-14)
 
 
+def test_a_masked_network_computes_as_if_there_were_no_padding():
+    random = np.random.default_rng(8)
+    weights = {name: random.normal(size=w.shape) for name, w in MASKED_NETWORK.initial_weights(9, random).items()}
+    sequences = [[2, 8, 2], [5] * 40, [1], [3, 4]]
+    predicted = MASKED_NETWORK.predict(weights, pa.array([*sequences, []], pa.list_(pa.int32())))
+    assert predicted[:-1] == pytest.approx(np.array([brute_force.network_probabilities(weights, s) for s in sequences]))
+    assert predicted[-1:] == pytest.approx(MASKED_NETWORK.predict(weights, pa.array([[]], pa.list_(pa.int32()))))
+
+
 def test_a_capped_vocabulary_prefers_common_then_early_words(spark):
     tokens = [["a", "b", "c"], ["z", "c", "b", "z", "z"], ["a"]]
     records = spark.createDataFrame(pa.table({"id": [9, 4, 5], "label_raw": [0, 0, 0], "tokens": tokens}))
@@ -101,8 +111,8 @@ def test_naive_bayes_is_the_same_when_only_common_words_are_broadcast(spark, sam
 
 def test_a_network_survives_saving_publishing_and_fetching(spark, tmp_path, awkward):
     vocabulary = load_model(spark, awkward).vocabulary
-    weights = TINY_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7))
-    model = Classifier(TINY_NETWORK, vocabulary, weights)
+    weights = MASKED_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7))
+    model = Classifier(MASKED_NETWORK, vocabulary, weights)
     trainer, store, worker = (str(tmp_path / name) for name in ("trainer", "store", "worker"))
     save_model(spark, model, trainer)
     assert publish_model(spark, trainer, store) == dict.fromkeys(MODEL_FILES, True)

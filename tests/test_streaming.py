@@ -4,13 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clinisort.jobs.loading import refresh_raw
 from clinisort.models.files import load_model
 from clinisort.plans.common_sql import ANSWERS, JUDGED_PREDICTIONS
 from clinisort.plans.upkeep_sql import UPDATE_RUN_HISTORY
+from clinisort.sources.deliveries import checked_csv
 from clinisort.sources.lexicon import ENGLISH_STOP_WORDS
+from clinisort.sources.objects import path_objects
 from clinisort.sources.tables import read_tables, working_copy
 from clinisort.sources.warehouse import Warehouse
-from clinisort.streaming.batches import table_stream
+from clinisort.streaming.batches import start_stream, table_stream
 from clinisort.streaming.deliveries import start_ingest, start_scored_ingest
 from clinisort.streaming.requests import start_classification
 from clinisort.streaming.runs import start_confusion, start_run_history
@@ -129,3 +132,23 @@ def test_arriving_files_are_scored_with_linked_ids_and_logged(spark, tmp_path, a
     assert processed == [(1, 1, "gland"), (2, 2, "cough"), (3, 3, "bowel")]
     predictions = rows_of(warehouse.read("predictions"), "id", "processed_record_id", "predicted_label")
     assert predictions == [(1, 1, 0), (2, 2, 2), (3, 3, 1)]
+
+
+def test_files_that_a_batch_job_loaded_are_not_loaded_again(spark, tmp_path, warehouse):
+    landing = write_files(tmp_path / "landing", {"old.csv": HEADER + b"gland,0\n"})
+    refresh_raw(warehouse, checked_csv(path_objects(spark, landing)), at(0))
+    write_files(tmp_path / "landing", {"new.csv": HEADER + b"cough,2\n"})
+    start_ingest(warehouse, landing).awaitTermination()
+    assert rows_of(warehouse.read("raw_records"), "id", "source_file") == [(1, "old.csv"), (2, "new.csv")]
+
+
+def test_batches_of_a_stream_without_state_run_under_adaptive_execution(spark, tmp_path, warehouse):
+    def store(view, batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    settings, inbox = [], write_files(tmp_path / "inbox", {})
+    for name in "ab":
+        pq.write_table(table("text_requests", AWKWARD["text_requests"]), f"{inbox}/{name}.parquet")
+    requests = table_stream(spark, inbox, "text_requests", files_per_batch=1)
+    start_stream(warehouse, "probe", requests, store).awaitTermination()
+    assert settings == ["true", "true"]
