@@ -1,7 +1,8 @@
 """Live classification of submitted texts.
 
 A request may come again after any delay, which rules out a watermark. Remembering every id in Spark's
-state store would grow without bound, so repeats are looked up in the stored answers instead.
+state store would grow without bound, so repeats are looked up in the stored answers instead. Ids rise
+with arrival, so that lookup skips nearly all of their files.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinisort.functions.times import utc_hour
 from clinisort.models.classifier import Classifier
 from clinisort.operators.predictions import classify
+from clinisort.operators.sizing import join_ids
 from clinisort.schemas import SCHEMAS
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
@@ -28,12 +30,9 @@ def start_classification(
 
 
 def _store_answers(view: Warehouse, answers: DataFrame) -> None:
-    lowest, highest = answers.selectExpr("min(request_id)", "max(request_id)").first()
-    if lowest is None:
-        return
-    # Ids rise with arrival, so the range lets the scan skip nearly all stored answers.
-    known = view.read("answers").where(f"request_id BETWEEN {lowest}L AND {highest}L")
-    new = view.append("answers", answers.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti"))
+    once = answers.dropDuplicates(["request_id"])
+    known = join_ids(view.read("answers"), once.select("request_id"), "left_semi")
+    new = view.append("answers", once.join(known, "request_id", "left_anti"))
     if new.count:
         view.replace("hourly_requests", _with_new_answers(view.read("hourly_requests"), new.rows))
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinisort.jobs.history import upsert_runs
 from clinisort.operators.history import runs_from_reports
 from clinisort.operators.lineage import record_keys, with_raw
+from clinisort.operators.sizing import join_ids
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
 
@@ -33,13 +34,15 @@ def start_confusion(
 ) -> StreamingQuery:
     """Keep ``run_confusion``, the counts per run, actual and predicted class, as predictions arrive.
 
-    Each batch is joined and counted as a batch query. Unlike a stream-static join, that runs under adaptive
-    execution, which broadcasts a batch that is small and splits a hot record in one that is not.
+    A stream-static join would shuffle both record tables for every batch, and could not split a hot record.
+    Here each batch picks its own records by id and is then joined and counted under adaptive execution.
     """
     warehouse.create_tables(["run_confusion"])
 
     def store(view: Warehouse, batch: DataFrame) -> None:
-        judged = with_raw(batch.join(record_keys(processed), "processed_record_id"), raw, "label_name")
+        keys = join_ids(record_keys(processed), batch.select("processed_record_id").distinct(), "left_semi")
+        records = join_ids(raw, keys.selectExpr("raw_record_id AS id").distinct(), "left_semi")
+        judged = with_raw(batch.join(keys, "processed_record_id"), records, "label_name")
         singles = judged.selectExpr("run_id", "label_name", "predicted_name", "1L", "predicted_at")
         totals = (
             view.read("run_confusion")

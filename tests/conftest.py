@@ -1,7 +1,6 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -9,17 +8,7 @@ from clinisort.operators import sizing
 from clinisort.session import build_session
 from clinisort.sources.warehouse import Warehouse
 from tests import datasets
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from tests.sessions import configured
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from clinisort.operators import sizing
 from clinisort.operators.numbering import with_serial_id
 from clinisort.plans import corpus, dashboard, features, monitoring
 from clinisort.sources.scratch import shared_folder
-from tests.conftest import configured
+from tests.sessions import configured
 
 
 @pytest.fixture(autouse=True)
