@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinisort.jobs.daily import LANDING, MODELS, manual_run_id, run_daily
 from clinisort.jobs.generation import write_dataset
+from clinisort.jobs.loading import append_new_files
 from clinisort.jobs.maintenance import delete_records
 from clinisort.jobs.preprocessing import process_pending
 from clinisort.jobs.quick_start import quick_start
@@ -29,6 +30,7 @@ from clinisort.operators.validation import FAULTS
 from clinisort.plans import audits, corpus, dashboard, features, ingestion, monitoring, storage
 from clinisort.session import build_session
 from clinisort.sources.csv_records import MISSING_COLUMNS
+from clinisort.sources.deliveries import checked_csv, delivered_files
 from clinisort.sources.lexicon import read_lexicon
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.deliveries import start_scored_ingest
@@ -117,6 +119,13 @@ def _quick_start(spark: SparkSession, options: Namespace) -> dict:
     return quick_start(spark, manual_run_id(now), now, options.base, lexicon, options.per_class)
 
 
+def _append(spark: SparkSession, options: Namespace) -> dict:
+    """Add the deliveries that the raw table doesn't hold yet, keeping all earlier records."""
+    delivered = delivered_files(spark, options.csv or f"{options.base}/{LANDING}")
+    checked = checked_csv(delivered, read_lexicon(spark, options.base), options.numbered)
+    return append_new_files(Warehouse(spark, options.base), checked).figures
+
+
 def _catch_up(spark: SparkSession, options: Namespace) -> dict:
     """Clean the raw records that are not processed yet, and score those that the latest run lacks."""
     warehouse, now = Warehouse(spark, options.base), datetime.now(UTC)
@@ -191,6 +200,7 @@ _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "train": (_train, ["--csv", "--model", "--epochs", "--batch-size", "--numbered", "--fail-on", "--remote"]),
     "daily": (_daily, ["--run-id", "--remote", "--numbered", "--fail-on"]),
     "quick-start": (_quick_start, ["--per-class"]),
+    "append": (_append, ["--csv", "--numbered"]),
     "catch-up": (_catch_up, ["--remote"]),
     "watch": (_watch, ["--every", "--numbered", "--remote"]),
     "withdraw": (_withdraw, ["source_file"]),

@@ -106,16 +106,17 @@ class _Tasks:
     model: Classifier | None
 
     def in_order(self) -> dict[str, Callable[[Warehouse], dict]]:
-        tasks = {
-            "download_dataset": exists(f"{self.base}/{DOWNLOADS}") and self.unpack,
-            "upload_raw": self.remote and self.back_up,
-            LOAD_TASK: self.load,
-            CLEAN_TASK: self.clean,
-            "export_snapshot": self.export,
-            "upload_snapshot": self.remote and self.upload,
-            SCORE_TASK: self.score,
-        }
-        return {name: task for name, task in tasks.items() if task}
+        has_downloads, in_cloud = exists(f"{self.base}/{DOWNLOADS}"), bool(self.remote)
+        tasks = [
+            ("download_dataset", self.unpack, has_downloads),
+            ("upload_raw", self.back_up, in_cloud),
+            (LOAD_TASK, self.load, True),
+            (CLEAN_TASK, self.clean, True),
+            ("export_snapshot", self.export, True),
+            ("upload_snapshot", self.upload, in_cloud),
+            (SCORE_TASK, self.score, True),
+        ]
+        return {name: task for name, task, applies in tasks if applies}
 
     @cached_property
     def delivered(self) -> DataFrame:

@@ -33,13 +33,15 @@ def _scored(records: DataFrame, raw: DataFrame, model: Classifier, stop_words: I
     Texts are scored where they lie, so only ids and numbers go through the join. Records that were stored
     without their cleaned text are scored from the raw text.
     """
-    with_text, total = records.selectExpr("count(clean_text)", "count(1)").first()
+    # Parquet's null counts answer these filters, so no text is read for them.
+    some_lack_text = records.where("clean_text IS NULL").count() > 0
+    all_lack_text = some_lack_text and records.where("clean_text IS NOT NULL").isEmpty()
     keyed = records.selectExpr("id AS processed_record_id", "raw_record_id", "clean_text")
     numbered = with_serial_id(keyed, "processed_record_id", after=after)
     parts = []
-    if with_text or not total:
+    if not all_lack_text:
         parts.append(with_raw(model.score(numbered.where("clean_text IS NOT NULL")), raw, "label_raw"))
-    if with_text < total:
+    if some_lack_text:
         originals = spread(raw.select("id", "label_raw", "original_text"), "id")
         scored = model.score(originals.withColumn("clean_text", clean_text("original_text", stop_words)))
         parts.append(with_raw(numbered.where("clean_text IS NULL"), scored, *_SCORES))

@@ -4,6 +4,7 @@ This is only the arithmetic on one batch. Inside a layer, arrays are laid out as
 sequence), so both directions advance in one matrix product.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,61 +138,73 @@ class Recurrent:
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         probabilities = np.empty((len(sequences), len(LABELS)))
         for rows in batches_by_length(sequences, self.batch_size):
-            probabilities[rows] = self._forward(weights, sequences.take(rows))[0]
+            probabilities[rows] = _Pass(self, weights, sequences.take(rows)).probabilities
         return probabilities
 
-    def _forward(self, weights: Weights, sequences: pa.ListArray, random: np.random.Generator | None = None):
-        """Probabilities and the values that the gradient needs. Dropout applies only with ``random``."""
-        lengths = sequences.value_lengths().to_numpy()
-        steps = lengths.max(initial=1) if self.masked else SEQUENCE_LENGTH
-        is_token = np.arange(steps)[:, None] >= steps - lengths
-        indexes = np.full(is_token.shape, PADDING_INDEX)
-        indexes.T[is_token.T] = sequences.flatten().to_numpy()
-        # Per sequence and direction, the state that sums it up. Going backward, padding comes last.
-        last_steps = np.full((len(lengths), 2), steps - 1)
-        if self.masked:
-            last_steps[:, 1] = lengths - 1
-        last = np.s_[last_steps, [0, 1], :, np.arange(len(lengths))[:, None]]
-        only_tokens = is_token if self.masked else None
-        masks = []
-
-        def dropped(values: np.ndarray, *rates: float) -> np.ndarray:
-            if random is None:
-                return values
-            kept = float(np.prod([1 - rate for rate in rates]))
-            masks.append((random.random(values.shape, np.float32) < kept) / values.dtype.type(kept))
-            return values * masks[-1]
-
-        first, second = (_BidirectionalLayer(weights, name, random is not None) for name in ("lstm1", "lstm2"))
-        embedded = dropped(weights["embedding"][indexes].swapaxes(1, 2), self.input_dropout)
-        states = first.forward(embedded, only_tokens)
-        per_position = np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
-        states = second.forward(dropped(per_position, self.output_dropout, self.input_dropout), only_tokens)
-        summary = dropped(states[last].reshape(len(lengths), -1), self.output_dropout)
-        dense = dropped(np.maximum(summary @ weights["dense_kernel"] + weights["dense_bias"], 0), self.dense_dropout)
-        probabilities = softmax(dense @ weights["output_kernel"] + weights["output_bias"])
-        return probabilities, (indexes, first, second, last, summary, dense, masks)
-
     def gradients(
         self, weights: Weights, sequences: pa.ListArray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, Weights]:
-        probabilities, (indexes, first, second, last, summary, dense, masks) = self._forward(weights, sequences, random)
-        d_scores = score_gradient(probabilities, labels)
-        d_dense = d_scores @ weights["output_kernel"].T * masks.pop() * (dense > 0)
-        d_states = np.full((len(indexes), 2, second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
-        d_states[last] = (d_dense @ weights["dense_kernel"].T * masks.pop()).reshape(len(labels), 2, -1)
-        d_per_position, second_gradients = second.backward(d_states)
-        d_forward, d_backward = np.split(d_per_position * masks.pop(), 2, axis=1)
-        d_embedded, first_gradients = first.backward(np.stack([d_forward, d_backward[::-1]], axis=1))
-        by_feature = (d_embedded * masks.pop()).swapaxes(0, 1)
-        rows = len(weights["embedding"])
-        return probabilities, {
-            "embedding": np.stack([np.bincount(indexes.ravel(), d.ravel(), rows) for d in by_feature], axis=1),
-            **first_gradients,
-            **second_gradients,
-            "dense_kernel": summary.T @ d_dense,
+        forward = _Pass(self, weights, sequences, random)
+        return forward.probabilities, forward.gradients(labels)
+
+
+class _Pass:
+    """One batch on its way through the network. With ``random`` it applies dropout and can give gradients."""
+
+    def __init__(
+        self, network: Recurrent, weights: Weights, sequences: pa.ListArray, random: np.random.Generator | None = None
+    ):
+        self.weights, self.random, self.dropouts = weights, random, []
+        lengths = sequences.value_lengths().to_numpy()
+        steps = lengths.max(initial=1) if network.masked else SEQUENCE_LENGTH
+        is_token = np.arange(steps)[:, None] >= steps - lengths
+        self.indexes = np.full(is_token.shape, PADDING_INDEX)
+        self.indexes.T[is_token.T] = sequences.flatten().to_numpy()
+
+        # Per sequence and direction, the step whose state sums it up. Going backward, padding comes last.
+        last_steps, mask = np.full((len(lengths), 2), steps - 1), None
+        if network.masked:
+            last_steps[:, 1], mask = lengths - 1, is_token
+        self.last = np.s_[last_steps, [0, 1], :, np.arange(len(lengths))[:, None]]
+
+        self.first = _BidirectionalLayer(weights, "lstm1", learning=random is not None)
+        self.second = _BidirectionalLayer(weights, "lstm2", learning=random is not None)
+        embedded = weights["embedding"][self.indexes].swapaxes(1, 2)
+        states = self.first.forward(self._dropped(embedded, network.input_dropout), mask)
+        per_position = np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
+        states = self.second.forward(self._dropped(per_position, network.output_dropout, network.input_dropout), mask)
+        self.summary = self._dropped(states[self.last].reshape(len(lengths), -1), network.output_dropout)
+        dense = np.maximum(self.summary @ weights["dense_kernel"] + weights["dense_bias"], 0)
+        self.dense = self._dropped(dense, network.dense_dropout)
+        self.probabilities = softmax(self.dense @ weights["output_kernel"] + weights["output_bias"])
+
+    def _dropped(self, values: np.ndarray, *rates: float) -> np.ndarray:
+        if self.random is None:
+            return values
+        kept = math.prod(1 - rate for rate in rates)
+        self.dropouts.append((self.random.random(values.shape, np.float32) < kept) / values.dtype.type(kept))
+        return values * self.dropouts[-1]
+
+    def gradients(self, labels: np.ndarray) -> Weights:
+        """Back-propagation of the mean cross-entropy, from the output layer down to the embedding."""
+        kept_embedded, kept_per_position, kept_summary, kept_dense = self.dropouts
+        d_scores = score_gradient(self.probabilities, labels)
+        d_dense = d_scores @ self.weights["output_kernel"].T * kept_dense * (self.dense > 0)
+        d_summary = d_dense @ self.weights["dense_kernel"].T * kept_summary
+        d_states = np.full((len(self.indexes), 2, self.second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
+        d_states[self.last] = d_summary.reshape(len(labels), 2, -1)
+        d_per_position, of_second = self.second.backward(d_states)
+        d_forward, d_backward = np.split(d_per_position * kept_per_position, 2, axis=1)
+        d_embedded, of_first = self.first.backward(np.stack([d_forward, d_backward[::-1]], axis=1))
+        words, vocabulary_size = self.indexes.ravel(), len(self.weights["embedding"])
+        by_feature = (d_embedded * kept_embedded).swapaxes(0, 1)
+        return {
+            "embedding": np.stack([np.bincount(words, d.ravel(), vocabulary_size) for d in by_feature], axis=1),
+            **of_first,
+            **of_second,
+            "dense_kernel": self.summary.T @ d_dense,
             "dense_bias": d_dense.sum(axis=0, keepdims=True),
-            "output_kernel": dense.T @ d_scores,
+            "output_kernel": self.dense.T @ d_scores,
             "output_bias": d_scores.sum(axis=0, keepdims=True),
         }
 

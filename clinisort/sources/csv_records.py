@@ -7,6 +7,7 @@ differ in layout from file to file, and a damaged one must be refused, so each i
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinisort.functions.literals import quoted
 from clinisort.operators.sizing import lookup_join
@@ -40,9 +41,7 @@ def csv_headers(objects: DataFrame, required: Sequence[str]) -> DataFrame:
     return (
         csv_beginnings(objects)
         .selectExpr("object_key", f"CAST(encode({first_record}, 'ISO-8859-1') AS string) AS header")
-        .selectExpr(
-            "object_key", f"IF(header != '' AND is_valid_utf8(header), {names}, array()) AS available_columns"
-        )
+        .selectExpr("object_key", f"IF(header != '' AND is_valid_utf8(header), {names}, array()) AS available_columns")
         .selectExpr("*", f"{_absent_from('available_columns', required)} AS missing_columns")
     )
 
@@ -53,39 +52,42 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     A cell is null if its record is too short. Every object has at least one row: a block without usable
     records gives a row whose ``record_no`` is null, and ``fault`` and ``detail`` tell if it is damaged.
     """
-    text = f"CAST({WITHOUT_BOM} AS string)"
+    missing = _absent_from("header", columns)
+    lacking = f"concat('missing required columns ', to_json({missing}), ', available columns ', to_json(header))"
+    places = ", ".join(f"CAST(array_position(header, {quoted(column)}) AS int) - 1" for column in columns)
+    data = "IF(fault IS NULL, slice(records, 2, size(records)), NULL)"
+    cells = [_unquoted(f"get(cells, places[{number}])") + f" AS `{column}`" for number, column in enumerate(columns)]
+    return (
+        _parsed_blocks(objects)
+        .selectExpr(
+            "*",
+            f"""CASE WHEN damage IS NOT NULL THEN '{UNREADABLE}'
+                     WHEN size({missing}) > 0 THEN '{MISSING_COLUMNS}'
+                END AS fault""",
+            f"coalesce(damage, IF(size({missing}) > 0, {lacking}, NULL)) AS detail",
+            f"array({places}) AS places",
+        )
+        .selectExpr("*", f"posexplode_outer({data}) AS (position, cells)")
+        .withColumn("record_no", F.expr("greatest(records_before, 1) + position"))
+        .selectExpr("object_key", "modified_at", "fault", "detail", "record_no", *cells)
+    )
+
+
+def _parsed_blocks(objects: DataFrame) -> DataFrame:
+    """Blocks with their ``records`` as arrays of cells as written, their ``header``, and any ``damage``."""
+    records = f"transform(regexp_extract_all(text, {NEXT_RECORD}, 1), record -> {_cells('record')})"
+    # Empty lines are skipped, so an empty record can only be what is left after an unclosed quote.
     damage = """
         CASE WHEN records IS NULL THEN 'invalid UTF-8'
              WHEN size(records) = 0 THEN 'no header'
              WHEN element_at(records, -1) = array('') THEN 'unclosed quote'
              WHEN exists(records, record -> size(record) > size(records[0])) THEN 'more cells than the header'
         END"""
-    missing = _absent_from("header", columns)
-    lacking = f"concat('missing required columns ', to_json({missing}), ', available columns ', to_json(header))"
-    fault = f"CASE WHEN damage IS NOT NULL THEN '{UNREADABLE}' WHEN size({missing}) > 0 THEN '{MISSING_COLUMNS}' END"
-    places = ", ".join(f"CAST(array_position(header, {quoted(column)}) AS int) - 1" for column in columns)
-    file_columns = ["object_key", "modified_at", "records_before"]
-    blocks = (
+    return (
         csv_blocks(objects)
-        .selectExpr(*file_columns, f"IF(is_valid_utf8({text}), {text}, NULL) AS text")
-        .selectExpr(
-            *file_columns,
-            f"transform(regexp_extract_all(text, {NEXT_RECORD}, 1), record -> {_cells('record')}) AS records",
-        )
+        .selectExpr("*", f"CAST({WITHOUT_BOM} AS string) AS text")
+        .selectExpr("*", f"IF(is_valid_utf8(text), {records}, NULL) AS records")
         .selectExpr("*", f"{damage} AS damage", f"transform(get(records, 0), cell -> {_unquoted('cell')}) AS header")
-        .selectExpr("*", f"{fault} AS fault", f"array({places}) AS places")
-        .selectExpr(
-            *file_columns, "records", "places", "fault", f"IF(fault = '{MISSING_COLUMNS}', {lacking}, damage) AS detail"
-        )
-    )
-    data = "posexplode_outer(IF(fault IS NULL, slice(records, 2, size(records)), NULL)) AS (position, cells)"
-    return blocks.selectExpr("*", data).selectExpr(
-        "object_key",
-        "modified_at",
-        "fault",
-        "detail",
-        "greatest(records_before, 1) + position AS record_no",
-        *(f"{_unquoted(f'get(cells, places[{place}])')} AS `{column}`" for place, column in enumerate(columns)),
     )
 
 

@@ -122,6 +122,7 @@ class Warehouse:
         return reduce(DataFrame.union, [self._scan(name, group, runs) for runs, group in paths.items()])
 
     def _scan(self, name: str, paths: list[str], dropped_runs: Collection[str] = ()) -> DataFrame:
+        # Own folders are noted relative to the root, so a warehouse can be moved; adopted ones by their URI.
         uris = [path if ":" in path else f"{self.root}/{path}" for path in paths]
         rows = self.spark.read.schema(schema_of(name)).parquet(*uris)
         return rows.where(f"NOT {is_one_of('run_id', dropped_runs)}") if dropped_runs else rows
@@ -138,7 +139,7 @@ class Warehouse:
         """
         path = f"{name}/{uuid.uuid4().hex}"
         columns = SCHEMAS[name]
-        figures = {**figures, "_count": F.expr("count(1)"), "_last": F.expr("max(id)" if "id" in columns else "0")}
+        figures |= {"_count": F.expr("count(1)"), "_last": F.expr("max(id)" if "id" in columns else "0")}
         observation = Observation()
         with self.transaction() as view:
             table = view._table(name)

@@ -28,3 +28,6 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     statement = "SELECT count(*) AS n FROM predictions WHERE run_id = :run"
     run("sql", statement, "--param", "run=first", "--output", str(tmp_path / "result"))
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"n": 120}]
+
+    assert json.loads(run("append"))["rows_inserted"] == 1
+    assert json.loads(run("catch-up"))["rows_predicted"] == 1
