@@ -1,4 +1,4 @@
-"""Exact arithmetic for figures that are published with a fixed number of places."""
+"""Rounding for figures that are published with a fixed number of places."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,9 @@ def half_even_ratio(numerator: str, denominator: str, precision: int, places: in
     rounds_up = f"2 * ({scaled} % {denominator}) + {whole} % 2 > {denominator}"
     quotient = f"CAST({whole} + IF({rounds_up}, 1, 0) AS decimal(20,0)) / {10**places}"
     return F.expr(f"CASE WHEN {denominator} > 0 THEN CAST({quotient} AS decimal({precision},{places})) END")
+
+
+def half_even(number: str, precision: int, places: int) -> Column:
+    """A double rounded half-even to a decimal. Unlike ``bround``, this doesn't go through the number's text."""
+    units = f"CAST(rint(({number}) * {10**places}) AS int)"
+    return F.expr(f"CAST({units} * {10**-places:.{places}f} AS decimal({precision},{places}))")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinisort.functions.cells import by_label
+from clinisort.functions.numbers import half_even
 from clinisort.labels import CONFIDENCES, PROBABILITIES
 
 # Probabilities are kept this far from 0 and 1 before taking a logarithm.
@@ -37,7 +38,7 @@ def cross_entropy(label: str) -> Column:
 
 def to_confidence(probability: str) -> Column:
     """A probability as it is stored: rounded half-even to 4 places."""
-    return F.expr(f"CAST(bround({probability}, 4) AS decimal(6,4))")
+    return half_even(probability, 6, 4)
 
 
 def predicted_confidence() -> Column:
@@ -47,7 +48,7 @@ def predicted_confidence() -> Column:
 
 def probability_percent(probability: str) -> Column:
     """An unrounded probability in percent, rounded half-even to 2 places."""
-    return F.expr(f"CAST(bround(100 * {probability}, 2) AS decimal(5,2))")
+    return half_even(f"100 * {probability}", 5, 2)
 
 
 def stored_percent(share: str) -> Column:

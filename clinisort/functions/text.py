@@ -34,7 +34,10 @@ def split_clean_text(cleaned: str) -> Column:
 
 def stripped(text: str) -> Column:
     """The text without Unicode white space at either end. Spark's own ``trim`` only removes blanks."""
-    return F.expr(f"btrim({text}, {quoted(WHITE_SPACE)})")
+    # Trimming the end walks through the whole text, so it is only done where there is something to trim.
+    ends_blank = " OR ".join(f"endswith({text}, {quoted(character)})" for character in WHITE_SPACE)
+    blanks = quoted(WHITE_SPACE)
+    return F.expr(f"IF({ends_blank}, trim(BOTH {blanks} FROM {text}), trim(LEADING {blanks} FROM {text}))")
 
 
 def has_content(text: str) -> Column:

@@ -29,7 +29,7 @@ class Linear:
 
     def scores(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         owners, indexes = _tokens(sequences)
-        return _sum_rows(weights["words"][indexes], owners, len(sequences)) + weights["bias"]
+        return _sum_rows(weights["words"].take(indexes, axis=0), owners, len(sequences)) + weights["bias"]
 
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         return softmax(self.scores(weights, sequences))

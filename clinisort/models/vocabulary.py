@@ -56,4 +56,6 @@ class Vocabulary:
             found = indexes.take(pc.index_in(tokens.flatten(), words)).fill_null(UNKNOWN_INDEX)
             return pa.ListArray.from_arrays(tokens.offsets, found)
 
-        return rows.withColumn("token_ids", word_indexes(F.expr(f"substring_index(clean_text, ' ', -{length})")))
+        # A token takes at least two bytes with its space, so most texts need not be searched for the cut.
+        seen = f"IF(octet_length(clean_text) < {2 * length}, clean_text, substring_index(clean_text, ' ', -{length}))"
+        return rows.withColumn("token_ids", word_indexes(F.expr(seen)))

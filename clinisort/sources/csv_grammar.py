@@ -14,8 +14,8 @@ _END = r"(?!.)"
 RECORD = rf"(?s)(?:\r?\n)*+(?=.)(?:({_CELL}(?:,{_CELL})*+)(?:(?:\r?\n)++|{_END})|.++)"
 # Group 1 is a cell as written, in a record that was given a leading comma.
 CELL = rf",({_CELL})"
-# Group 1 is what stands between a cell's quotes, group 2 any text after them.
-QUOTED_CELL = rf'(?s)^"({_IN_QUOTES})"(.*)'
+# In a quoted cell: the opening quote, a doubled one or the closing one. Groups 1 and 2 are what to keep.
+QUOTE = r'(?s)"(?:(?<=^")|(")|(.*))'
 
 # For Spark SQL: the record that starts where the last match ended, and the column ``content`` without a BOM.
 NEXT_RECORD = quoted(rf"\G{RECORD}")

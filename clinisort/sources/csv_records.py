@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clinisort.functions.literals import quoted
 from clinisort.operators.sizing import lookup_join
 from clinisort.sources.csv_blocks import csv_beginnings, csv_blocks
-from clinisort.sources.csv_grammar import CELL, NEXT_RECORD, QUOTED_CELL, WITHOUT_BOM
+from clinisort.sources.csv_grammar import CELL, NEXT_RECORD, QUOTE, WITHOUT_BOM
 
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
@@ -23,8 +23,7 @@ def _cells(record: str) -> str:
 
 
 def _unquoted(cell: str) -> str:
-    between, after = (f"regexp_extract({cell}, {quoted(QUOTED_CELL)}, {group})" for group in (1, 2))
-    return f"""IF(startswith({cell}, '"'), concat(replace({between}, '""', '"'), {after}), {cell})"""
+    return f"""IF(startswith({cell}, '"'), regexp_replace({cell}, {quoted(QUOTE)}, '$1$2'), {cell})"""
 
 
 def _absent_from(header: str, names: Sequence[str]) -> str:
