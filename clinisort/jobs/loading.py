@@ -11,7 +11,7 @@ from clinisort.functions.literals import is_one_of
 from clinisort.jobs.outcome import Outcome
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.numbering import with_serial_id
-from clinisort.operators.sizing import LOGGED_ROWS, lookup_join, warn_about
+from clinisort.operators.sizing import LOGGED_ROWS, join_ids, lookup_join, warn_about
 from clinisort.operators.validation import accepted_records, findings
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 class RefusedDeliveryError(ValueError):
-    """A delivery has a fault that the caller chose not to tolerate. No table was changed."""
+    """A delivery has a fault that fails the whole load. No table was changed."""
 
 
 def admit(checked: DataFrame, fail_on: Collection[str] = ()) -> Outcome:
@@ -47,13 +47,17 @@ def add_records(
 ) -> Outcome:
     """Append the accepted records in one step, stamped with ``loaded_at`` or else their arrival.
 
-    Ids continue the table's in record order. With ``keep_row_ids`` they are the sender's ``row_id``.
+    Ids continue the table's in record order. With ``keep_row_ids`` they are the sender's ``row_id``,
+    and one that the table already holds is an error.
     """
     admitted = admit(checked, fail_on)
     records = admitted.rows.withColumn("ingested_at", F.lit(loaded_at) if loaded_at else F.col("arrived_at"))
     with warehouse.transaction() as view:
         if keep_row_ids:
             records = records.withColumnRenamed("row_id", "id")
+            stored = view.read("raw_records").select("id")
+            if taken := join_ids(stored, records.select("id").distinct(), "left_semi").first():
+                raise RefusedDeliveryError(f"The raw table already holds a record with the row_id {taken.id}")
         else:
             records = with_serial_id(records, "row_id", major=["part"], after=view.last_id("raw_records"))
         per_name = {name: F.expr(f"count_if(label_raw = {label})") for label, name in enumerate(LABEL_NAMES)}

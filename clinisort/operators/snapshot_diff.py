@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinisort.operators.numbering import with_position
 from clinisort.operators.sizing import lookup_join
 from clinisort.sources.csv_records import csv_records, without_faulty
-from clinisort.sources.scratch import checkpointed
+from clinisort.sources.scratch import scratch_table
 from clinisort.sources.snapshots import snapshot_files
 
 _CHANGES = {
@@ -34,7 +34,7 @@ def compare_snapshots(objects: DataFrame) -> DataFrame:
         "coalesce(raw_record_id, '') AS record",
         "unhex(sha2(coalesce(clean_text, ''), 256)) AS digest",
     )
-    records = lookup_join(checkpointed(digests), file_positions, "object_key", "inner", "record_no")
+    records = lookup_join(scratch_table(digests, "digests"), file_positions, "object_key", "inner", "record_no")
     first_digest = "min(IF(ahead = {}, struct(object_key, record_no, digest), NULL)).digest"
     counts = (
         without_faulty(records, "position")

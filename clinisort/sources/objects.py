@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinisort.functions.literals import quoted
-from clinisort.operators.sizing import spread, warn_about
+from clinisort.operators.sizing import spread, task_slots, warn_about
 from clinisort.sources.files import child, create_file, describe, entries, exists, is_unfinished, open_file, qualify
-from clinisort.sources.scratch import checkpointed
+from clinisort.sources.scratch import checkpointed, scratch_table
 from clinisort.sources.tables import export_path, read_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ MODEL_PREFIX = "models/"
 
 # Once a level of the tree has more folders than this, tasks list them in parallel.
 PARALLEL_LISTING_FOLDERS = 32
+_LISTING_BATCH_ROWS = 10_000
 _CHUNK_BYTES = 8 * 2**20
 _LISTING = pa.schema(
     [
@@ -55,28 +56,34 @@ def store_objects(spark: SparkSession, folder: str | None, prefix: str = "") ->
 
 
 def folder_objects(spark: SparkSession, store: str | None, prefix: str = "") -> DataFrame:
-    """The files that a real folder holds now under ``prefix``, empty ones included. No store holds none."""
-    if store is None:
+    """The files that a real folder holds now under ``prefix``, empty ones included. No store holds none.
+
+    One task goes down the tree until it fans out, and the folders found there are listed in parallel.
+    """
+    top = prefix[: prefix.rfind("/") + 1]
+    store = store and qualify(spark, store)
+    if not store or not exists(f"{store}/{top}"):
         return spark.createDataFrame(_LISTING.empty_table())
-    store = qualify(spark, store)
-    files, folders = [], [prefix[: prefix.rfind("/") + 1]]
-    while 0 < len(folders) <= PARALLEL_LISTING_FOLDERS:
-        level = [(folder + name, info) for folder in folders for name, info in entries(f"{store}/{folder}")]
-        level = [(key, info) for key, info in level if key.startswith(prefix)]
-        files.append(_listing(store, level))
-        folders = [f"{key}/" for key, info in level if info.type == fs.FileType.Directory]
-    listed = spark.createDataFrame(pa.Table.from_batches(files, _LISTING).combine_chunks())
-    if not folders:
-        return listed
-
-    def list_below(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def list_until_wide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = [row["folder"] for row in each_row(batches)]
+        while 0 < len(folders) <= PARALLEL_LISTING_FOLDERS:
+            level = [entry for folder in folders for entry in _entries(store, folder) if entry[0].startswith(prefix)]
+            yield from _listing(store, level).to_batches(_LISTING_BATCH_ROWS)
+            folders = [f"{key}/" for key, info in level if info.type == fs.FileType.Directory]
+        unlisted = pa.Table.from_pylist([{"object_key": folder} for folder in folders], _LISTING)
+        yield from unlisted.to_batches(_LISTING_BATCH_ROWS)
+
+    def list_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                below = entries(f"{store}/{folder}", recursive=True)
-                yield _listing(store, [(folder + name, info) for name, info in below])
+            yield batch.filter(batch["uri"].is_valid()).cast(_LISTING)
+            for folder in batch["object_key"].filter(batch["uri"].is_null()).to_pylist():
+                yield from _listing(store, _entries(store, folder, recursive=True)).to_batches(_LISTING_BATCH_ROWS)
 
-    pending = spark.createDataFrame(pa.table({"folder": folders}))
-    return listed.union(checkpointed(pending.mapInArrow(list_below, listed.schema)))
+    schema = from_arrow_schema(_LISTING)
+    upper_levels = spark.sql("SELECT :top AS folder", {"top": top}).mapInArrow(list_until_wide, schema)
+    listed = upper_levels.repartition(task_slots(spark), "object_key").mapInArrow(list_the_rest, schema)
+    return scratch_table(listed, "listing")
 
 
 def path_objects(spark: SparkSession, path: str) -> DataFrame:
@@ -88,16 +95,20 @@ def path_objects(spark: SparkSession, path: str) -> DataFrame:
     if info.type == fs.FileType.Directory:
         return folder_objects(spark, uri)
     folder, _, name = uri.rpartition("/")
-    return spark.createDataFrame(pa.Table.from_batches([_listing(folder, [(name, info)])]))
+    return spark.createDataFrame(_listing(folder, [(name, info)]))
+
+
+def _entries(store: str, folder: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+    return [(folder + name, info) for name, info in entries(f"{store}/{folder}", recursive)]
 
 
-def _listing(store: str, found: list[tuple[str, fs.FileInfo]]) -> pa.RecordBatch:
+def _listing(store: str, found: list[tuple[str, fs.FileInfo]]) -> pa.Table:
     rows = [
         {"object_key": key, "size_bytes": info.size, "modified_at": info.mtime, "uri": f"{store}/{key}"}
         for key, info in found
         if info.is_file and not is_unfinished(info.base_name)
     ]
-    return pa.RecordBatch.from_pylist(rows, _LISTING)
+    return pa.Table.from_pylist(rows, _LISTING)
 
 
 def source_column(objects: DataFrame) -> str:

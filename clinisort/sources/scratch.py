@@ -35,7 +35,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, so that later passes read only the columns they need."""
+    """Like ``checkpointed``, but as Parquet: later passes read only the columns they need, and know its size.
+
+    A checkpoint keeps Spark's earlier estimate. Rows that tasks made out of a few file names would look
+    small enough to broadcast.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

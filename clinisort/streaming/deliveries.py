@@ -43,11 +43,11 @@ def arriving_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _load(view: Warehouse, files: DataFrame, lexicon: Lexicon, numbered: bool) -> tuple[DataFrame, DataFrame]:
-    """Append the files' records and their log entries; return both as stored."""
-    checked = not_yet_loaded(view, checked_csv(files, lexicon, numbered))
-    records = add_records(view, checked, keep_row_ids=numbered).rows
-    return records, view.append("delivery_log", file_report(checked)).rows
+def _load(view: Warehouse, checked: DataFrame, keep_row_ids: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Append the new deliveries' records and their log entries; return both as stored."""
+    new = not_yet_loaded(view, checked)
+    records = add_records(view, new, keep_row_ids=keep_row_ids).rows
+    return records, view.append("delivery_log", file_report(new)).rows
 
 
 def start_ingest(
@@ -62,8 +62,11 @@ def start_ingest(
     The records of ``numbered`` deliveries keep their ``row_id`` as id, whatever the order of arrival.
     """
     warehouse.create_tables(["raw_records", "delivery_log"])
-    files = arriving_files(warehouse.spark, landing)
-    return start_stream(warehouse, "ingest", files, lambda view, batch: _load(view, batch, lexicon, numbered), every)
+
+    def store(view: Warehouse, files: DataFrame) -> None:
+        _load(view, checked_csv(files, lexicon, numbered), keep_row_ids=numbered)
+
+    return start_stream(warehouse, "ingest", arriving_files(warehouse.spark, landing), store, every)
 
 
 def start_scored_ingest(
@@ -83,7 +86,7 @@ def start_scored_ingest(
 
     def store(view: Warehouse, files: DataFrame) -> None:
         now = datetime.now(UTC)
-        raw, deliveries = _load(view, files, lexicon, numbered)
+        raw, deliveries = _load(view, checked_csv(files, lexicon, numbered))
         processed = add_processed(view, raw, lexicon.stop_words, now).rows
         predictions = add_predictions(view, processed, raw, model, lexicon.stop_words, run_id, now).rows
         scored = (

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from clinisort.jobs.loading import RefusedDeliveryError, refresh_raw
+from clinisort.jobs.loading import RefusedDeliveryError, add_records, refresh_raw
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.validation import FAULTS
 from clinisort.schemas import CORE_TABLES
@@ -57,3 +57,10 @@ def test_a_fatal_fault_is_named_and_changes_no_table(spark, tmp_path, awkward, n
     with pytest.raises(RefusedDeliveryError, match=message):
         refresh_raw(warehouse, checked(spark, tmp_path, {name: CSV_FILES[name]}), at(0), fail_on=FAULTS)
     assert warehouse.read("predictions").count() == len(AWKWARD["predictions"])
+
+
+def test_a_senders_id_that_is_already_taken_fails_the_load(spark, tmp_path, awkward):
+    warehouse = working_copy(spark, awkward, "raw_records")
+    landing = write_files(tmp_path, {"new.csv": b"row_id,arrived_at," + HEADER + b"1,,gland,0\n2,,cough,2\n"})
+    with pytest.raises(RefusedDeliveryError, match="row_id 2"):
+        add_records(warehouse, checked_csv(path_objects(spark, landing), numbered=True), keep_row_ids=True)

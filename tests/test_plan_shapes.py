@@ -61,6 +61,10 @@ def test_numbering_and_scoring_a_table_without_gaps_moves_nothing(spark, awkward
     assert shuffles(plan) == 0 and plan.count("ArrowEvalPython") == 1
 
 
+def test_each_task_keeps_only_its_best_errors_before_the_shuffle_by_class(spark, awkward, plan_of, nothing_is_small):
+    assert re.search("WindowGroupLimit .*Partial", plan_of(monitoring.confident_errors(spark, awkward)))
+
+
 def test_the_run_filter_reaches_the_scan_and_no_text_is_read(spark, awkward, plan_of):
     plan = plan_of(dashboard.confusion_matrix(spark, awkward))
     assert "EqualTo(run_id," in plan and "original_text" not in plan
