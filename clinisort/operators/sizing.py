@@ -55,11 +55,22 @@ def join_ids(rows: DataFrame, ids: DataFrame, how: Literal["left_semi", "left_an
 
     The ids are counted, and broadcast unless there are too many. Their range lets the scan skip files.
     """
+    ids, are_few, in_range = _measured(ids)
+    candidates = rows.where(in_range) if how == "left_semi" else rows
+    return candidates.join(F.broadcast(ids) if are_few else ids, ids.columns, how)
+
+
+def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the rows that the ids name, and as few others as is possible without a shuffle: a join's input."""
+    ids, are_few, in_range = _measured(ids)
+    return rows.where(in_range).join(F.broadcast(ids), ids.columns, "left_semi") if are_few else rows.where(in_range)
+
+
+def _measured(ids: DataFrame) -> tuple[DataFrame, bool, str]:
+    """The ids computed once, whether they can be broadcast, and the condition of lying in their range."""
     (key,), ids = ids.columns, checkpointed(ids)
     count, lowest, highest = ids.selectExpr("count(1)", f"min({key})", f"max({key})").first()
-    if how == "left_semi":
-        rows = rows.where(f"{key} BETWEEN {lowest}L AND {highest}L" if count else "false")
-    return rows.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, key, how)
+    return ids, count <= BROADCAST_IDS, f"{key} BETWEEN {lowest}L AND {highest}L" if count else "false"
 
 
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinisort.functions.times import utc_hour
 from clinisort.models.classifier import Classifier
 from clinisort.operators.predictions import classify
-from clinisort.operators.sizing import join_ids
+from clinisort.operators.sizing import narrowed_to
 from clinisort.schemas import SCHEMAS
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
@@ -31,7 +31,7 @@ def start_classification(
 
 def _store_answers(view: Warehouse, answers: DataFrame) -> None:
     once = answers.dropDuplicates(["request_id"])
-    known = join_ids(view.read("answers"), once.select("request_id"), "left_semi")
+    known = narrowed_to(view.read("answers"), once.select("request_id"))
     new = view.append("answers", once.join(known, "request_id", "left_anti"))
     if new.count:
         view.replace("hourly_requests", _with_new_answers(view.read("hourly_requests"), new.rows))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinisort.jobs.history import upsert_runs
 from clinisort.operators.history import runs_from_reports
 from clinisort.operators.lineage import record_keys, with_raw
-from clinisort.operators.sizing import join_ids
+from clinisort.operators.sizing import narrowed_to
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
 
@@ -40,8 +40,8 @@ def start_confusion(
     warehouse.create_tables(["run_confusion"])
 
     def store(view: Warehouse, batch: DataFrame) -> None:
-        keys = join_ids(record_keys(processed), batch.select("processed_record_id").distinct(), "left_semi")
-        records = join_ids(raw, keys.selectExpr("raw_record_id AS id").distinct(), "left_semi")
+        keys = narrowed_to(record_keys(processed), batch.select("processed_record_id").distinct())
+        records = narrowed_to(raw, keys.selectExpr("raw_record_id AS id").distinct())
         judged = with_raw(batch.join(keys, "processed_record_id"), records, "label_name")
         singles = judged.selectExpr("run_id", "label_name", "predicted_name", "1L", "predicted_at")
         totals = (

@@ -86,7 +86,7 @@ def test_late_and_repeated_reports_give_the_batch_history(spark, awkward, replay
     assert_matches_sql(warehouse.read("run_history"), awkward, UPDATE_RUN_HISTORY)
 
 
-def test_running_confusion_counts(spark, awkward, warehouse, replay):
+def test_running_confusion_counts(spark, awkward, warehouse, replay, nothing_is_small):
     records = read_tables(spark, awkward, "processed_records", "raw_records")
     replay("predictions", AWKWARD["predictions"], lambda predictions: start_confusion(warehouse, predictions, *records))
     counts = f"""
