@@ -13,8 +13,15 @@ from tests.sessions import configured
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC and off the full hour shows up any dependence on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    # Thousands of tiny queries never repay the optimizing compiler.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        # A zone far from UTC and off the full hour shows up any dependence on the session's zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -9,7 +9,7 @@ from clinisort.jobs.backup import back_up_deliveries, fetch_published
 from clinisort.jobs.downloads import deliver_datasets
 from clinisort.plans.ingestion import fetch_dataset
 from clinisort.plans.storage import list_objects, snapshot_changes
-from clinisort.sources.files import create_file
+from clinisort.sources.files import create_file, entries, read_bytes, write_bytes
 from clinisort.sources.objects import copy_objects, folder_objects
 from clinisort.sources.snapshots import read_snapshot, upload_snapshot, write_snapshot
 from tests import brute_force
@@ -62,6 +62,13 @@ def test_an_interrupted_write_leaves_the_old_file(tmp_path):
     assert files_in(tmp_path) == {"file": b"old"}
 
 
+def test_files_on_a_file_system_other_than_the_local_one():
+    for content in (b"old", b"new"):
+        write_bytes("mock:///store/deep/file", content)
+    assert read_bytes("mock:///store/deep/file") == b"new"
+    assert [name for name, _ in entries("mock:///store/", recursive=True)] == ["deep", "deep/file"]
+
+
 def test_fetching_reports_what_the_store_lacks(spark, tmp_path, caplog):
     store = write_files(tmp_path / "store", {"models/v1/a": b"a"})
     fetch_published(folder_objects(spark, store), str(tmp_path / "worker"), expected=["v1/a", "v1/b"])

@@ -72,6 +72,13 @@ def test_overlapping_changes_conflict_only_on_the_same_table(filled):
         filled.drop_runs(["007"])
 
 
+def test_a_working_copy_of_a_warehouse_leaves_it_alone(spark, filled):
+    copy = working_copy(spark, filled.root, "run_history")
+    assert rows_of(copy.read("run_history")) == rows_of(filled.read("run_history"))
+    copy.truncate("run_history")
+    assert sizes(filled) == GIVEN_SIZES
+
+
 def test_compaction_keeps_the_rows_and_removes_no_files(warehouse, filled):
     for _ in range(2):
         warehouse.append("run_history", filled.read("run_history"))
