@@ -6,7 +6,7 @@ from collections.abc import Collection
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clinisort.operators.sizing import warn_about
+from clinisort.reporting import warn_about
 from clinisort.sources.objects import MODEL_PREFIX, RAW_PREFIX, inside, matching, mirror
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clinisort.operators.sizing import broadcast_if_small, spread, warn_about
+from clinisort.operators.sizing import broadcast_if_small, spread
+from clinisort.reporting import warn_about
 from clinisort.sources.deliveries import DATASET_FILE
 from clinisort.sources.objects import copy_objects, open_object, source_column
 from clinisort.sources.scratch import checkpointed

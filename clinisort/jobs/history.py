@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from clinisort.operators.history import REPORTED_FIGURES, merge_runs
-from clinisort.operators.sizing import LOGGED_ROWS
+from clinisort.reporting import LOGGED_ROWS
 from clinisort.schemas import SCHEMAS
 from clinisort.sources.warehouse import Warehouse
 

@@ -11,8 +11,9 @@ from clinisort.functions.literals import is_one_of
 from clinisort.jobs.outcome import Outcome
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.numbering import with_serial_id
-from clinisort.operators.sizing import LOGGED_ROWS, join_ids, lookup_join, warn_about
+from clinisort.operators.sizing import join_ids, lookup_join
 from clinisort.operators.validation import accepted_records, findings
+from clinisort.reporting import LOGGED_ROWS, warn_about
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 

@@ -1,6 +1,5 @@
 """Choices that depend on how large a DataFrame turns out to be."""
 
-import logging
 from typing import Literal
 
 import pyarrow as pa
@@ -20,7 +19,6 @@ TASK_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 10_000
 # A salted key covers at most 2**SALT_BITS row numbers.
 SALT_BITS = 16
-LOGGED_ROWS = 20
 
 
 def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table | None:
@@ -107,13 +105,3 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     if fills_all_slots(rows) or len(rows._jdf.inputFiles()) >= slots:
         return rows
     return rows.repartition(slots, F.expr(f"xxhash64({key})")) if key else rows.repartition(slots)
-
-
-def warn_about(log: logging.Logger, message: str, rows: DataFrame) -> bool:
-    """Log the first few rows as ``message``, with its ``%(column)s`` fields filled. True if there are any."""
-    head = rows.limit(LOGGED_ROWS + 1).toArrow().to_pylist()
-    for row in head[:LOGGED_ROWS]:
-        log.warning(message, row)
-    if len(head) > LOGGED_ROWS:
-        log.warning("... and more of the same kind")
-    return bool(head)

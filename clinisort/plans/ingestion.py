@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clinisort.functions.cells import is_number
 from clinisort.jobs.downloads import deliver_datasets
 from clinisort.jobs.loading import append_new_files
-from clinisort.operators.sizing import warn_about
 from clinisort.operators.validation import BAD_LABEL, check_records, file_report, markers_to_null, refusals
+from clinisort.reporting import warn_about
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
 from clinisort.sources.csv_records import csv_headers, csv_records, without_faulty
 from clinisort.sources.deliveries import checked_source_rows, csv_deliveries, file_by_file

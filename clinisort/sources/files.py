@@ -18,7 +18,16 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _Connections(dict):
+    """Open file systems by root URI. They belong to one process, so tasks receive this empty."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_connections = _Connections()
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinisort.functions.literals import quoted
-from clinisort.operators.sizing import spread, task_slots, warn_about
+from clinisort.operators.sizing import spread, task_slots
+from clinisort.reporting import warn_about
 from clinisort.sources.files import child, create_file, describe, entries, exists, is_unfinished, open_file, qualify
 from clinisort.sources.scratch import checkpointed, scratch_table
 from clinisort.sources.tables import export_path, read_table

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinisort.functions.literals import quoted
-from clinisort.operators.sizing import warn_about
+from clinisort.reporting import warn_about
 from clinisort.schemas import SCHEMAS, schema_of
 from clinisort.sources.files import child, entries, exists, qualify, write_bytes
 from clinisort.sources.objects import PROCESSED_PREFIX, copy_objects, folder_objects, matching, source_column

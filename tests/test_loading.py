@@ -39,6 +39,15 @@ def test_good_files_are_loaded_in_key_order_and_bad_ones_reported(spark, tmp_pat
     assert all(f"Refused {key}:" in caplog.text for key, (verdict, _, _) in loads.items() if verdict != "ok")
 
 
+def test_every_refused_file_is_reported_even_if_the_log_cannot_take_them_all(spark, tmp_path, warehouse, caplog):
+    files = {f"{label}.csv": HEADER + b"gland,%d\n" % label for label in range(3, 50)}
+    refresh_raw(warehouse, checked(spark, tmp_path, files), at(0))
+    report = spark.read.json(caplog.text.split("all are listed in ")[1].split()[0])
+    assert dict(rows_of(report, "source_file", "detail")) == {
+        f"{label}.csv": f'unexpected label value "{label}"' for label in range(3, 50)
+    }
+
+
 def test_a_bad_label_in_one_part_refuses_the_whole_delivery(spark, tmp_path, warehouse):
     files = {"big.csv/part-0.csv": HEADER + b"fine,0\n", "big.csv/part-1.csv": HEADER + b"not fine,9\n"}
     assert refresh_raw(warehouse, checked(spark, tmp_path, files), at(0)).figures["rows_inserted"] == 0
