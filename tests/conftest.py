@@ -13,8 +13,6 @@ from tests.sessions import configured
 
 @pytest.fixture(scope="session")
 def spark():
-    # Thousands of tiny queries never repay the optimizing compiler.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
