@@ -1,14 +1,24 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from clinisort.session import is_local
 from clinisort.sources.files import qualify
 
+log = logging.getLogger(__name__)
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The local property under which a thread notes the name of its innermost ``passing_scratch`` block.
+_SCOPE = "clinisort.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -20,16 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="clinisort-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return qualify(spark, folder)
+    folder = qualify(spark, folder)
+    if folder.startswith("file:") and not is_local(spark):
+        warnings.warn(f"spark.checkpoint.dir is {folder}, which works only if every machine mounts it", stacklevel=1)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a new, unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/clinisort/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, spark.sparkContext.getLocalProperty(_SCOPE), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them cut off from their lineage."""
+    if rows.sparkSession.sparkContext.getLocalProperty(_SCOPE):
+        return scratch_table(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -38,8 +53,45 @@ def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (
     """Like ``checkpointed``, but as Parquet: later passes read only the columns they need, and know its size.
 
     A checkpoint keeps Spark's earlier estimate. Rows that tasks made out of a few file names would look
-    small enough to broadcast.
+    small enough to broadcast. The shuffle files behind the table are freed as soon as it is written.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block whose scratch data goes to a new folder of its own, which is removed when the block ends.
+
+    It yields ``keep(rows, purpose)``, which writes a scratch table that outlives the block.
+    """
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCOPE), f"passing-{uuid.uuid4().hex}"
+    made_here = spark._jvm.org.apache.hadoop.fs.Path(_scope_folder(spark, own))
+    context.setLocalProperty(_SCOPE, own)
+    try:
+        yield lambda rows, purpose: _written(rows, _new_folder(spark, outer, purpose))
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        try:
+            made_here.getFileSystem(context._jsc.hadoopConfiguration()).delete(made_here, True)
+        except Py4JJavaError:
+            log.warning("Could not remove the scratch folder %s", made_here)
+
+
+def _scope_folder(spark: SparkSession, scope: str | None) -> str:
+    return f"{shared_folder(spark)}/clinisort/{spark.sparkContext.applicationId}/{scope or 'kept'}"
+
+
+def _new_folder(spark: SparkSession, scope: str | None, purpose: str) -> str:
+    return f"{_scope_folder(spark, scope)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
