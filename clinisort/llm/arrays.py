@@ -26,12 +26,14 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, colum
     return in_slices.asNondeterministic()(F.make_valid_utf8(text_or_empty(column)))
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of rows whose sizes add up to at most ``limit`` beyond that of their first row."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)]))
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices that hold at most ``SLICE_BYTES`` beyond their first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:end]
+    return (texts[rows] for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

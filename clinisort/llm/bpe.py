@@ -1,14 +1,16 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts at white space, the tokenizer runs once for each distinct word, and joins bring the ids back
-to the words' positions. The commonest words, which would be the hot keys of that join, are broadcast; only the
-occurrences of the others are shuffled. Broadcast joins keep the order of their rows, so a document's ids or pieces
-are put together again where they lie, without a shuffle of tokens.
+Spark splits the texts into words, the tokenizer runs once for each distinct word, and the ids are joined back to the
+words' positions. The commonest words would be the hot keys of that join, so their part of the table is broadcast and
+joined where the texts lie; only the occurrences of the others are shuffled.
+
+Decoding joins every id to the broadcast table of pieces. Such a join keeps the order of its rows, so a document's
+pieces are put together again without a shuffle of tokens.
 """
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from clinisort.llm.arrays import lists_of, offsets_of
+from clinisort.llm.arrays import lists_of, offsets_of, slices
 from clinisort.llm.documents import KEY, key_columns, text_or_empty, unpacked
 from clinisort.sources.files import qualify, read_bytes
 from clinisort.sources.scratch import passing_scratch, scratch_table
@@ -29,8 +31,8 @@ COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 40
 # The most pieces that a vocabulary may have, since it is broadcast.
 MAX_PIECES = 2_000_000
-# How many joined rows a task gathers before it puts their documents together.
-GATHERED_ROWS = 200_000
+# About this many words or pieces are put together into their documents at once.
+GATHERED_ROWS = 500_000
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -77,13 +79,18 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = COMMO
     with passing_scratch(documents.sparkSession) as keep:
         table = scratch_table(word_table(documents, tokenizer), "words")
         is_common = _is_common(table, common_words)
-        common = keep(table.where(is_common).select("word", "ids"), "common-words")
+        common = table.where(is_common).select("word", "ids")
         rare = keep(_rare_ids(documents, common.select("word"), table.where(~is_common)), "rare-words")
+        shared = documents.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["words"].value_lengths().to_numpy(), GATHERED_ROWS):
+                yield _with_ids(batch[rows], shared.value)
 
-    texts = documents.select(_others(documents, "text"), "text", *key_columns()).join(rare, KEY, "left")
-    words = _one_row_each(texts, _words(), "word", "row", "rare")
-    looked_up = words.join(F.broadcast(common), "word", "left").select("head", "ids")
-    encoded = _per_document(looked_up, _concatenate_ids, "ids array<int>, packed_ids binary")
+    texts = documents.select(_others("text"), "text", *key_columns()).join(rare, KEY, "left")
+    schema = StructType([texts.schema["row"], *StructType.fromDDL("ids array<int>, packed_ids binary")])
+    encoded = texts.select("row", _words().alias("words"), "rare").mapInArrow(assemble, schema)
     return unpacked(encoded, ids=F.col("ids"), packed_ids=F.col("packed_ids")).drop("text")
 
 
@@ -94,21 +101,23 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.select(_others(encoded, "ids"), F.coalesce("ids", F.array()).alias("ids"))
-    ids = _one_row_each(rows, F.col("ids"), "id", "row")
-    looked_up = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    decoded = _per_document(looked_up.select("head", "piece"), _concatenate_pieces, "decoded string")
+    # One row per id, and at least one per document. Only a document's first has the other columns in its head.
+    rows = encoded.select(F.array(F.array(_others("ids"))).alias("head"), F.coalesce("ids", F.array()).alias("id"))
+    ids = rows.select(F.inline_outer(F.arrays_zip("head", "id")))
+    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    schema = StructType([StructField("row", ids.schema["head"].dataType.elementType), StructField("decoded", StringType())])
+    decoded = joined.select(F.coalesce("head", F.array()).alias("head"), "piece").mapInArrow(_concatenate_pieces, schema)
     return unpacked(decoded, decoded=F.col("decoded")).drop("ids")
 
 
 def _words() -> Column:
-    """No normalisation or merge reaches across ASCII white space. An empty word at either end has no ids."""
-    return F.split(text_or_empty(), r"[\x20\x09-\x0D]+")
+    """No normalisation or merge reaches across a blank or a line feed. Empty words have no ids."""
+    return F.split(F.replace(text_or_empty(), F.lit("\n"), F.lit(" ")), " ")
 
 
-def _others(rows: DataFrame, consumed: str) -> Column:
+def _others(consumed: str) -> Column:
     """The whole row as the struct ``row``, but without the bulk of one column."""
-    return F.struct(*(rows[at] for at in range(len(rows.columns)))).withField(consumed, F.lit(False)).alias("row")
+    return F.struct("*").withField(consumed, F.lit(False)).alias("row")
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
@@ -127,50 +136,36 @@ def _rare_ids(documents: DataFrame, common: DataFrame, rare: DataFrame) -> DataF
     return found.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
 
 
-def _one_row_each(rows: DataFrame, items: Column, name: str, *carried: str) -> DataFrame:
-    """One row per item, and at least one per document. Only a document's first has the ``head`` of carried columns."""
-    both = rows.select(F.array(F.struct(*carried)).alias("head"), items.alias(name))
-    return both.select(F.inline(F.arrays_zip("head", name)))
-
-
-def _per_document(items: DataFrame, combine: Callable, results: str) -> DataFrame:
-    """Undo ``_one_row_each``: ``combine(heads, values, offsets)`` gives the results for the runs of values."""
-    schema = StructType([items.schema["head"].dataType["row"], *StructType.fromDDL(results)])
-    names = schema.names
+def _with_ids(documents: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+    """Join the words to the common ones; the positions that find none take the documents' ``rare`` ids in turn."""
+    found = pc.index_in(documents["words"].flatten(), common["word"])
+    source = found.fill_null(-1).to_numpy().astype(np.int64)
+    source[source < 0] = common.num_rows + np.arange(found.null_count)
+    id_lists = [lists.cast(pa.list_(pa.int32())) for lists in (*common["ids"].chunks, documents["rare"].flatten())]
+    words = pa.concat_arrays(id_lists).take(source)
+    ids, offsets = words.flatten(), words.offsets.to_numpy()[offsets_of(documents["words"].value_lengths().to_numpy())]
+    unsigned = ids.to_numpy().astype("<u4")
+    packed_ids = pa.array([unsigned[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+    return pa.record_batch({"row": documents["row"], "ids": lists_of(ids, offsets), "packed_ids": packed_ids})
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_documents(batches):
-            heads, values = batch.columns
-            starts = pc.indices_nonzero(heads.is_valid()).to_numpy().astype(np.int64)
-            heads = heads.take(starts)
-            yield pa.record_batch([heads.field("row"), *combine(heads, values, np.append(starts, len(values)))], names)
 
-    return items.mapInArrow(gather, schema)
+def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_documents(batches):
+        heads, pieces = batch.columns
+        borders = np.append(np.flatnonzero(heads.value_lengths()), len(batch))
+        offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[borders]
+        texts = pc.binary_join(lists_of(pieces.drop_null(), offsets), pa.scalar(" ", pieces.type))
+        yield pa.record_batch({"row": heads.flatten(), "decoded": texts})
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that each begin with a head."""
+    """The same rows in batches that each begin with a document's first."""
     pending, rows = [], 0
     for batch in batches:
-        if rows >= GATHERED_ROWS and batch["head"].null_count < len(batch):
-            first = pc.index(batch["head"].is_valid(), True).as_py()
+        if rows >= GATHERED_ROWS and (first := pc.index(batch["head"].value_lengths(), 1).as_py()) >= 0:
             yield pa.concat_batches([*pending, batch[:first]])
             pending, rows, batch = [], 0, batch[first:]
         pending.append(batch)
         rows += len(batch)
     if rows:
         yield pa.concat_batches(pending)
-
-
-def _concatenate_ids(heads: pa.StructArray, common: pa.ListArray, offsets: np.ndarray) -> list[pa.Array]:
-    source = np.arange(len(common))
-    source[common.is_null().to_numpy(zero_copy_only=False)] = len(common) + np.arange(common.null_count)
-    words = pa.concat_arrays([common, heads.field("rare").flatten().cast(common.type)]).take(source)
-    ids, offsets = words.flatten(), words.offsets.to_numpy()[offsets]
-    unsigned = ids.to_numpy().astype("<u4")
-    return [lists_of(ids, offsets), pa.array([unsigned[start:end].tobytes() for start, end in pairwise(offsets)])]
-
-
-def _concatenate_pieces(heads: pa.StructArray, pieces: pa.Array, offsets: np.ndarray) -> list[pa.Array]:
-    known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
-    return [pc.binary_join(lists_of(pieces.drop_null(), known_before[offsets]), pa.scalar(" ", pieces.type))]

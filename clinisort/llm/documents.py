@@ -21,9 +21,9 @@ def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
     """The columns of ``packed`` rows, followed by the results, which replace any column of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in results.items())
-    )
+    both = rows.select("row", F.struct(*(column.alias(name) for name, column in results.items())).alias("results"))
+    merged = F.struct(*(F.col("row")[name].alias(name) for name in kept), "results.*")
+    return both.select(merged.alias("merged")).select("merged.*")
 
 
 def text_or_empty(column: str = "text") -> Column:
