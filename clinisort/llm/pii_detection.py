@@ -27,6 +27,8 @@ _ENTITY = re.compile(
     r"|(?P<ipv6>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7})"
     r")(?!\w)"
 )
+# The first digits and lengths of the card networks' numbers.
+_CARD = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35|6[0245])\d{14}|3[47]\d{13}|3[068]\d{12}")
 _WORD = re.compile(r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*")
 # Every text with an entity matches this cheaper pattern.
 SUSPICIOUS = rf"[\p{{Nd}}@]|[0-9A-Fa-f]{{4}}:|{_KEY_PREFIXES}|{_SECRET_NAMES}|(?:{'|'.join([*GENDERS, *TITLES])})[. ]"
@@ -79,7 +81,9 @@ def _checked(match: re.Match) -> Mention | None:
             value = str(ipaddress.ip_address(value))
         except ValueError:
             return None
-    elif kind == "card" and luhn_remainder(value) or kind == "iban" and iban_remainder(value) != 1:
+    elif kind == "card" and (luhn_remainder(value) or not _CARD.fullmatch(value)):
+        return None
+    elif kind == "iban" and iban_remainder(value) != 1:
         return None
     return Mention(*match.span(kind), kind, value)
 

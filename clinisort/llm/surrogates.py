@@ -61,7 +61,7 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
         case "ssn":
             return "9" + choices.like(value[1:] + "0" * extra)
         case "card":
-            digits = value[0] + choices.like(value[2:] + "0" * extra)
+            digits = value[:2] + choices.like(value[3:] + "0" * extra)
             return digits + str(-luhn_remainder(digits + "0") % 10)
         case "iban":
             account = choices.like(value[4:] + "0" * extra)
