@@ -25,13 +25,13 @@ from clinisort.sources.scratch import passing_scratch, scratch_table
 # A term is a word, or a stem followed by this mark, which stands for one or more letters.
 ANY_ENDING = "*"
 STEM_LENGTHS = range(3, 10)
-# A term is learned if this share of its documents is toxic, and chance would explain that with odds below exp(-x).
-MIN_PRECISION, MIN_EVIDENCE = 0.8, 11.0
+# A term is learned if this share of its uses is in toxic documents, and chance explains that with odds below exp(-x).
+MIN_PRECISION, MIN_EVIDENCE = 0.7, 11.0
 # The terms with the most evidence, among which the lexicon is chosen.
 CANDIDATE_TERMS = 2_000
 
-# Several forms of a stem in one document count as evidence, up to this many.
-_COUNTED_FORMS = 3
+# Several forms of a stem in one document count as evidence, up to this many. One document alone is never enough.
+_COUNTED_FORMS = 5
 # What is left of a document's worth as evidence once a term explains it.
 _EXPLAINED = 0.25
 _CLAUSE = re.compile(r"[^.!?;\n]+")
@@ -177,9 +177,10 @@ def _cover(found: pa.Table, base_rate: float) -> dict[str, float]:
     def per_term(values: np.ndarray) -> np.ndarray:
         return np.bincount(term, values, len(names))
 
-    strengths = (per_term(toxic) + 1) / (per_term(np.ones(len(term))) + 1)
+    strengths = (per_term(forms * toxic) + 1) / (per_term(forms) + 1)
     misses = per_term(forms * ~toxic)
-    insults, worth, is_open = _built_in_insults(), np.ones(len(term)), strengths >= MIN_PRECISION
+    insults, worth = _built_in_insults(), np.ones(len(term))
+    is_open = (strengths >= MIN_PRECISION) & (per_term(toxic) > 1)
 
     def pick(at: int) -> None:
         insults[names[at]] = float(strengths[at])
