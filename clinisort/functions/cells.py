@@ -23,10 +23,14 @@ def is_number(cell: str) -> Column:
 
 
 def parse_label(cell: str) -> Column:
-    """The cell's number truncated toward zero, or null unless that is the label of a class."""
+    """The cell's number truncated toward zero, or null unless that is the label of a class.
+
+    A double would round 0.99999999999999999 up to 1, so between 1 and 9 the first digit other than 0 decides.
+    """
     number = f"try_cast({cell} AS double)"
-    in_range = f"{number} > -1 AND {number} < {len(LABELS)}"
-    return F.expr(f"CASE WHEN {cell} RLIKE {_DECIMAL_NUMBER} AND {in_range} THEN CAST({number} AS int) END")
+    digit = f"try_cast(regexp_extract({cell}, '[1-9]', 0) AS int)"
+    whole = f"CASE WHEN abs({number}) < 1 THEN 0 WHEN abs({number}) < 9 THEN int(sign({number})) * {digit} % 9 END"
+    return F.expr(f"CASE WHEN {cell} RLIKE {_DECIMAL_NUMBER} THEN get(array{LABELS}, {whole}) END")
 
 
 def is_known_label(label: str) -> Column:

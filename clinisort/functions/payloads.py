@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinisort.functions.literals import quoted
-
-# The JSON parser stops after the first value and would overlook what follows it.
-_ENDS_LIKE_AN_OBJECT = quoted(r"\}\s*\z")
-
 
 def _number(payload: str, field: str) -> str:
-    """SQL for the field as a variant if it is a JSON number; a quoted number or a boolean is none."""
-    value = f"try_variant_get(try_parse_json({payload}), '$.{field}')"
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"CASE WHEN {payload} RLIKE {_ENDS_LIKE_AN_OBJECT} AND {is_number} THEN {value} END"
+    """SQL for the field as a variant if it is a JSON number; a quoted number or a boolean is none.
+
+    The parser stops after one value and overlooks the rest. So the payload is put in an array ahead of its own digest,
+    which it cannot contain: that is the second element only if the payload is exactly one value.
+    """
+    parsed = f"""try_parse_json(concat('[', {payload}, ',"', md5({payload}), '"]'))"""
+    is_whole = f"try_variant_get({parsed}, '$[1]', 'string') = md5({payload})"
+    value = f"try_variant_get({parsed}, '$[0].{field}')"
+    return f"CASE WHEN {is_whole} AND schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN {value} END"
 
 
 def count_field(payload: str, field: str) -> Column:

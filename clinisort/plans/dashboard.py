@@ -1,5 +1,6 @@
 """What the dashboard shows: headline figures, runs, predictions and the confusion matrix."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -35,6 +36,11 @@ ACCURACY_BY_FILE = """
     GROUP BY r.source_file, r.label_name
 """
 
+# A semicolon that only comments follow. Strings, quoted names and comments are passed over, since they may hold one.
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_CLOSING_SEMICOLON = re.compile(rf"(?P<kept>{_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One row: stored records, processed records, runs, and the accuracy of the last successful run.
@@ -193,6 +199,6 @@ def run_select(
     is a syntax error, and the table names exist only inside it.
     """
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    literal = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    literal = _CLOSING_SEMICOLON.sub(r"\g<kept>", statement).replace("{", "{{").replace("}", "}}")
     frames = dict(zip(tables, read_tables(spark, folder, *tables)))
     return spark.sql(f"WITH {named} (\n{literal}\n)", args=dict(parameters or {}), **frames)

@@ -180,6 +180,10 @@ _PAYLOADS = [
     '{"nested": {"rows_inserted": 5}, "ROWS_PROCESSED": 5, "accuracy": 8.5e-1}',
     '{"rows_inserted": 12, "rows_processed": 12, "rows_pre',
     '{"rows_inserted": 12} and more',
+    '{"rows_inserted": 5, "rows_processed": 5, "rows_predicted": 5}}',
+    '{"rows_inserted": 5, "rows_processed": 5, "rows_predicted": 5} junk }',
+    '{"rows_inserted": 5, "rows_processed": 5, "rows_predicted": 5}{"rows_inserted": 6}',
+    '{"rows_inserted": 5, "rows_processed": 5, "rows_predicted": 5}, "more"] {}',
     "[12]",
     "{}",
     "",

@@ -36,3 +36,8 @@ def test_any_query_text_is_accepted_and_leaves_no_views(spark, awkward):
 def test_other_statements_are_refused(spark, awkward, statement):
     with pytest.raises(ParseException):
         run_select(spark, awkward, statement)
+
+
+@pytest.mark.parametrize("ending", ["", ";", "; -- it's a note", " /* ; */ ; /* end */\n-- really;"])
+def test_a_closing_semicolon_may_be_followed_by_comments(spark, awkward, ending):
+    assert rows_of(run_select(spark, awkward, f"SELECT 'it\\'s; -- text'{ending}")) == [("it's; -- text",)]

@@ -72,6 +72,12 @@ def test_labels_are_decimal_numbers_truncated_toward_zero(evaluate):
     assert set(evaluate(parse_label("x"), [*BAD_LABELS, None, "", ".", "e1"])) == {None}
 
 
+def test_labels_are_truncated_before_any_rounding(evaluate):
+    nines = "9" * 30
+    labels = {f"0.{nines}": 0, f"-0.{nines}": 0, f"1.{nines}": 1, f"0.02{nines}e2": 2, f"8.{nines}": None, "-1": None}
+    assert evaluate(parse_label("x"), list(labels)) == list(labels.values())
+
+
 def test_only_exact_markers_mean_missing(evaluate):
     assert set(evaluate(marker_to_null("x", NULL_MARKERS), list(NULL_MARKERS))) == {None}
     assert evaluate(marker_to_null("x", NULL_MARKERS), [" NA", "na", " "]) == [" NA", "na", " "]
