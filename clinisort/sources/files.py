@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -84,6 +85,24 @@ def entries(folder: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo
     return [(info.path[len(path) :].lstrip("/"), info) for info in found]
 
 
+def entry_pages(folder: str, page_size: int, recursive: bool = False) -> Iterator[list[tuple[str, fs.FileInfo]]]:
+    """``entries`` page by page. A mounted folder is read as the pages are; Arrow lists other stores in one call."""
+    system, path = _resolve(folder)
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    found = _walk(system, path, "", recursive) if is_mounted else iter(entries(folder, recursive))
+    while page := list(islice(found, page_size)):
+        yield page
+
+
+def _walk(system: fs.FileSystem, path: str, prefix: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    if os.path.isdir(path):
+        with os.scandir(path) as listing:
+            for entry in listing:
+                yield prefix + entry.name, system.get_file_info(entry.path)
+                if recursive and entry.is_dir():
+                    yield from _walk(system, entry.path, f"{prefix}{entry.name}/", recursive)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A seekable stream of the file's bytes."""
     system, path = _resolve(uri)

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clinisort.functions.literals import quoted
 from clinisort.operators.sizing import spread, task_slots
 from clinisort.reporting import warn_about
-from clinisort.sources.files import child, create_file, describe, entries, exists, is_unfinished, open_file, qualify
+from clinisort.sources.files import child, create_file, describe, entry_pages, exists, is_unfinished, open_file, qualify
 from clinisort.sources.scratch import checkpointed, scratch_table
 from clinisort.sources.tables import export_path, read_table
 
@@ -33,7 +33,7 @@ MODEL_PREFIX = "models/"
 
 # Once a level of the tree has more folders than this, tasks list them in parallel.
 PARALLEL_LISTING_FOLDERS = 32
-_LISTING_BATCH_ROWS = 10_000
+PAGE_ENTRIES = 10_000
 _CHUNK_BYTES = 8 * 2**20
 _LISTING = pa.schema(
     [
@@ -59,7 +59,8 @@ def store_objects(spark: SparkSession, folder: str | None, prefix: str = "") ->
 def folder_objects(spark: SparkSession, store: str | None, prefix: str = "") -> DataFrame:
     """The files that a real folder holds now under ``prefix``, empty ones included. No store holds none.
 
-    One task goes down the tree until it fans out, and the folders found there are listed in parallel.
+    One task goes down the tree until it fans out, and the folders found there are listed in parallel. Entries are
+    handed on page by page.
     """
     top = prefix[: prefix.rfind("/") + 1]
     store = store and qualify(spark, store)
@@ -69,17 +70,21 @@ def folder_objects(spark: SparkSession, store: str | None, prefix: str = "") ->
     def list_until_wide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = [row["folder"] for row in each_row(batches)]
         while 0 < len(folders) <= PARALLEL_LISTING_FOLDERS:
-            level = [entry for folder in folders for entry in _entries(store, folder) if entry[0].startswith(prefix)]
-            yield from _listing(store, level).to_batches(_LISTING_BATCH_ROWS)
-            folders = [f"{key}/" for key, info in level if info.type == fs.FileType.Directory]
-        unlisted = pa.Table.from_pylist([{"object_key": folder} for folder in folders], _LISTING)
-        yield from unlisted.to_batches(_LISTING_BATCH_ROWS)
+            level, folders = folders, []
+            for page in (page for folder in level for page in _pages(store, folder)):
+                wanted = [entry for entry in page if entry[0].startswith(prefix)]
+                yield from _listing(store, wanted).to_batches()
+                folders += [f"{key}/" for key, info in wanted if info.type == fs.FileType.Directory]
+                yield _unlisted(folders[PARALLEL_LISTING_FOLDERS + 1 :])
+                del folders[PARALLEL_LISTING_FOLDERS + 1 :]
+        yield _unlisted(folders)
 
     def list_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["uri"].is_valid()).cast(_LISTING)
             for folder in batch["object_key"].filter(batch["uri"].is_null()).to_pylist():
-                yield from _listing(store, _entries(store, folder, recursive=True)).to_batches(_LISTING_BATCH_ROWS)
+                for page in _pages(store, folder, recursive=True):
+                    yield from _listing(store, page).to_batches()
 
     schema = from_arrow_schema(_LISTING)
     upper_levels = spark.sql("SELECT :top AS folder", {"top": top}).mapInArrow(list_until_wide, schema)
@@ -99,8 +104,13 @@ def path_objects(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(_listing(folder, [(name, info)]))
 
 
-def _entries(store: str, folder: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
-    return [(folder + name, info) for name, info in entries(f"{store}/{folder}", recursive)]
+def _pages(store: str, folder: str, recursive: bool = False) -> Iterator[list[tuple[str, fs.FileInfo]]]:
+    for page in entry_pages(f"{store}/{folder}", PAGE_ENTRIES, recursive):
+        yield [(folder + name, info) for name, info in page]
+
+
+def _unlisted(folders: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"object_key": folder} for folder in folders], _LISTING)
 
 
 def _listing(store: str, found: list[tuple[str, fs.FileInfo]]) -> pa.Table:

@@ -1,29 +1,32 @@
 """CSV snapshots of the processed table, one per run, under ``data/processed/RUN/processed.csv``.
 
-A snapshot is either a single file of that name or, as written here, a folder of numbered exports that
-each hold part files. The highest export with a ``_SUCCESS`` file is the snapshot, so exporting again
-replaces it in one step, and an export that stopped midway is never read.
+A snapshot is either a single file of that name or, as written here, a folder of part files that any CSV reader can
+open. An export is written elsewhere and renamed into place when it is complete, so one that stopped midway is never
+read. The snapshot that it replaces is not deleted, but set aside under ``data/exports/``.
 """
 
 import logging
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinisort.functions.literals import quoted
 from clinisort.reporting import warn_about
 from clinisort.schemas import SCHEMAS, schema_of
-from clinisort.sources.files import child, entries, exists, qualify, write_bytes
+from clinisort.sources.files import child, exists, qualify, write_bytes
 from clinisort.sources.objects import PROCESSED_PREFIX, copy_objects, folder_objects, matching, source_column
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_FILE = "processed.csv"
+EXPORTS_PREFIX = "data/exports/"
 _COMPLETE = "_SUCCESS"
 _UNSAFE, _SAFE = ":+", "--"
 _CSV_OPTIONS = {"header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
-_EXPORTED_FILE = quoted(rf"(?s)^(.*/{re.escape(SNAPSHOT_FILE)})/([0-9]+)/(part-[^/]*\.csv|{_COMPLETE})\z")
+_EXPORTED_FILE = quoted(rf"(?s)^(.*/{re.escape(SNAPSHOT_FILE)})/part-[^/]*\z")
 
 
 def snapshot_folder(run_id: str) -> str:
@@ -36,47 +39,57 @@ def snapshot_key(run_id: str) -> Column:
     return F.expr(f"concat('{PROCESSED_PREFIX}', translate({run_id}, '{_UNSAFE}', '{_SAFE}'), '/{SNAPSHOT_FILE}')")
 
 
-def _exports(spark: SparkSession, store: str, run_id: str) -> tuple[str, list[int]]:
-    snapshot = child(qualify(spark, store), f"{snapshot_folder(run_id)}/{SNAPSHOT_FILE}")
-    return snapshot, sorted(int(name) for name, _ in entries(snapshot) if name.isdecimal())
+def _snapshot_uri(spark: SparkSession, store: str, run_id: str) -> str:
+    return child(qualify(spark, store), f"{snapshot_folder(run_id)}/{SNAPSHOT_FILE}")
 
 
-def _next_export(spark: SparkSession, store: str, run_id: str) -> str:
-    snapshot, numbers = _exports(spark, store, run_id)
-    return f"{snapshot}/{max(numbers, default=0) + 1}"
+def _new_export(spark: SparkSession, store: str) -> str:
+    return f"{qualify(spark, store)}/{EXPORTS_PREFIX}{uuid.uuid4().hex}"
 
 
-def _current_export(spark: SparkSession, store: str, run_id: str) -> str:
-    snapshot, numbers = _exports(spark, store, run_id)
-    for number in reversed(numbers):
-        if exists(f"{snapshot}/{number}/{_COMPLETE}"):
-            return f"{snapshot}/{number}"
-    raise FileNotFoundError(f"There is no complete snapshot at {snapshot}")
+def _put_in_place(spark: SparkSession, export: str, snapshot: str) -> None:
+    write_bytes(f"{export}/{_COMPLETE}", b"")
+    new, current, replaced = map(spark._jvm.org.apache.hadoop.fs.Path, (export, snapshot, f"{export}-replaced"))
+    try:
+        system = current.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_free = system.rename(current, replaced) if system.exists(current) else system.mkdirs(current.getParent())
+        if not (is_free and system.rename(new, current)):
+            raise OSError(f"Could not rename {export} to {snapshot}")
+    except Py4JJavaError as error:
+        raise OSError(f"Could not rename {export} to {snapshot}: {error.java_exception}") from error
 
 
 def write_snapshot(processed: DataFrame, store: str, run_id: str) -> None:
-    """Export processed records as the run's snapshot. Other runs' snapshots stay as they are."""
-    export = _next_export(processed.sparkSession, store, run_id)
+    """Export processed records as the run's snapshot, in place of any earlier one. Other runs' stay as they are."""
+    spark = processed.sparkSession
+    snapshot, export = _snapshot_uri(spark, store, run_id), _new_export(spark, store)
     processed.select(*SCHEMAS["processed_records"]).write.options(**_CSV_OPTIONS).csv(export)
-    write_bytes(f"{export}/{_COMPLETE}", b"")
+    _put_in_place(spark, export, snapshot)
+
+
+def _stored_snapshot(spark: SparkSession, store: str, run_id: str) -> str:
+    snapshot = _snapshot_uri(spark, store, run_id)
+    if not exists(snapshot):
+        raise FileNotFoundError(f"There is no snapshot at {snapshot}")
+    return snapshot
 
 
 def read_snapshot(spark: SparkSession, store: str, run_id: str) -> DataFrame:
     """The processed records in a snapshot that ``write_snapshot`` made."""
-    literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", _current_export(spark, store, run_id))
+    literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", _stored_snapshot(spark, store, run_id))
     rows = spark.read.schema(schema_of("processed_records")).options(**_CSV_OPTIONS, mode="FAILFAST")
     return rows.csv(literal_path).fillna({"clean_text": ""})
 
 
 def upload_snapshot(spark: SparkSession, store: str, remote: str, run_id: str) -> bool:
     """Copy a run's snapshot to another store. A failure is logged and returns False."""
-    parts = matching(folder_objects(spark, _current_export(spark, store, run_id)), "part-", ".csv")
+    parts = matching(folder_objects(spark, _stored_snapshot(spark, store, run_id)), "part-", ".csv")
     try:
-        export = _next_export(spark, remote, run_id)
+        export = _new_export(spark, remote)
         failed = copy_objects(parts, export).where("error IS NOT NULL")
         if warn_about(log, "Could not upload %(object_key)s: %(error)s", failed):
             return False
-        write_bytes(f"{export}/{_COMPLETE}", b"")
+        _put_in_place(spark, export, _snapshot_uri(spark, remote, run_id))
     except OSError as error:
         log.warning("Could not upload the snapshot of %s: %s", run_id, error)
         return False
@@ -85,15 +98,6 @@ def upload_snapshot(spark: SparkSession, store: str, remote: str, run_id: str) -
 
 def snapshot_files(objects: DataFrame) -> DataFrame:
     """The CSV objects that make up a store's snapshots, each with the ``snapshot_key`` it belongs to."""
-    in_zone = matching(objects, PROCESSED_PREFIX)
-    single = matching(in_zone, suffix=".csv").selectExpr("*", "object_key AS snapshot_key")
-    if source_column(objects) == "content":
-        return single
-    exported = in_zone.where(f"object_key RLIKE {_EXPORTED_FILE}").selectExpr(
-        "*",
-        f"regexp_extract(object_key, {_EXPORTED_FILE}, 1) AS snapshot_key",
-        f"CAST(regexp_extract(object_key, {_EXPORTED_FILE}, 2) AS bigint) AS export",
-    )
-    current = matching(exported, suffix=_COMPLETE).groupBy("snapshot_key").agg(F.expr("max(export) AS export"))
-    parts = matching(exported, suffix=".csv").join(current, ["snapshot_key", "export"], "left_semi")
-    return single.where(f"NOT object_key RLIKE {_EXPORTED_FILE}").unionByName(parts.drop("export"))
+    folder = f"nullif(regexp_extract(object_key, {_EXPORTED_FILE}, 1), '')"
+    key = f"coalesce({folder}, object_key)" if source_column(objects) == "uri" else "object_key"
+    return matching(objects, PROCESSED_PREFIX, ".csv").selectExpr("*", f"{key} AS snapshot_key")

@@ -4,12 +4,15 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from clinisort.jobs.backup import back_up_deliveries, fetch_published
 from clinisort.jobs.downloads import deliver_datasets
 from clinisort.plans.ingestion import fetch_dataset
 from clinisort.plans.storage import list_objects, snapshot_changes
-from clinisort.sources.files import create_file, entries, read_bytes, write_bytes
+from clinisort.sources import objects as object_sources
+from clinisort.sources.files import create_file, entries, entry_pages, read_bytes, write_bytes
 from clinisort.sources.objects import copy_objects, folder_objects
 from clinisort.sources.snapshots import read_snapshot, upload_snapshot, write_snapshot
 from tests import brute_force
@@ -21,7 +24,8 @@ def files_in(folder) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
-def test_listing_a_real_store(spark, tmp_path):
+def test_listing_a_real_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(object_sources, "PAGE_ENTRIES", 7)
     wanted = {f"data/raw/{n}/deep/_{n}:.csv": b"x" * n for n in range(50)} | {"models/.hidden": b"x"}
     store = write_files(tmp_path, wanted | {"data/raw_notes/a": b"", "local/models/a": b""})
     listed = rows_of(list_objects(spark, store), "object_key", "size_bytes")
@@ -31,6 +35,11 @@ def test_listing_a_real_store(spark, tmp_path):
         assert list_objects(spark, absent, [prefix]).isEmpty()
 
 
+def test_a_flat_folder_is_listed_page_by_page(tmp_path):
+    folder = write_files(tmp_path, {str(n): b"" for n in range(10)})
+    assert [len(page) for page in entry_pages(f"file://{folder}", 4)] == [4, 4, 2]
+
+
 def test_backup_copies_bytes_and_survives_a_failed_copy(spark, tmp_path, caplog):
     landing = write_files(tmp_path / "landing", CSV_FILES)
     store = write_files(tmp_path / "store", {"data/raw/plain.csv": b"stale", "data/raw/_hidden": b"blocks a folder"})
@@ -115,11 +124,15 @@ def test_changes_between_snapshots(spark, folder):
 
 def test_exporting_again_replaces_only_that_snapshot(spark, tmp_path):
     records = [(1, 5, "", 0, at(1e-6)), (2, 6, "null", 1, at(1)), (3, 7, "gland scan", 2, at(2))]
-    store = str(tmp_path / "store")
-    for run_id, rows in [("other", records[:1]), ("a:b+[c]", records), ("a:b+[c]", records[:2])]:
+    store = write_files(tmp_path / "store", {"data/processed/other/processed.csv": b"an older snapshot in one file"})
+    for run_id, rows in [("other", records), ("other", records[:1]), ("a:b+[c]", records), ("a:b+[c]", records[:2])]:
         write_snapshot(spark.createDataFrame(table("processed_records", rows)), store, run_id)
-    write_files(tmp_path / "store", {"data/processed/a-b-[c]/processed.csv/3/part-0.csv": b"an export that stopped"})
+    failing = spark.createDataFrame(table("processed_records", records)).repartition(2)
+    with pytest.raises(PySparkException, match="stop"):
+        write_snapshot(failing.withColumn("id", F.expr("IF(id = 3, raise_error('stop'), id)")), store, "a:b+[c]")
 
+    assert rows_of(spark.read.csv(f"{store}/data/processed/other/processed.csv", header=True), "id") == [("1",)]
+    assert spark.read.csv(f"{store}/data/processed", header=True, recursiveFileLookup=True).count() == 3
     assert rows_of(read_snapshot(spark, store, "a:b+[c]")) == records[:2]
     assert rows_of(read_snapshot(spark, store, "other")) == records[:1]
     part = next((tmp_path / "store/data/processed/other").rglob("part-*.csv"))
