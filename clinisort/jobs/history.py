@@ -5,26 +5,36 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from clinisort.functions.literals import is_one_of
 from clinisort.operators.history import REPORTED_FIGURES, merge_runs
+from clinisort.operators.sizing import collect_if_small
 from clinisort.reporting import LOGGED_ROWS
 from clinisort.schemas import SCHEMAS
-from clinisort.sources.warehouse import Warehouse
+from clinisort.sources.warehouse import MAX_DROPPED_RUNS, Warehouse
 
 
 def upsert_runs(warehouse: Warehouse, runs: DataFrame, provisional: DataFrame | None = None) -> DataFrame:
-    """Merge runs into the stored history and return it. A result with a run id twice is never published.
+    """Merge runs into the stored history and return it. A result with one of them twice is never published.
 
-    Those of the runs whose ids are ``provisional`` keep nothing of their stored row.
+    Those of the runs whose ids are ``provisional`` keep nothing of their stored row. For a few runs only their own rows
+    are written.
     """
+    few = collect_if_small(runs.select("run_id"), MAX_DROPPED_RUNS)
     with warehouse.transaction() as view:
         history = view.read("run_history")
         if provisional is not None:
             history = history.join(provisional, "run_id", "left_anti")
-        merged = view.replace("run_history", merge_runs(history, runs)).rows
-        repeated = merged.groupBy("run_id").count().where("count > 1").take(LOGGED_ROWS)
-        if repeated:
+        if few is None:
+            merged = view.replace("run_history", merge_runs(history, runs)).rows
+        else:
+            run_ids = few["run_id"].to_pylist()
+            view.drop_from_history(run_ids)
+            merged = view.append("run_history", merge_runs(history.where(is_one_of("run_id", run_ids)), runs)).rows
+        twice = merged.groupBy("run_id").count().where("count > 1")
+        if not twice.isEmpty() and (repeated := twice.join(runs, "run_id", "left_semi").take(LOGGED_ROWS)):
             raise ValueError(f"The run history would hold these runs twice: {[row.run_id for row in repeated]}")
-    return merged
+        view.merge_small_folders("run_history")
+        return view.read("run_history")
 
 
 def log_run(

@@ -1,7 +1,11 @@
-"""Loading checked deliveries into the raw table, as a full refresh or by appending."""
+"""Loading checked deliveries into the raw table, as a full refresh or by appending.
+
+Every load notes its files in ``seen_files``, so that later ones need not search the raw table for their names.
+"""
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,32 +15,37 @@ from clinisort.functions.literals import is_one_of
 from clinisort.jobs.outcome import Outcome
 from clinisort.labels import LABEL_NAMES
 from clinisort.operators.numbering import with_serial_id
-from clinisort.operators.sizing import join_ids, lookup_join
-from clinisort.operators.validation import accepted_records, findings
+from clinisort.operators.sizing import broadcast_if_small, join_ids, lookup_join
+from clinisort.operators.validation import LATE_PART, REPEATED_ID, accepted_records, findings, with_fault
 from clinisort.reporting import LOGGED_ROWS, warn_about
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A detail may quote a whole cell, so messages show only its beginning.
+_REFUSAL = "%(source_file)s: %(detail).300s"
+
 
 class RefusedDeliveryError(ValueError):
     """A delivery has a fault that fails the whole load. No table was changed."""
 
 
-def admit(checked: DataFrame, fail_on: Collection[str] = ()) -> Outcome:
-    """The records that may be loaded, with the numbers of rows dropped and read.
+@dataclass(frozen=True)
+class Admission:
+    """Checked rows, the ``findings`` in them, and the records that may be loaded."""
 
-    Refused files are logged with their reason. If a fault is one of ``fail_on``, nothing is admitted.
-    """
+    checked: DataFrame
+    found: DataFrame
+    rows: DataFrame
+
+
+def admit(checked: DataFrame, fail_on: Collection[str] = ()) -> Admission:
+    """Log the refused files with their reason. If a fault is one of ``fail_on``, nothing is admitted."""
     found = checkpointed(findings(checked))
-    refused = found.where("fault IS NOT NULL")
-    if warn_about(log, "Refused %(source_file)s: %(detail)s", refused) and fail_on:
-        fatal = refused.where(is_one_of("fault", fail_on)).take(LOGGED_ROWS)
-        if fatal:
-            raise RefusedDeliveryError("; ".join(f"{row.source_file}: {row.detail}" for row in sorted(fatal)))
-    totals = found.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_dropped", "rows_read")))
-    return Outcome(accepted_records(checked, found), totals.first().asDict())
+    if warn_about(log, f"Refused {_REFUSAL}", found.where("fault IS NOT NULL")) and fail_on:
+        _fail_for(found.where(is_one_of("fault", fail_on)))
+    return Admission(checked, found, accepted_records(checked, found))
 
 
 def add_records(
@@ -49,46 +58,123 @@ def add_records(
     """Append the accepted records in one step, stamped with ``loaded_at`` or else their arrival.
 
     Ids continue the table's in record order. With ``keep_row_ids`` they are the sender's ``row_id``,
-    and one that the table already holds is an error.
+    and one that is repeated or already stored is an error.
     """
-    admitted = admit(checked, fail_on)
-    records = admitted.rows.withColumn("ingested_at", F.lit(loaded_at) if loaded_at else F.col("arrived_at"))
     with warehouse.transaction() as view:
         if keep_row_ids:
-            records = records.withColumnRenamed("row_id", "id")
-            stored = view.read("raw_records").select("id")
-            if taken := join_ids(stored, records.select("id").distinct(), "left_semi").first():
-                raise RefusedDeliveryError(f"The raw table already holds a record with the row_id {taken.id}")
-        else:
-            records = with_serial_id(records, "row_id", major=["part"], after=view.last_id("raw_records"))
-        per_name = {name: F.expr(f"count_if(label_raw = {label})") for label, name in enumerate(LABEL_NAMES)}
-        written = view.append("raw_records", records, **per_name)
-    label_counts = {name: rows for name, rows in written.figures.items() if rows}
-    figures = {**admitted.figures, "rows_inserted": written.count, "label_counts": label_counts}
-    log.info("Loaded raw records: %s", figures)
-    return Outcome(written.rows, figures)
+            checked, fail_on = _refuse_repeated_ids(view, checked), [*fail_on, REPEATED_ID]
+        return _store(view, admit(checked, fail_on), loaded_at, keep_row_ids)
 
 
 def refresh_raw(
-    warehouse: Warehouse, checked: DataFrame, loaded_at: datetime, fail_on: Collection[str] = ()
+    warehouse: Warehouse,
+    checked: DataFrame,
+    loaded_at: datetime,
+    fail_on: Collection[str] = (),
+    may_empty: bool = False,
 ) -> Outcome:
-    """Replace the raw table, with ids from 1, and empty the tables that depend on it in the same step."""
+    """Replace the raw table, with ids from 1, and empty the tables that depend on it in the same step.
+
+    If files are refused and no record is left to replace the stored ones, the load fails, unless it ``may_empty`` them.
+    """
+    admission = admit(checked, fail_on)
     with warehouse.transaction() as view:
-        view.truncate("raw_records")
-        return add_records(view, checked, loaded_at, fail_on)
+        view.create_tables(["raw_records"])
+        before = view.read("raw_records")
+        for table in ("raw_records", "seen_files"):
+            view.truncate(table)
+        outcome = _store(view, admission, loaded_at)
+        if not (outcome.figures["rows_inserted"] or may_empty or before.isEmpty()):
+            _fail_for(admission.found.where("fault IS NOT NULL"))
+    return outcome
 
 
-def not_yet_loaded(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
-    """The rows of the deliveries whose name the raw table doesn't hold. The others are logged."""
-    names = checked.select("source_file").distinct()
-    stored = lookup_join(warehouse.read("raw_records"), names, "source_file", "left_semi", "id")
-    known = checkpointed(stored.select("source_file").distinct())
-    if not warn_about(log, "Skipped %(source_file)s: already loaded", known):
+def append_new_files(warehouse: Warehouse, checked: DataFrame) -> Outcome:
+    """Append the deliveries whose name the raw table doesn't hold, so that a repeat adds nothing."""
+    with warehouse.transaction() as view:
+        loaded = _seen_before(view, checked).where("loaded").select("source_file").distinct()
+        return add_records(view, _skip(checked, loaded))
+
+
+def append_arrivals(view: Warehouse, checked: DataFrame, keep_row_ids: bool) -> tuple[DataFrame, DataFrame]:
+    """Append what a stream has found, refusing whatever cannot be loaded instead of failing.
+
+    A new part of a delivery that was already judged is refused as late. Returns the stored records and the checked
+    rows that were not skipped, with their final faults.
+    """
+    seen = _seen_before(view, checked)
+    if not seen.isEmpty():
+        files = checked.select("source_file", "object_key").distinct().join(seen, "source_file", "left_semi")
+        of_unknown_parts = files.join(seen.where("object_key IS NULL"), "source_file", "left_semi")
+        loaded = seen.where("loaded").select("object_key").union(of_unknown_parts.select("object_key"))
+        late = files.join(loaded.union(seen.select("object_key")), "object_key", "left_anti")
+        late = late.selectExpr("object_key", "concat(object_key, ' came after the rest of its delivery') AS detail")
+        checked = _skip(checked, files.select("object_key").join(loaded, "object_key", "left_semi"))
+        checked = with_fault(checked, late, "object_key", LATE_PART)
+    if keep_row_ids:
+        checked = _refuse_repeated_ids(view, checked)
+    return _store(view, admit(checked), keep_row_ids=keep_row_ids).rows, checked
+
+
+def seen_files(view: Warehouse) -> DataFrame:
+    """The files that loads have met. For a raw table that came from elsewhere it starts with the names alone."""
+    if view.create_tables(["seen_files"]) and not view.read("raw_records").isEmpty():
+        names = view.read("raw_records").select("source_file").distinct()
+        view.append("seen_files", names.selectExpr("source_file", "NULL AS object_key", "true AS loaded"))
+    return view.read("seen_files")
+
+
+def _seen_before(view: Warehouse, checked: DataFrame) -> DataFrame:
+    names = broadcast_if_small(checked.select("source_file").distinct())
+    return checkpointed(seen_files(view).join(names, "source_file", "left_semi"))
+
+
+def _skip(checked: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows of all but the files in a single column of distinct names or keys, which are logged."""
+    (key,) = loaded.columns
+    if not warn_about(log, f"Skipped %({key})s: already loaded", loaded):
         return checked
-    return lookup_join(checked, known, "source_file", "left_anti", "row_id")
+    return lookup_join(checked, loaded, key, "left_anti", "row_id")
 
 
-def append_new_files(warehouse: Warehouse, checked: DataFrame) -> Outcome:
-    """Append the deliveries that are not loaded yet, so that a repeat adds nothing."""
-    with warehouse.transaction() as view:
-        return add_records(view, not_yet_loaded(view, checked))
+def _refuse_repeated_ids(view: Warehouse, checked: DataFrame) -> DataFrame:
+    """Refuse the sound files that have a ``row_id`` twice, or one that is stored or in a sound file of earlier name."""
+    faulty = checked.where("fault IS NOT NULL").select("source_file").distinct()
+    sound = lookup_join(checked.where("is_read"), faulty, "source_file", "left_anti", "row_id")
+    ids = sound.groupBy(F.col("row_id").alias("id"), "source_file").count()
+    stored = join_ids(view.read("raw_records").select("id"), ids.select("id").distinct(), "left_semi")
+    claims = ids.select("id", "source_file").union(stored.withColumn("source_file", F.lit("")))
+    owners = claims.groupBy("id").agg(F.min("source_file").alias("owner"))
+    clashes = ids.join(owners, "id").where("count > 1 OR source_file != owner").groupBy("source_file")
+    details = clashes.agg(F.expr("concat('the row_id ', min(id), ' is already taken') AS detail"))
+    return with_fault(checked, details, "source_file", REPEATED_ID)
+
+
+def _fail_for(refused: DataFrame) -> None:
+    if fatal := refused.take(LOGGED_ROWS):
+        raise RefusedDeliveryError("; ".join(_REFUSAL % row.asDict() for row in sorted(fatal)))
+
+
+def _store(
+    view: Warehouse, admission: Admission, loaded_at: datetime | None = None, keep_row_ids: bool = False
+) -> Outcome:
+    seen_files(view)
+    loaded = admission.found.groupBy("source_file").agg(F.expr("count(fault) = 0 AND sum(rows_read) > 0 AS loaded"))
+    files = admission.checked.select("source_file", "object_key").distinct()
+    view.append("seen_files", files.join(loaded, "source_file"))
+
+    records = admission.rows.withColumn("ingested_at", F.lit(loaded_at) if loaded_at else F.col("arrived_at"))
+    if keep_row_ids:
+        records = records.withColumnRenamed("row_id", "id")
+    else:
+        records = with_serial_id(records, "row_id", major=["part"], after=view.last_id("raw_records"))
+    per_name = {name: F.expr(f"count_if(label_raw = {label})") for label, name in enumerate(LABEL_NAMES)}
+    written = view.append("raw_records", records, **per_name)
+    label_counts = {name: rows for name, rows in written.figures.items() if rows}
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_dropped", "rows_read")]
+    figures = admission.found.selectExpr(*totals).first().asDict()
+    figures |= {"rows_inserted": written.count, "label_counts": label_counts}
+    log.info("Loaded raw records: %s", figures)
+    for table in ("raw_records", "seen_files"):
+        view.merge_small_folders(table)
+    return Outcome(written.rows, figures)

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from clinisort.operators.lineage import with_truth
 from clinisort.operators.sizing import collect_if_small, join_ids, lookup_join
-from clinisort.sources.warehouse import Warehouse
-
-# Up to this many runs are removed without touching the others; for more, the table is rewritten.
-MAX_DROPPED_RUNS = 1_000
+from clinisort.sources.warehouse import MAX_DROPPED_RUNS, Warehouse
 
 
 def remove_runs(warehouse: Warehouse, runs: DataFrame) -> None:
-    """Delete all predictions of the runs in a column of distinct ``run_id``."""
+    """Delete all predictions of the runs in a column of distinct ``run_id``. Only many make it rewrite the table."""
     few = collect_if_small(runs, MAX_DROPPED_RUNS)
     with warehouse.transaction() as view:
         if few is None:
@@ -25,7 +22,7 @@ def delete_records(warehouse: Warehouse, condition: Column) -> dict[str, int]:
     """Delete the raw records that meet ``condition`` with their processed records and predictions.
 
     The three tables change in one step, so no child is ever left without its parent. Returns the number
-    of rows that each table keeps.
+    of rows that each table keeps. A delivery that loses all its records can be loaded again.
     """
     doomed = F.coalesce(condition, F.lit(False))
     with warehouse.transaction() as view:
@@ -37,7 +34,11 @@ def delete_records(warehouse: Warehouse, condition: Column) -> dict[str, int]:
             "processed_records": join_ids(processed, raw_ids, "left_anti"),
             "predictions": join_ids(predictions, children.selectExpr("id AS processed_record_id"), "left_anti"),
         }
-        return {name: view.replace(name, rows).count for name, rows in survivors.items()}
+        kept = {name: view.replace(name, rows).count for name, rows in survivors.items()}
+        if "seen_files" in view.tables():
+            withdrawn = raw.groupBy("source_file").agg(F.bool_and(doomed).alias("whole")).where("whole")
+            view.replace("seen_files", view.read("seen_files").join(withdrawn, "source_file", "left_anti"))
+        return kept
 
 
 def fill_correctness(warehouse: Warehouse) -> DataFrame:

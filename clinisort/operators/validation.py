@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinisort.functions.cells import label_name, marker_to_null, parse_label
-from clinisort.functions.literals import quoted
-from clinisort.functions.text import PREVIEW_LENGTH, stripped
+from clinisort.functions.literals import is_one_of, quoted
+from clinisort.functions.text import stripped
 from clinisort.labels import LABEL_NAMES, LABELS
 from clinisort.operators.sizing import lookup_join
 from clinisort.schemas import LABEL_COLUMN, TEXT_COLUMN
-from clinisort.sources.csv_records import MISSING_COLUMNS, UNREADABLE
+from clinisort.sources.csv_records import DAMAGES, MISSING_COLUMNS, UNREADABLE
+from clinisort.sources.scratch import checkpointed
 
-BAD_LABEL = "bad_label"
+BAD_LABEL, LATE_PART, REPEATED_ID = "bad_label", "late_part", "repeated_id"
 # The reasons to refuse a file; the first that applies is its verdict.
-FAULTS = (UNREADABLE, MISSING_COLUMNS, BAD_LABEL)
+FAULTS = (UNREADABLE, MISSING_COLUMNS, BAD_LABEL, LATE_PART, REPEATED_ID)
+# A file with such a fault has no records to speak of, even if some of its blocks could be parsed.
+_IS_DAMAGE = f"coalesce({is_one_of('fault', [UNREADABLE, MISSING_COLUMNS])}, false)"
 
 
 def markers_to_null(delivered: DataFrame, null_markers: Iterable[str]) -> DataFrame:
@@ -31,7 +34,7 @@ def check_records(delivered: DataFrame, null_markers: Iterable[str]) -> DataFram
     """Add ``is_read``, ``is_dropped`` and ``label_raw``, and give a record with a bad label its ``fault``."""
     complete = f"({TEXT_COLUMN} IS NOT NULL AND {LABEL_COLUMN} IS NOT NULL)"
     bad = "is_read AND label_raw IS NULL"
-    named = f"""concat('unexpected label value "', left({LABEL_COLUMN}, {PREVIEW_LENGTH}), '"')"""
+    named = f"""concat('unexpected label value "', {LABEL_COLUMN}, '"')"""
     return (
         markers_to_null(delivered, null_markers)
         .withColumns(
@@ -51,10 +54,17 @@ def check_records(delivered: DataFrame, null_markers: Iterable[str]) -> DataFram
 
 
 def findings(checked: DataFrame) -> DataFrame:
-    """``rows_dropped`` and ``rows_read`` per file, ``fault`` and ``detail``; all faultless rows count as one group."""
-    return checked.groupBy(F.expr("IF(fault IS NULL, NULL, source_file) AS source_file"), "fault", "detail").agg(
-        F.expr("count_if(is_dropped) AS rows_dropped"), F.expr("count_if(is_read) AS rows_read")
-    )
+    """``rows_dropped`` and ``rows_read`` per file, ``fault`` and ``detail``.
+
+    A damaged file has one finding and no rows, wherever it was cut into blocks.
+    """
+    counts = F.expr("count_if(is_dropped) AS rows_dropped"), F.expr("count_if(is_read) AS rows_read")
+    found = checkpointed(checked.groupBy("source_file", "fault", "detail").agg(*counts))
+    gravity = f"array_position(array({', '.join(map(quoted, reversed(DAMAGES)))}), detail)"
+    gravest = F.expr(f"max(struct(fault = '{UNREADABLE}', {gravity}, fault, detail)) AS gravest")
+    damaged = found.where(_IS_DAMAGE).groupBy("source_file").agg(gravest)
+    intact = found.join(damaged, "source_file", "left_anti")
+    return intact.union(damaged.selectExpr("source_file", "gravest.fault", "gravest.detail", "0L", "0L"))
 
 
 def accepted_records(checked: DataFrame, found: DataFrame) -> DataFrame:
@@ -69,7 +79,14 @@ def accepted_records(checked: DataFrame, found: DataFrame) -> DataFrame:
 
 def refusals(checked: DataFrame) -> DataFrame:
     """Why files are refused: one row per ``source_file``, ``fault`` and ``detail``."""
-    return checked.where("fault IS NOT NULL").select("source_file", "fault", "detail").distinct()
+    return findings(checked.where("fault IS NOT NULL")).select("source_file", "fault", "detail")
+
+
+def with_fault(checked: DataFrame, details: DataFrame, key: str, fault: str) -> DataFrame:
+    """Give the faultless rows of some files a fault. ``details`` has one ``detail`` per value of ``key``."""
+    joined = lookup_join(checked, details.selectExpr(key, "detail AS _detail"), key, "left", "row_id")
+    fault_now = F.expr(f"coalesce(fault, IF(_detail IS NULL, NULL, '{fault}'))")
+    return joined.withColumns({"fault": fault_now, "detail": F.coalesce("detail", "_detail")}).drop("_detail")
 
 
 def file_report(checked: DataFrame) -> DataFrame:
@@ -83,8 +100,8 @@ def file_report(checked: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"CASE {verdict} ELSE 'ok' END AS verdict"),
             F.expr("count(fault) > 0 AS refused"),
-            F.expr("count_if(is_dropped) AS rows_dropped"),
-            F.expr("count_if(is_read) AS rows_read"),
+            F.expr(f"IF(bool_or({_IS_DAMAGE}), 0, count_if(is_dropped)) AS rows_dropped"),
+            F.expr(f"IF(bool_or({_IS_DAMAGE}), 0, count_if(is_read)) AS rows_read"),
             F.expr(f"map({per_name}) AS label_counts"),
         )
         .withColumns(

@@ -52,7 +52,7 @@ def refresh_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every table before and after a full refresh of the raw table, and of the processed table."""
     after = {refresh: working_copy(spark, folder, *CORE_TABLES) for refresh in ("raw", "processed")}
     before = {name: after["raw"].read(name) for name in CORE_TABLES}
-    refresh_raw(after["raw"], checked_source_rows(spark, folder), TRIAL_TIME)
+    refresh_raw(after["raw"], checked_source_rows(spark, folder), TRIAL_TIME, may_empty=True)
     refresh_processed(after["processed"], read_lexicon(spark, folder).stop_words, TRIAL_TIME)
 
     def sizes(refresh: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from clinisort.sources.scratch import scratch_folder
+from clinisort.sources.scratch import lasting_folder
 
 LOGGED_ROWS = 20
 
@@ -18,7 +18,7 @@ def warn_about(log: logging.Logger, message: str, rows: DataFrame) -> bool:
     for row in head[:LOGGED_ROWS]:
         log.warning(message, row)
     if len(head) > LOGGED_ROWS:
-        folder = scratch_folder(rows.sparkSession, "report")
+        folder = lasting_folder(rows.sparkSession, "report")
         rows.write.json(folder)
         log.warning("... and more of the same kind; all are listed in %s", folder)
     return bool(head)

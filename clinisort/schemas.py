@@ -51,6 +51,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "started_at": "timestamp",
         "finished_at": "timestamp",
     },
+    # One row per file that a load has met, and whether its delivery's records are in the raw table.
+    "seen_files": {"source_file": "string", "object_key": "string", "loaded": "boolean"},
     # Tables that the streams keep up to date.
     "delivery_log": {
         "source_file": "string",

@@ -16,6 +16,14 @@ from clinisort.sources.csv_grammar import CELL, NEXT_RECORD, QUOTE, WITHOUT_BOM
 
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
+# How a block can be damaged. A file is named after the first of these that any of its blocks has. An unclosed quote
+# leads, because what follows it is not read. Empty lines are skipped, so an empty record can only be its remainder.
+DAMAGES = {
+    "unclosed quote": "try_element_at(records, -1) = array('')",
+    "invalid UTF-8": "NOT is_valid_utf8(text)",
+    "no header": "size(records) = 0",
+    "more cells than the header": "exists(records, record -> size(record) > size(records[0]))",
+}
 
 
 def _cells(record: str) -> str:
@@ -74,18 +82,12 @@ def csv_records(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _parsed_blocks(objects: DataFrame) -> DataFrame:
     """Blocks with their ``records`` as arrays of cells as written, their ``header``, and any ``damage``."""
-    records = f"transform(regexp_extract_all(text, {NEXT_RECORD}, 1), record -> {_cells('record')})"
-    # Empty lines are skipped, so an empty record can only be what is left after an unclosed quote.
-    damage = """
-        CASE WHEN records IS NULL THEN 'invalid UTF-8'
-             WHEN size(records) = 0 THEN 'no header'
-             WHEN element_at(records, -1) = array('') THEN 'unclosed quote'
-             WHEN exists(records, record -> size(record) > size(records[0])) THEN 'more cells than the header'
-        END"""
+    records = f"transform(regexp_extract_all(make_valid_utf8(text), {NEXT_RECORD}, 1), record -> {_cells('record')})"
+    damage = " ".join(["CASE", *(f"WHEN {condition} THEN '{name}'" for name, condition in DAMAGES.items()), "END"])
     return (
         csv_blocks(objects)
         .selectExpr("*", f"CAST({WITHOUT_BOM} AS string) AS text")
-        .selectExpr("*", f"IF(is_valid_utf8(text), {records}, NULL) AS records")
+        .selectExpr("*", f"{records} AS records")
         .selectExpr("*", f"{damage} AS damage", f"transform(get(records, 0), cell -> {_unquoted('cell')}) AS header")
     )
 

@@ -1,7 +1,7 @@
 """Delivered records, from CSV files or from a table of cells, in the one shape that validation expects.
 
-Columns: ``source_file``, ``part``, ``row_id``, the text and label cells, ``arrived_at``, ``fault`` and
-``detail``. Records are ordered by ``part``, then ``row_id``. A file without records is represented by a
+Columns: ``source_file``, ``object_key``, ``part``, ``row_id``, the text and label cells, ``arrived_at``, ``fault``
+and ``detail``. Records are ordered by ``part``, then ``row_id``. A file without records is represented by a
 row whose ``row_id`` is null.
 """
 
@@ -58,7 +58,7 @@ def csv_deliveries(objects: DataFrame, numbered: bool = False) -> DataFrame:
     else:
         provenance = ["object_key AS part", "record_no AS row_id", "modified_at AS arrived_at", "fault", "detail"]
     return csv_records(matching(objects, suffix=".csv"), columns).selectExpr(
-        f"coalesce({_DELIVERY_NAME}, object_key) AS source_file", TEXT_COLUMN, LABEL_COLUMN, *provenance
+        f"coalesce({_DELIVERY_NAME}, object_key) AS source_file", "object_key", TEXT_COLUMN, LABEL_COLUMN, *provenance
     )
 
 
@@ -75,6 +75,6 @@ def checked_csv(objects: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, numbered
 def checked_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The checked records of a data folder's ``source_rows``, deliveries that are already split into cells."""
     delivered = read_table(spark, folder, "source_rows").selectExpr(
-        "*", "'' AS part", "CAST(NULL AS string) AS fault", "CAST(NULL AS string) AS detail"
+        "*", "source_file AS object_key", "'' AS part", "string(NULL) AS fault", "string(NULL) AS detail"
     )
     return check_records(delivered, read_lexicon(spark, folder).null_markers)

@@ -41,6 +41,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, spark.sparkContext.getLocalProperty(_SCOPE), purpose)
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_folder``, for what a person may want to read after the job has cleared up."""
+    return _new_folder(spark, None, purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them cut off from their lineage."""
     if rows.sparkSession.sparkContext.getLocalProperty(_SCOPE):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import copy
 import json
+import math
 import threading
 import uuid
 from collections import defaultdict
@@ -24,6 +25,12 @@ from clinisort.functions.literals import is_one_of
 from clinisort.schemas import CORE_TABLES, DEPENDENT_TABLES, SCHEMAS, schema_of
 from clinisort.sources.files import entries, exists, qualify, read_bytes, write_bytes
 
+# This many folders of like size are merged into one, until they have SETTLED_ROWS.
+MERGED_FOLDERS = 8
+SETTLED_ROWS = 10_000_000
+# Up to this many runs are left out of a folder when it is read; for more, it is rewritten.
+MAX_DROPPED_RUNS = 1_000
+
 _commit_lock = threading.Lock()
 
 
@@ -113,8 +120,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with its declared columns. Later changes don't affect the result."""
+        return self._read(name, self._table(name)["folders"])
+
+    def _read(self, name: str, folders: list[dict]) -> DataFrame:
         paths = defaultdict(list)
-        for folder in self._table(name)["folders"]:
+        for folder in folders:
             paths[tuple(folder["dropped_runs"])].append(folder["path"])
         if not paths:
             columns = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
@@ -151,15 +161,15 @@ class Warehouse:
             observed = observation.get
             count, last_id = observed.pop("_count"), observed.pop("_last")
             if count:
-                table["folders"].append({"path": path, "run_id": run_id, "dropped_runs": []})
+                table["folders"].append({"path": path, "run_id": run_id, "dropped_runs": [], "rows": count})
                 if table["last_id"] is not None:
                     table["last_id"] = max(table["last_id"], last_id)
         return Written(self._scan(name, [path]), count, observed)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
-        """Make ``rows`` the table's whole content, leaving the tables that depend on it alone."""
+        """Make ``rows`` the table's whole content. Its dependents are left alone, and no id is given out again."""
         with self.transaction() as view:
-            view._reset(name)
+            view._reset(name, view.last_id(name) if name in view.tables() and "id" in SCHEMAS[name] else 0)
             return view.append(name, rows)
 
     def truncate(self, name: str) -> None:
@@ -168,8 +178,8 @@ class Warehouse:
             for table in (name, *DEPENDENT_TABLES.get(name, ())):
                 view._reset(table)
 
-    def _reset(self, name: str) -> None:
-        self._draft["tables"][name] = {"folders": [], "last_id": 0}
+    def _reset(self, name: str, last_id: int = 0) -> None:
+        self._draft["tables"][name] = {"folders": [], "last_id": last_id}
 
     def drop_runs(self, run_ids: Collection[str]) -> None:
         """Take a few runs out of the predictions without rewriting the others."""
@@ -181,6 +191,38 @@ class Warehouse:
                 if folder["run_id"] is None:
                     folder["dropped_runs"] = sorted({*folder["dropped_runs"], *run_ids})
 
+    def drop_from_history(self, run_ids: Collection[str]) -> None:
+        """Take a few runs out of the history. Only the folders that hold one note it, and none is rewritten."""
+        with self.transaction() as view:
+            folders = view._table("run_history")["folders"]
+            scans = [view._read("run_history", [one]).select("run_id", F.lit(at)) for at, one in enumerate(folders)]
+            if scans:
+                held = reduce(DataFrame.union, scans).where(is_one_of("run_id", run_ids)).distinct()
+                for run_id, at in held.collect():
+                    folders[at]["dropped_runs"].append(run_id)
+
+    def merge_small_folders(self, name: str) -> None:
+        """Keep a table's folders few and their lists of dropped runs short, as appends come in.
+
+        Only folders of like size are merged, so a row is rewritten a logarithmic number of times.
+        """
+        with self.transaction() as view:
+            table, alike = view._table(name), defaultdict(list)
+            for folder in table["folders"]:
+                rows = folder.get("rows", SETTLED_ROWS)
+                size = int(math.log(rows, MERGED_FOLDERS)) if rows < SETTLED_ROWS else folder["path"]
+                alike[folder["run_id"], size].append(folder)
+            for (run_id, _), folders in alike.items():
+                dropped = sum(len(folder["dropped_runs"]) for folder in folders)
+                if len(folders) >= MERGED_FOLDERS or dropped > MAX_DROPPED_RUNS:
+                    table["folders"] = [folder for folder in table["folders"] if folder not in folders]
+                    view.append(name, view._read(name, folders).hint("rebalance"), run_id)
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each table now."""
+        tables = self._state()["tables"]
+        return {name: [folder["path"] for folder in table["folders"]] for name, table in tables.items()}
+
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small appends as one folder."""
         with self.transaction() as view:
@@ -188,8 +230,8 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses any more. They are never removed here: a reader may still need them."""
-        tables = self._state()["tables"]
-        current = {folder["path"] for table in tables.values() for folder in table["folders"]}
+        tables = self.folders()
+        current = {path for paths in tables.values() for path in paths}
         written = {f"{name}/{entry}" for name in tables for entry, _ in entries(f"{self.root}/{name}")}
         return [f"{self.root}/{path}" for path in sorted(written - current)]
 

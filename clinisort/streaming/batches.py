@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinisort.schemas import schema_of
 from clinisort.sources.files import qualify
-from clinisort.sources.scratch import checkpointed
+from clinisort.sources.scratch import checkpointed, passing_scratch
 from clinisort.sources.warehouse import Warehouse
 
 
@@ -31,15 +31,20 @@ def start_stream(
 
     After a stop Spark may offer the last batch again. It was then either published with its note, and is
     skipped, or left no trace. The checkpoint lies in the warehouse, because it belongs to those tables.
+    A batch removes its own scratch data and merges the small folders of the tables that it changed.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Computed exactly once, and even if it is skipped: a stateful query saves its state on the way.
-        batch = checkpointed(batch)
         note = [warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        with warehouse.transaction() as view:
+        with passing_scratch(warehouse.spark), warehouse.transaction() as view:
+            # Computed exactly once, and even if it is skipped: a stateful query saves its state on the way.
+            batch = checkpointed(batch)
             if view.mark(name) != note:
+                before = view.folders()
                 store(view, batch)
+                for table, folders in view.folders().items():
+                    if folders != before.get(table):
+                        view.merge_small_folders(table)
                 view.set_mark(name, note)
 
     return (

@@ -1,16 +1,18 @@
 """Loading CSV deliveries as they arrive, instead of by daily full refresh.
 
-A delivery must appear in the watched folder whole, for example by a rename. One that a batch job has
-already loaded is skipped. Spark's file source doesn't announce empty files, so those get no log entry.
+A file must appear in the watched folder whole, for example by a rename. Each is loaded, skipped because a batch job
+has loaded it, or logged as refused; so is a part that comes a batch later than the rest of its delivery. Spark's file
+source doesn't announce empty and hidden files, so every start looks for those itself.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinisort.jobs.loading import add_records, not_yet_loaded
+from clinisort.jobs.loading import append_arrivals, seen_files
 from clinisort.jobs.preprocessing import add_processed
 from clinisort.jobs.scoring import add_predictions
 from clinisort.models.classifier import Classifier
@@ -19,10 +21,14 @@ from clinisort.operators.validation import file_report
 from clinisort.sources.deliveries import checked_csv
 from clinisort.sources.files import path_of, qualify
 from clinisort.sources.lexicon import DEFAULT_LEXICON, Lexicon
+from clinisort.sources.objects import folder_objects, matching
+from clinisort.sources.scratch import checkpointed, passing_scratch
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
 
 STREAM_RUN_ID = "stream"
+# The files that Spark's source passes over. An underscore hides a name unless it is that of a partition.
+_UNANNOUNCED = "size_bytes = 0 OR object_key RLIKE '(^|/)([.]|_[^/=]*(/|$))'"
 
 
 def arriving_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -45,9 +51,20 @@ def arriving_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def _load(view: Warehouse, checked: DataFrame, keep_row_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """Append the new deliveries' records and their log entries; return both as stored."""
-    new = not_yet_loaded(view, checked)
-    records = add_records(view, new, keep_row_ids=keep_row_ids).rows
-    return records, view.append("delivery_log", file_report(new)).rows
+    records, judged = append_arrivals(view, checked, keep_row_ids)
+    return records, view.append("delivery_log", file_report(judged)).rows
+
+
+def _watch(
+    warehouse: Warehouse, name: str, landing: str, store: Callable[[Warehouse, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    with passing_scratch(warehouse.spark), warehouse.transaction() as view:
+        unannounced = matching(folder_objects(warehouse.spark, landing), suffix=".csv").where(_UNANNOUNCED)
+        overlooked = unannounced.join(seen_files(view), "object_key", "left_anti")
+        if not overlooked.isEmpty():
+            store(view, checkpointed(overlooked))
+    announced = arriving_files(warehouse.spark, landing).where(f"NOT ({_UNANNOUNCED})")
+    return start_stream(warehouse, name, announced, store, every)
 
 
 def start_ingest(
@@ -66,7 +83,7 @@ def start_ingest(
     def store(view: Warehouse, files: DataFrame) -> None:
         _load(view, checked_csv(files, lexicon, numbered), keep_row_ids=numbered)
 
-    return start_stream(warehouse, "ingest", arriving_files(warehouse.spark, landing), store, every)
+    return _watch(warehouse, "ingest", landing, store, every)
 
 
 def start_scored_ingest(
@@ -97,4 +114,4 @@ def start_scored_ingest(
         entries = deliveries.join(scored, "source_file", "left").fillna(0, ["records_predicted", "correct"])
         view.append("scoring_log", entries.withColumn("accuracy", F.try_divide("correct", "records_predicted")))
 
-    return start_stream(warehouse, "scored_ingest", arriving_files(warehouse.spark, landing), store, every)
+    return _watch(warehouse, "scored_ingest", landing, store, every)

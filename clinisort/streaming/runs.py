@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinisort.jobs.history import upsert_runs
 from clinisort.operators.history import runs_from_reports
 from clinisort.operators.lineage import record_keys, with_raw
-from clinisort.operators.sizing import narrowed_to
+from clinisort.operators.sizing import broadcast_if_small, narrowed_to
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream
 
@@ -22,8 +22,10 @@ def start_run_history(warehouse: Warehouse, reports: DataFrame, every: str | Non
     warehouse.create_tables(["run_history", "streamed_runs"])
 
     def store(view: Warehouse, runs: DataFrame) -> None:
-        provisional = view.read("streamed_runs").join(runs, "run_id", "left_semi")
-        view.append("streamed_runs", runs.join(view.read("run_history"), "run_id", "left_anti"))
+        touched = broadcast_if_small(runs.select("run_id"))
+        provisional = view.read("streamed_runs").join(touched, "run_id", "left_semi")
+        known = view.read("run_history").join(touched, "run_id", "left_semi")
+        view.append("streamed_runs", runs.join(known, "run_id", "left_anti"))
         upsert_runs(view, runs, provisional)
 
     return start_stream(warehouse, "run_history", runs_from_reports(reports), store, every, "update")

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clinisort.jobs.daily import run_daily
+from clinisort.jobs.loading import RefusedDeliveryError
 from clinisort.models.classifier import Classifier
 from clinisort.models.files import load_model, save_model
 from clinisort.plans.storage import check_run_snapshots
@@ -87,3 +88,14 @@ def test_a_missing_delivery_fails_the_run_but_is_logged(spark, tmp_path, files):
     with pytest.raises(FileNotFoundError, match="landing"):
         run_daily(spark, RUN_ID, at(0), write_files(tmp_path, files))
     assert history(spark, str(tmp_path)) == [(RUN_ID, "abstracts[local]", "failed", None, None, None, None, at(0))]
+
+
+def test_a_wholly_refused_delivery_fails_the_run_and_keeps_the_tables(spark, tmp_path, awkward):
+    base, model = write_files(tmp_path, {"landing/a.csv": DATASET}), load_model(spark, awkward)
+    run_daily(spark, "good", at(0), base, model=model)
+    before = [rows_of(table) for table in read_tables(spark, base, *CORE_TABLES[:3])]
+    write_files(tmp_path, {"landing/a.csv": DATASET + b"A lump,99\n"})
+    with pytest.raises(RefusedDeliveryError, match='a.csv: unexpected label value "99"'):
+        run_daily(spark, "refused", at(1), base, model=model)
+    assert all(before) and [rows_of(table) for table in read_tables(spark, base, *CORE_TABLES[:3])] == before
+    assert [(row[0], row[2]) for row in history(spark, base)] == [("good", "success"), ("refused", "failed")]

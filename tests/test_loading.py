@@ -6,8 +6,9 @@ import pytest
 
 from clinisort.jobs.loading import RefusedDeliveryError, add_records, refresh_raw
 from clinisort.labels import LABEL_NAMES
-from clinisort.operators.validation import FAULTS
+from clinisort.operators.validation import FAULTS, file_report, refusals
 from clinisort.schemas import CORE_TABLES
+from clinisort.sources import csv_blocks
 from clinisort.sources.deliveries import checked_csv
 from clinisort.sources.objects import path_objects
 from clinisort.sources.tables import working_copy
@@ -73,3 +74,26 @@ def test_a_senders_id_that_is_already_taken_fails_the_load(spark, tmp_path, awkw
     landing = write_files(tmp_path, {"new.csv": b"row_id,arrived_at," + HEADER + b"1,,gland,0\n2,,cough,2\n"})
     with pytest.raises(RefusedDeliveryError, match="row_id 2"):
         add_records(warehouse, checked_csv(path_objects(spark, landing), numbered=True), keep_row_ids=True)
+
+
+@pytest.mark.parametrize("block_bytes", [64, csv_blocks.BLOCK_BYTES])
+def test_damaged_files_are_reported_alike_at_any_block_size(spark, tmp_path, warehouse, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+    # The damage is made up: a bad label first, and worse only many blocks later.
+    start, long_label = HEADER + b"gland,9\nNA,1\n" + b"cough,2\n" * 30, "x" * 100
+    files = {
+        "cells.csv": start + b"a,1,surplus\n",
+        "bytes.csv": start + b"a,1,surplus\n" + start + b"\xe9,1\n",
+        "quote.csv": start + b'\xe9,1\n"open,1\n' + start + b"\xe9,1\n",
+        "labels.csv": HEADER + f"a,{long_label}1\nb,{long_label}2\n".encode(),
+    }
+    rows = checked(spark, tmp_path, files)
+    assert rows_of(refusals(rows), "source_file", "detail") == [
+        ("bytes.csv", "invalid UTF-8"),
+        ("cells.csv", "more cells than the header"),
+        *(("labels.csv", f'unexpected label value "{long_label}{n}"') for n in (1, 2)),
+        ("quote.csv", "unclosed quote"),
+    ]
+    assert rows_of(file_report(rows), "rows_read", "rows_dropped") == [(0, 0)] * 3 + [(2, 0)]
+    figures = refresh_raw(warehouse, rows, at(0)).figures
+    assert (figures["rows_read"], figures["rows_dropped"]) == (2, 0)

@@ -1,5 +1,7 @@
 """Streams give the batch result however their input arrives, and whenever they are stopped."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +10,12 @@ from clinisort.jobs.loading import refresh_raw
 from clinisort.models.files import load_model
 from clinisort.plans.common_sql import ANSWERS, JUDGED_PREDICTIONS
 from clinisort.plans.upkeep_sql import UPDATE_RUN_HISTORY
+from clinisort.sources import warehouse as warehouses
 from clinisort.sources.deliveries import checked_csv
+from clinisort.sources.files import path_of
 from clinisort.sources.lexicon import ENGLISH_STOP_WORDS
 from clinisort.sources.objects import path_objects
+from clinisort.sources.scratch import shared_folder
 from clinisort.sources.tables import read_tables, working_copy
 from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.batches import start_stream, table_stream
@@ -134,11 +139,50 @@ def test_arriving_files_are_scored_with_linked_ids_and_logged(spark, tmp_path, a
     assert predictions == [(1, 1, 0), (2, 2, 2), (3, 3, 1)]
 
 
-def test_files_that_a_batch_job_loaded_are_not_loaded_again(spark, tmp_path, warehouse):
+def test_every_awkward_arrival_is_loaded_or_refused_and_the_stream_goes_on(tmp_path, warehouse):
+    def numbered(*row_ids: int) -> bytes:
+        return b"row_id,arrived_at," + HEADER + b"".join(b"%d,,gland,0\n" % row_id for row_id in row_ids)
+
+    waves = [
+        {"_b.csv": numbered(1), "empty.csv": b"", "big.csv/part-0.csv": numbered(2), "c.csv": numbered(3)},
+        {"big.csv/part-1.csv": numbered(4), "taken.csv": numbered(3, 5), "twice.csv": numbered(6, 6)},
+        {"d.csv": numbered(7), "e.csv": numbered(7, 8), "f.csv": numbered(5)},
+    ]
+    for files in waves:
+        start_ingest(warehouse, write_files(tmp_path / "landing", files), numbered=True).awaitTermination()
+    loaded = [(1, "_b.csv"), (2, "big.csv"), (3, "c.csv"), (5, "f.csv"), (7, "d.csv")]
+    assert rows_of(warehouse.read("raw_records"), "id", "source_file") == loaded
+    refused = [("big.csv", "late_part"), ("empty.csv", "unreadable")]
+    refused += [(name, "repeated_id") for name in ("taken.csv", "twice.csv", "e.csv")]
+    log = rows_of(warehouse.read("delivery_log"), "source_file", "verdict")
+    assert log == sorted([(name, "ok") for _, name in loaded] + refused)
+
+
+def test_many_batches_rewrite_no_old_history_and_leave_few_folders(spark, tmp_path, awkward, monkeypatch):
+    monkeypatch.setattr(warehouses, "MERGED_FOLDERS", 3)
+    warehouse, inbox = working_copy(spark, awkward, "run_history"), write_files(tmp_path / "inbox", {})
+    for batch in range(8):
+        pq.write_table(table("task_reports", AWKWARD["task_reports"][batch::8]), f"{inbox}/{batch}.parquet")
+
+    def scratch_files() -> set[Path]:
+        files = Path(path_of(shared_folder(spark))).rglob("part-*")
+        return {path for path in files if not path.is_relative_to(path_of(warehouse.root))}
+
+    scratch_before, (adopted,) = scratch_files(), warehouse.folders()["run_history"]
+    start_run_history(warehouse, table_stream(spark, inbox, "task_reports", files_per_batch=1)).awaitTermination()
+    assert_matches_sql(warehouse.read("run_history"), awkward, UPDATE_RUN_HISTORY)
+    assert adopted in warehouse.folders()["run_history"] and max(map(len, warehouse.folders().values())) <= 6
+    assert scratch_files() <= scratch_before
+
+
+def test_files_of_a_batch_job_are_skipped_without_reading_the_raw_table(spark, tmp_path, warehouse, monkeypatch):
     landing = write_files(tmp_path / "landing", {"old.csv": HEADER + b"gland,0\n"})
     refresh_raw(warehouse, checked_csv(path_objects(spark, landing)), at(0))
     write_files(tmp_path / "landing", {"new.csv": HEADER + b"cough,2\n"})
+    read, tables_read = Warehouse.read, []
+    monkeypatch.setattr(Warehouse, "read", lambda self, name: tables_read.append(name) or read(self, name))
     start_ingest(warehouse, landing).awaitTermination()
+    assert "raw_records" not in tables_read
     assert rows_of(warehouse.read("raw_records"), "id", "source_file") == [(1, "old.csv"), (2, "new.csv")]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clinisort.jobs import maintenance
 from clinisort.jobs.history import upsert_runs
 from clinisort.jobs.loading import append_new_files
 from clinisort.jobs.maintenance import delete_records, fill_correctness
@@ -136,3 +137,11 @@ def test_a_history_with_a_run_twice_is_refused(filled):
     with pytest.raises(ValueError, match="007"):
         upsert_runs(filled, run.union(run))
     assert sizes(filled) == GIVEN_SIZES
+
+
+@pytest.mark.parametrize("most_dropped", [0, 1_000])
+def test_ids_of_removed_runs_are_never_given_out_again(filled, monkeypatch, most_dropped):
+    monkeypatch.setattr(maintenance, "MAX_DROPPED_RUNS", most_dropped)
+    maintenance.remove_runs(filled, filled.read("predictions").select("run_id").distinct())
+    assert filled.read("predictions").isEmpty()
+    assert filled.last_id("predictions") == max(row[0] for row in AWKWARD["predictions"])
