@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -19,10 +20,11 @@ from clinisort.jobs.preprocessing import process_pending
 from clinisort.jobs.quick_start import quick_start
 from clinisort.jobs.scoring import complete_run
 from clinisort.jobs.training import records_from_csv, train_model
+from clinisort.models.classifier import Classifier
 from clinisort.models.epochs import Schedule
-from clinisort.models.files import load_model, publish_model
+from clinisort.models.files import fetch_model, load_model, publish_model
 from clinisort.models.linear import Linear
-from clinisort.models.recurrent import COMPACT_NETWORK, Recurrent
+from clinisort.models.recurrent import Recurrent
 from clinisort.operators.predictions import classify
 from clinisort.operators.sampling import SEED
 from clinisort.operators.synthetic import RECORDS_PER_CLASS
@@ -36,7 +38,7 @@ from clinisort.sources.warehouse import Warehouse
 from clinisort.streaming.deliveries import start_scored_ingest
 
 # Each kind of model with the learning rate that it starts from.
-ARCHITECTURES = {"linear": (Linear(), 0.01), "compact-lstm": (COMPACT_NETWORK, 0.01), "lstm": (Recurrent(), 0.001)}
+ARCHITECTURES = {"linear": (Linear(), 0.01), "lstm": (Recurrent(), 0.001)}
 
 # The plans that only read, and need nothing but what the daily job keeps in its base folder.
 REPORTS = (
@@ -75,6 +77,10 @@ REPORTS = (
 )
 
 
+def _model(spark: SparkSession, options: Namespace) -> Classifier:
+    return load_model(spark, f"{options.base}/{MODELS}", options.remote).with_sequence_length(options.sequence_length)
+
+
 def _setup(spark: SparkSession, options: Namespace) -> dict:
     """Create the tables that are absent."""
     return {"created": Warehouse(spark, options.base).create_tables()}
@@ -90,14 +96,29 @@ def _train(spark: SparkSession, options: Namespace) -> dict:
     """Train a model on CSV deliveries and save it in the models folder."""
     lexicon, folder = read_lexicon(spark, options.base), f"{options.base}/{MODELS}"
     architecture, learning_rate = ARCHITECTURES[options.model]
+    if options.widths:
+        if not isinstance(architecture, Recurrent):
+            raise ValueError("--widths needs --model lstm")
+        architecture = Recurrent(*options.widths)
+    architecture = replace(architecture, sequence_length=options.sequence_length or architecture.sequence_length)
     path = options.csv or f"{options.base}/{LANDING}"
     records = records_from_csv(spark, path, lexicon, options.numbered, options.fail_on)
-    schedule = Schedule(options.epochs, options.batch_size, learning_rate)
+    schedule = Schedule(options.epochs, options.batch_size, options.syncs_per_epoch, learning_rate=learning_rate)
     training = train_model(records, lexicon.stop_words, folder, architecture, schedule)
     published = publish_model(spark, folder, options.remote) if options.remote else {}
     return {"epochs": len(training.history), "test": training.test._asdict(), "published": published}
 
 
+def _publish(spark: SparkSession, options: Namespace) -> dict:
+    """Publish the saved model and its vocabulary to a store."""
+    return {"uploaded": publish_model(spark, f"{options.base}/{MODELS}", options.store)}
+
+
+def _fetch(spark: SparkSession, options: Namespace) -> dict:
+    """Fetch the published model if there is none here, or in any case with --force."""
+    return {"downloaded": fetch_model(spark, options.store, f"{options.base}/{MODELS}", options.force)}
+
+
 def _daily(spark: SparkSession, options: Namespace) -> dict:
     """Run the daily job: load, clean, export, score and log."""
     now = datetime.now(UTC)
@@ -110,6 +131,7 @@ def _daily(spark: SparkSession, options: Namespace) -> dict:
         lexicon=read_lexicon(spark, options.base),
         numbered=options.numbered,
         fail_on=options.fail_on,
+        sequence_length=options.sequence_length,
     )
 
 
@@ -130,14 +152,14 @@ def _catch_up(spark: SparkSession, options: Namespace) -> dict:
     """Clean the raw records that are not processed yet, and score those that the latest run lacks."""
     warehouse, now = Warehouse(spark, options.base), datetime.now(UTC)
     stop_words = read_lexicon(spark, options.base).stop_words
-    model = load_model(spark, f"{options.base}/{MODELS}", options.remote)
+    model = _model(spark, options)
     return process_pending(warehouse, stop_words, now).figures | complete_run(warehouse, model, stop_words, now).figures
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load, clean and score the deliveries that are new in the landing folder."""
     warehouse, lexicon = Warehouse(spark, options.base), read_lexicon(spark, options.base)
-    model = load_model(spark, f"{options.base}/{MODELS}", options.remote)
+    model = _model(spark, options)
     landing = f"{options.base}/{LANDING}"
     start_scored_ingest(warehouse, landing, model, lexicon, options.numbered, every=options.every).awaitTermination()
 
@@ -158,7 +180,7 @@ def _compact(spark: SparkSession, options: Namespace) -> dict:
 def _classify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Classify texts given on the command line."""
     texts = spark.createDataFrame(pa.table({"number": range(1, len(options.texts) + 1), "text": options.texts}))
-    model = load_model(spark, f"{options.base}/{MODELS}", options.remote)
+    model = _model(spark, options)
     return classify(texts, "text", model, read_lexicon(spark, options.base).stop_words)
 
 
@@ -184,28 +206,38 @@ _ARGUMENTS = {
     "--model": dict(choices=ARCHITECTURES, default="linear"),
     "--epochs": dict(type=int, default=Schedule.epochs, help="the most epochs to train"),
     "--batch-size": dict(type=int, default=Schedule.batch_size),
+    "--syncs-per-epoch": dict(type=int, default=Schedule.syncs_per_epoch, help="how often tasks average their models"),
+    "--widths": dict(type=int, nargs=4, metavar=("EMBEDDING", "FIRST", "SECOND", "DENSE"), help="of the LSTM's layers"),
+    "--sequence-length": dict(type=int, help="tokens read from a text's end (default: the saved model's, else 500)"),
+    "--force": dict(action="store_true", help="replace the local model"),
     "--every": dict(help='keep running at this interval, such as "1 minute" (default: stop when done)'),
     "--param": dict(action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME"),
     "--rows": dict(type=int, default=50, help="the most rows to show"),
     "--output": dict(help="write the whole result to this new Parquet folder instead of showing it"),
+    "store": dict(),
     "source_file": dict(),
     "tables": dict(nargs="*"),
     "texts": dict(nargs="+"),
     "name": dict(choices=[report.__name__ for report in REPORTS], metavar="name", help="one of: %(choices)s"),
     "statement": dict(),
 }
+_LOADING = ["--numbered", "--fail-on"]
+_SCORING = ["--remote", "--sequence-length"]
+_TRAINING = ["--model", "--widths", "--epochs", "--batch-size", "--syncs-per-epoch"]
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "setup": (_setup, []),
     "generate": (_generate, ["--per-class", "--seed"]),
-    "train": (_train, ["--csv", "--model", "--epochs", "--batch-size", "--numbered", "--fail-on", "--remote"]),
-    "daily": (_daily, ["--run-id", "--remote", "--numbered", "--fail-on"]),
+    "train": (_train, ["--csv", *_TRAINING, *_LOADING, *_SCORING]),
+    "publish": (_publish, ["store"]),
+    "fetch": (_fetch, ["store", "--force"]),
+    "daily": (_daily, ["--run-id", *_LOADING, *_SCORING]),
     "quick-start": (_quick_start, ["--per-class"]),
     "append": (_append, ["--csv", "--numbered"]),
-    "catch-up": (_catch_up, ["--remote"]),
-    "watch": (_watch, ["--every", "--numbered", "--remote"]),
+    "catch-up": (_catch_up, _SCORING),
+    "watch": (_watch, ["--every", "--numbered", *_SCORING]),
     "withdraw": (_withdraw, ["source_file"]),
     "compact": (_compact, ["tables"]),
-    "classify": (_classify, ["texts", "--remote", "--rows", "--output"]),
+    "classify": (_classify, ["texts", *_SCORING, "--rows", "--output"]),
     "report": (_report, ["name", "--rows", "--output"]),
     "sql": (_sql, ["statement", "--param", "--rows", "--output"]),
 }

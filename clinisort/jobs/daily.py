@@ -51,19 +51,22 @@ def run_daily(
     numbered: bool = False,
     fail_on: Collection[str] = (MISSING_COLUMNS,),
     model: Classifier | None = None,
+    sequence_length: int | None = None,
 ) -> dict[str, dict]:
     """Run the daily job on the warehouse at ``base`` and return the figures of its tasks.
 
     It loads ``base/landing`` as a full refresh, cleans it, exports the snapshot and scores with ``model``,
     by default the one in ``base/models``. A ``remote`` store turns on cloud mode: deliveries and snapshot
     are copied there, and an absent model is fetched from there. A delivery with a fault in ``fail_on``
-    fails the run; any other is refused and reported.
+    fails the run; any other is refused and reported, unless that would leave nothing of a filled warehouse.
+    ``sequence_length`` overrides the one saved with the model.
 
     Each task is noted as done in the same step that publishes its tables. After a failure, which is logged
     in the history, the same run id goes on at the failed task; after a success it starts afresh.
     """
     began = time.monotonic()
-    tasks = _Tasks(spark, run_id, run_time, qualify(spark, base), remote, lexicon, numbered, fail_on, model)
+    base = qualify(spark, base)
+    tasks = _Tasks(spark, run_id, run_time, base, remote, lexicon, numbered, fail_on, model, sequence_length)
     warehouse = Warehouse(spark, base)
     warehouse.create_tables()
     progress = warehouse.mark(_PROGRESS) or {}
@@ -104,6 +107,7 @@ class _Tasks:
     numbered: bool
     fail_on: Collection[str]
     model: Classifier | None
+    sequence_length: int | None
 
     def in_order(self) -> dict[str, Callable[[Warehouse], dict]]:
         has_downloads, in_cloud = exists(f"{self.base}/{DOWNLOADS}"), bool(self.remote)
@@ -146,4 +150,6 @@ class _Tasks:
 
     def score(self, warehouse: Warehouse) -> dict:
         model = self.model or load_model(self.spark, f"{self.base}/{MODELS}", self.remote)
+        if self.sequence_length:
+            model = model.with_sequence_length(self.sequence_length)
         return score_run(warehouse, model, self.lexicon.stop_words, self.run_id, self.run_time).figures

@@ -18,7 +18,7 @@ from clinisort.models.classifier import Classifier
 from clinisort.operators.lineage import with_raw, with_truth
 from clinisort.operators.numbering import with_serial_id
 from clinisort.operators.predictions import as_predictions, latest_run_id, newest_per_record, of_run
-from clinisort.operators.sizing import join_ids, spread
+from clinisort.operators.sizing import join_ids, narrowed_to, spread
 from clinisort.sources.scratch import checkpointed
 from clinisort.sources.warehouse import Warehouse
 
@@ -30,21 +30,24 @@ _SCORES = ["label_raw", "predicted_label", *PROBABILITIES]
 def _scored(records: DataFrame, raw: DataFrame, model: Classifier, stop_words: Iterable[str], after: int) -> DataFrame:
     """A new ``id``, probabilities, winner and true label for every processed record that has a raw record.
 
-    Texts are scored where they lie, so only ids and numbers go through the join. Records that were stored
-    without their cleaned text are scored from the raw text.
+    Texts are scored where they lie and dropped before the numbering, so only ids and numbers are shuffled. Records
+    that were stored without their cleaned text are scored from their raw text, and numbered after the others.
     """
-    # Parquet's null counts answer these filters, so no text is read for them.
-    some_lack_text = records.where("clean_text IS NULL").count() > 0
-    all_lack_text = some_lack_text and records.where("clean_text IS NOT NULL").isEmpty()
+    # Parquet's null counts answer the filter, so no text is read for it.
+    without_text = records.where("clean_text IS NULL").count()
+    with_text = records.count() - without_text if without_text else None
     keyed = records.selectExpr("id AS processed_record_id", "raw_record_id", "clean_text")
-    numbered = with_serial_id(keyed, "processed_record_id", after=after)
     parts = []
-    if not all_lack_text:
-        parts.append(with_raw(model.score(numbered.where("clean_text IS NOT NULL")), raw, "label_raw"))
-    if some_lack_text:
-        originals = spread(raw.select("id", "label_raw", "original_text"), "id")
+    if with_text != 0:
+        texts = spread(keyed.where("clean_text IS NOT NULL") if without_text else keyed, "processed_record_id")
+        numbered = with_serial_id(model.score(texts).drop("clean_text"), "processed_record_id", after=after)
+        parts.append(with_raw(numbered, raw, "label_raw"))
+    if without_text:
+        keys = keyed.where("clean_text IS NULL").drop("clean_text")
+        needed = narrowed_to(raw, keys.selectExpr("raw_record_id AS id").distinct()) if with_text else raw
+        originals = spread(needed.select("id", "label_raw", "original_text"), "id")
         scored = model.score(originals.withColumn("clean_text", clean_text("original_text", stop_words)))
-        parts.append(with_raw(numbered.where("clean_text IS NULL"), scored, *_SCORES))
+        parts.append(with_raw(with_serial_id(keys, "processed_record_id", after=after + with_text), scored, *_SCORES))
     return reduce(DataFrame.union, [part.select("id", "processed_record_id", *_SCORES) for part in parts])
 
 
@@ -57,7 +60,7 @@ def add_predictions(
     run_id: str,
     predicted_at: datetime,
 ) -> Outcome:
-    """Score processed records and append them to a run, continuing the table's ids in record order."""
+    """Score processed records and append them to a run, continuing the table's ids."""
     with warehouse.transaction() as view:
         scored = _scored(processed, raw, model, stop_words, after=view.last_id("predictions"))
         predictions = as_predictions(scored, predicted_at).withColumn("run_id", F.lit(run_id))

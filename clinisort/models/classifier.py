@@ -1,7 +1,7 @@
 """A trained classifier of any kind, and its application to DataFrames."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clinisort.functions.literals import quoted
 from clinisort.functions.probabilities import cross_entropy, winning_label
-from clinisort.functions.sequences import SEQUENCE_LENGTH
 from clinisort.labels import PROBABILITIES
 from clinisort.models.vocabulary import Vocabulary
 
@@ -21,8 +20,10 @@ Weights = dict[str, np.ndarray]
 class Architecture(Protocol):
     """The arithmetic of one kind of model on one batch of index sequences. Spark does the rest."""
 
-    # Whether a batch costs as much as its longest sequence.
-    prefers_similar_lengths: bool
+    # How many tokens from the end of a text the model sees.
+    sequence_length: int
+    # The name of the matrix that has a row per vocabulary index.
+    word_matrix: str
 
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator) -> Weights:
         """Untrained weights: matrices by name."""
@@ -55,12 +56,6 @@ def score_gradient(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (probabilities - np.eye(probabilities.shape[1], dtype=probabilities.dtype)[labels]) / len(labels)
 
 
-def batches_by_length(sequences: pa.ListArray, batch_size: int) -> list[np.ndarray]:
-    """The sequences' row numbers in batches of similar length, which need little padding."""
-    order = np.argsort(sequences.value_lengths().to_numpy(), kind="stable")
-    return [order[first : first + batch_size] for first in range(0, len(order), batch_size)]
-
-
 def _evaluation_figures() -> list[Column]:
     """The aggregates of an ``Evaluation`` over scored rows that have a ``label_raw``."""
     return [
@@ -78,9 +73,17 @@ class Classifier:
     vocabulary: Vocabulary
     weights: Weights
 
+    def with_sequence_length(self, length: int | None) -> "Classifier":
+        """The same weights reading another number of tokens; None keeps the length that the model has."""
+        if length is None:
+            return self
+        if length < 1:
+            raise ValueError("The sequence length must be at least 1")
+        return replace(self, architecture=replace(self.architecture, sequence_length=length))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the class probabilities and ``predicted_label`` to rows with a ``clean_text``. Shuffles nothing."""
-        return self.score_sequences(self.vocabulary.encode(rows, SEQUENCE_LENGTH)).drop("token_ids")
+        return self.score_sequences(self.vocabulary.encode(rows, self.architecture.sequence_length)).drop("token_ids")
 
     def score_sequences(self, rows: DataFrame) -> DataFrame:
         """Like ``score``, for rows that have ``token_ids`` under this model's vocabulary."""

@@ -1,7 +1,12 @@
-"""Model files: plain Parquet tables, never pickles, that are saved, published and fetched one by one."""
+"""Model files: plain Parquet tables, never pickles.
+
+Saving, publishing and fetching each write a whole version folder and then replace the one file that names the
+current version. Wherever they stop, the earlier model stays loadable.
+"""
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -15,7 +20,16 @@ from clinisort.models.classifier import Classifier, Weights
 from clinisort.models.linear import Linear
 from clinisort.models.recurrent import SCORING_BATCH_SIZE, Recurrent
 from clinisort.models.vocabulary import Vocabulary
-from clinisort.sources.files import exists, open_file, qualify, read_small_table, write_small_table
+from clinisort.sources.files import (
+    child,
+    exists,
+    open_file,
+    qualify,
+    read_bytes,
+    read_small_table,
+    write_bytes,
+    write_small_table,
+)
 from clinisort.sources.objects import MODEL_PREFIX, transfer
 from clinisort.sources.tables import export_path
 
@@ -24,6 +38,7 @@ log = logging.getLogger(__name__)
 VOCABULARY_FILE = "vocabulary.parquet"
 WEIGHTS_FILE = "weights.parquet"
 HISTORY_FILE = "history.parquet"
+CURRENT_FILE = "CURRENT"
 MODEL_FILES = (VOCABULARY_FILE, WEIGHTS_FILE)
 # The most words or matrix rows of a model, which is broadcast to every task.
 MAX_MODEL_ROWS = 1_000_000
@@ -56,8 +71,10 @@ def save_model(spark: SparkSession, model: Classifier, folder: str) -> None:
         "vocabulary_sha256": model.vocabulary.fingerprint(),
     }
     table = pa.concat_tables(tensors).replace_schema_metadata({"model": json.dumps(description)})
-    save_vocabulary(spark, model.vocabulary, folder)
-    write_small_table(f"{qualify(spark, folder)}/{WEIGHTS_FILE}", table)
+    folder, version = qualify(spark, folder), uuid.uuid4().hex
+    save_vocabulary(spark, model.vocabulary, f"{folder}/{version}")
+    write_small_table(f"{folder}/{version}/{WEIGHTS_FILE}", table)
+    write_bytes(f"{folder}/{CURRENT_FILE}", version.encode())
 
 
 def save_history(spark: SparkSession, rows: Sequence[dict], folder: str) -> None:
@@ -68,13 +85,25 @@ def save_history(spark: SparkSession, rows: Sequence[dict], folder: str) -> None
 def _model_folder(spark: SparkSession, folder: str) -> str:
     """A store or a base folder stands for its model zone."""
     zone = f"{qualify(spark, folder)}/{MODEL_PREFIX}"
-    return qualify(spark, zone if exists(zone + VOCABULARY_FILE) else folder)
+    return qualify(spark, zone if exists(zone + CURRENT_FILE) or exists(zone + VOCABULARY_FILE) else folder)
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """Where the folder's model files are: in the version that it names, or else in the folder itself."""
+    folder = qualify(spark, folder)
+    pointer = f"{folder}/{CURRENT_FILE}"
+    return child(folder, read_bytes(pointer).decode().strip()) if exists(pointer) else folder
+
+
+def has_model(spark: SparkSession, folder: str) -> bool:
+    version = current_version(spark, folder)
+    return all(exists(f"{version}/{name}") for name in MODEL_FILES)
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     """The folder's vocabulary file, or the vocabulary in its ``model_terms`` table."""
     folder = _model_folder(spark, folder)
-    for uri in (f"{folder}/{VOCABULARY_FILE}", export_path(spark, folder, "model_terms")):
+    for uri in (f"{current_version(spark, folder)}/{VOCABULARY_FILE}", export_path(spark, folder, "model_terms")):
         if exists(uri):
             return Vocabulary(read_small_table(uri, MAX_MODEL_ROWS))
     raise FileNotFoundError(f"There is no vocabulary in {folder}: neither {VOCABULARY_FILE} nor model_terms")
@@ -83,14 +112,14 @@ def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 def load_model(spark: SparkSession, folder: str, remote: str | None = None, force: bool = False) -> Classifier:
     """The model in a folder: saved files, or a ``model_terms`` table of word weights.
 
-    With a ``remote`` store, files that are absent here are fetched first, and with ``force`` all are.
+    With a ``remote`` store, its model is fetched first if there is none here, and with ``force`` in any case.
     """
     folder = _model_folder(spark, folder)
     terms = export_path(spark, folder, "model_terms")
     if remote and (force or not exists(terms)):
         fetch_model(spark, remote, folder, force)
-    if all(exists(f"{folder}/{name}") for name in MODEL_FILES):
-        return _saved_model(folder, load_vocabulary(spark, folder))
+    if has_model(spark, folder):
+        return _saved_model(current_version(spark, folder))
     if exists(terms):
         return _terms_model(read_small_table(terms, MAX_MODEL_ROWS))
     elsewhere = f" or in the store {remote}" if remote else ""
@@ -104,7 +133,8 @@ def load_network(spark: SparkSession, folder: str, batch_size: int = SCORING_BAT
     return Classifier(Recurrent(batch_size=batch_size), load_vocabulary(spark, folder), weights)
 
 
-def _saved_model(folder: str, vocabulary: Vocabulary) -> Classifier:
+def _saved_model(folder: str) -> Classifier:
+    vocabulary = Vocabulary(read_small_table(f"{folder}/{VOCABULARY_FILE}", MAX_MODEL_ROWS))
     table = read_small_table(f"{folder}/{WEIGHTS_FILE}", MAX_MODEL_ROWS)
     description = json.loads(table.schema.metadata[b"model"])
     if description["vocabulary_sha256"] != vocabulary.fingerprint():
@@ -129,25 +159,27 @@ def _matrices(table: pa.Table) -> Weights:
 
 
 def publish_model(spark: SparkSession, folder: str, remote: str) -> dict[str, bool]:
-    """Copy the model files to a store's model zone. Tells per file whether that worked."""
-    source, target = qualify(spark, folder), f"{qualify(spark, remote)}/{MODEL_PREFIX}"
-    return {name: _copy(f"{source}/{name}", target + name) for name in MODEL_FILES}
+    """Make the folder's model that of a store's model zone. Tells per file whether it was uploaded: all or none."""
+    if not has_model(spark, folder):
+        raise FileNotFoundError(f"There is no model in {folder} to publish")
+    return dict.fromkeys(MODEL_FILES, _copy_model(spark, folder, f"{qualify(spark, remote)}/{MODEL_PREFIX}"))
 
 
 def fetch_model(spark: SparkSession, remote: str, folder: str, force: bool = False) -> dict[str, bool]:
-    """Download the model files that ``folder`` lacks, or all if forced. Tells per file whether it came."""
-    source, target = f"{qualify(spark, remote)}/{MODEL_PREFIX}", qualify(spark, folder)
-    return {
-        name: (force or not exists(f"{target}/{name}")) and _copy(source + name, f"{target}/{name}")
-        for name in MODEL_FILES
-    }
+    """Download the store's model if ``folder`` has none, or if forced. Tells per file whether it came: all or none."""
+    wanted = force or not has_model(spark, folder)
+    return dict.fromkeys(MODEL_FILES, wanted and _copy_model(spark, f"{qualify(spark, remote)}/{MODEL_PREFIX}", folder))
 
 
-def _copy(source: str, target: str) -> bool:
+def _copy_model(spark: SparkSession, source: str, target: str) -> bool:
+    target, version = qualify(spark, target), uuid.uuid4().hex
     try:
-        with open_file(source) as stream:
-            transfer(stream, target)
+        files = current_version(spark, source)
+        for name in MODEL_FILES:
+            with open_file(f"{files}/{name}") as stream:
+                transfer(stream, f"{target}/{version}/{name}")
+        write_bytes(f"{target}/{CURRENT_FILE}", version.encode())
     except OSError as error:
-        log.warning("Could not copy %s to %s: %s", source, target, error)
+        log.warning("Could not copy the model from %s to %s: %s", source, target, error)
         return False
     return True

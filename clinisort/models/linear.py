@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from clinisort.functions.sequences import SEQUENCE_LENGTH
 from clinisort.labels import LABELS
 from clinisort.models.classifier import Weights, score_gradient, softmax
 
@@ -22,7 +23,9 @@ def _tokens(sequences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 class Linear:
     """Weights: ``words``, a row per vocabulary index, and ``bias``, one row."""
 
-    prefers_similar_lengths = False
+    sequence_length: int = SEQUENCE_LENGTH
+
+    word_matrix = "words"
 
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator | None = None) -> Weights:
         return {"words": np.zeros((vocabulary_size, len(LABELS))), "bias": np.zeros((1, len(LABELS)))}

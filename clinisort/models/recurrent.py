@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from clinisort.functions.sequences import PADDING_INDEX, SEQUENCE_LENGTH
 from clinisort.labels import LABELS
-from clinisort.models.classifier import Weights, batches_by_length, score_gradient, softmax
+from clinisort.models.classifier import Weights, score_gradient, softmax
 
 SCORING_BATCH_SIZE = 64
 
@@ -34,11 +34,8 @@ class _BidirectionalLayer:
         self.width = self.matrix.shape[1] - self.units - 1
         self.tape = [] if learning else None
 
-    def forward(self, inputs: np.ndarray, is_token: np.ndarray | None) -> np.ndarray:
-        """The hidden states for inputs of (step, feature, sequence), each direction in its own order.
-
-        Where ``is_token`` is given and false, all gates stay shut: state and gradient are zero there.
-        """
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        """The hidden states for inputs of (step, feature, sequence), each direction in its own order."""
         steps, _, batch = inputs.shape
         # What a step multiplies with the matrix: its input, the last hidden state and 1 for the bias.
         self.fed = fed = np.empty((steps + 1, 2, self.matrix.shape[1], batch), inputs.dtype)
@@ -56,8 +53,6 @@ class _BidirectionalLayer:
             np.tanh(gates, out=gates)
             gates *= scale
             gates += shift
-            if is_token is not None:
-                gates *= is_token[[step, -1 - step], None]
             earlier, cell = cell, gates[_FORGET] * cell
             cell += gates[_INPUT] * gates[_VALUE]
             squashed = np.tanh(cell)
@@ -96,10 +91,9 @@ class _BidirectionalLayer:
 
 @dataclass(frozen=True)
 class Recurrent:
-    """Layer sizes for new weights (stored ones bring their own), dropout rates and the scoring batch size.
+    """Layer widths for new weights (stored ones bring their own), dropout rates and the scoring batch size.
 
-    Padding is read like any other token, unless the network is ``masked``. A masked one gives the same
-    result however much padding there is, so a batch needs only as many steps as its longest sequence.
+    Every sequence is padded in front to ``sequence_length`` steps, and padding is read like any other token.
     """
 
     embedding: int = 128
@@ -109,12 +103,10 @@ class Recurrent:
     input_dropout: float = 0.2
     output_dropout: float = 0.3
     dense_dropout: float = 0.5
-    masked: bool = False
+    sequence_length: int = SEQUENCE_LENGTH
     batch_size: int = SCORING_BATCH_SIZE
 
-    @property
-    def prefers_similar_lengths(self) -> bool:
-        return self.masked
+    word_matrix = "embedding"
 
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator) -> Weights:
         def glorot(rows: int, columns: int) -> np.ndarray:
@@ -137,8 +129,9 @@ class Recurrent:
 
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         probabilities = np.empty((len(sequences), len(LABELS)))
-        for rows in batches_by_length(sequences, self.batch_size):
-            probabilities[rows] = _Pass(self, weights, sequences.take(rows)).probabilities
+        for first in range(0, len(sequences), self.batch_size):
+            rows = slice(first, first + self.batch_size)
+            probabilities[rows] = _Pass(self, weights, sequences[rows]).probabilities
         return probabilities
 
     def gradients(
@@ -156,24 +149,18 @@ class _Pass:
     ):
         self.weights, self.random, self.dropouts = weights, random, []
         lengths = sequences.value_lengths().to_numpy()
-        steps = lengths.max(initial=1) if network.masked else SEQUENCE_LENGTH
+        steps = network.sequence_length
         is_token = np.arange(steps)[:, None] >= steps - lengths
         self.indexes = np.full(is_token.shape, PADDING_INDEX)
         self.indexes.T[is_token.T] = sequences.flatten().to_numpy()
 
-        # Per sequence and direction, the step whose state sums it up. Going backward, padding comes last.
-        last_steps, mask = np.full((len(lengths), 2), steps - 1), None
-        if network.masked:
-            last_steps[:, 1], mask = lengths - 1, is_token
-        self.last = np.s_[last_steps, [0, 1], :, np.arange(len(lengths))[:, None]]
-
         self.first = _BidirectionalLayer(weights, "lstm1", learning=random is not None)
         self.second = _BidirectionalLayer(weights, "lstm2", learning=random is not None)
         embedded = weights["embedding"][self.indexes].swapaxes(1, 2)
-        states = self.first.forward(self._dropped(embedded, network.input_dropout), mask)
+        states = self.first.forward(self._dropped(embedded, network.input_dropout))
         per_position = np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
-        states = self.second.forward(self._dropped(per_position, network.output_dropout, network.input_dropout), mask)
-        self.summary = self._dropped(states[self.last].reshape(len(lengths), -1), network.output_dropout)
+        states = self.second.forward(self._dropped(per_position, network.output_dropout, network.input_dropout))
+        self.summary = self._dropped(states[-1].reshape(-1, len(lengths)).T, network.output_dropout)
         dense = np.maximum(self.summary @ weights["dense_kernel"] + weights["dense_bias"], 0)
         self.dense = self._dropped(dense, network.dense_dropout)
         self.probabilities = softmax(self.dense @ weights["output_kernel"] + weights["output_bias"])
@@ -192,7 +179,7 @@ class _Pass:
         d_dense = d_scores @ self.weights["output_kernel"].T * kept_dense * (self.dense > 0)
         d_summary = d_dense @ self.weights["dense_kernel"].T * kept_summary
         d_states = np.full((len(self.indexes), 2, self.second.units, len(labels)), _GRADIENT_FLOOR, d_dense.dtype)
-        d_states[self.last] = d_summary.reshape(len(labels), 2, -1)
+        d_states[-1] = d_summary.T.reshape(2, -1, len(labels))
         d_per_position, of_second = self.second.backward(d_states)
         d_forward, d_backward = np.split(d_per_position * kept_per_position, 2, axis=1)
         d_embedded, of_first = self.first.backward(np.stack([d_forward, d_backward[::-1]], axis=1))
@@ -207,7 +194,3 @@ class _Pass:
             "output_kernel": self.dense.T @ d_scores,
             "output_bias": d_scores.sum(axis=0, keepdims=True),
         }
-
-
-# The same layers, smaller and masked, to train in reasonable time without accelerators.
-COMPACT_NETWORK = Recurrent(embedding=16, first_units=16, second_units=16, dense_units=32, masked=True)

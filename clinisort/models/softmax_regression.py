@@ -4,7 +4,6 @@ Every step is a pass over the data, so their number is the cost. MLlib's logisti
 features by their spread, which suits rare words badly under this penalty; it needs several times as many.
 """
 
-import logging
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
@@ -20,8 +19,6 @@ from clinisort.models.vocabulary import Vocabulary
 from clinisort.operators.words import class_counts
 from clinisort.sources.scratch import scratch_table
 
-log = logging.getLogger(__name__)
-
 PENALTY = 0.005
 # Stop once the gradient shows the objective to be within this share of its minimum.
 TOLERANCE = 0.002
@@ -34,6 +31,10 @@ _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STEP = 1e-10
 
 
+class NotConvergedError(RuntimeError):
+    """The fit could not be shown to be near its minimum, so there is no model to save."""
+
+
 def fit_softmax_regression(
     texts: DataFrame, vocabulary: Vocabulary, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> tuple[Classifier, list[float]]:
@@ -85,6 +86,8 @@ def _minimize(
     value, gradient = objective(point)
     history, steps = [value], deque(maxlen=_REMEMBERED_STEPS)
     while not converged(value, gradient):
+        if len(history) > MAX_ITERATIONS:
+            raise NotConvergedError(f"The objective was still falling after {MAX_ITERATIONS} iterations")
         direction, length = _descent_direction(gradient, steps), 1.0
         while True:
             new_value, new_gradient = objective(point + length * direction)
@@ -92,13 +95,10 @@ def _minimize(
                 break
             length /= 3
             if length < _SHORTEST_STEP:
-                return point, history
+                raise NotConvergedError(f"No step lowers the objective from {value}, though its gradient is not small")
         steps.append((length * direction, new_gradient - gradient))
         point, value, gradient = point + length * direction, new_value, new_gradient
         history.append(value)
-        if len(history) > MAX_ITERATIONS:
-            log.warning("The objective was still falling after %d iterations", MAX_ITERATIONS)
-            break
     return point, history
 
 

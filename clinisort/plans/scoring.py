@@ -1,12 +1,16 @@
 """Applying models to stored records, deliveries and submitted texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinisort.functions.cells import is_known_label
-from clinisort.functions.text import tokens
+from clinisort.functions.probabilities import cross_entropy
+from clinisort.functions.text import split_clean_text, tokens
 from clinisort.jobs.scoring import complete_run, score_run, store_outputs
 from clinisort.labels import CONFIDENCES, PROBABILITIES
-from clinisort.models.classifier import compare_models
+from clinisort.models.classifier import Classifier, compare_models
 from clinisort.models.examples import labelled_texts
 from clinisort.models.files import load_model, load_network, load_vocabulary
 from clinisort.models.naive_bayes import SCORES, NaiveBayes
@@ -54,8 +58,13 @@ def replace_run_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every submitted text: its class, the confidence and the percentage of every class."""
+    return answer_requests(spark, folder, load_model(spark, folder))
+
+
+def answer_requests(spark: SparkSession, folder: str, model: Classifier) -> DataFrame:
+    """One answer by any kind of model to each of the folder's requests that is not blank."""
     requests = spread(read_table(spark, folder, "text_requests").select("request_id", "user_text"))
-    answers = classify(requests, "user_text", load_model(spark, folder), read_lexicon(spark, folder).stop_words)
+    answers = classify(requests, "user_text", model, read_lexicon(spark, folder).stop_words)
     # Copies of a request are dropped last, because answers are far cheaper to shuffle than texts.
     return answers.dropDuplicates(["request_id"])
 
@@ -73,6 +82,30 @@ def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     return compare_models(models, load_vocabulary(spark, folder).encode(texts), "label_raw")
 
 
+def compare_sequence_lengths(
+    spark: SparkSession, folder: str, lengths: Sequence[int] = (50, 100, 500, 1000)
+) -> DataFrame:
+    """How the stored network does on all labelled records when it reads fewer or more tokens of each.
+
+    Per length: the texts that are cut, accuracy, cross-entropy, and the agreement with the network's own length.
+    The texts are read and cleaned once for all lengths.
+    """
+    network = load_network(spark, folder)
+    own = network.architecture.sequence_length
+    scored = labelled_texts(read_table(spark, folder, "raw_records"), read_lexicon(spark, folder).stop_words)
+    scored = scored.withColumn("n_tokens", F.size(split_clean_text("clean_text")))
+    for length in sorted({own, *lengths}):
+        results = {f"label_{length}": F.col("predicted_label"), f"loss_{length}": cross_entropy("label_raw")}
+        scored = network.with_sequence_length(length).score(scored).withColumns(results).drop(*PROBABILITIES)
+    figures = [
+        f"""struct({length} AS sequence_length, count(1) AS records, count_if(n_tokens > {length}) AS truncated_records,
+                   avg(double(label_{length} = label_raw)) AS accuracy,
+                   avg(double(label_{length} = label_{own})) AS agreement, avg(loss_{length}) AS loss)"""
+        for length in lengths
+    ]
+    return scored.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
+
+
 def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered texts, classified by naive Bayes over all words of the stored records."""
     model = NaiveBayes.fit(tokenized_records(spark, folder).where(is_known_label("label_raw")))

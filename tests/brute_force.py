@@ -121,3 +121,17 @@ def network_probabilities(weights: dict[str, np.ndarray], indexes: list[int]) ->
     dense = np.maximum(last @ weights["dense_kernel"] + weights["dense_bias"][0], 0)
     powers = np.exp(dense @ weights["output_kernel"] + weights["output_bias"][0])
     return powers / powers.sum()
+
+
+def stored_network(folder: str):
+    """The folder's network as a function from a text, and optionally a sequence length, to its probabilities."""
+    stored = sorted(read_rows(folder, "network_weights"), key=lambda row: row["row_index"])
+    names = {row["tensor"] for row in stored}
+    weights = {name: np.array([row["weights"] for row in stored if row["tensor"] == name]) for name in names}
+    indexes = {row["word"]: row["word_index"] for row in read_rows(folder, "model_terms")}
+
+    def probabilities(text: str, length: int = 500) -> np.ndarray:
+        padded = [0] * length + [indexes.get(word, 1) for word in tokens(text)]
+        return network_probabilities(weights, padded[-length:])
+
+    return probabilities

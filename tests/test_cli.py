@@ -5,6 +5,8 @@ import json
 import pyarrow.parquet as pq
 
 from clinisort.cli import main
+from clinisort.models.files import load_model
+from clinisort.models.recurrent import Recurrent
 from tests.datasets import HEADER, write_files
 
 
@@ -23,7 +25,8 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     assert "Lung Cancer" in run("classify", "A shadow on the chest film, and a cough")
     assert "extra.csv" in run("report", "vocabulary_coverage")
     assert set(json.loads(run("withdraw", "extra.csv"))["rows_kept"].values()) == {120}
-    assert len(json.loads(run("compact"))["superseded"]) == 3
+    superseded = [folder.split("/")[-2] for folder in json.loads(run("compact"))["superseded"]]
+    assert superseded == ["predictions", "processed_records", "raw_records", "seen_files"]
     assert json.loads(run("catch-up"))["rows_predicted"] == 0
     statement = "SELECT count(*) AS n FROM predictions WHERE run_id = :run"
     run("sql", statement, "--param", "run=first", "--output", str(tmp_path / "result"))
@@ -31,3 +34,23 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
 
     assert json.loads(run("append"))["rows_inserted"] == 1
     assert json.loads(run("catch-up"))["rows_predicted"] == 1
+
+
+def test_an_lstm_is_trained_published_fetched_and_used(spark, tmp_path, capsys):
+    def run(base, command, *arguments):
+        main([command, str(tmp_path / base), *arguments])
+        return capsys.readouterr().out
+
+    store, dataset = str(tmp_path / "store"), HEADER + b"gland,0\nbowel,1\ncough,2\n" * 10
+    write_files(tmp_path, {"trainer/landing/a.csv": dataset, "worker/landing/a.csv": dataset})
+    quick = "--epochs", "1", "--syncs-per-epoch", "1"
+    run("worker", "train", *quick)
+    run("trainer", "train", *quick, "--model", "lstm", "--widths", "4", "4", "2", "4", "--sequence-length", "7")
+    assert all(json.loads(run("trainer", "publish", store))["uploaded"].values())
+    assert not any(json.loads(run("worker", "fetch", store))["downloaded"].values())
+    assert all(json.loads(run("worker", "fetch", store, "--force"))["downloaded"].values())
+
+    assert load_model(spark, str(tmp_path / "worker")).architecture == Recurrent(4, 4, 2, 4, sequence_length=7)
+    assert json.loads(run("worker", "daily"))["run_predictions"]["rows_predicted"] == 30
+    answer = run("worker", "classify", "gland")
+    assert run("trainer", "classify", "gland") == answer != run("worker", "classify", "gland", "--sequence-length", "1")

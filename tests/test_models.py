@@ -2,14 +2,18 @@
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from clinisort.models import files
 from clinisort.models.classifier import Classifier
 from clinisort.models.files import (
     MODEL_FILES,
+    WEIGHTS_FILE,
+    current_version,
     fetch_model,
     load_model,
     load_network,
@@ -23,20 +27,21 @@ from clinisort.models.recurrent import Recurrent
 from clinisort.models.vocabulary import Vocabulary
 from clinisort.plans.common_sql import scored
 from clinisort.plans.corpus import tokenized_records
-from clinisort.plans.scoring import evaluate_stored_models, score_with_network
+from clinisort.plans.scoring import classify_texts, compare_sequence_lengths, evaluate_stored_models, score_with_network
+from clinisort.plans.training import roll_out_model
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.datasets import AWKWARD, read_rows, write_folder
 
 TINY_NETWORK = Recurrent(embedding=3, first_units=4, second_units=2, dense_units=6)
-MASKED_NETWORK = replace(TINY_NETWORK, masked=True)
+SHORT_NETWORK = replace(TINY_NETWORK, sequence_length=2)
 
 
 @pytest.fixture
 def folder(tmp_path, sample):
     """The awkward records beside a real network."""
     shutil.copyfile(f"{sample}/network_weights.parquet", tmp_path / "network_weights.parquet")
-    return write_folder(tmp_path, raw_records=AWKWARD["raw_records"])
+    return write_folder(tmp_path, raw_records=AWKWARD["raw_records"], text_requests=AWKWARD["text_requests"])
 
 
 def test_stored_models_are_evaluated_per_class(spark, folder):
@@ -54,19 +59,14 @@ def test_stored_models_are_evaluated_per_class(spark, folder):
 
 @pytest.mark.parametrize("batch_size", [3, 64])
 def test_stored_network_matches_a_step_by_step_computation(spark, folder, batch_size):
-    stored = sorted(read_rows(folder, "network_weights"), key=lambda row: row["row_index"])
-    names = {row["tensor"] for row in stored}
-    weights = {name: np.array([row["weights"] for row in stored if row["tensor"] == name]) for name in names}
-    indexes = {row["word"]: row["word_index"] for row in read_rows(folder, "model_terms")}
-    expected = []
+    network, expected = brute_force.stored_network(folder), []
     for record in read_rows(folder, "raw_records"):
-        sequence = [indexes.get(word, 1) for word in brute_force.tokens(record["original_text"])]
-        probabilities = brute_force.network_probabilities(weights, ([0] * 500 + sequence)[-500:])
+        probabilities = network(record["original_text"])
         expected.append((record["id"], int(probabilities.argmax()), *probabilities.tolist()))
     assert_same_rows(rows_of(score_with_network(spark, folder, batch_size)), expected)
 
 
-@pytest.mark.parametrize("architecture", [Linear(), TINY_NETWORK, MASKED_NETWORK], ids=["linear", "lstm", "masked"])
+@pytest.mark.parametrize("architecture", [Linear(), TINY_NETWORK], ids=["linear", "lstm"])
 def test_gradients_match_finite_differences(architecture):
     random = np.random.default_rng(5)
     shapes = {name: matrix.shape for name, matrix in architecture.initial_weights(9, random).items()}
@@ -85,13 +85,53 @@ def test_gradients_match_finite_differences(architecture):
         assert np.sum(gradient * step) == pytest.approx((higher - lower) / 2, rel=1e-4, abs=1e-14)
 
 
-def test_a_masked_network_computes_as_if_there_were_no_padding():
-    random = np.random.default_rng(8)
-    weights = {name: random.normal(size=w.shape) for name, w in MASKED_NETWORK.initial_weights(9, random).items()}
-    sequences = [[2, 8, 2], [5] * 40, [1], [3, 4]]
-    predicted = MASKED_NETWORK.predict(weights, pa.array([*sequences, []], pa.list_(pa.int32())))
-    assert predicted[:-1] == pytest.approx(np.array([brute_force.network_probabilities(weights, s) for s in sequences]))
-    assert predicted[-1:] == pytest.approx(MASKED_NETWORK.predict(weights, pa.array([[]], pa.list_(pa.int32()))))
+def test_sequence_lengths_are_compared_like_a_step_by_step_computation(spark, folder):
+    records = [record for record in read_rows(folder, "raw_records") if record["label_raw"] in (0, 1, 2)]
+    network, labels = brute_force.stored_network(folder), [record["label_raw"] for record in records]
+    scores = {n: np.array([network(record["original_text"], n) for record in records]) for n in (50, 100, 500, 1000)}
+    expected = [
+        (
+            length,
+            len(records),
+            sum(len(brute_force.tokens(record["original_text"])) > length for record in records),
+            float(np.mean(p.argmax(axis=1) == labels)),
+            float(np.mean(p.argmax(axis=1) == scores[500].argmax(axis=1))),
+            float(-np.log(p[np.arange(len(labels)), labels].clip(1e-7, 1 - 1e-7)).mean()),
+        )
+        for length, p in scores.items()
+    ]
+    assert_same_rows(rows_of(compare_sequence_lengths(spark, folder)), expected)
+    write_folder(Path(folder), raw_records=[])
+    assert rows_of(compare_sequence_lengths(spark, folder, [7])) == [(7, 0, 0, None, None, None)]
+
+
+def test_a_worker_answers_with_the_new_network_only_after_a_forced_fetch(spark, folder):
+    columns = "request_id", "predicted_label", "confidence"
+    linear, network = rows_of(classify_texts(spark, folder), *columns), brute_force.stored_network(folder)
+    texts = {request["request_id"]: request["user_text"] for request in read_rows(folder, "text_requests")}
+    scores = {request_id: network(texts[request_id]) for request_id, *_ in linear}
+    forced = [(True, request_id, int(p.argmax()), float(100 * p.max())) for request_id, p in scores.items()]
+    unforced = [(False, *row) for row in linear]
+    assert_same_rows(rows_of(roll_out_model(spark, folder), "forced", *columns), unforced + forced)
+
+
+@pytest.mark.parametrize("writer", ["transfer", "write_small_table"])
+def test_a_stop_between_two_model_files_leaves_the_old_model(spark, tmp_path, awkward, monkeypatch, writer):
+    old, write = load_model(spark, awkward), getattr(files, writer)
+    new = replace(old, vocabulary=Vocabulary(old.vocabulary.table.slice(1)))
+    trainer, store = str(tmp_path / "trainer"), str(tmp_path / "store")
+    save_model(spark, old, f"{store}/models")
+    save_model(spark, new, trainer)
+
+    def stop_at_the_weights(*arguments):
+        if any(isinstance(argument, str) and argument.endswith(WEIGHTS_FILE) for argument in arguments):
+            raise RuntimeError("made-up stop")
+        write(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up stop"):
+        patched.setattr(files, writer, stop_at_the_weights)
+        publish_model(spark, trainer, store) if writer == "transfer" else save_model(spark, new, f"{store}/models")
+    assert load_model(spark, str(tmp_path / "worker"), store).vocabulary.fingerprint() == old.vocabulary.fingerprint()
 
 
 def test_a_capped_vocabulary_prefers_common_then_early_words(spark):
@@ -111,8 +151,8 @@ def test_naive_bayes_is_the_same_when_only_common_words_are_broadcast(spark, sam
 
 def test_a_network_survives_saving_publishing_and_fetching(spark, tmp_path, awkward):
     vocabulary = load_model(spark, awkward).vocabulary
-    weights = MASKED_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7))
-    model = Classifier(MASKED_NETWORK, vocabulary, weights)
+    weights = SHORT_NETWORK.initial_weights(vocabulary.size, np.random.default_rng(7))
+    model = Classifier(SHORT_NETWORK, vocabulary, weights)
     trainer, store, worker = (str(tmp_path / name) for name in ("trainer", "store", "worker"))
     save_model(spark, model, trainer)
     assert publish_model(spark, trainer, store) == dict.fromkeys(MODEL_FILES, True)
@@ -138,7 +178,7 @@ def test_absent_mismatched_and_oversized_models_are_clear_errors(spark, tmp_path
         load_network(spark, awkward)
     model = load_model(spark, awkward)
     save_model(spark, model, str(tmp_path))
-    save_vocabulary(spark, Vocabulary(model.vocabulary.table.slice(1)), str(tmp_path))
+    save_vocabulary(spark, Vocabulary(model.vocabulary.table.slice(1)), current_version(spark, str(tmp_path)))
     with pytest.raises(ValueError, match="another vocabulary"):
         load_model(spark, str(tmp_path))
     monkeypatch.setattr("clinisort.models.files.MAX_MODEL_ROWS", 3)

@@ -1,12 +1,15 @@
 """Properties of the physical plans that small data would never reveal."""
 
 import re
+import uuid
 
 import pytest
 
 from clinisort.cli import REPORTS
+from clinisort.jobs.scoring import _scored
 from clinisort.models.files import load_model
 from clinisort.operators import sizing
+from clinisort.operators.lineage import with_truth
 from clinisort.operators.numbering import with_serial_id
 from clinisort.plans import corpus, dashboard, features, monitoring
 from clinisort.sources.scratch import shared_folder
@@ -43,8 +46,6 @@ def test_reports_have_no_cross_join_and_no_python(spark, awkward, plan_of, repor
     "query, expected",
     [
         (corpus.clean_texts, 0),
-        (features.stratified_split, 0),
-        (features.build_training_set, 0),
         (corpus.word_counts, 1),
         (features.seeded_shuffle, 1),
         (features.vocabulary_coverage, 1),
@@ -55,6 +56,51 @@ def test_number_of_shuffles(spark, awkward, plan_of, query, expected):
     assert shuffles(plan_of(query(spark, awkward))) == expected
 
 
+def shuffled_rows(spark, run) -> int:
+    """The rows that all of ``run``'s jobs shuffle, those that a query starts while it is being built included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("query", [features.stratified_split, features.build_training_set])
+def test_splitting_and_encoding_shuffle_counts_and_not_records(spark, tmp_path, plan_of, query):
+    records = spark.range(600_000, numPartitions=1).selectExpr("id", "0 AS label_raw", "'gland' AS original_text")
+    records.write.parquet(str(tmp_path / "raw_records.parquet"))
+
+    def run() -> None:
+        result = query(spark, str(tmp_path))
+        assert shuffles(plan_of(result)) == 0 and not result.isEmpty()
+
+    assert 0 < shuffled_rows(spark, run) < 600_000 / 4
+
+
+def test_scoring_records_with_gaps_in_their_ids_shuffles_no_text(spark, awkward, tmp_path, capsys):
+    processed = spark.range(0, 90, 3).selectExpr("id", "id AS raw_record_id", "string(id) AS clean_text")
+    processed.write.parquet(f"{tmp_path}/p")
+    raw = spark.range(90).selectExpr("id", "0 AS label_raw")
+    _scored(spark.read.parquet(f"{tmp_path}/p"), raw, load_model(spark, awkward), [], after=0).explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not [columns for columns in exchanged if "clean_text" in columns]
+
+
+def test_a_hot_record_is_split_in_the_join_with_its_truth(spark, plan_of, many_partitions):
+    predictions = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 5 = 0, id % 1000, 7) AS processed_record_id")
+    records = spark.range(1000).selectExpr("id", "id AS raw_record_id", "0 AS label_raw", "'' AS label_name")
+    small = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    with configured(spark, {f"spark.sql.adaptive.{setting}": "20k" for setting in small}):
+        judged = with_truth(predictions, records, records.drop("raw_record_id"))
+        assert judged.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true) [processed_record_id" in plan_of(judged)
+
+
 def test_numbering_and_scoring_a_table_without_gaps_moves_nothing(spark, awkward, plan_of):
     records = spark.range(5, 50).selectExpr("id AS key", "'gland' AS clean_text")
     plan = plan_of(load_model(spark, awkward).score(with_serial_id(records, "key")))
@@ -88,3 +134,10 @@ def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_a_cluster_is_warned_about_a_local_shared_folder(spark, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.warns(UserWarning, match="every machine mounts it"):
+        shared_folder(spark)
