@@ -94,14 +94,14 @@ def fills_all_slots(rows: DataFrame) -> bool:
     return estimated_bytes >= task_slots(rows.sparkSession) * TASK_BYTES
 
 
-def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: str | None = None, slots: int | None = None) -> DataFrame:
     """Share out an input that has too few splits for the cores, ahead of work that is heavy per row.
 
     An input with a full split or a file for every core is returned as it is, so large tables never move.
     A unique ``key`` spares the sort that dealing rows out in turn needs. Its hash is hashed again, because
     a later join on it would reuse this partitioning, where adaptive execution cannot split a hot key.
     """
-    slots = task_slots(rows.sparkSession)
+    slots = slots or task_slots(rows.sparkSession)
     if fills_all_slots(rows) or len(rows._jdf.inputFiles()) >= slots:
         return rows
     return rows.repartition(slots, F.expr(f"xxhash64({key})")) if key else rows.repartition(slots)
