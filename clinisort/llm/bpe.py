@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from clinisort.llm.arrays import lists_of, offsets_of, slices
@@ -105,8 +105,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     rows = encoded.select(F.array(F.array(_others("ids"))).alias("head"), F.coalesce("ids", F.array()).alias("id"))
     ids = rows.select(F.inline_outer(F.arrays_zip("head", "id")))
     joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    schema = StructType([StructField("row", ids.schema["head"].dataType.elementType), StructField("decoded", StringType())])
-    decoded = joined.select(F.coalesce("head", F.array()).alias("head"), "piece").mapInArrow(_concatenate_pieces, schema)
+    joined = joined.select(F.coalesce("head", F.array()).alias("head"), "piece")
+    schema = StructType().add("row", ids.schema["head"].dataType.elementType).add("decoded", "string")
+    decoded = joined.mapInArrow(_concatenate_pieces, schema)
     return unpacked(decoded, decoded=F.col("decoded")).drop("ids")
 
 

@@ -49,7 +49,8 @@ def link_documents(documents: DataFrame, threshold: float = 0.8, width: int = 5)
     arithmetic. ``component_id`` is the smallest id that links lead to, the row's own included; it is null only if all
     those ids are. Repeated rows are linked like any copies. A null or blank text has no shingles and no links.
     """
-    return _linked(documents, threshold, width).selectExpr("doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
+    linked = _linked(documents, threshold, width)
+    return linked.selectExpr("doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -75,7 +76,9 @@ def _linked(documents: DataFrame, threshold: float, width: int) -> DataFrame:
         forest = scratch_table(_join_cells(ordered, least), "forest")
         links = forest.groupBy("node").agg(F.sum("links").alias("links"))
         results = sets.join(links, "node", "left").join(smallest_reachable(forest.drop("links")), "node", "left")
-        results = results.selectExpr("digest", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS links")
+        results = results.selectExpr(
+            "digest", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS links"
+        )
         rows = members.join(scratch_table(results, "set-results"), "digest", "left")
         columns = "own.doc_id", "n_shingles", "coalesce(root, own) AS root", "coalesce(links, 0) AS n_links"
         return keep(rows.selectExpr(*columns), "linked-documents")
@@ -109,15 +112,15 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, least: Fraction, width: int
     postings = postings.select("number", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
     shared = postings.join(scratch_table(frequencies, "frequencies"), "shingle").groupBy("number")
-    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("shared")).join(sets, "number")
-    ordered = ordered.select(
+    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("shared"))
+    ordered = ordered.join(sets, "number").select(
         *(name for name in sets.columns if name != "digest"),
         (F.size("shared") - _least_overlap(least) + 1).cast("int").alias("prefix"),
         F.col("shared.shingle").alias("shingles"),
         F.col("shared.others").alias("others"),
-    ).where("prefix > 0")
+    )
     matches = cheapest_matches(F.col("others"), F.col("prefix"))
-    return scratch_table(ordered.withColumn("matches", matches).drop("others"), "ordered-sets")
+    return scratch_table(ordered.where("prefix > 0").withColumn("matches", matches).drop("others"), "ordered-sets")
 
 
 def cheapest_matches(others: Column, prefix: Column) -> Column:
@@ -179,8 +182,8 @@ class _Tile:
     """An index of one block's longest prefixes, probed by the other block. An entry's level is the least m using it."""
 
     def __init__(self, sets: pa.Table, least: Fraction):
-        self.least, self.owned = least, sets["owned"].to_numpy()
-        self.sizes, self.prefixes, self.matches = (sets[name].to_numpy() for name in ("n_shingles", "prefix", "matches"))
+        self.least, self.owned, self.sizes = least, sets["owned"].to_numpy(), sets["n_shingles"].to_numpy()
+        self.prefixes, self.matches = sets["prefix"].to_numpy(), sets["matches"].to_numpy()
         self.probing, self.indexed = (pc.equal(sets["block"], sets[side]).to_numpy() for side in ("probing", "indexed"))
         lists = sets["shingles"].combine_chunks()
         encoded = lists.flatten().dictionary_encode()
@@ -207,7 +210,8 @@ class _Tile:
     def _candidates(self, own: int, prefix: np.ndarray) -> np.ndarray:
         entries = ranges(self.list_starts[prefix], self.list_lengths[prefix])
         usable = self.entry_levels[entries] <= self.matches[own]
-        met, positions = self.entry_owners[entries[usable]], np.repeat(np.arange(len(prefix)), self.list_lengths[prefix])
+        met = self.entry_owners[entries[usable]]
+        positions = np.repeat(np.arange(len(prefix)), self.list_lengths[prefix])
         first_common = np.full(len(self.sizes), len(prefix))
         np.minimum.at(first_common, met, positions[usable])
         is_owned = np.zeros(len(prefix) + 1, bool)

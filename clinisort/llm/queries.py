@@ -16,6 +16,7 @@ from clinisort.llm.mixing import mix_sources, repeating_weights
 from clinisort.llm.pii import replace_pii
 from clinisort.llm.pivot_search import build_pivot_table, quantize, top_k
 from clinisort.llm.toxicity import fit_toxicity, score_toxicity
+from clinisort.operators.sizing import spread
 from clinisort.sources.scratch import scratch_folder
 from clinisort.sources.tables import export_path
 
@@ -26,7 +27,8 @@ SURROGATE_KEY_SETTING = "spark.clinisort.surrogates.secret"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(export_path(spark, folder, name))
+    """The table with all its columns. A small one in fewer files than there are cores is shared out among them."""
+    return spread(spark.read.parquet(export_path(spark, folder, name)), slots=spark.sparkContext.defaultParallelism)
 
 
 def production_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:

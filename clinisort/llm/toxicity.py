@@ -65,7 +65,7 @@ class ToxicityModel:
     def trigger_pattern(self) -> str:
         """Finds every word that can be a hit. Clauses without one have no accepted path."""
         terms = [*self.insults, *(word for word, word_class in WORD_CLASSES.items() if word_class == VIOLENCE)]
-        choices = (re.escape(term[:-1]) if term.endswith(ANY_ENDING) else re.escape(term) + "(?:[^a-z]|$)" for term in terms)
+        choices = (term[:-1] if term.endswith(ANY_ENDING) else f"{term}(?:[^a-z]|$)" for term in terms)
         return f"(?:^|[^a-z])(?:{'|'.join(choices)})"
 
 
@@ -115,7 +115,7 @@ def _match_clauses(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
         return np.flatnonzero(pc.match_substring_regex(pc.utf8_lower(strings), pattern))
 
     rows = triggered(texts)
-    spans = [(row, clause) for row, text in zip(rows, texts.take(rows).to_pylist()) for clause in _CLAUSE.finditer(text)]
+    spans = [(row, clause) for row in rows for clause in _CLAUSE.finditer(texts[row].as_py())]
     weights, clauses = np.zeros(len(texts)), [[] for _ in range(len(texts))]
     for at in triggered(pa.array([clause[0] for _, clause in spans], pa.string())):
         row, clause = spans[at]
@@ -149,7 +149,8 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
     """Spark counts every term of the sample; only the candidates' occurrences reach the application."""
     grammar_words = [word for word, word_class in WORD_CLASSES.items() if word_class != INSULT]
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    uses = sample.select("id", "toxic", F.explode(distinct_words).alias("word")).where(~F.col("word").isin(grammar_words))
+    uses = sample.select("id", "toxic", F.explode(distinct_words).alias("word"))
+    uses = uses.where(~F.col("word").isin(grammar_words))
     words = uses.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("uses"))
     words = scratch_table(words, "word-labels")
     base_rate = words.agg((F.sum("hits") + 1) / (F.sum("uses") + 2)).first()[0] or 0.5

@@ -54,21 +54,20 @@ def write_archives(
     copied = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     copied = copied.agg(F.max("page").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
     rows = lookup_join(rows, scratch_table(copied, "copied-payloads"), "content", "left", "page.page_id")
-    rows = rows.select("page", "payload", F.when(F.col("original") != F.col("page"), F.col("original")).alias("original"))
+    rows = rows.select("page", "payload", F.nullif("original", "page").alias("original"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, entries = bytearray(), []
-        for batch in batches:
-            for own, stored, original in zip(batch["page"].to_pylist(), batch["payload"], batch["original"].to_pylist()):
-                payload = stored.as_py()
-                digest = payload_digest(payload)
-                record = encode_record(own, payload, digest, original, date, compression_level)
-                place = {"offset": len(content), "length": len(record)}
-                entries.append({**own, "record_type": REVISIT if original else RESPONSE, "payload_digest": digest, **place})
-                content += record
-                if len(content) >= ARCHIVE_BYTES:
-                    yield _store(folder, content, entries)
-                    content, entries = bytearray(), []
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            own, payload, original = (value.as_py() for value in row)
+            digest = payload_digest(payload)
+            record = encode_record(own, payload, digest, original, date, compression_level)
+            place = {"offset": len(content), "length": len(record)}
+            entries.append({**own, "record_type": REVISIT if original else RESPONSE, "payload_digest": digest, **place})
+            content += record
+            if len(content) >= ARCHIVE_BYTES:
+                yield _store(folder, content, entries)
+                content, entries = bytearray(), []
         if entries:
             yield _store(folder, content, entries)
 

@@ -45,7 +45,8 @@ def test_a_stored_fingerprint_is_updated_without_its_text(spark):
 
 def test_groups_add_up_however_their_documents_are_cut(spark):
     rows = [(1, "a\nb", None, "x"), (2, "c", None, "x"), (3, "c\nb\na", None, None), (4, None, None, None)]
-    assert dict(rows_of(fp.fingerprint_groups(documents(spark, rows), "source"))) == dict.fromkeys(["x", None], by_hand("a\nb\nc"))
+    groups = fp.fingerprint_groups(documents(spark, rows), "source")
+    assert dict(rows_of(groups)) == dict.fromkeys(["x", None], by_hand("a\nb\nc"))
 
 
 def test_likeness_follows_the_shared_paragraphs(spark):

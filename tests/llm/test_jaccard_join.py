@@ -28,7 +28,8 @@ def families() -> list[tuple]:
     chain, passage, exact = words(rng, 250), words(rng, 60), [f"w{n}" for n in range(14)]
     texts += [chain[start : start + 100] for start in range(0, 150, 8)]
     texts += [passage + words(rng, rng.randint(0, 30)) for _ in range(25)]
-    texts += [exact, exact[:12], exact[3:], ["Two", "WORDS"], ["two\t\n", "words"], ["É"], ["é"], ["la"] * 50, ["la"] * 5]
+    texts += [exact, exact[:12], exact[3:]]
+    texts += [["Two", "WORDS"], ["two\t\n", "words"], ["É"], ["é"], ["la"] * 50, ["la"] * 5]
     return list(zip(rng.sample(range(5000), len(texts)), map(" ".join, texts))) + odd_documents()
 
 

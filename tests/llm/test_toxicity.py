@@ -66,8 +66,8 @@ def test_a_stem_is_learned_and_the_other_words_of_copies_are_not(spark):
 
 def test_held_out_accuracy(spark, sample):
     truth = dict(rows_of(run_sql(sample, "SELECT doc_id, toxic FROM labels")))
-    scored = records(queries.toxicity_scores(spark, sample))
-    pairs = np.array([(row["predicted"], truth[row["doc_id"]]) for row in scored if row["held_out"] and row["doc_id"] in truth])
+    scored = records(queries.toxicity_scores(spark, sample).where("held_out"))
+    pairs = np.array([(row["predicted"], truth[row["doc_id"]]) for row in scored if row["doc_id"] in truth])
     caught = (pairs.sum(axis=1) == 2).sum()
     assert caught / pairs[:, 0].sum() >= 0.9 and caught / pairs[:, 1].sum() >= 0.7
 
