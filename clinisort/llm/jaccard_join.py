@@ -6,7 +6,8 @@ to verify, so each set picks the ``m`` that its shingles' frequencies make cheap
 
 1. Documents with equal sets are counted and go on as one.
 2. A set that has too many shingles to itself can have no partner and leaves, as most do.
-3. The others order their shingles by frequency and choose their ``m``.
+3. The others order their shingles by frequency and choose their ``m``. Sets of one size that differ only in shingles
+   that nobody else has, like the fillings of a template, have one shape and again go on as one.
 4. Each prefix shingle belongs to the cell of the first set that has it in its prefix. A set travels once to each
    of its cells, which are far fewer than its prefix shingles, and a large cell is cut into tiles of bounded size.
 5. A tile counts prefix matches and verifies the candidates whose first common shingle is its own, so each pair is
@@ -73,12 +74,10 @@ def _linked(documents: DataFrame, threshold: float, width: int) -> DataFrame:
         sets = scratch_table(sets.withColumn("number", F.monotonically_increasing_id()), "sets")
 
         ordered = _ordered_sets(texts, _screened(texts, sets, least, width), least, width)
-        forest = scratch_table(_join_cells(ordered, least), "forest")
-        links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-        results = sets.join(links, "node", "left").join(smallest_reachable(forest.drop("links")), "node", "left")
-        results = results.selectExpr(
-            "digest", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS links"
-        )
+        shapes = ordered.select("number", "shape").join(_linked_shapes(ordered, least), "shape")
+        results = sets.join(shapes, "number", "left")
+        results = results.withColumn("links", F.expr("coalesce(links + IF(is_clique, shape_copies - copies, 0), 0)"))
+        results = results.selectExpr("digest", "IF(links > 0, root, node) AS root", "links + copies - 1 AS links")
         rows = members.join(scratch_table(results, "set-results"), "digest", "left")
         columns = "own.doc_id", "n_shingles", "coalesce(root, own) AS root", "coalesce(links, 0) AS n_links"
         return keep(rows.selectExpr(*columns), "linked-documents")
@@ -120,7 +119,9 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, least: Fraction, width: int
         F.col("shared.others").alias("others"),
     )
     matches = cheapest_matches(F.col("others"), F.col("prefix"))
-    return scratch_table(ordered.where("prefix > 0").withColumn("matches", matches).drop("others"), "ordered-sets")
+    shape = F.struct(*(F.xxhash64(F.lit(half), "n_shingles", "shingles").alias(half) for half in ("high", "low")))
+    ordered = ordered.where("prefix > 0").withColumns({"matches": matches, "shape": shape})
+    return scratch_table(ordered.drop("others"), "ordered-sets")
 
 
 def cheapest_matches(others: Column, prefix: Column) -> Column:
@@ -144,6 +145,25 @@ def cheapest_matches(others: Column, prefix: Column) -> Column:
     return F.aggregate(choices, start, lengthen)["matches"]
 
 
+def _linked_shapes(ordered: DataFrame, least: Fraction) -> DataFrame:
+    """Per ``shape``: its ``root``, its ``links`` to rows of other shapes, and whether its own sets link each other."""
+    first = F.min_by(F.struct(*ordered.drop("shape", "copies").columns), "node").alias("first")
+    shapes = ordered.groupBy("shape").agg(first, F.sum("copies").alias("copies"))
+    shapes = scratch_table(shapes.select("shape", "copies", "first.*"), "shapes")
+    forest = scratch_table(_join_cells(shapes.drop("shape"), least), "forest")
+    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = shapes.join(links, "node", "left").join(smallest_reachable(forest.drop("links")), "node", "left")
+    common = F.size("shingles").cast("long")
+    linked = linked.select(
+        "shape",
+        F.coalesce("root", "node").alias("root"),
+        F.coalesce("links", F.lit(0)).alias("links"),
+        F.col("copies").alias("shape_copies"),
+        (common * least.denominator >= (2 * F.col("n_shingles") - common) * least.numerator).alias("is_clique"),
+    )
+    return scratch_table(linked, "linked-shapes")
+
+
 def _join_cells(ordered: DataFrame, least: Fraction) -> DataFrame:
     """For each tile's linked sets: ``node``, a ``root`` that it is connected with, and its ``links`` to rows there."""
     prefixes = ordered.select(

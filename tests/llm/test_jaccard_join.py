@@ -15,7 +15,7 @@ from tests.llm.corpora import assert_extras_survive, documents, odd_documents, r
 
 
 def families() -> list[tuple]:
-    """Variants around the threshold, a chain, a shared passage, short texts and a pair at exactly 0.8."""
+    """Variants around the threshold, a chain, a shared passage, templates, short texts and a pair at exactly 0.8."""
     rng, texts = random.Random(8), []
     for length, variants in [(90, 70), *((rng.randint(5, 200), rng.randint(1, 5)) for _ in range(30))]:
         base = words(rng, length)
@@ -28,7 +28,10 @@ def families() -> list[tuple]:
     chain, passage, exact = words(rng, 250), words(rng, 60), [f"w{n}" for n in range(14)]
     texts += [chain[start : start + 100] for start in range(0, 150, 8)]
     texts += [passage + words(rng, rng.randint(0, 30)) for _ in range(25)]
-    texts += [exact, exact[:12], exact[3:]]
+    for length, bare in [(100, False), (35, False), (35, True)]:
+        template = words(rng, length)
+        texts += [template + [f"filling{length}-{n}"] * (5 + n % 2) for n in range(8)] + [template] * bare
+    texts += [texts[-2], texts[-10], exact, exact[:12], exact[3:]]
     texts += [["Two", "WORDS"], ["two\t\n", "words"], ["É"], ["é"], ["la"] * 50, ["la"] * 5]
     return list(zip(rng.sample(range(5000), len(texts)), map(" ".join, texts))) + odd_documents()
 
@@ -46,6 +49,12 @@ def test_small_tiles_against_all_pairs(spark, monkeypatch, nothing_is_small, thr
     assert Counter(found) == Counter(brute_force.linked_documents(rows, threshold, width))
 
 
+def test_a_template_with_many_fillings_is_linked_without_comparing_its_pairs(spark):
+    template = " ".join(words(random.Random(12), 40))
+    filled = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
+    assert rows_of(link_documents(filled).groupBy("component_id", "n_links").count()) == [(0, 29_999, 30_000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(random.Random(9), 100))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (3, "other"), (7, ""), (8, None)]
