@@ -49,10 +49,13 @@ def replace_pii(documents: DataFrame, key: bytes | None = None) -> DataFrame:
         edits = F.sort_array(F.collect_set(F.struct(*_SPAN, "surrogate"))).alias("edits")
         edits = keep(mentions.join(surrogates, ["kind", "value"]).groupBy(KEY).agg(edits), "surrogate-edits")
 
-    rows = packed(documents, *key_columns()).join(edits, KEY, "left")
-    edited = F.col("edits").isNotNull()
-    rows = rows.withColumn("new", _rewritten(F.when(edited, F.make_valid_utf8("row.text")), F.col("edits")))
-    return unpacked(rows, text=F.coalesce("new.text", "row.text"), entities=F.col("new.entities"))
+    # Most texts fail a cheap test for entities. Those stay where they are, and only the others meet their edits.
+    rows = packed(documents, *key_columns(), over_texts(_is_suspicious, "boolean").alias("suspicious"))
+    joined = rows.where("suspicious").join(edits, KEY, "left")
+    to_edit = F.when(F.col("edits").isNotNull(), F.make_valid_utf8("row.text"))
+    edited = joined.select("row", _rewritten(to_edit, F.col("edits")).alias("new"))
+    both = edited.unionByName(rows.where("NOT suspicious").select("row"), allowMissingColumns=True)
+    return unpacked(both, text=F.coalesce("new.text", "row.text"), entities=F.coalesce("new.entities", F.array()))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -78,9 +81,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             return reduce(DataFrame.unionByName, granted)
 
 
+def _is_suspicious(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, SUSPICIOUS)
+
+
 def _detect(texts: pa.Array) -> pa.Array:
     mentions = [[] for _ in range(len(texts))]
-    rows = np.flatnonzero(pc.match_substring_regex(texts, SUSPICIOUS))
+    rows = np.flatnonzero(_is_suspicious(texts))
     for row, text in zip(rows, texts.take(rows).to_pylist()):
         mentions[row] = find_mentions(text)
     return pa.array(mentions, pa.list_(pa.struct({**_SPAN, "value": pa.string(), "gender": pa.string()})))

@@ -18,7 +18,8 @@ _ENTITY = re.compile(
     r"(?<![\w+])(?:"
     r"(?P<email>[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"
     rf"|(?:{_KEY_PREFIXES})(?P<access_key>[0-9A-Za-z]{{16,}})"
-    rf"|(?:[^\W_]{{1,24}}+_){{0,4}}{_SECRET_NAMES}[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S*\d))(?P<secret>[^\s\"'&;,]{{5,}}\w)"
+    rf"|(?:[^\W_]{{1,24}}+_){{0,4}}{_SECRET_NAMES}[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S*\d))"
+    r"(?P<secret>[^\s\"'&;,]{5,}\w)"
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?)"
     r"|(?P<card>[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
@@ -31,7 +32,14 @@ _ENTITY = re.compile(
 _CARD = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35|6[0245])\d{14}|3[47]\d{13}|3[068]\d{12}")
 _WORD = re.compile(r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*")
 # Every text with an entity matches this cheaper pattern.
-SUSPICIOUS = rf"[\p{{Nd}}@]|[0-9A-Fa-f]{{4}}:|{_KEY_PREFIXES}|{_SECRET_NAMES}|(?:{'|'.join([*GENDERS, *TITLES])})[. ]"
+SUSPICIOUS = "|".join(
+    [
+        r"@|\p{Nd}[\p{Nd} ().-]{6}|[A-Z]{2}\p{Nd}{2}|[0-9A-Fa-f]{4}:",
+        _KEY_PREFIXES,
+        rf"{_SECRET_NAMES}[\"']? ?[=:]",
+        rf"(?:{'|'.join([*GENDERS, *TITLES])})[. ]",
+    ]
+)
 
 # The digits at the end of a phone number that identify it; a country code before them is kept.
 _NATIONAL_DIGITS = 10
