@@ -15,15 +15,15 @@ from clinisort.llm.documents import text_or_empty
 SLICE_BYTES = 2 * 2**20
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
-    """A function from texts to as many results, as a column. It gets whole texts in slices, with nulls as ""."""
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
+    """A function from texts to as many results, over ``text``. It gets whole texts in slices, with nulls as ""."""
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts)])
+        return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
     # The mark keeps the optimizer from calling the function again for a filter on its result.
-    return in_slices.asNondeterministic()(F.make_valid_utf8(text_or_empty(column)))
+    return in_slices.asNondeterministic()(F.make_valid_utf8(text_or_empty()))
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -32,8 +32,8 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts[rows] for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    return (texts[rows] for rows in slices(pc.binary_length(texts).to_numpy(), limit))
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

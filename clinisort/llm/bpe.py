@@ -2,10 +2,11 @@
 
 Spark splits the texts into words, the tokenizer runs once for each distinct word, and the ids are joined back to the
 words' positions. The commonest words would be the hot keys of that join, so their part of the table is broadcast and
-joined where the texts lie; only the occurrences of the others are shuffled.
+joined where the texts lie. Only the occurrences of the others are shuffled, and a text meets them as its outline:
+the table's row number for each position.
 
-Decoding joins every id to the broadcast table of pieces. Such a join keeps the order of its rows, so a document's
-pieces are put together again without a shuffle of tokens.
+Decoding joins the ids to the broadcast table of pieces. Both broadcast joins run on the flat values of Arrow lists,
+which keeps the order and spares a Spark row per token.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from clinisort.llm.arrays import lists_of, offsets_of, slices
+from clinisort.llm.arrays import lists_of, offsets_of, over_texts, slices
 from clinisort.llm.documents import KEY, key_columns, text_or_empty, unpacked
 from clinisort.sources.files import qualify, read_bytes
 from clinisort.sources.scratch import passing_scratch, scratch_table
@@ -31,8 +32,10 @@ COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 40
 # The most pieces that a vocabulary may have, since it is broadcast.
 MAX_PIECES = 2_000_000
-# About this many words or pieces are put together into their documents at once.
-GATHERED_ROWS = 500_000
+# About this many words or ids are joined at once.
+JOINED_AT_ONCE = 250_000
+# Arrow hashes the common words anew for each slice of texts, so these are larger than usual.
+_OUTLINE_SLICE_BYTES = 4 * 2**20
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -81,16 +84,19 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = COMMO
         is_common = _is_common(table, common_words)
         common = table.where(is_common).select("word", "ids")
         rare = keep(_rare_ids(documents, common.select("word"), table.where(~is_common)), "rare-words")
-        shared = documents.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+        commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    context = documents.sparkSession.sparkContext
+    words, ids = (context.broadcast(commonest_first[name].combine_chunks()) for name in ("word", "ids"))
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["words"].value_lengths().to_numpy(), GATHERED_ROWS):
-                yield _with_ids(batch[rows], shared.value)
+            for rows in slices(pc.binary_length(batch["outline"]).to_numpy() // 4, JOINED_AT_ONCE):
+                yield _filled_in(batch[rows], ids.value)
 
-    texts = documents.select(_others("text"), "text", *key_columns()).join(rare, KEY, "left")
-    schema = StructType([texts.schema["row"], *StructType.fromDDL("ids array<int>, packed_ids binary")])
-    encoded = texts.select("row", _words().alias("words"), "rare").mapInArrow(assemble, schema)
+    outline = over_texts(lambda texts: _outlines(texts, words.value), "binary", _OUTLINE_SLICE_BYTES)
+    outlined = documents.select(_others("text"), *key_columns(), outline.alias("outline")).join(rare, KEY, "left")
+    schema = StructType([outlined.schema["row"], *StructType.fromDDL("ids array<int>, packed_ids binary")])
+    encoded = outlined.select("row", "outline", "rare").mapInArrow(fill_in, schema)
     return unpacked(encoded, ids=F.col("ids"), packed_ids=F.col("packed_ids")).drop("text")
 
 
@@ -100,14 +106,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Like the tokenizer, it skips ids that are not in the vocabulary. Null ids are skipped, and a null list gives "".
     """
     vocabulary = tokenizer.get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    # One row per id, and at least one per document. Only a document's first has the other columns in its head.
-    rows = encoded.select(F.array(F.array(_others("ids"))).alias("head"), F.coalesce("ids", F.array()).alias("id"))
-    ids = rows.select(F.inline_outer(F.arrays_zip("head", "id")))
-    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    joined = joined.select(F.coalesce("head", F.array()).alias("head"), "piece")
-    schema = StructType().add("row", ids.schema["head"].dataType.elementType).add("decoded", "string")
-    decoded = joined.mapInArrow(_concatenate_pieces, schema)
+    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["ids"].value_lengths().fill_null(0).to_numpy(), JOINED_AT_ONCE):
+                texts = _joined_pieces(batch["ids"][rows], pieces.value)
+                yield pa.record_batch({"row": batch["row"][rows], "decoded": texts})
+
+    rows = encoded.select(_others("ids"), "ids")
+    decoded = rows.mapInArrow(join_pieces, StructType([rows.schema["row"]]).add("decoded", "string"))
     return unpacked(decoded, decoded=F.col("decoded")).drop("ids")
 
 
@@ -134,39 +143,36 @@ def _rare_ids(documents: DataFrame, common: DataFrame, rare: DataFrame) -> DataF
     """Per document, ``rare``: the ids of each word that the broadcast lacks, in the order of their positions."""
     words = documents.select(*key_columns(), "text").select(*KEY, F.posexplode(_words()).alias("position", "word"))
     found = words.join(F.broadcast(common), "word", "left_anti").join(rare, "word")
+    found = scratch_table(found.select(*KEY, "position", "ids"), "rare-positions")
     return found.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
 
 
-def _with_ids(documents: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
-    """Join the words to the common ones; the positions that find none take the documents' ``rare`` ids in turn."""
-    found = pc.index_in(documents["words"].flatten(), common["word"])
-    source = found.fill_null(-1).to_numpy().astype(np.int64)
-    source[source < 0] = common.num_rows + np.arange(found.null_count)
-    id_lists = [lists.cast(pa.list_(pa.int32())) for lists in (*common["ids"].chunks, documents["rare"].flatten())]
-    words = pa.concat_arrays(id_lists).take(source)
-    ids, offsets = words.flatten(), words.offsets.to_numpy()[offsets_of(documents["words"].value_lengths().to_numpy())]
+def _outlines(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """For each of a text's ``_words`` its number among the common ones, from 1, or 0 for a rare one.
+
+    The numbers' first bytes are stored together, then their second bytes and so on, which a shuffle compresses well.
+    """
+    words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    numbers = pc.index_in(words.flatten(), common).fill_null(-1).to_numpy() + 1
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(words.offsets.to_numpy())], pa.binary())
+
+
+def _filled_in(documents: pa.RecordBatch, common_ids: pa.ListArray) -> pa.RecordBatch:
+    """The ids at every position: those of the common word, or else the next of the document's rare ones."""
+    outlines, rare_ids = documents["outline"], documents["rare"]
+    planes = np.hstack([np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines.to_pylist()])
+    rows = np.ascontiguousarray(planes.T).view("<i4").ravel() - 1
+    rows[rows < 0] = len(common_ids) + np.arange(np.count_nonzero(rows < 0))
+    words = pa.concat_arrays([common_ids, rare_ids.flatten().cast(common_ids.type)]).take(rows)
+    ids, offsets = words.flatten(), words.offsets.to_numpy()[offsets_of(pc.binary_length(outlines).to_numpy() // 4)]
     unsigned = ids.to_numpy().astype("<u4")
     packed_ids = pa.array([unsigned[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
     return pa.record_batch({"row": documents["row"], "ids": lists_of(ids, offsets), "packed_ids": packed_ids})
 
 
-def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_documents(batches):
-        heads, pieces = batch.columns
-        borders = np.append(np.flatnonzero(heads.value_lengths()), len(batch))
-        offsets = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[borders]
-        texts = pc.binary_join(lists_of(pieces.drop_null(), offsets), pa.scalar(" ", pieces.type))
-        yield pa.record_batch({"row": heads.flatten(), "decoded": texts})
-
-
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that each begin with a document's first."""
-    pending, rows = [], 0
-    for batch in batches:
-        if rows >= GATHERED_ROWS and (first := pc.index(batch["head"].value_lengths(), 1).as_py()) >= 0:
-            yield pa.concat_batches([*pending, batch[:first]])
-            pending, rows, batch = [], 0, batch[first:]
-        pending.append(batch)
-        rows += len(batch)
-    if rows:
-        yield pa.concat_batches(pending)
+def _joined_pieces(id_lists: pa.ListArray, table: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(id_lists.flatten(), table["id"])
+    known_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+    offsets = known_before[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
+    return pc.binary_join(lists_of(table["piece"].take(matches.drop_null()), offsets), " ")

@@ -39,7 +39,7 @@ def test_the_query_gives_the_digests_of_the_tokenizer(spark, sample, tokenizer):
 
 @pytest.mark.parametrize("common_words", [0, 40])
 def test_odd_texts_with_shuffled_words_and_tiny_batches(spark, tokenizer, monkeypatch, common_words):
-    monkeypatch.setattr(bpe, "GATHERED_ROWS", 50)
+    monkeypatch.setattr(bpe, "JOINED_AT_ONCE", 50)
     rng = random.Random(3)
     noise = ["".join(rng.choices("".join(TRICKY)[:200], k=40)) for _ in range(60)]
     rows = [*enumerate(TRICKY + noise), *odd_documents()]
