@@ -20,12 +20,20 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, slice
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     # The mark keeps the optimizer from calling the function again for a filter on its result.
     return in_slices.asNondeterministic()(F.make_valid_utf8(text_or_empty()))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and would sit on it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows whose sizes add up to at most ``limit`` beyond that of their first row."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1

@@ -11,18 +11,19 @@ which keeps the order and spares a Spark row per token.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from clinisort.llm.arrays import lists_of, offsets_of, over_texts, slices
+from clinisort.llm.arrays import lists_of, offsets_of, over_texts, release_memory, slices
 from clinisort.llm.documents import KEY, key_columns, text_or_empty, unpacked
 from clinisort.sources.files import qualify, read_bytes
 from clinisort.sources.scratch import passing_scratch, scratch_table
@@ -34,6 +35,7 @@ COMMON_WORD_BYTES = 40
 MAX_PIECES = 2_000_000
 # About this many words or ids are joined at once.
 JOINED_AT_ONCE = 250_000
+_ENCODED_AT_ONCE = 500
 # Arrow hashes the common words anew for each slice of texts, so these are larger than usual.
 _OUTLINE_SLICE_BYTES = 4 * 2**20
 
@@ -65,8 +67,9 @@ def word_table(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode_words(words: pa.Array) -> pa.Array:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = shared.value.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        parts = (words.slice(first, _ENCODED_AT_ONCE).to_pylist() for first in range(0, len(words), _ENCODED_AT_ONCE))
+        some = (shared.value.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return pa.array([encoding.ids for encodings in some for encoding in encodings], pa.list_(pa.int32()))
 
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
     return counts.withColumn("ids", encode_words("word"))
@@ -79,25 +82,13 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = COMMO
     memory. No special tokens are added. A null, empty or blank text has no ids. Every row, repeated or not, gives one
     row, and texts of any length are encoded whole. ``common_words`` changes the plan and never the result.
     """
-    with passing_scratch(documents.sparkSession) as keep:
-        table = scratch_table(word_table(documents, tokenizer), "words")
-        is_common = _is_common(table, common_words)
-        common = table.where(is_common).select("word", "ids")
-        rare = keep(_rare_ids(documents, common.select("word"), table.where(~is_common)), "rare-words")
-        commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
-    context = documents.sparkSession.sparkContext
-    words, ids = (context.broadcast(commonest_first[name].combine_chunks()) for name in ("word", "ids"))
+    return _encoded(documents, tokenizer, common_words, lambda ids: ids, "ids array<int>")
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(pc.binary_length(batch["outline"]).to_numpy() // 4, JOINED_AT_ONCE):
-                yield _filled_in(batch[rows], ids.value)
 
-    outline = over_texts(lambda texts: _outlines(texts, words.value), "binary", _OUTLINE_SLICE_BYTES)
-    outlined = documents.select(_others("text"), *key_columns(), outline.alias("outline")).join(rare, KEY, "left")
-    schema = StructType([outlined.schema["row"], *StructType.fromDDL("ids array<int>, packed_ids binary")])
-    encoded = outlined.select("row", "outline", "rare").mapInArrow(fill_in, schema)
-    return unpacked(encoded, ids=F.col("ids"), packed_ids=F.col("packed_ids")).drop("text")
+def encode_and_decode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = COMMON_WORDS) -> DataFrame:
+    """The same as ``decode`` after ``encode``, with one Python worker per task instead of two."""
+    pieces = _piece_table(documents.sparkSession, tokenizer)
+    return _encoded(documents, tokenizer, common_words, lambda ids: _joined_pieces(ids, pieces.value), "decoded string")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -105,9 +96,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Like the tokenizer, it skips ids that are not in the vocabulary. Null ids are skipped, and a null list gives "".
     """
-    vocabulary = tokenizer.get_vocab()
-    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+    pieces = _piece_table(encoded.sparkSession, tokenizer)
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,6 +109,40 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return unpacked(decoded, decoded=F.col("decoded")).drop("ids")
 
 
+def _piece_table(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
+    vocabulary = tokenizer.get_vocab()
+    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    return spark.sparkContext.broadcast(table)
+
+
+def _encoded(
+    documents: DataFrame, tokenizer: Tokenizer, common_words: int, finish: Callable[[pa.Array], pa.Array], column: str
+) -> DataFrame:
+    """The documents with ``packed_ids``, and the ``column`` that ``finish`` makes of their id lists."""
+    with passing_scratch(documents.sparkSession) as keep:
+        table = scratch_table(word_table(documents, tokenizer), "words")
+        is_common = _is_common(table, common_words)
+        common = table.where(is_common).select("word", "ids")
+        rare = keep(_rare_ids(documents, common.select("word"), table.where(~is_common)), "rare-words")
+        commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    context = documents.sparkSession.sparkContext
+    words, ids = (context.broadcast(commonest_first[name].combine_chunks()) for name in ("word", "ids"))
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(pc.binary_length(batch["outline"]).to_numpy() // 4, JOINED_AT_ONCE):
+                id_lists = _filled_in(batch["outline"][rows], ids.value, batch["rare"][rows])
+                yield pa.record_batch([batch["row"][rows], finish(id_lists), _packed(id_lists)], names)
+        release_memory()
+
+    outline = over_texts(lambda texts: _outlines(texts, words.value), "binary", _OUTLINE_SLICE_BYTES)
+    outlined = documents.select(_others("text"), *key_columns(), outline.alias("outline")).join(rare, KEY, "left")
+    schema = StructType([outlined.schema["row"], *StructType.fromDDL(f"{column}, packed_ids binary")])
+    names = schema.names
+    encoded = outlined.select("row", "outline", "rare").mapInArrow(fill_in, schema)
+    return unpacked(encoded, **{name: F.col(name) for name in names[1:]}).drop("text")
+
+
 def _words() -> Column:
     """No normalisation or merge reaches across a blank or a line feed. Empty words have no ids."""
     return F.split(F.replace(text_or_empty(), F.lit("\n"), F.lit(" ")), " ")
@@ -158,17 +181,19 @@ def _outlines(texts: pa.Array, common: pa.Array) -> pa.Array:
     return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(words.offsets.to_numpy())], pa.binary())
 
 
-def _filled_in(documents: pa.RecordBatch, common_ids: pa.ListArray) -> pa.RecordBatch:
+def _filled_in(outlines: pa.Array, common_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
     """The ids at every position: those of the common word, or else the next of the document's rare ones."""
-    outlines, rare_ids = documents["outline"], documents["rare"]
     planes = np.hstack([np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines.to_pylist()])
     rows = np.ascontiguousarray(planes.T).view("<i4").ravel() - 1
     rows[rows < 0] = len(common_ids) + np.arange(np.count_nonzero(rows < 0))
     words = pa.concat_arrays([common_ids, rare_ids.flatten().cast(common_ids.type)]).take(rows)
-    ids, offsets = words.flatten(), words.offsets.to_numpy()[offsets_of(pc.binary_length(outlines).to_numpy() // 4)]
-    unsigned = ids.to_numpy().astype("<u4")
-    packed_ids = pa.array([unsigned[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
-    return pa.record_batch({"row": documents["row"], "ids": lists_of(ids, offsets), "packed_ids": packed_ids})
+    first_words = offsets_of(pc.binary_length(outlines).to_numpy() // 4)
+    return lists_of(words.flatten(), words.offsets.to_numpy()[first_words])
+
+
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    unsigned, offsets = id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy()
+    return pa.array([unsigned[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
 
 
 def _joined_pieces(id_lists: pa.ListArray, table: pa.RecordBatch) -> pa.Array:

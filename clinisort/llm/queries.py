@@ -50,11 +50,13 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = production_tokenizer(spark)
-    encoded = bpe.encode(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer)
-    summary = F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256")
-    decoded = bpe.decode(encoded.select("doc_id", *summary, "ids"), tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    documents = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, production_tokenizer(spark)).selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
