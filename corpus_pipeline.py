@@ -50,8 +50,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row with ``packed_ids``, ``n_tokens`` and the ``decoded`` text in the place of its own (null: empty)."""
-    tokenizer = production_tokenizer(spark)
-    return bpe.decode(bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("long")), tokenizer)
+    encoded = bpe.encode_and_decode(docs, production_tokenizer(spark))
+    return encoded.withColumn("n_tokens", F.expr("length(packed_ids) DIV 4"))
 
 
 STAGES = [
