@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from clinisort.sources.scratch import scratch_table
 from tests.llm import brute_force
@@ -46,6 +49,20 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert all(len(row["packed_ids"]) == 4 * row["n_tokens"] == 4 * len(row["decoded"].split()) for row in kept["bpe"])
 
 
+@pytest.mark.parametrize(("name", "copies_of_repeated_row"), [("line_dedup", 2), ("near_duplicates", 1), ("bpe", 2)])
+def test_a_later_stage_keeps_odd_rows_that_reach_it(spark, name, copies_of_repeated_row):
+    docs = documents(spark, odd_documents()).withColumn("n_chars", F.lit(None).cast("long"))
+    found = Counter(row["doc_id"] for row in records(dict(corpus_pipeline.STAGES)[name](spark, docs, "")))
+    assert found == Counter(dict.fromkeys(range(9000, 9007), 1) | {9004: 1 + copies_of_repeated_row, None: 2})
+
+
+def test_the_mix_takes_odd_rows_of_a_null_source_once_or_twice(spark):
+    rows = Counter(odd_documents())
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, odd_documents()), "")
+    found = Counter((row["doc_id"], row["text"]) for row in records(mixed))
+    assert rows <= found <= rows + rows
+
+
 def test_a_run_without_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
