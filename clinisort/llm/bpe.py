@@ -136,7 +136,9 @@ def _encoded(
         release_memory()
 
     outline = over_texts(lambda texts: _outlines(texts, words.value), "binary", _OUTLINE_SLICE_BYTES)
-    outlined = documents.select(_others("text"), *key_columns(), outline.alias("outline")).join(rare, KEY, "left")
+    outlined = documents.select(_others("text"), *key_columns(), outline.alias("outline"))
+    # A broadcast would put both Python steps in one task, which doubles the workers that an executor then keeps.
+    outlined = outlined.join(rare.hint("merge"), KEY, "left")
     schema = StructType([outlined.schema["row"], *StructType.fromDDL(f"{column}, packed_ids binary")])
     names = schema.names
     encoded = outlined.select("row", "outline", "rare").mapInArrow(fill_in, schema)
