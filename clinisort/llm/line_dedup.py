@@ -41,8 +41,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20)
     with passing_scratch(documents.sparkSession) as keep:
         occurrences = _occurrences(documents)
         counted = occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("count"))
-        lines = scratch_table(counted.select(*_line_hashes(), "*"), "lines")
-        variants = _variants(lines.where(F.length("line") >= min_length), max_edits)
+        lines = scratch_table(counted.select(*_line_hashes(), F.length("line").alias("length"), "*"), "lines")
+        variants = _variants(lines.where(F.col("length") >= min_length), max_edits)
         copied = lines.where("count > 1").select(*_LINE, F.col("first").alias("spared")).join(variants, _LINE, "anti")
         repeats = scratch_table(copied.unionByName(variants, allowMissingColumns=True), "repeated-lines")
         going = occurrences.select(*_line_hashes(), "place").join(repeats, _LINE)
@@ -60,27 +60,46 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20)
     )
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> tuple[list[Column], list[Column]]:
-    """The keys under which a line is indexed, and the further ones that it probes to find lines no longer than itself.
+def with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add the index ``keys`` of each ``line`` of a ``length``, and the further ``probes`` that find lines no longer.
 
     If several segments survive the edits, one of them has at most as many edits before it as segments, and likewise
     after it. That limits how far it can have moved: 3 keys and 9 further probes for two edits.
+
+    Finding a code point in UTF-8 means walking there. So each border is walked to once, and all cuts near it are
+    measured from that anchor in a few bytes.
     """
-    segments = max_edits + 1
+    segments, reach = max_edits + 1, 2 * max_edits
+    borders = range(1, segments)
+
+    def border(number: int, shorter_by: int) -> str:
+        return f"int((length - {shorter_by}) * {number}L DIV {segments})"
+
+    def cut(number: int, shorter_by: int, shift: int) -> str:
+        if number not in borders:
+            return "octet_length(line)" if number else "0"
+        steps = f"{border(number, shorter_by)} + {shift} - anchor_{number}"
+        return f"(offset_{number} + octet_length(left(near_{number}, {steps})))"
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        indexed_length = length - shorter_by
-        start, end = (F.floor(indexed_length / segments * at + 1e-3).cast("int") for at in (segment, segment + 1))
-        return F.xxhash64(indexed_length, F.lit(segment), F.substring(line, start + (shift + 1), end - start))
+        start, end = cut(segment, shorter_by, shift), cut(segment + 1, shorter_by, shift)
+        return F.expr(f"xxhash64(length - {shorter_by}, {segment}, substring(bytes, {start} + 1, {end} - {start}))")
 
-    further = [
+    probes = [
         key(shorter_by, segment, shift)
         for shorter_by in range(segments)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, shift) != (0, 0)
     ]
-    return [key(0, segment, 0) for segment in range(segments)], further
+    anchored = (
+        lines.withColumn("bytes", F.col("line").cast("binary"))
+        .withColumns({f"anchor_{n}": F.expr(f"greatest({border(n, 0)} - {reach}, 0)") for n in borders})
+        .withColumns({f"offset_{n}": F.expr(f"octet_length(left(line, anchor_{n}))") for n in borders})
+        .withColumns({f"near_{n}": F.expr(f"string(substring(bytes, offset_{n} + 1, {8 * reach}))") for n in borders})
+    )
+    keys = F.array(*(key(0, segment, 0) for segment in range(segments)))
+    return anchored.select(*lines.columns, keys.alias("keys"), F.array(*probes).cast("array<long>").alias("probes"))
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -115,14 +134,13 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _bucket_members(lines: DataFrame, max_edits: int) -> DataFrame:
     """``key``, ``line_id`` and whether the line is ``indexed`` there, for the keys at which different lines meet."""
-    indexed, further = segment_keys(F.col("line"), F.col("length"), max_edits)
-    lines = lines.select("line_id", "line", F.length("line").alias("length"))
-    index = lines.select("line_id", F.explode(F.array(*indexed)).alias("key"))
+    keyed = with_segment_keys(lines, max_edits)
+    index = keyed.select("line_id", F.explode_outer("keys").alias("key"))
     index = index.groupBy("key").agg(F.when(F.count("*") == 1, F.min("line_id")).alias("alone"))
-    probes = lines.select("line_id", F.posexplode(F.array(*indexed, *further)).alias("probe", "key"))
-    probes = probes.select("key", "line_id", (F.col("probe") < len(indexed)).alias("indexed"))
+    probes = keyed.select("line_id", F.posexplode(F.concat("keys", "probes")).alias("probe", "key"))
+    probes = probes.select("key", "line_id", (F.col("probe") <= max_edits).alias("indexed"))
     hits = probes.join(scratch_table(index, "segments"), "key").where(~F.col("line_id").eqNullSafe(F.col("alone")))
-    both = F.array(F.struct("line_id", "indexed"), F.struct(F.col("alone").alias("line_id"), F.lit(True).alias("indexed")))
+    both = F.expr("array(struct(line_id, indexed), struct(alone AS line_id, true AS indexed))")
     return scratch_table(hits.select("key", F.inline(both)).where("line_id IS NOT NULL").distinct(), "segment-hits")
 
 
