@@ -2,13 +2,15 @@
 
 Writing gives ``.warc.gz`` files and a Parquet index with each record's file, offset, length, URL and digest. Reading
 starts from any selection of index rows: their byte ranges are sorted, near ones are merged into one request, and
-nothing else of the archives is touched.
+nothing else of the archives is touched. Archives that a crawler wrote get the same index from one pass over them.
 """
 
 import hashlib
+import io
+import math
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinisort.llm.documents import text_or_empty
-from clinisort.llm.warc_format import RESPONSE, REVISIT, decode_record, encode_record, payload_digest
-from clinisort.operators.sizing import lookup_join, task_slots
+from clinisort.llm.warc_format import (
+    RESPONSE,
+    REVISIT,
+    decode_record,
+    encode_record,
+    gzip_members,
+    parse_record,
+    payload_digest,
+)
+from clinisort.operators.sizing import TASK_BYTES, lookup_join, task_slots
 from clinisort.sources.files import child, open_file, qualify, write_bytes
+from clinisort.sources.objects import each_row, matching, path_objects
 from clinisort.sources.scratch import scratch_table
 
 # An archive is closed once it has this many bytes. A task holds one in memory.
@@ -28,6 +39,7 @@ STRETCH_BYTES = 4 * 2**20
 # A gap up to this size is read along with its neighbours, which is cheaper than another request.
 MAX_GAP_BYTES = 64 * 2**10
 _BATCH_BYTES = 16 * 2**20
+_BATCH_ENTRIES = 10_000
 
 _DESCRIPTION = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_digest": pa.string()}
 _INDEX = pa.schema({**_DESCRIPTION, "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()})
@@ -75,6 +87,30 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index rows for the responses and revisits in all ``.warc.gz`` files below a folder, whoever wrote them.
+
+    Each record must be a gzip member of its own. A task streams through an archive and holds one record at a time.
+    ``page_id`` is null where a record names none, no archives give no rows, and a damaged one fails the job.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for file in each_row(batches) for entry in _entries(file["uri"], file["object_key"]))
+        while some := list(islice(entries, _BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+    files = matching(path_objects(spark, folder), suffix=".warc.gz")
+    count, size = files.selectExpr("count(1)", "coalesce(sum(size_bytes), 0)").first()
+    tasks = max(task_slots(spark), min(count, math.ceil(size / TASK_BYTES)))
+    return files.repartition(tasks).mapInArrow(scan, from_arrow_schema(_INDEX))
+
+
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ``scan_archives`` as the folder's index and return it. A folder that has an index already is an error."""
+    scan_archives(spark, folder).write.parquet(f"{qualify(spark, folder)}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record. Filter or join it to choose what ``read_records`` fetches."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{qualify(spark, folder)}/index")
@@ -109,11 +145,14 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of the selected index rows. Each payload is fetched once, from its response."""
+    """``page_id``, ``url`` and ``html`` of the selected index rows. Each payload is fetched once, from its response.
+
+    A revisit whose response lies in another collection has a null ``html``.
+    """
     responses = read_index(selected.sparkSession, folder).where(F.col("record_type") == RESPONSE)
     needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest", "semi")
     payloads = read_records(needed.dropDuplicates(["payload_digest"]), folder).select("payload_digest", "payload")
-    pages = selected.select("page_id", "url", "payload_digest").join(payloads.hint("merge"), "payload_digest")
+    pages = selected.select("page_id", "url", "payload_digest").join(payloads.hint("merge"), "payload_digest", "left")
     return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
@@ -130,6 +169,18 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int, l
     return requests
 
 
+def _entries(uri: str, archive: str) -> Iterator[dict]:
+    with io.BufferedReader(open_file(uri), STRETCH_BYTES) as stream:
+        try:
+            for offset, length, content in gzip_members(stream):
+                record = parse_record(content)
+                if record["record_type"] in (RESPONSE, REVISIT):
+                    place = {"archive": archive, "offset": offset, "length": length}
+                    yield {name: record[name] for name in _DESCRIPTION} | place
+        except ValueError as error:
+            raise ValueError(f"Cannot index {archive}: {error}") from error
+
+
 def _fetch(uri: str, ranges: list[tuple[int, int]]) -> Iterator[bytes]:
     with open_file(uri) as archive:
         for start, end, covered in coalesce_ranges(ranges):

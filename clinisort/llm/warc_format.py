@@ -1,10 +1,12 @@
-"""The bytes of one WARC 1.1 record, as a gzip member of its own so that it can be read by offset and length."""
+"""The bytes of one WARC record, as a gzip member of its own so that it can be read by offset and length."""
 
 import base64
 import hashlib
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -14,6 +16,9 @@ NO_URL = "about:invalid"
 _GZIP = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNK_START = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,12})(?:[; ][^\r\n]*)?\r\n")
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_READ_BYTES = 64 * 2**10
 
 
 def payload_digest(payload: bytes) -> str:
@@ -52,36 +57,96 @@ def encode_record(page: dict, payload: bytes, digest: str, original: dict | None
 
 
 def decode_record(member: bytes) -> dict:
-    """What ``encode_record`` wrote. A record that is cut off or doesn't match its digest raises ``ValueError``."""
+    """One gzip member as a record. One that is cut off or doesn't match its digest raises ``ValueError``."""
     try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
+        return parse_record(zlib.decompress(member, _GZIP))
     except zlib.error as error:
         raise ValueError(f"The bytes are not a whole WARC record: {error}") from error
+
+
+def parse_record(content: bytes) -> dict:
+    """An inflated WARC 1.0 or 1.1 record of any writer. Only a response has a ``payload``.
+
+    That is the HTTP body with its chunks joined; a content encoding stays. The digest is the stated one without the
+    label ``sha1:``, by which revisits find their response, or else ``payload_digest``.
+    """
+    head, _, rest = content.partition(_BLANK_LINE)
     fields = _fields(head)
-    http_head, _, payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)
-    is_response, digest = fields["warc-type"] == RESPONSE, fields["warc-payload-digest"].removeprefix("sha1:")
-    if is_response and payload_digest(payload) != digest:
-        raise ValueError(f"The payload of {fields['warc-record-id']} doesn't match its digest")
+    length = _integer(fields.get("content-length"))
+    if not head.startswith(b"WARC/") or length is None or len(rest) < length or rest[length:].strip():
+        raise ValueError("A gzip member must hold exactly one whole WARC record")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_head, _, body = rest[:length].partition(_BLANK_LINE) if is_http else (b"", b"", rest[:length])
+    http, digest = _fields(http_head), fields.get("warc-payload-digest")
+    payload, size = None, _integer(http.get("content-length"))
+    if fields.get("warc-type") == RESPONSE:
+        payload = _joined_chunks(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
+        # Writers disagree on whether the chunks' framing is part of what is digested.
+        if digest and not (_matches(digest, payload) or _matches(digest, body)):
+            raise ValueError(f"The payload of {fields.get('warc-record-id')} doesn't match its digest")
+        digest, size = digest or payload_digest(payload), len(payload)
+    url = fields.get("warc-target-uri", NO_URL)
+    if head.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
     return {
         "page_id": _integer(fields.get("page-id")),
-        "url": None if fields["warc-target-uri"] == NO_URL else fields["warc-target-uri"],
-        "record_type": fields["warc-type"],
-        "payload_bytes": int(_fields(http_head)["content-length"]),
-        "payload_digest": digest,
+        "url": None if url == NO_URL else url,
+        "record_type": fields.get("warc-type"),
+        "payload_bytes": size,
+        "payload_digest": digest and digest.removeprefix("sha1:"),
         "refers_to": _integer(fields.get("refers-to-page-id")),
-        "payload": payload if is_response else None,
+        "payload": payload,
     }
 
 
+def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, stored length and inflated bytes of one member after another. Damage raises ``ValueError``."""
+    offset, unused = 0, b""
+    while unused := unused or stream.read(_READ_BYTES):
+        inflater, length, inflated = zlib.decompressobj(_GZIP), 0, []
+        while not inflater.eof:
+            if not (piece := unused or stream.read(_READ_BYTES)):
+                raise ValueError(f"The record at byte {offset} is cut off")
+            try:
+                inflated.append(inflater.decompress(piece))
+            except zlib.error as error:
+                raise ValueError(f"The record at byte {offset} is damaged: {error}") from error
+            unused = inflater.unused_data
+            length += len(piece) - len(unused)
+        yield offset, length, b"".join(inflated)
+        offset += length
+
+
+def _matches(labelled_digest: str, payload: bytes) -> bool:
+    """Whether ``algorithm:value``, in base 32 or 16, fits. That of an unknown algorithm is taken on trust."""
+    label, _, value = labelled_digest.lower().partition(":")
+    algorithm = label.replace("-", "")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return True
+    actual = hashlib.new(algorithm, payload).digest()
+    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that isn't a whole series of chunks stays as it is: some crawlers join them but keep the header."""
+    chunks, position = [], 0
+    while start := _CHUNK_START.match(body, position):
+        if not (size := int(start[1], 16)):
+            return b"".join(chunks)
+        position = start.end() + size
+        chunks.append(body[start.end() : position])
+    return body
+
+
 def _record_id(page: dict, digest: str) -> str:
     name = f"{page['page_id']} {target_uri(page['url'])} {digest}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" \t") for name, _, value in lines}
 
 
 def _integer(text: str | None) -> int | None:
-    return None if text is None else int(text)
+    return int(text) if text and text.removeprefix("-").isdecimal() else None

@@ -3,14 +3,17 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 import re
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from clinisort.llm import queries, warc
-from clinisort.llm.warc_format import decode_record, encode_record
+from clinisort.llm.warc_format import decode_record, encode_record, gzip_members
 from tests.comparison import rows_of, run_sql
 from tests.llm.corpora import with_clashing_columns
 
@@ -105,5 +108,67 @@ def test_damage_is_noticed_and_urls_cannot_add_headers():
             decode_record(damaged)
 
 
+def test_a_scan_gives_the_index_that_was_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2_000)
+    written = Counter(rows_of(write(spark, tmp_path)))
+    assert Counter(rows_of(warc.scan_archives(spark, str(tmp_path)))) == written
+
+
+def crawled(kind: str, url: str, block: bytes, digest: str = "", content_type: str = "application/http") -> bytes:
+    """A made-up record as crawlers write them: version 1.0, a bracketed URL and no page id."""
+    fields = [f"WARC-Type: {kind}", f"WARC-Target-URI: <{url}>", f"content-type: {content_type}"]
+    fields += [f"WARC-Payload-Digest: {digest}"] if digest else []
+    head = "\r\n".join(["WARC/1.0", *fields, f"Content-Length: {len(block)}"])
+    return gzip.compress(b"\r\n\r\n".join([head.encode(), block, b""]))
+
+
+def test_a_crawlers_archives_are_indexed_and_read(spark, tmp_path):
+    head, sha256 = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n", f"sha256:{hashlib.sha256(b'<p>a</p>').hexdigest()}"
+    chunked = head + b"Transfer-Encoding: chunked\r\n\r\n"
+    records = [
+        crawled("warcinfo", "", b"software: none", content_type="application/warc-fields"),
+        crawled("request", "http://a/", b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", "http://a/", chunked + b"3\r\n<p>\r\n5;last\r\na</p>\r\n0\r\n\r\n", sha256),
+        crawled("response", "http://b/", chunked + b"<p>joined already</p>"),
+        crawled("response", "dns:b", b"b. IN A\r\n\r\n192.0.2.1", content_type="text/dns"),
+        crawled("revisit", "http://c/", b"", sha256),
+        crawled("revisit", "http://d/", head + b"\r\n", f"sha1:{warc.payload_digest(b'elsewhere')}"),
+    ]
+    (tmp_path / "segment").mkdir()
+    (tmp_path / "segment" / "first.warc.gz").write_bytes(b"".join(records[:4]))
+    (tmp_path / "second.warc.gz").write_bytes(b"".join(records[4:]))
+    (tmp_path / "empty.warc.gz").touch()
+    pages = warc.read_pages(warc.index_archives(spark, str(tmp_path)), str(tmp_path))
+    assert rows_of(pages, "url", "html") == [
+        ("dns:b", "b. IN A\r\n\r\n192.0.2.1"),
+        ("http://a/", "<p>a</p>"),
+        ("http://b/", "<p>joined already</p>"),
+        ("http://c/", "<p>a</p>"),
+        ("http://d/", None),
+    ]
+
+
+def test_members_are_found_wherever_reads_end():
+    contents = [random.Random(size).randbytes(size) for size in (2**16 - 23, 0, 5, 200_000, 1)]
+    members = [gzip.compress(content, 0) for content in contents]
+    archive = b"".join(members)
+    found = [(archive[at : at + length], content) for at, length, content in gzip_members(io.BytesIO(archive))]
+    assert found == list(zip(members, contents))
+    for damaged in (archive[:-1], archive + b"not gzip"):
+        with pytest.raises(ValueError, match="at byte"):
+            list(gzip_members(io.BytesIO(damaged)))
+
+
+def test_an_archive_that_was_compressed_as_a_whole_is_refused_by_name(spark, tmp_path):
+    record = gzip.decompress(crawled("response", "http://a/", b"HTTP/1.1 200 OK\r\n\r\na"))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(record * 2))
+    with pytest.raises(PythonException, match="Cannot index solid.warc.gz"):
+        warc.scan_archives(spark, str(tmp_path)).count()
+
+
+def test_no_archives(spark, tmp_path):
+    assert warc.index_archives(spark, str(tmp_path)).isEmpty()
+
+
 def test_no_pages(spark, tmp_path):
     assert warc.read_records(write(spark, tmp_path, []), str(tmp_path)).isEmpty()
