@@ -1,5 +1,6 @@
 """Gap-free positions and ids without sending all rows through one task."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -24,15 +25,21 @@ def with_serial_id(
 ) -> DataFrame:
     """Number the rows from ``after + 1`` by the ``major`` columns, then by ``key``.
 
-    ``key`` is an integer that no two rows with equal ``major`` values share. Made for wide rows: they are
-    shuffled once, evenly however the keys are distributed. A large table whose ``key`` has no gaps stays put.
+    ``key`` is an integer that no two rows with equal ``major`` values share. Made for wide rows, which stay
+    where they are if the key has no gaps, or if a bitmap of the keys is small enough to broadcast: a row's number is
+    then a count of bits. Otherwise they are shuffled once, evenly however the keys are distributed.
     """
     if not major:
         count, lowest, highest = rows.selectExpr("count(1)", f"min({key})", f"max({key})").first()
         if not count or highest - lowest + 1 == count:
             return spread(rows, key).withColumn(name, F.expr(f"{key} - ({lowest or 0}L) + ({after + 1}L)"))
-    bucketed = rows.withColumn("_bucket", F.shiftright(key, BUCKET_BITS))
-    return number_by_bucket(bucketed, [*major, "_bucket"], key, name, after).drop("_bucket")
+    bucket, bucketed = [*major, "_bucket"], rows.withColumn("_bucket", F.shiftright(key, BUCKET_BITS))
+    bitmaps = collect_if_small(_key_bitmaps(bucketed, bucket, key))
+    if bitmaps is None or not pc.all(bitmaps["_is_unique"], min_count=0).as_py():
+        return number_by_bucket(bucketed, bucket, key, name, after).drop("_bucket")
+    offsets = _broadcast_offsets(rows.sparkSession, bitmaps.drop_columns("_is_unique"), bucket)
+    number = F.expr(f"_offset + ({after}L) + {_bits_up_to(key)}")
+    return spread(bucketed, key).join(offsets, bucket).withColumn(name, number).drop("_bucket", "_offset", "_bitmap")
 
 
 def number_by_bucket(rows: DataFrame, bucket: list[str], order: str, name: str, after: int = 0) -> DataFrame:
@@ -47,6 +54,27 @@ def number_by_bucket(rows: DataFrame, bucket: list[str], order: str, name: str,
     return rows.join(offsets, bucket).withColumn(name, F.expr(f"_offset + ({after}L) + {rank}")).drop("_offset")
 
 
+def _bit_place(key: str) -> tuple[range, str, str]:
+    """The 64-bit words of a bucket's bitmap, and the word and the bit in it that stand for ``key``."""
+    place = f"int({key} & {2**BUCKET_BITS - 1})"
+    return range(math.ceil(2**BUCKET_BITS / 64)), f"shiftright({place}, 6)", f"({place} & 63)"
+
+
+def _key_bitmaps(rows: DataFrame, bucket: list[str], key: str) -> DataFrame:
+    """Per bucket its ``_size``, the ``_bitmap`` of its keys, and whether each row has a bit of its own."""
+    words, word, bit = _bit_place(key)
+    bitmap = ", ".join(f"bit_or(IF({word} = {at}, shiftleft(1L, {bit}), 0L))" for at in words)
+    bitmaps = rows.groupBy(bucket).agg(F.expr("count(1) AS _size"), F.expr(f"array({bitmap}) AS _bitmap"))
+    return bitmaps.selectExpr("*", "_size = aggregate(_bitmap, 0, (n, word) -> n + bit_count(word)) AS _is_unique")
+
+
+def _bits_up_to(key: str) -> str:
+    """How many of the keys in ``_bitmap`` are at most ``key``."""
+    words, word, bit = _bit_place(key)
+    earlier = [f"IF({word} > {at}, bit_count(_bitmap[{at}]), 0)" for at in words[:-1]]
+    return " + ".join([*earlier, f"bit_count(shiftleft(_bitmap[{word}], 63 - {bit}))"])
+
+
 def _with_offset(rows: DataFrame, order: Sequence[str | Column], size: str) -> DataFrame:
     """Add ``_offset``, the total ``size`` of all earlier rows.
 
@@ -65,4 +93,4 @@ def _with_offset(rows: DataFrame, order: Sequence[str | Column], size: str) -> D
 def _broadcast_offsets(spark: SparkSession, sizes: pa.Table, keys: list[str]) -> DataFrame:
     ordered = sizes.sort_by([(key, "ascending") for key in keys])
     offsets = pc.subtract(pc.cumulative_sum(ordered["_size"]), ordered["_size"])
-    return F.broadcast(spark.createDataFrame(ordered.select(keys).append_column("_offset", offsets)))
+    return F.broadcast(spark.createDataFrame(ordered.drop_columns("_size").append_column("_offset", offsets)))

@@ -6,13 +6,16 @@ import uuid
 import pytest
 
 from clinisort.cli import REPORTS
+from clinisort.jobs.loading import add_records
 from clinisort.jobs.scoring import _scored
 from clinisort.models.files import load_model
 from clinisort.operators import sizing
 from clinisort.operators.lineage import with_truth
 from clinisort.operators.numbering import with_serial_id
+from clinisort.operators.validation import check_records
 from clinisort.plans import corpus, dashboard, features, monitoring
 from clinisort.sources.scratch import shared_folder
+from tests.comparison import rows_of
 from tests.sessions import configured
 
 
@@ -107,6 +110,33 @@ def test_numbering_and_scoring_a_table_without_gaps_moves_nothing(spark, awkward
     assert shuffles(plan) == 0 and plan.count("ArrowEvalPython") == 1
 
 
+def test_numbering_by_keys_with_gaps_moves_nothing(spark, plan_of):
+    keys = sorted({-(2**63), 2**63 - 1, *range(-1100, -900), *range(-5, 3000, 7), 62, 63, 64, 1023, 1024, 2**40})
+    rows = [(part, key) for part in ("a", "z", "é") for key in keys]
+    descending = spark.createDataFrame(rows[::-1], "part string, key long")
+    numbered = with_serial_id(descending, "key", major=["part"], after=9)
+    assert shuffles(plan_of(numbered)) == 0
+    assert rows_of(numbered, "id", "part", "key") == [(number, *row) for number, row in enumerate(rows, 10)]
+
+
+def test_a_key_that_repeats_after_all_still_gets_distinct_numbers(spark):
+    numbered = with_serial_id(spark.createDataFrame([(3,), (3,), (70,), (5000,)], "key long"), "key")
+    assert rows_of(numbered, "id", "key") == [(1, 3), (2, 3), (3, 70), (4, 5000)]
+
+
+def test_a_load_shuffles_counts_and_not_records(spark, warehouse):
+    delivered = spark.range(0, 90_000, 3, 4).selectExpr(
+        *(f"concat(id % 2, '.csv') AS {name}" for name in ("source_file", "object_key", "part")),
+        *(f"string(NULL) AS {name}" for name in ("fault", "detail")),
+        "id AS row_id",
+        "IF(id % 10 = 0, NULL, 'gland') AS medical_abstract",
+        "'0' AS condition_label",
+        "timestamp(0) AS arrived_at",
+    )
+    assert 0 < shuffled_rows(spark, lambda: add_records(warehouse, check_records(delivered, ["NA"]))) < 1_000
+    assert rows_of(warehouse.read("raw_records"), "id") == [(number,) for number in range(1, 27_001)]
+
+
 def test_each_task_keeps_only_its_best_errors_before_the_shuffle_by_class(spark, awkward, plan_of, nothing_is_small):
     assert re.search("WindowGroupLimit .*Partial", plan_of(monitoring.confident_errors(spark, awkward)))
 
