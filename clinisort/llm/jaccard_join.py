@@ -11,7 +11,8 @@ to verify, so each set picks the ``m`` that its shingles' frequencies make cheap
 4. Each prefix shingle belongs to the cell of the first set that has it in its prefix. A set travels once to each
    of its cells, which are far fewer than its prefix shingles, and a large cell is cut into tiles of bounded size.
 5. A tile counts prefix matches and verifies the candidates whose first common shingle is its own, so each pair is
-   verified once. It hands on link counts and a spanning forest, never the pairs.
+   verified once, and only where its sets deviate from the tile's majority. It hands on link counts and a spanning
+   forest, never the pairs.
 
 Lookup sides are stored before they are joined, so that adaptive execution can split the partition of a hot key.
 """
@@ -198,6 +199,22 @@ def _join_tile(sets: pa.Table, least: Fraction) -> pa.Table:
     return pa.table({"node": sets["node"], "root": sets["node"].take(roots), "links": links}).filter(links > 0)
 
 
+def _deviations(shingles: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Set by set, the shingles that it has and most sets lack, or lacks and most have; and how many those are.
+
+    Near copies have only a few, and all sets together never have more than they have shingles.
+    """
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    is_usual = 2 * np.bincount(shingles) > len(lengths)
+    usual, agrees = np.flatnonzero(is_usual).astype(shingles.dtype), is_usual[shingles]
+    lacks = np.ones((len(lengths), len(usual)), bool)
+    lacks[owners[agrees], np.searchsorted(usual, shingles[agrees])] = False
+    lacking, lacked = np.nonzero(lacks)
+    deviating = np.concatenate([owners[~agrees], lacking])
+    deviations = np.concatenate([shingles[~agrees], usual[lacked]])
+    return deviations[np.argsort(deviating, kind="stable")], np.bincount(deviating, minlength=len(lengths))
+
+
 class _Tile:
     """An index of one block's longest prefixes, probed by the other block. An entry's level is the least m using it."""
 
@@ -210,6 +227,8 @@ class _Tile:
         self.shingles, self.lengths = encoded.indices.to_numpy(), lists.value_lengths().to_numpy()
         self.offsets = offsets_of(self.lengths)
         self.marks = np.zeros(len(encoded.dictionary), np.int32)
+        self.deviations, self.deviation_counts = _deviations(self.shingles, self.lengths)
+        self.deviation_starts = offsets_of(self.deviation_counts)
 
         longest = np.minimum(self.prefixes + self.matches.max() - 1, self.lengths) * self.indexed
         entries, owners = ranges(self.offsets[:-1], longest), np.repeat(np.arange(sets.num_rows), longest)
@@ -224,7 +243,7 @@ class _Tile:
             shingles = self.shingles[self.offsets[own] : self.offsets[own + 1]]
             candidates = self._candidates(own, shingles[: self.prefixes[own] + self.matches[own] - 1])
             if len(candidates):
-                common = self._overlaps(shingles, candidates)
+                common = self._overlaps(own, candidates)
                 yield own, candidates[self._reaches(common, self.sizes[own] + self.sizes[candidates] - common)]
 
     def _candidates(self, own: int, prefix: np.ndarray) -> np.ndarray:
@@ -240,12 +259,15 @@ class _Tile:
         wanted &= self._reaches(np.minimum(self.sizes, self.sizes[own]), np.maximum(self.sizes, self.sizes[own]))
         return np.flatnonzero(wanted[:own] if self.indexed[own] else wanted)
 
-    def _overlaps(self, shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
-        self.marks[shingles] = 1
-        theirs = self.shingles[ranges(self.offsets[others], self.lengths[others])]
-        common = run_sums(self.marks[theirs], offsets_of(self.lengths[others]))
-        self.marks[shingles] = 0
-        return common.astype(np.int64)
+    def _overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Two sets differ in exactly the shingles in which just one of them deviates from the majority."""
+        starts, counts = self.deviation_starts, self.deviation_counts
+        mine = self.deviations[starts[own] : starts[own + 1]]
+        self.marks[mine] = 1
+        theirs = self.deviations[ranges(starts[others], counts[others])]
+        differing = counts[own] + counts[others] - 2 * run_sums(self.marks[theirs], offsets_of(counts[others]))
+        self.marks[mine] = 0
+        return (self.lengths[own] + self.lengths[others] - differing) // 2
 
     def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part * self.least.denominator >= whole * self.least.numerator
