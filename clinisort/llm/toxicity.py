@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clinisort.llm.abuse_grammar import INSULT, VIOLENCE, WORD, Machine, abuse_machine
 from clinisort.llm.abuse_words import WORD_CLASSES
-from clinisort.llm.arrays import over_texts
+from clinisort.llm.arrays import offsets_of, over_texts, run_sums
 from clinisort.llm.documents import KEY, key_columns, packed, unpacked
+from clinisort.llm.jaccard_join import link_documents
 from clinisort.operators.sizing import broadcast_if_small
 from clinisort.sources.scratch import passing_scratch, scratch_table
 
@@ -27,8 +28,8 @@ ANY_ENDING = "*"
 STEM_LENGTHS = range(3, 10)
 # A term is learned if this share of its uses is in toxic documents, and chance explains that with odds below exp(-x).
 MIN_PRECISION, MIN_EVIDENCE = 0.7, 11.0
-# The terms with the most evidence, among which the lexicon is chosen.
-CANDIDATE_TERMS = 2_000
+# The application holds this many candidate terms at a time. The lexicon does not depend on it.
+PAGE_TERMS = 500
 
 # Several forms of a stem in one document count as evidence, up to this many. One document alone is never enough.
 _COUNTED_FORMS = 5
@@ -73,17 +74,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 30_
     """Adapt the model to at most ``sample_rows`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null ids, labels and texts teach nothing, and a document with both labels
-    is toxic. Unless both classes occur, the result is the built-in model.
+    is toxic. Near copies with the same label count as one document, which has the words of them all. Unless both
+    classes occur, the result is the built-in model.
     """
     with passing_scratch(documents.sparkSession):
         sample = scratch_table(_sample(documents, labels, sample_rows), "labelled-sample")
         if sample.select("toxic").distinct().count() < 2:
             return ToxicityModel()
+        groups = link_documents(sample.selectExpr("id AS doc_id", "text"))
+        sample = sample.join(F.broadcast(groups.selectExpr("doc_id AS id", "component_id AS group")), "id")
         model = ToxicityModel(_learn_insults(sample))
-        scored = sample.select("toxic", _matches(sample, model).alias("found"))
-        table = scored.select(F.col("toxic").cast("double"), *_features(F.col("found"))).toArrow()
-    toxic, *features = (column.to_numpy() for column in table.columns)
-    return replace(model, coefficients=_calibrate(np.column_stack(features), toxic, np.array(model.coefficients)))
+        scored = sample.select("group", "toxic", _matches(sample, model).alias("found"))
+        table = scored.select("group", F.col("toxic").cast("long"), *_features(F.col("found"))).toArrow()
+    group, toxic, *features = (column.to_numpy() for column in table.columns)
+    _, document, copies = np.unique(np.column_stack([group, toxic]), axis=0, return_inverse=True, return_counts=True)
+    coefficients = _calibrate(np.column_stack(features), toxic, 1 / copies[document], np.array(model.coefficients))
+    return replace(model, coefficients=coefficients)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,58 +152,93 @@ def _terms(word: Column) -> Column:
 
 
 def _learn_insults(sample: DataFrame) -> dict[str, float]:
-    """Spark counts every term of the sample; only the candidates' occurrences reach the application."""
+    """Spark counts every term of the sample; its candidates reach the application a page at a time."""
     grammar_words = [word for word, word_class in WORD_CLASSES.items() if word_class != INSULT]
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    uses = sample.select("id", "toxic", F.explode(distinct_words).alias("word"))
-    uses = uses.where(~F.col("word").isin(grammar_words))
+    uses = sample.select("group", "toxic", F.explode(distinct_words).alias("word"))
+    uses = scratch_table(uses.where(~F.col("word").isin(grammar_words)).distinct(), "word-uses")
     words = uses.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("uses"))
     words = scratch_table(words, "word-labels")
     base_rate = words.agg((F.sum("hits") + 1) / (F.sum("uses") + 2)).first()[0] or 0.5
 
-    forms = words.withColumn("term", F.explode(_terms(F.col("word"))))
-    terms = forms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
-    precise = terms.where(F.col("hits") >= MIN_PRECISION * F.col("uses")).orderBy(F.desc("hits"), "term")
-    candidates = precise.limit(CANDIDATE_TERMS).union(terms.where(F.col("term").isin(*WORD_CLASSES)))
-    forms = scratch_table(forms.join(F.broadcast(candidates), "term", "semi").select("word", "term"), "candidate-forms")
-    found = uses.join(broadcast_if_small(forms), "word").groupBy("term", "id", "toxic").count()
-    return _cover(found.toArrow().sort_by([("term", "descending"), ("id", "ascending")]), base_rate)
-
+    candidates = scratch_table(_candidates(uses, words), "candidate-terms")
+    cover = _Cover(np.unique(sample.where("toxic").select("group").toArrow()["group"].to_numpy()), base_rate)
+    for built_in in candidates.where(F.col("term").isin(*WORD_CLASSES)).toArrow().sort_by("term").to_pylist():
+        cover.pick(built_in)
+    while True:
+        page = cover.best_open(candidates)
+        cover.pick_from(page)
+        if page.num_rows < PAGE_TERMS:
+            return _built_in_insults() | cover.picked
 
-def _cover(found: pa.Table, base_rate: float) -> dict[str, float]:
-    """Pick terms greedily by their evidence in toxic documents that earlier picks don't explain.
 
-    That keeps out the harmless words of a toxic text that was copied many times. Of two stems with equal evidence the
-    longer one comes first, and rules out the other.
+def _candidates(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """Every built-in or precise ``term`` with its ``strength``, its ``misses`` and its ``hits`` per toxic document."""
+    is_built_in = F.col("term").isin(*WORD_CLASSES)
+    forms = words.withColumn("term", F.explode(_terms(F.col("word"))))
+    terms = forms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
+    precise = terms.where(is_built_in | ((F.col("hits") > 1) & (F.col("hits") >= MIN_PRECISION * F.col("uses"))))
+    forms = scratch_table(forms.join(precise, "term", "semi").select("word", "term"), "candidate-forms")
+    found = uses.join(broadcast_if_small(forms), "word").groupBy("term", "group", "toxic")
+    found = found.agg(F.least(F.count("*"), F.lit(_COUNTED_FORMS)).alias("forms"))
+    counted = found.groupBy("term").agg(
+        F.expr("(sum(IF(toxic, forms, 0)) + 1) / (sum(forms) + 1) AS strength"),
+        F.expr("sum(IF(toxic, 0, forms)) AS misses"),
+        F.sort_array(F.collect_list(F.when(F.col("toxic"), F.struct("group", "forms")))).alias("hits"),
+    )
+    return counted.where(is_built_in | ((F.size("hits") > 1) & (F.col("strength") >= MIN_PRECISION)))
+
+
+class _Cover:
+    """Picks terms greedily by their evidence in toxic documents that earlier picks don't explain.
+
+    That keeps out the harmless words of a passage that toxic texts share. Of two stems with equal evidence the longer
+    one comes first, and rules out the other.
     """
-    encoded = found["term"].combine_chunks().dictionary_encode()
-    names, term = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    toxic, forms = found["toxic"].to_numpy(), np.minimum(found["count"].to_numpy(), _COUNTED_FORMS)
-    document = np.unique(found["id"].to_numpy(), return_inverse=True)[1]
-
-    def per_term(values: np.ndarray) -> np.ndarray:
-        return np.bincount(term, values, len(names))
-
-    strengths = (per_term(forms * toxic) + 1) / (per_term(forms) + 1)
-    misses = per_term(forms * ~toxic)
-    insults, worth = _built_in_insults(), np.ones(len(term))
-    is_open = (strengths >= MIN_PRECISION) & (per_term(toxic) > 1)
-
-    def pick(at: int) -> None:
-        insults[names[at]] = float(strengths[at])
-        worth[document[term == at]] *= _EXPLAINED ** strengths[at]
-        is_open[[_overlap(names[at], other) for other in names]] = False
-
-    for at in [at for at, name in enumerate(names) if name in insults]:
-        pick(at)
-    while is_open.any():
-        hits = per_term(forms * toxic * worth[document])
-        rate = np.clip(hits / np.maximum(hits + misses, 1e-9), base_rate, 1 - 1e-9)
-        evidence = is_open * (hits * np.log(rate / base_rate) + misses * np.log((1 - rate) / (1 - base_rate)))
-        if evidence.max() < MIN_EVIDENCE:
-            break
-        pick(int(evidence.argmax()))
-    return insults
+
+    def __init__(self, toxic_groups: np.ndarray, base_rate: float):
+        self.groups, self.base_rate, self.worth = toxic_groups, base_rate, np.ones(len(toxic_groups))
+        self.picked: dict[str, float] = {}
+
+    def pick(self, candidate: dict) -> None:
+        self.picked[candidate["term"]] = candidate["strength"]
+        explained = np.searchsorted(self.groups, [hit["group"] for hit in candidate["hits"]])
+        self.worth[explained] *= _EXPLAINED ** candidate["strength"]
+
+    def best_open(self, candidates: DataFrame) -> pa.Table:
+        """Spark weighs all candidates anew. The page has the best of those that can still be picked, best first."""
+
+        @F.arrow_udf("double")
+        def open_evidence(terms: pa.Array, hits: pa.Array, misses: pa.Array) -> pa.Array:
+            is_open = [not any(_overlap(term, other) for other in self.picked) for term in terms.to_pylist()]
+            return pa.array(self._evidence(hits, misses) * is_open)
+
+        weighed = candidates.withColumn("evidence", open_evidence.asNondeterministic()("term", "hits", "misses"))
+        ranked = weighed.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), F.desc("term"))
+        return ranked.limit(PAGE_TERMS).toArrow()
+
+    def pick_from(self, page: pa.Table) -> None:
+        """Pick for as long as the page's best term is the best of all.
+
+        Picks only ever lower evidence, so no term beyond a full page can beat what its last one had when it came.
+        """
+        if not page.num_rows:
+            return
+        names, evidence = page["term"].to_pylist(), page["evidence"].to_numpy()
+        hits, misses = page["hits"].combine_chunks(), page["misses"].combine_chunks()
+        bound = (evidence[-1], names[-1]) if page.num_rows == PAGE_TERMS else (MIN_EVIDENCE, "")
+        is_open = np.ones(page.num_rows, bool)
+        while (best := max(zip(evidence, names))) >= bound:
+            self.pick(*page.slice(names.index(best[1]), 1).to_pylist())
+            is_open[[_overlap(best[1], other) for other in names]] = False
+            evidence = self._evidence(hits, misses) * is_open
+
+    def _evidence(self, hit_lists: pa.Array, miss_counts: pa.Array) -> np.ndarray:
+        group, forms = (column.to_numpy() for column in hit_lists.flatten().flatten())
+        discounted = forms * self.worth[np.searchsorted(self.groups, group)]
+        hits, misses = run_sums(discounted, offsets_of(hit_lists.value_lengths().to_numpy())), miss_counts.to_numpy()
+        rate = np.clip(hits / np.maximum(hits + misses, 1e-9), self.base_rate, 1 - 1e-9)
+        return hits * np.log(rate / self.base_rate) + misses * np.log((1 - rate) / (1 - self.base_rate))
 
 
 def _overlap(one: str, other: str) -> bool:
@@ -205,14 +246,16 @@ def _overlap(one: str, other: str) -> bool:
     return one == other or any(a.endswith(ANY_ENDING) and b.startswith(a[:-1]) for a, b in ((one, other), (other, one)))
 
 
-def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray, pull: float = 0.2) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, pulled to the prior. More abuse never lowers a score."""
-    order = np.lexsort([toxic, *features.T])
-    features, toxic, coefficients = features[order], toxic[order], prior.copy()
+def _calibrate(
+    features: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior: np.ndarray, pull: float = 0.2
+) -> tuple[float, ...]:
+    """Weighted logistic regression by damped Newton steps, pulled to the prior. More abuse never lowers a score."""
+    order = np.lexsort([weights, toxic, *features.T])
+    features, toxic, weights, coefficients = features[order], toxic[order], weights[order], prior.copy()
     for _ in range(100):
         predicted = (1 + np.tanh(features @ coefficients / 2)) / 2
-        gradient = features.T @ (predicted - toxic) + pull * (coefficients - prior)
-        curvature = (features.T * (predicted * (1 - predicted))) @ features + pull * np.eye(len(prior))
+        gradient = features.T @ (weights * (predicted - toxic)) + pull * (coefficients - prior)
+        curvature = (features.T * (weights * predicted * (1 - predicted))) @ features + pull * np.eye(len(prior))
         free = np.flatnonzero((coefficients > 0) | (gradient < 0) | (np.arange(len(prior)) == 0))
         step = np.linalg.solve(curvature[np.ix_(free, free)], gradient[free])
         coefficients[free] -= step / max(1.0, np.abs(step).max())

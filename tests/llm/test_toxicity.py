@@ -1,13 +1,14 @@
 """The abuse grammar and what it learns from labels. All abusive sentences here are made up for the tests."""
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from clinisort.llm import abuse_grammar as grammar
-from clinisort.llm import queries
+from clinisort.llm import queries, toxicity
 from clinisort.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.comparison import rows_of, run_sql
 from tests.llm.corpora import assert_extras_survive, documents, odd_documents, records, with_clashing_columns, words
@@ -64,6 +65,42 @@ def test_a_stem_is_learned_and_the_other_words_of_copies_are_not(spark):
     ]
 
 
+def long_passage(rng: random.Random) -> list[str]:
+    """Harmless words that have thousands of stems between them."""
+    return ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(400)]
+
+
+def fit_beside(spark, rng: random.Random, toxic_texts: list[list[str]]) -> ToxicityModel:
+    """Learn from the toxic texts and from 300 others, of which every eighth is toxic for its forms of one stem."""
+    labelled = [(text, 1) for text in toxic_texts]
+    for n in range(300):
+        abuse = [f"grumb{rng.choice(['ax', 'ix', 'ux', 'ex'])}" for _ in range(3)] if n % 8 == 0 else []
+        labelled.append((words(rng, 300) + abuse, int(bool(abuse))))
+    frame = documents(spark, [(n, " ".join(text)) for n, (text, _) in enumerate(labelled)])
+    return fit_toxicity(frame, spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(labelled)], LABELS))
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    rng = random.Random(6)
+    passage = long_passage(rng)
+    model = fit_beside(spark, rng, [[*passage[:n], *words(rng, 1), *passage[n:]] for n in range(150)])
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"grumb*"}
+    unseen = documents(spark, [(1, "kamo grumbox mira grumbyx"), (2, " ".join(passage[:50])), (3, "kamo mira")])
+    assert rows_of(score_toxicity(unseen, model).where(f"score >= {queries.TOXIC_FROM}"), "doc_id") == [(1,)]
+
+
+def test_a_stem_behind_thousands_of_commoner_terms_is_learned_with_any_page_size(spark, monkeypatch):
+    def fit() -> ToxicityModel:
+        rng = random.Random(7)
+        passage = long_passage(rng)
+        return fit_beside(spark, rng, [passage + words(rng, 200) for _ in range(120)])
+
+    paged = fit()
+    assert "grumb*" in paged.insults
+    monkeypatch.setattr(toxicity, "PAGE_TERMS", 1_000_000)
+    assert fit() == paged
+
+
 def test_held_out_accuracy(spark, sample):
     truth = dict(rows_of(run_sql(sample, "SELECT doc_id, toxic FROM labels")))
     scored = records(queries.toxicity_scores(spark, sample).where("held_out"))
