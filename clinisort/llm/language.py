@@ -8,6 +8,7 @@ text's code length is exact and independent of all other texts. The language wit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ UNDETERMINED = "und"
 MAX_GRAMS = 10_000_000
 # A gram is a byte with its context, oldest byte highest, and has to fit a long.
 MAX_ORDER = 6
+# A small or repetitive sample codes itself too well, so no language's usual bits per byte are taken to be fewer.
+MIN_USUAL_BITS = 2.0
+# This many bytes of a text may cost twice the bound, since one key or name weighs heavily in a short text.
+ODD_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,12 @@ class ContextTree:
             totals, excluded = np.bincount(node, own_counts), np.bincount(node, in_parent)
             self.levels.append(_Level(own, own_counts, contexts, totals, escapes, excluded))
 
+    @cached_property
+    def usual_bits(self) -> float:
+        """The bits per byte of the texts that the tree was learned from, but at least ``MIN_USUAL_BITS``."""
+        longest = self.levels[-1]
+        return max(MIN_USUAL_BITS, np.average(self.bits(longest.grams), weights=longest.counts))
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte after the bytes before it."""
         bits, waiting, excluded = np.zeros(len(grams)), np.arange(len(grams)), np.zeros(len(grams))
@@ -109,22 +120,29 @@ def fit_languages(labelled: DataFrame, order: int = 3, sample_bytes: int = 4 * 2
     return LanguageModel(order, trees)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, max_bits_ratio: float | None = None) -> DataFrame:
     """Every row with ``lang_pred``, its probability ``score`` among the learned languages, and ``bits_per_byte``.
 
     Only the text is read, all of it. Ties go to the language that sorts first. A text that is null or has no letter,
     and any text if no language was learned, gets ``und``, score 0 and null bits. Many bits per byte mark a text that
-    is like none of the languages.
+    is like none of the languages. With ``max_bits_ratio`` it gets ``und`` too, if it takes more than that many times
+    the usual bits of its best language, both as it is and in lower case.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, score double, bits_per_byte double"
-    rows = packed(documents, over_texts(lambda texts: _identify(texts, shared.value), fields).alias("found"))
+    found = over_texts(lambda texts: _identify(texts, shared.value, max_bits_ratio), fields)
+    rows = packed(documents, found.alias("found"))
     return unpacked(rows, **{name: F.col("found")[name] for name in rows.schema["found"].dataType.names})
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+def _identify(texts: pa.Array, model: LanguageModel, max_bits_ratio: float | None) -> pa.StructArray:
     bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
     decided = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(model.trees)
+    if max_bits_ratio is not None and decided.any():
+        doubtful = np.flatnonzero(decided & (_bits_ratio(texts, bits, model) > max_bits_ratio))
+        if len(doubtful):
+            lowered = pc.utf8_lower(texts.take(doubtful))
+            decided[doubtful] = _bits_ratio(lowered, model.code_lengths(lowered), model) <= max_bits_ratio
     shortest = bits.min(axis=1)
     columns = {
         "lang_pred": pa.array([UNDETERMINED, *model.trees]).take(np.where(decided, bits.argmin(axis=1) + 1, 0)),
@@ -134,6 +152,13 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns.values(), names=list(columns))
 
 
+def _bits_ratio(texts: pa.Array, bits: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Each text's shortest code over what is usual in that language, with its first ``ODD_BYTES`` counted twice."""
+    usual = np.array([tree.usual_bits for tree in model.trees.values()])[bits.argmin(axis=1)]
+    sizes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    return bits.min(axis=1) / (usual * (sizes + np.minimum(sizes, ODD_BYTES)))
+
+
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     """A filter on a hash leaves each language about twice its budget, so that only those texts are shuffled."""
     texts = labelled.select("lang", "text", F.octet_length("text").alias("bytes"), uniform("text").alias("draw"))

@@ -16,14 +16,17 @@ from clinisort.llm.queries import production_mix, production_tokenizer, read_cor
 from clinisort.sources.scratch import passing_scratch, scratch_table
 
 MIN_LANGUAGE_SCORE = 0.5
+# A text may take this many times the bits per byte that are usual in its predicted language.
+MAX_BITS_RATIO = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language, and drop the documents for which no language is likelier than not.
 
-    Texts that are null or have no letter go. So does everything if no row has a ``lang`` to learn from.
+    Texts that are null or have no letter go, and those that are like none of the learned languages, such as other
+    scripts and gibberish. So does everything if no row has a ``lang`` to learn from.
     """
-    identified = identify_languages(_wrapped(docs, "text"), fit_languages(docs))
+    identified = identify_languages(_wrapped(docs, "text"), fit_languages(docs), MAX_BITS_RATIO)
     accepted = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return _unwrapped(accepted, lang=F.col("lang_pred"))
 

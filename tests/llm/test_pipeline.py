@@ -38,7 +38,7 @@ def test_the_decisions_of_every_stage_take_effect(spark):
         assert {row[column] for row in kept[name] for column in RESULT_NAMES} == {"extra"}
     ids = {name: Counter(row["doc_id"] for row in rows) for name, rows in kept.items()}
 
-    assert Counter(row[0] for row in corpus()) - ids["language_id"] == Counter([9000, 9001, 9002, 9005, None])
+    assert Counter(row[0] for row in corpus()) - ids["language_id"] == Counter([9000, 9001, 9002, 9005, 9006, None])
     assert [row["lang"] for row in kept["language_id"] if row["doc_id"] == 102] == ["aa"]
     assert ids["language_id"] - ids["line_dedup"] == Counter([100])
     assert all(row["n_chars"] == len(row["text"]) and not row["text"].endswith("!") for row in kept["line_dedup"])
@@ -49,6 +49,21 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert all(len(row["packed_ids"]) == 4 * row["n_tokens"] == 4 * len(row["decoded"].split()) for row in kept["bpe"])
 
 
+def test_the_language_stage_drops_texts_that_are_like_no_learned_language(spark):
+    rng, labelled = random.Random(12), corpus()[:30]
+    # The gibberish and the token are made up for the test.
+    foreign = [
+        "Η γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο",
+        "Nopea ruskea kettu hyppää laiskan koiran yli ja juoksee metsään. " * 5,
+        " ".join("".join(rng.choices("kmrshtaio", k=6)) for _ in range(100)),
+    ]
+    known = [prose(rng, count, lang) for lang in ("aa", "bb", "cc") for count in (1, 5, 500)]
+    known += [prose(rng, 300).upper(), f"{prose(rng, 15)} token=0123456789abcdef"]
+    docs = documents(spark, [*labelled, *enumerate(foreign + known, 100)])
+    kept = records(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert Counter(row["text"] for row in kept) == Counter([row[1] for row in labelled] + known)
+
+
 @pytest.mark.parametrize(("name", "copies_of_repeated_row"), [("line_dedup", 2), ("near_duplicates", 1), ("bpe", 2)])
 def test_a_later_stage_keeps_odd_rows_that_reach_it(spark, name, copies_of_repeated_row):
     docs = documents(spark, odd_documents()).withColumn("n_chars", F.lit(None).cast("long"))
