@@ -1,6 +1,7 @@
 """The classifiers' arithmetic and their files."""
 
 import shutil
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -85,6 +86,25 @@ def test_gradients_match_finite_differences(architecture):
         assert np.sum(gradient * step) == pytest.approx((higher - lower) / 2, rel=1e-4, abs=1e-14)
 
 
+def test_a_training_step_at_full_width_takes_under_twelve_megabytes_a_text():
+    network, random = Recurrent(), np.random.default_rng(5)
+    weights, sequences = network.initial_weights(9, random), pa.array([[2, 8, 2]] * 8, pa.list_(pa.int32()))
+    tracemalloc.start()
+    try:
+        network.gradients(weights, sequences, np.arange(8) % 3, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12e6 * len(sequences)
+
+
+def test_gradients_do_not_depend_on_the_number_of_cores():
+    weights = TINY_NETWORK.initial_weights(9, np.random.default_rng(5))
+    sequences, labels = pa.array([[2, 8, 2], [], [1]], pa.list_(pa.int32())), np.arange(3)
+    alone, helped = (TINY_NETWORK.gradients(weights, sequences, labels, np.random.default_rng(6), n) for n in (1, 2))
+    np.testing.assert_equal(helped, alone)
+
+
 def test_sequence_lengths_are_compared_like_a_step_by_step_computation(spark, folder):
     records = [record for record in read_rows(folder, "raw_records") if record["label_raw"] in (0, 1, 2)]
     network, labels = brute_force.stored_network(folder), [record["label_raw"] for record in records]

@@ -2,13 +2,17 @@
 
 import re
 import uuid
+from contextlib import suppress
 
+import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from clinisort.cli import REPORTS
 from clinisort.jobs.loading import add_records
 from clinisort.jobs.scoring import _scored
 from clinisort.models.files import load_model
+from clinisort.models.sums import sum_over_tasks
 from clinisort.operators import sizing
 from clinisort.operators.lineage import with_truth
 from clinisort.operators.numbering import with_serial_id
@@ -68,9 +72,29 @@ def shuffled_rows(spark, run) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs, attempts = tracker.getJobIdsForGroup(group), []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets its skipped stages first. They shuffled nothing; all that ran must be known.
+        with suppress(Py4JJavaError):
+            attempts.append(store.lastStageAttempt(stage))
+    completed = sum(attempt.status().name() == "COMPLETE" for attempt in attempts)
+    assert completed >= sum(store.job(job).numCompletedStages() for job in jobs)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
+def test_large_vectors_are_added_up_without_a_row_per_number(spark):
+    vector = np.arange(1_000_003.0)
+    vector[5_000:700_000] = 0
+
+    def times_rows(weights, batches):
+        return weights["vector"] * sum(map(len, batches))
+
+    def run() -> None:
+        total = sum_over_tasks(spark.range(0, 7, 1, 3), {"vector": vector}, times_rows, len(vector))
+        assert np.array_equal(total, 7 * vector)
+
+    assert 0 < shuffled_rows(spark, run) < 3_000
 
 
 @pytest.mark.parametrize("query", [features.stratified_split, features.build_training_set])
