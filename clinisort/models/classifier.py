@@ -1,6 +1,6 @@
 """A trained classifier of any kind, and its application to DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -16,6 +16,8 @@ from clinisort.models.vocabulary import Vocabulary
 
 Weights = dict[str, np.ndarray]
 
+_PROBABILITIES_TYPE = f"struct<{', '.join(f'{name}: double' for name in PROBABILITIES)}>"
+
 
 class Architecture(Protocol):
     """The arithmetic of one kind of model on one batch of index sequences. Spark does the rest."""
@@ -31,6 +33,9 @@ class Architecture(Protocol):
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         """One row of class probabilities per sequence."""
 
+    def predict_lengths(self, weights: Weights, sequences: pa.ListArray, lengths: Sequence[int]) -> np.ndarray:
+        """``predict`` under each sequence length, stacked. No sequence is longer than the greatest."""
+
     def gradients(
         self, weights: Weights, sequences: pa.ListArray, labels: np.ndarray, random: np.random.Generator, cores: int = 1
     ) -> tuple[np.ndarray, Weights]:
@@ -59,6 +64,10 @@ def score_gradient(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (probabilities - np.eye(probabilities.shape[1], dtype=probabilities.dtype)[labels]) / len(labels)
 
 
+def _as_struct(probabilities: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(np.ascontiguousarray(probabilities.T, np.float64)), names=PROBABILITIES)
+
+
 def _evaluation_figures() -> list[Column]:
     """The aggregates of an ``Evaluation`` over scored rows that have a ``label_raw``."""
     return [
@@ -84,25 +93,35 @@ class Classifier:
             raise ValueError("The sequence length must be at least 1")
         return replace(self, architecture=replace(self.architecture, sequence_length=length))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the class probabilities and ``predicted_label`` to rows with a ``clean_text``. Shuffles nothing."""
-        return self.score_sequences(self.vocabulary.encode(rows, self.architecture.sequence_length)).drop("token_ids")
+    def score(self, rows: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
+        """Add the class probabilities and ``predicted_label`` to rows with a ``clean_text``. Shuffles nothing.
+
+        Given sequence ``lengths``, one pass adds them under each, as the fields of a struct ``length_<n>``.
+        """
+        encoded = self.vocabulary.encode(rows, max(self._lengths(lengths)))
+        return self.score_sequences(encoded, lengths).drop("token_ids")
 
-    def score_sequences(self, rows: DataFrame) -> DataFrame:
+    def score_sequences(self, rows: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
         """Like ``score``, for rows that have ``token_ids`` under this model's vocabulary."""
-        architecture = self.architecture
+        architecture, wanted = self.architecture, self._lengths(lengths)
+        names = [f"length_{length}" for length in wanted]
         shared = rows.sparkSession.sparkContext.broadcast(self.weights)
 
-        @F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in PROBABILITIES)}>")
+        @F.arrow_udf(f"struct<{', '.join(f'{name}: {_PROBABILITIES_TYPE}' for name in names)}>")
         def class_probabilities(sequences: pa.Array) -> pa.Array:
-            columns = np.ascontiguousarray(architecture.predict(shared.value, sequences).T, dtype=np.float64)
-            return pa.StructArray.from_arrays(list(columns), names=PROBABILITIES)
-
-        return (
-            rows.withColumn("_probabilities", class_probabilities("token_ids"))
-            .selectExpr("* EXCEPT (_probabilities)", "_probabilities.*")
-            .withColumn("predicted_label", winning_label())
-        )
+            per_length = architecture.predict_lengths(shared.value, sequences, wanted)
+            return pa.StructArray.from_arrays(list(map(_as_struct, per_length)), names=names)
+
+        scored, answer = rows.withColumn("_all", class_probabilities("token_ids")), [*PROBABILITIES, "predicted_label"]
+        for name in names:
+            scored = scored.select("*", f"_all.{name}.*").withColumn("predicted_label", winning_label())
+            if lengths:
+                scored = scored.withColumn(name, F.struct(*answer)).drop(*answer)
+        return scored.drop("_all")
+
+    def _lengths(self, lengths: Sequence[int]) -> list[int]:
+        """The distinct, valid sequence lengths to score under: those given, or else the model's own."""
+        return sorted({self.with_sequence_length(length).architecture.sequence_length for length in lengths or [None]})
 
     def evaluate(self, examples: DataFrame) -> Evaluation:
         """Accuracy and mean cross-entropy on rows with ``token_ids`` and ``label_raw``."""

@@ -1,5 +1,6 @@
 """The linear classifier: a class's score is its bias plus one weight per token."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,13 @@ class Linear:
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         return softmax(self.scores(weights, sequences))
 
+    def predict_lengths(self, weights: Weights, sequences: pa.ListArray, lengths: Sequence[int]) -> np.ndarray:
+        owners, indexes = _tokens(sequences)
+        from_end = sequences.value_lengths().to_numpy().cumsum()[owners] - np.arange(len(owners))
+        words = weights["words"].take(indexes, axis=0)
+        sums = [_sum_rows(words[from_end <= n], owners[from_end <= n], len(sequences)) for n in lengths]
+        return np.stack([softmax(summed + weights["bias"]) for summed in sums])
+
     def gradients(
         self,
         weights: Weights,

@@ -88,15 +88,15 @@ def compare_sequence_lengths(
     """How the stored network does on all labelled records when it reads fewer or more tokens of each.
 
     Per length: the texts that are cut, accuracy, cross-entropy, and the agreement with the network's own length.
-    The texts are read and cleaned once for all lengths.
+    The texts are read, cleaned and encoded once for all lengths.
     """
     network = load_network(spark, folder)
     own = network.architecture.sequence_length
     scored = labelled_texts(read_table(spark, folder, "raw_records"), read_lexicon(spark, folder).stop_words)
-    scored = scored.withColumn("n_tokens", F.size(split_clean_text("clean_text")))
+    scored = network.score(scored.withColumn("n_tokens", F.size(split_clean_text("clean_text"))), [own, *lengths])
     for length in sorted({own, *lengths}):
         results = {f"label_{length}": F.col("predicted_label"), f"loss_{length}": cross_entropy("label_raw")}
-        scored = network.with_sequence_length(length).score(scored).withColumns(results).drop(*PROBABILITIES)
+        scored = scored.select("*", f"length_{length}.*").withColumns(results).drop("predicted_label", *PROBABILITIES)
     figures = [
         f"""struct({length} AS sequence_length, count(1) AS records, count_if(n_tokens > {length}) AS truncated_records,
                    avg(double(label_{length} = label_raw)) AS accuracy,

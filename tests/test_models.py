@@ -125,6 +125,37 @@ def test_sequence_lengths_are_compared_like_a_step_by_step_computation(spark, fo
     assert rows_of(compare_sequence_lengths(spark, folder, [7])) == [(7, 0, 0, None, None, None)]
 
 
+@pytest.mark.parametrize("architecture", [Linear(), replace(TINY_NETWORK, batch_size=2)], ids=["linear", "lstm"])
+def test_lengths_scored_together_equal_each_text_and_length_alone(architecture):
+    random, lengths = np.random.default_rng(5), [1, 6, 30]
+    weights = {name: random.normal(0, 0.5, m.shape) for name, m in architecture.initial_weights(9, random).items()}
+    texts = [random.integers(1, 9, size).tolist() for size in (4, 30, 0, 6, 0, 7, 1, 5)]
+
+    def alone(indexes):
+        if isinstance(architecture, Linear):
+            return architecture.predict(weights, pa.array([list(filter(None, indexes))], pa.list_(pa.int32())))[0]
+        return brute_force.network_probabilities(weights, indexes)
+
+    expected = [[alone(([0] * length + text)[-length:]) for text in texts[1:]] for length in lengths]
+    together = architecture.predict_lengths(weights, pa.array(texts, pa.list_(pa.int32()))[1:], lengths)
+    np.testing.assert_allclose(together, expected, rtol=1e-12)
+
+
+def test_padding_that_texts_have_in_common_is_read_forwards_once(monkeypatch):
+    weights, squashed, tanh = TINY_NETWORK.initial_weights(9, np.random.default_rng(5)), [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda values, **options: squashed.append(values.size) or tanh(values, **options))
+    TINY_NETWORK.predict(weights, pa.array([[2, 8, 2]] * 64, pa.list_(pa.int32())))
+    of_short_texts = sum(squashed)
+    TINY_NETWORK.predict(weights, pa.array([[2] * 500] * 64, pa.list_(pa.int32())))
+    assert 0 < of_short_texts < 0.7 * (sum(squashed) - of_short_texts)
+
+
+def test_all_sequence_lengths_are_scored_in_one_python_step(spark, folder, capsys):
+    compare_sequence_lengths(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("class_probabilities(") == 1
+
+
 def test_a_worker_answers_with_the_new_network_only_after_a_forced_fetch(spark, folder):
     columns = "request_id", "predicted_label", "confidence"
     linear, network = rows_of(classify_texts(spark, folder), *columns), brute_force.stored_network(folder)
