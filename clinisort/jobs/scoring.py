@@ -30,7 +30,7 @@ _SCORES = ["label_raw", "predicted_label", *PROBABILITIES]
 def _scored(records: DataFrame, raw: DataFrame, model: Classifier, stop_words: Iterable[str], after: int) -> DataFrame:
     """A new ``id``, probabilities, winner and true label for every processed record that has a raw record.
 
-    Texts are scored where they lie and dropped before the numbering, so only ids and numbers are shuffled. Records
+    Texts are scored and dropped before the numbering, so they move only if a costly model deals them out. Records
     that were stored without their cleaned text are scored from their raw text, and numbered after the others.
     """
     # Parquet's null counts answer the filter, so no text is read for it.

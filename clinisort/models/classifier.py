@@ -13,6 +13,7 @@ from clinisort.functions.literals import quoted
 from clinisort.functions.probabilities import cross_entropy, winning_label
 from clinisort.labels import PROBABILITIES
 from clinisort.models.vocabulary import Vocabulary
+from clinisort.operators.sizing import in_short_tasks
 
 Weights = dict[str, np.ndarray]
 
@@ -30,6 +31,9 @@ class Architecture(Protocol):
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator) -> Weights:
         """Untrained weights: matrices by name."""
 
+    def task_rows(self, weights: Weights, lengths: Sequence[int]) -> int | None:
+        """The most sequences for one task to score under all these lengths; None if it can take a whole split."""
+
     def predict(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         """One row of class probabilities per sequence."""
 
@@ -94,15 +98,17 @@ class Classifier:
         return replace(self, architecture=replace(self.architecture, sequence_length=length))
 
     def score(self, rows: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
-        """Add the class probabilities and ``predicted_label`` to rows with a ``clean_text``. Shuffles nothing.
+        """Add the class probabilities and ``predicted_label`` to rows with a ``clean_text``.
 
         Given sequence ``lengths``, one pass adds them under each, as the fields of a struct ``length_<n>``.
+        A cheap model shuffles nothing. A costly one counts the rows now, and deals them out if a task has too many.
         """
-        encoded = self.vocabulary.encode(rows, max(self._lengths(lengths)))
-        return self.score_sequences(encoded, lengths).drop("token_ids")
+        encoded = self.vocabulary.encode(self._dealt_out(rows, lengths), max(self._lengths(lengths)))
+        return self.score_sequences(encoded, lengths, deal_out=False).drop("token_ids")
 
-    def score_sequences(self, rows: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
-        """Like ``score``, for rows that have ``token_ids`` under this model's vocabulary."""
+    def score_sequences(self, rows: DataFrame, lengths: Sequence[int] = (), deal_out: bool = True) -> DataFrame:
+        """Like ``score``, for rows with ``token_ids`` under this model's vocabulary. They move only if ``deal_out``."""
+        rows = self._dealt_out(rows, lengths) if deal_out else rows
         architecture, wanted = self.architecture, self._lengths(lengths)
         names = [f"length_{length}" for length in wanted]
         shared = rows.sparkSession.sparkContext.broadcast(self.weights)
@@ -119,6 +125,9 @@ class Classifier:
                 scored = scored.withColumn(name, F.struct(*answer)).drop(*answer)
         return scored.drop("_all")
 
+    def _dealt_out(self, rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        return in_short_tasks(rows, self.architecture.task_rows(self.weights, self._lengths(lengths)))
+
     def _lengths(self, lengths: Sequence[int]) -> list[int]:
         """The distinct, valid sequence lengths to score under: those given, or else the model's own."""
         return sorted({self.with_sequence_length(length).architecture.sequence_length for length in lengths or [None]})

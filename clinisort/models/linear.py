@@ -31,6 +31,9 @@ class Linear:
     def initial_weights(self, vocabulary_size: int, random: np.random.Generator | None = None) -> Weights:
         return {"words": np.zeros((vocabulary_size, len(LABELS))), "bias": np.zeros((1, len(LABELS)))}
 
+    def task_rows(self, weights: Weights, lengths: Sequence[int]) -> None:
+        return None
+
     def scores(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         owners, indexes = _tokens(sequences)
         return _sum_rows(weights["words"].take(indexes, axis=0), owners, len(sequences)) + weights["bias"]

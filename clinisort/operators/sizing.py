@@ -1,5 +1,6 @@
 """Choices that depend on how large a DataFrame turns out to be."""
 
+import math
 from typing import Literal
 
 import pyarrow as pa
@@ -88,6 +89,24 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(spark: SparkSession, rows: int, task_rows: int) -> int:
+    """How many tasks share ``rows`` rows so that each gets at most ``task_rows``, in whole waves of the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / (task_rows * cores)), 1)
+
+
+def in_short_tasks(rows: DataFrame, task_rows: int | None) -> DataFrame:
+    """Deal the rows out anew if a task would get more than ``task_rows``, ahead of work that dwarfs a shuffle.
+
+    Spark cuts its input by bytes and packs small files together, whatever a row costs. Without a bound the rows
+    stay where they are, as do those of a stream, which cannot be counted.
+    """
+    if task_rows is None or rows.isStreaming:
+        return rows
+    total, most = rows.groupBy(F.spark_partition_id()).count().selectExpr("sum(count)", "max(count)").first()
+    return rows.repartition(task_count(rows.sparkSession, total, task_rows)) if total and most > task_rows else rows
+
+
 def fills_all_slots(rows: DataFrame) -> bool:
     """Whether Spark estimates the input at a full split or more for every task slot."""
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,11 +7,14 @@ from contextlib import suppress
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from clinisort.cli import REPORTS
 from clinisort.jobs.loading import add_records
 from clinisort.jobs.scoring import _scored
-from clinisort.models.files import load_model
+from clinisort.models.classifier import Classifier
+from clinisort.models.files import load_model, load_vocabulary
+from clinisort.models.recurrent import Recurrent
 from clinisort.models.sums import sum_over_tasks
 from clinisort.operators import sizing
 from clinisort.operators.lineage import with_truth
@@ -118,6 +121,20 @@ def test_scoring_records_with_gaps_in_their_ids_shuffles_no_text(spark, awkward,
     assert exchanged and not [columns for columns in exchanged if "clean_text" in columns]
 
 
+@pytest.mark.parametrize("rows", [6_000, 60_000])
+def test_more_records_mean_more_tasks_for_the_network_and_not_longer_ones(spark, awkward, rows):
+    class AnswersWithItsTask(Recurrent):
+        def predict_lengths(self, weights, sequences, lengths):
+            return np.full((len(lengths), len(sequences), 3), TaskContext.get().partitionId())
+
+    network = AnswersWithItsTask(16, 16, 8, 8)
+    model = Classifier(network, load_vocabulary(spark, awkward), network.initial_weights(9, np.random.default_rng(5)))
+    processed = spark.range(rows, numPartitions=1).selectExpr("id", "id AS raw_record_id", "'gland' AS clean_text")
+    scored = _scored(processed, spark.range(rows).selectExpr("id", "0 AS label_raw"), model, [], after=0)
+    per_task = [n for _, n in scored.groupBy("p_lung").count().collect()]
+    assert sum(per_task) == rows and max(per_task) <= 5_000
+
+
 def test_a_hot_record_is_split_in_the_join_with_its_truth(spark, plan_of, many_partitions):
     predictions = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 5 = 0, id % 1000, 7) AS processed_record_id")
     records = spark.range(1000).selectExpr("id", "id AS raw_record_id", "0 AS label_raw", "'' AS label_name")
