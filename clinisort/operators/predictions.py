@@ -13,7 +13,7 @@ from clinisort.functions.text import clean_text, has_content
 from clinisort.labels import CONFIDENCES, PERCENTAGES, PROBABILITIES
 from clinisort.models.classifier import Classifier
 from clinisort.operators.numbering import with_position
-from clinisort.operators.sizing import split_hot_keys
+from clinisort.operators.sizing import TASK_ROWS, split_hot_keys, task_count
 
 RUN_AND_RECORD = ["run_id", "processed_record_id"]
 
@@ -41,6 +41,7 @@ def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One shuffle by record serves both the collapsing of retries and the window. Records with too many
     predictions for one task are set aside: their rows are numbered, and each is joined to its neighbour.
+    The row count sets the number of tasks, because the rows take far more memory than their shuffled bytes suggest.
     """
     record, in_time = "processed_record_id", ["predicted_at", "id"]
 
@@ -50,7 +51,8 @@ def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
     ordinary, hot = split_hot_keys(predictions, record)
     window = f"OVER (PARTITION BY {record} ORDER BY {', '.join(in_time)})"
     lags = [f"lag({column}) {window} AS previous_{column}" for column in columns]
-    lagged = counted(ordinary.repartition(record)).selectExpr("*", *lags)
+    tasks = task_count(predictions.sparkSession, predictions.count(), TASK_ROWS)
+    lagged = counted(ordinary.repartition(tasks, record)).selectExpr("*", *lags)
     if hot is None:
         return lagged
     numbered = with_position(counted(hot), [record, *in_time])

@@ -16,6 +16,8 @@ SMALL_ROWS = 100_000
 BROADCAST_IDS = 5_000_000
 # The amount of input that keeps one task usefully busy.
 TASK_BYTES = 128 * 2**20
+# The narrow rows that one task groups and sorts, in a few hundred MB.
+TASK_ROWS = 250_000
 # A key with more rows than this is not given to one task.
 HOT_KEY_ROWS = 10_000
 # A salted key covers at most 2**SALT_BITS row numbers.

@@ -19,6 +19,7 @@ from clinisort.models.sums import sum_over_tasks
 from clinisort.operators import sizing
 from clinisort.operators.lineage import with_truth
 from clinisort.operators.numbering import with_serial_id
+from clinisort.operators.predictions import with_previous
 from clinisort.operators.validation import check_records
 from clinisort.plans import corpus, dashboard, features, monitoring
 from clinisort.sources.scratch import shared_folder
@@ -135,6 +136,16 @@ def test_more_records_mean_more_tasks_for_the_network_and_not_longer_ones(spark,
     assert sum(per_task) == rows and max(per_task) <= 5_000
 
 
+def test_more_predictions_mean_more_tasks_to_compare_them_and_not_larger_ones(spark):
+    predictions = spark.range(1_200_000).selectExpr(
+        "id", "id DIV 8 AS processed_record_id", "string(id % 8) AS run_id", "timestamp(id) AS predicted_at", "id AS n"
+    )
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2"}):
+        lagged = with_previous(predictions, ["n"]).selectExpr("spark_partition_id() AS task", "n - previous_n AS gap")
+        per_task = [compared for _, compared in lagged.groupBy("task").sum("gap").collect()]
+    assert sum(per_task) == 1_050_000 and max(per_task) < 250_000
+
+
 def test_a_hot_record_is_split_in_the_join_with_its_truth(spark, plan_of, many_partitions):
     predictions = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 5 = 0, id % 1000, 7) AS processed_record_id")
     records = spark.range(1000).selectExpr("id", "id AS raw_record_id", "0 AS label_raw", "'' AS label_name")
